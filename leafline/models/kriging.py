@@ -112,10 +112,9 @@ def krige(cells: DataFrame, targets: DataFrame, block_side: int = 16, margin: in
         *_MAP, "lat", "lon", "n", "residual", F.explode(blocks_within("cell", block_side, margin)).alias("block")
     )
     rows = watched.unionByName(targets.withColumn("block", block_id("cell", block_side)), allowMissingColumns=True)
-    return rows.groupBy("block", *_MAP).applyInArrow(
-        _krige_block,
-        "phenophase_id BIGINT, year INT, lat DOUBLE, lon DOUBLE, onset_doy DOUBLE, stddev_days DOUBLE, n_cells_used INT",
-    )
+    estimates = "onset_doy DOUBLE, stddev_days DOUBLE, n_cells_used INT"
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in rows.select(*_MAP, "lat", "lon").dtypes), estimates])
+    return rows.groupBy("block", *_MAP).applyInArrow(_krige_block, schema)
 
 
 def kriged_onset_surface(onsets: DataFrame, winters: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from leafline.models.logistic import GroupedLogistic, linear_score, probability
 from leafline.operators.features import attach_weather
 from leafline.operators.phenology import definite_reports
-from leafline.operators.skew import join_lookup
 from leafline.schemas import OBSERVATION_KEY, STAGE
 from leafline.storage.scratch import materialize
 
@@ -147,7 +146,7 @@ def measure_importance(days: DataFrame, model: DataFrame) -> DataFrame:
     ]
     rank = F.row_number().over(Window.partitionBy(*STAGE).orderBy(F.desc("mse_increase"), "measure"))
     return (
-        join_lookup(scored, means, STAGE)
+        scored.join(materialize(means), list(STAGE))
         .groupBy(*STAGE)
         .agg(F.expr("count(*) AS n_rows"), F.array(*losses).alias("losses"))
         .select(*STAGE, F.inline("losses"), "n_rows")

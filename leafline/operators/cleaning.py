@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.parsing import parse_date, parse_number
 from leafline.functions.rules import RULE_LABELS, broken_rule_numbers, fault_mask, invalid_id, observation_rules
+from leafline.operators.reuse import computed_once
 from leafline.operators.skew import dedup_keep_last, flag_last
 from leafline.schemas import (
     CLEAN_COLUMNS,
@@ -50,11 +51,7 @@ def check_records(records: DataFrame) -> DataFrame:
     a record still find each other. Numbers stay doubles, as bounds must be checked before narrowing.
     """
     parsed = coerce_numeric(records.withColumn("id_text", F.col("observation_id")))
-    parsed = parsed.withColumn("observation_date", parse_date("observation_date"))
-    # Filters are not pushed below a generator. Without this one, which yields each row as it is,
-    # every later filter or join on a field would parse that field again.
-    others = [name for name in parsed.columns if name not in RECORD_FIELDS]
-    parsed = parsed.select(*others, F.inline(F.array(F.struct(*RECORD_FIELDS))))
+    parsed = computed_once(parsed.withColumn("observation_date", parse_date("observation_date")), RECORD_FIELDS)
     phenophase = F.col("phenophase_id")
     return parsed.withColumns(
         {

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.geometry import cell_id
 from leafline.functions.rules import LATITUDE_RANGE, LONGITUDE_RANGE
+from leafline.functions.running import running_totals, trailing_mean, trailing_sum
 from leafline.functions.seasons import phenophase_year
 from leafline.functions.thermal import BASE_TEMPERATURE, daily_mean, degree_days
 from leafline.operators.phenology import PLANT_STAGE
@@ -33,6 +34,52 @@ def weather_at(weather: DataFrame, places: DataFrame) -> DataFrame:
     return weather.withColumn("cell", cell_id("lat", "lon")).join(F.broadcast(cells), "cell", "left_semi")
 
 
+def _measures(timeline: DataFrame) -> DataFrame:
+    """The measures of ``attach_weather`` for the ``asked`` rows of the cells' timelines, with one sort."""
+    by_day = Window.partitionBy("cell").orderBy("day")
+    always = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    time, mean = F.date_from_unix_date("day"), F.col("mean")
+    daily = {
+        "year": F.year(time),
+        "py": phenophase_year(time),
+        "gdd": degree_days(mean),
+        "chill": F.when(mean < BASE_TEMPERATURE, 1),
+    }
+    totals = timeline.withColumns(daily).withColumns(
+        running_totals("gdd", by_day, 1)
+        | running_totals("chill", by_day, 1)
+        | running_totals("mean", by_day, 7)
+        | running_totals("ppt", by_day, 30)
+        | {f"opens_{period}": F.lag(period, 1, -1).over(by_day) != F.col(period) for period in ("year", "py")}
+        | {axis: F.max(axis).over(always) for axis in ("lat", "lon")}
+        | {"last_complete_day": F.max(F.expr("IF(mean + ppt IS NULL, NULL, day)")).over(by_day)}
+    )
+    # Totals only grow, so the largest that stood before any year's first row stood before this year's.
+    opening = {
+        "gdd_before": "IF(opens_year, coalesce(gdd_sum_1, 0), NULL)",
+        "days_before": "IF(opens_year, gdd_count_1, NULL)",
+        "chill_before": "IF(opens_py, chill_count_1, NULL)",
+    }
+    return (
+        totals.where("asked OR opens_year OR opens_py")
+        .withColumns({name: F.max(F.expr(total)).over(by_day) for name, total in opening.items()})
+        .where("asked")
+        .withColumns({"tmean_7": trailing_mean("mean", 7), "ppt_30": trailing_sum("ppt", 30)})
+        .selectExpr(
+            "cell",
+            "day",
+            "lat",
+            "lon",
+            "IF(gdd_count_0 > days_before, gdd_sum_0 - gdd_before, NULL) AS gdd_sum",
+            "gdd_count_0 - days_before AS n_days",
+            "chill_count_0 - chill_before AS chill_days",
+            "tmean_7",
+            "ppt_30",
+            "last_complete_day <=> day AS day_complete",
+        )
+    )
+
+
 def attach_weather(observations: DataFrame, weather: DataFrame, date: str = "observation_date") -> DataFrame:
     """Add to each row the weather its cell had up to and including ``date``.
 
@@ -43,39 +90,15 @@ def attach_weather(observations: DataFrame, weather: DataFrame, date: str = "obs
     * ``day_complete``: whether the day itself has all three variables.
 
     The distinct days asked about are slotted into each cell's timeline as empty rows and read off
-    running windows. A busy site thus adds at most one row per day to the windows, and its
-    observations meet the answers in an equi-join on cell and day. ``observations`` is read three times.
+    running totals. A busy site thus adds at most one row per day to the windows, and its
+    observations meet the answers in an equi-join on cell and day.
     """
-    placed = with_cell(observations).withColumn("day", F.unix_date(date))
-    asked = placed.select("cell", "day", F.lit(True).alias("asked")).distinct()
-    measured = weather_at(weather, observations).select(
+    placed = materialize(with_cell(observations).withColumn("day", F.unix_date(date)))
+    asked = placed.selectExpr("cell", "day", "true AS asked").distinct()
+    measured = weather_at(weather, placed).select(
         "cell", F.unix_date("time").alias("day"), "lat", "lon", "ppt", daily_mean().alias("mean")
     )
-    time = F.date_from_unix_date("day")
-    timeline = measured.unionByName(asked, allowMissingColumns=True)
-    timeline = timeline.withColumns({"year": F.year(time), "py": phenophase_year(time)})
-
-    by_day = Window.partitionBy("cell").orderBy("day")
-    always = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    timeline = timeline.withColumns(
-        {
-            "lat": F.max("lat").over(always),
-            "lon": F.max("lon").over(always),
-            "tmean_7": F.avg("mean").over(by_day.rangeBetween(-6, 0)),
-            "ppt_30": F.sum("ppt").over(by_day.rangeBetween(-29, 0)),
-            "day_complete": F.max(F.expr("mean + ppt IS NOT NULL")).over(by_day.rangeBetween(0, 0)),
-        }
-    )
-    this_year, this_season = (Window.partitionBy("cell", period).orderBy("day") for period in ("year", "py"))
-    mean = F.col("mean")
-    timeline = timeline.withColumns(
-        {
-            "gdd_sum": F.sum(degree_days(mean)).over(this_year),
-            "n_days": F.count(mean).over(this_year),
-            "chill_days": F.count(F.when(mean < BASE_TEMPERATURE, 1)).over(this_season),
-        }
-    )
-    answers = timeline.where("asked").select("cell", "day", "lat", "lon", *WEATHER_MEASURES, "day_complete")
+    answers = _measures(measured.unionByName(asked, allowMissingColumns=True))
     return placed.join(answers, ["cell", "day"], "left").drop("cell", "day")
 
 
@@ -126,7 +149,7 @@ def false_springs(onsets: DataFrame, weather: DataFrame, days: int = 30, hard_fr
     own_period = F.floor(F.unix_date("onset_date") / days)
     exposed = with_cell(onsets).withColumn("period", F.explode(F.array(own_period, own_period + 1)))
     return (
-        exposed.join(frosts, ["cell", "period"])
+        exposed.join(frosts.hint("merge"), ["cell", "period"])
         .where(F.datediff("time", "onset_date").between(1, days))
         .groupBy(*PLANT_STAGE, "year", "onset_date")
         .agg(

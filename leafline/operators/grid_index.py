@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.file_names import GRID_SUFFIX, grid_date, grid_variable, is_listed
 from leafline.functions.seasons import phenophase_year, season_length
+from leafline.operators.reuse import computed_once
 from leafline.operators.skew import flag_last
 from leafline.schemas import DEFAULT_RESOLUTION, EDITION_ORDER, VARIABLES
 
@@ -19,7 +20,7 @@ READABLE = f"{_HAS_ARRAYS} AND size(band1) = bigint(size(lat)) * size(lon)"
 
 def grid_file_keys(files: DataFrame) -> DataFrame:
     """Add the ``date`` and ``var`` that each file's name gives; null where the name is unexpected."""
-    return files.withColumns({"date": grid_date(), "var": grid_variable()})
+    return computed_once(files.withColumns({"date": grid_date(), "var": grid_variable()}), ["date", "var"])
 
 
 def index_weather(files: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ HLL_PRECISION = 14
 # Sketches of the map tasks are merged in this many groups before the last, single merge.
 SKETCH_MERGE_GROUPS = 256
 
+_HAS_ROWS_OR_IS_TOTAL = "n_observations > 0 OR level = 'all'"
+
 
 def landed_file_inventory(observation_files: DataFrame, archives: DataFrame, grid_files: DataFrame) -> DataFrame:
     """Per tile and kind of file: how many the jobs will pick up, will overlook, and will find empty."""
@@ -45,20 +47,26 @@ def landed_file_inventory(observation_files: DataFrame, archives: DataFrame, gri
     )
 
 
+def _with_nothing(counts: DataFrame) -> DataFrame:
+    """Add a row that counts nothing, so that even an empty table has a group to total."""
+    nothing = counts.sparkSession.sql("SELECT 0L AS n")
+    return counts.unionByName(nothing, allowMissingColumns=True)
+
+
 def observation_coverage(observations: DataFrame, species: DataFrame, phenophases: DataFrame) -> DataFrame:
     """Exact counts per species, phenophase and season, with names, subtotals and a grand total."""
     # Rollups and distinct counts multiply their input, so reports are first reduced to plants.
     plants = observations.groupBy(
         *STAGE, phenophase_year("observation_date").alias("py"), "site_id", "individual_id"
     ).agg(F.expr("count(*) AS n"), F.expr("count_if(phenophase_status = 1) AS n_yes"))
-    totals = plants.rollup(*STAGE, "py").agg(
+    totals = _with_nothing(plants).rollup(*STAGE, "py").agg(
         F.expr("elt(bit_count(grouping_id()) + 1, 'season', 'phenophase', 'species', 'all') AS level"),
         F.expr("sum(n) AS n_observations"),
-        F.expr("sum(n_yes) AS n_yes"),
+        F.expr("coalesce(sum(n_yes), 0) AS n_yes"),
         F.expr("count(DISTINCT site_id) AS n_sites"),
         F.expr("count(DISTINCT individual_id) AS n_plants"),
     )
-    named = totals.join(common_names(species), "species_id", "left")
+    named = totals.where(_HAS_ROWS_OR_IS_TOTAL).join(common_names(species), "species_id", "left")
     return named.join(phenophase_names(phenophases), "phenophase_id", "left").select(
         "level", *STAGE, "py", "common_name", "phenophase_name", "n_observations", "n_yes", "n_sites", "n_plants"
     )
@@ -74,13 +82,15 @@ def approx_distinct_plants(observations: DataFrame) -> DataFrame:
         F.hll_sketch_agg("individual_id", HLL_PRECISION).alias("plants"),
         F.hll_sketch_agg("site_id", HLL_PRECISION).alias("sites"),
     )
-    totals = sketches.cube("species_id", "py").agg(
+    totals = _with_nothing(sketches).cube("species_id", "py").agg(
         F.expr("elt(int(grouping_id()) + 1, 'species_season', 'species', 'season', 'all') AS level"),
         F.expr("sum(n) AS n_observations"),
         F.expr("hll_sketch_estimate(hll_union_agg(plants)) AS n_plants"),
         F.expr("hll_sketch_estimate(hll_union_agg(sites)) AS n_sites"),
     )
-    return totals.select("level", "species_id", "py", "n_observations", "n_plants", "n_sites")
+    return totals.where(_HAS_ROWS_OR_IS_TOTAL).select(
+        "level", "species_id", "py", "n_observations", "n_plants", "n_sites"
+    )
 
 
 def approx_weather_quantiles(
@@ -112,9 +122,10 @@ def approx_frequent_values(rows: DataFrame, fields: Sequence[str], share: float
     Every value that at least ``share`` of the rows hold is listed, and none that fewer than half
     as many hold. The sketches are sized so that no count is off by more than ``share / 4`` of the rows.
     """
-    tracked, listed = math.ceil(14 / share), math.ceil(2 / share) + 1
-    partial = rows.groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS).agg(
-        F.expr("count(*) AS n_rows"),
+    tracked, listed = math.ceil(10.5 / share), math.ceil(2 / share) + 1
+    counted = _with_nothing(rows.select(*fields, F.lit(1).alias("n")))
+    partial = counted.groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS).agg(
+        F.expr("sum(n) AS n_rows"),
         *(F.expr(f"approx_top_k_accumulate(`{field}`, {tracked}) AS `{field}`") for field in fields),
     )
     estimates = ", ".join(

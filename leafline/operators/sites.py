@@ -93,7 +93,7 @@ def bilinear_site_weather(observations: DataFrame, weather: DataFrame) -> DataFr
     )
     visits = with_cell(corners).selectExpr("site_id", "y", "x", "cell", "explode(visits) AS time")
     nearness = f"greatest(1 - {CELLS_PER_DEGREE} * abs({{}}), 0D)"
-    weighted = visits.join(weather_at(weather, corners), ["cell", "time"], "left").selectExpr(
+    weighted = visits.join(weather_at(weather, corners).hint("merge"), ["cell", "time"], "left").selectExpr(
         "*", f"{nearness.format('lat - y')} * {nearness.format('lon - x')} AS weight"
     )
     counted = "FILTER (WHERE weight >= 1e-9 AND {} IS NOT NULL)"

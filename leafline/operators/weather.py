@@ -6,8 +6,10 @@ A cell has at most one row per calendar day, so windows by cell are bounded and
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafline.functions.running import running_totals, trailing_count, trailing_mean, trailing_sum
 from leafline.functions.seasons import season_length, season_start
 from leafline.functions.thermal import BASE_TEMPERATURE, daily_mean, degree_days, has_temperatures
+from leafline.operators.reuse import computed_once
 from leafline.schemas import CUBE_KEY, VARIABLES
 
 CELL = ("lat", "lon")
@@ -25,7 +27,7 @@ def clean_weather(cube: DataFrame) -> DataFrame:
     """Blank impossible values, blank both temperatures where they are inverted, and drop empty rows."""
     bounded = cube.withColumns({var: F.expr(f"IF({_in_range(var)}, {var}, NULL)") for var in PLAUSIBLE})
     ordered = bounded.withColumns({var: F.expr(f"IF(tmin > tmax, NULL, {var})") for var in ("tmax", "tmin")})
-    return ordered.where("coalesce(ppt, tmax, tmin) IS NOT NULL")
+    return computed_once(ordered, VARIABLES).where("coalesce(ppt, tmax, tmin) IS NOT NULL")
 
 
 def blanked_values(cube: DataFrame) -> DataFrame:
@@ -102,14 +104,14 @@ def rolling_weather(weather: DataFrame) -> DataFrame:
     """Temperature and rain over the 7 and 30 calendar days that end on each day."""
     days = weather.select(*CUBE_KEY, "ppt", "tmin", daily_mean().alias("tmean"), F.unix_date("time").alias("day"))
     by_day = Window.partitionBy(*CELL).orderBy("day")
-    week, month = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-29, 0)
-    return days.select(
+    coldest = {"tmin_7": F.min("tmin").over(by_day.rangeBetween(-6, 0))}
+    return days.withColumns(running_totals("tmean", by_day, 7, 30) | running_totals("ppt", by_day, 30) | coldest).select(
         *CUBE_KEY,
-        F.avg("tmean").over(week).alias("tmean_7"),
-        F.avg("tmean").over(month).alias("tmean_30"),
-        F.min("tmin").over(week).alias("tmin_7"),
-        F.sum("ppt").over(month).alias("ppt_30"),
-        F.count("ppt").over(month).alias("n_ppt_30"),
+        trailing_mean("tmean", 7).alias("tmean_7"),
+        trailing_mean("tmean", 30).alias("tmean_30"),
+        "tmin_7",
+        trailing_sum("ppt", 30).alias("ppt_30"),
+        trailing_count("ppt", 30).alias("n_ppt_30"),
     )
 
 

@@ -33,13 +33,22 @@ def result_of(query: str) -> str | None:
     return name if name in names() else None
 
 
+def text(name: str) -> str:
+    """The named statement as it is written."""
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def sources(name: str) -> list[str]:
+    """The other results that the named statement selects from."""
+    return sorted(names().intersection(re.findall(r"\b(?:FROM|JOIN) (\w+)", text(name))))
+
+
 def steps(name: str) -> dict[str, str]:
     """The text of the named statement and of all it builds on, each after those it selects from."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     ordered = {}
-    for source in sorted(names().intersection(re.findall(r"\b(?:FROM|JOIN) (\w+)", text))):
+    for source in sources(name):
         ordered |= steps(source)
-    return ordered | {name: text}
+    return ordered | {name: text(name)}
 
 
 def statement(name: str) -> str:

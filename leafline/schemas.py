@@ -13,6 +13,7 @@ OBSERVATION_TYPES = {
 }
 OBSERVATION_FIELDS = tuple(OBSERVATION_TYPES)
 RECORD_FIELDS = (*OBSERVATION_FIELDS, "phenophase_id")
+STORED_FIELDS = (*RECORD_FIELDS, "remarks")
 
 # A stage is one life stage (phenophase) of one species.
 STAGE = ("species_id", "phenophase_id")
@@ -34,7 +35,7 @@ _WEATHER_FILE = "path STRING, tile STRING, resolution STRING, file_name STRING,
 
 LANDING_TABLES = {
     "observation_records": (
-        ", ".join(f"{field} STRING" for field in (*RECORD_FIELDS, "remarks"))
+        ", ".join(f"{field} STRING" for field in STORED_FIELDS)
         + ", tile STRING, species_id BIGINT, src_file STRING, src_pos BIGINT, landed_at TIMESTAMP_NTZ"
     ),
     "observation_files": (

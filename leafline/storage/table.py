@@ -13,7 +13,8 @@ Readers follow the newest list, so they see a write wholly or not at all. Nothin
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
@@ -46,7 +47,7 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         layout = {"partition_by": list(partition_by), "sort_by": list(sort_by), "rebalance": rebalance}
-        self._unwritten = {"version": 0, "stamps": {}, "folders": [], **layout}
+        self._state = {"version": 0, "stamps": {}, "folders": [], **layout}
 
     @property
     def path(self) -> str:
@@ -128,6 +129,10 @@ class Table:
         kept = self.read(touched).join(replacing, list(keys), "left_anti")
         self.overwrite_partitions(kept.unionByName(rows), touched, stamps)
 
+    def compact(self) -> None:
+        """Rewrite a table that many appends have left in many folders. Rows and stamps stay the same."""
+        self.overwrite(self.read(), self.stamps)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may be removed while no job is running."""
         state = self._current()
@@ -136,8 +141,16 @@ class Table:
         return [f"{self.path}/{leaf}" for leaf in sorted(unused)]
 
     def _current(self) -> dict:
-        published = [name for name in self._folder.entries("versions") if name.endswith(".json")]
-        return json.loads(self._folder.read_text(f"versions/{published[-1]}")) if published else self._unwritten
+        """The newest published state. Once a version is known, only its successors are looked for."""
+        version = self._state["version"]
+        if not version:
+            published = [name for name in self._folder.entries("versions") if name.endswith(".json")]
+            version = int(published[-1].removesuffix(".json")) if published else 0
+        while self._folder.exists(_version_file(version + 1)):
+            version += 1
+        if version != self._state["version"]:
+            self._state = json.loads(self._folder.read_text(_version_file(version)))
+        return self._state
 
     def _leaves(self, state: dict, folders: list[str]) -> list[str]:
         """Expand the folders of whole writes into the folders of their partitions."""
@@ -169,14 +182,31 @@ class Table:
         if state["sort_by"]:
             rows = rows.sortWithinPartitions(*partition_by, *state["sort_by"])
         written = f"data/write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{written}")
+        with _all_cores(self.spark) if partition_by else nullcontext():
+            rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{written}")
         state = state | {
             "version": state["version"] + 1,
             "stamps": state["stamps"] | (stamps or {}),
             "schema": schema.jsonValue(),
             "folders": [*kept, written],
         }
-        self._folder.publish_text(f"versions/{state['version']:08d}.json", json.dumps(state))
+        self._folder.publish_text(_version_file(state["version"]), json.dumps(state))
+
+
+@contextmanager
+def _all_cores(spark: SparkSession) -> Iterator[None]:
+    """Keep a small write from being coalesced into one task, which would then create every folder in turn."""
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "32k")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:08d}.json"
 
 
 def _partition_of(leaf: str) -> Partition:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leafline.operators import cleaning
 from leafline.operators.skew import dedup_keep_last, spread
 from leafline.plans.layouts import species_table, year_table
-from leafline.schemas import RECORD_FIELDS, RECORD_ORDER, RECORD_SOURCE, STAGE
+from leafline.schemas import RECORD_FIELDS, RECORD_ORDER, RECORD_SOURCE, STAGE, STORED_FIELDS
 from leafline.sources.observations import parse_observation_files, scan_observations
 from leafline.storage.scratch import materialize
 from leafline.storage.table import Stamps, Table
@@ -31,7 +31,7 @@ class FileIngest:
         return runner.start(files, self.folder, self._absorb, every)
 
     def _absorb(self, files: DataFrame, stamps: Stamps) -> None:
-        parsed = parse_observation_files(spread(files, "path"), (*RECORD_FIELDS, "remarks"))
+        parsed = parse_observation_files(spread(files, "path"), STORED_FIELDS)
         parsed = materialize(parsed.withColumn("content", F.expr("IF(status = 'ok', NULL, content)")))
         if not self.raw.has(stamps):
             self.raw.append(scan_observations(parsed), stamps)
