@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.geometry import EARTH_RADIUS_KM, ROW_STRIDE, block_id, blocks_within, cell_id, distance_km
-from leafline.operators.features import with_cell
-from leafline.operators.skew import join_lookup
+from leafline.operators.features import onset_counts
+from leafline.operators.skew import broadcast_if_small
 from leafline.schemas import STAGE
 from leafline.storage.scratch import materialize
 
@@ -32,15 +32,18 @@ _MAP = ["phenophase_id", "year"]
 
 def _trends(samples: DataFrame) -> DataFrame:
     """Per species and phenophase: the phenophase's line and the species' offset, shrunk towards 0 if it is rare."""
-    lines = samples.groupBy("phenophase_id").agg(
-        F.expr("covar_pop(onset_doy, warmth) / (var_pop(warmth) + 0.01) AS slope"),
-        F.expr("avg(onset_doy) - slope * avg(warmth) AS intercept"),
-    )
     sums = samples.groupBy(*STAGE).agg(
-        F.expr("count(*) AS n"), F.expr("sum(onset_doy) AS doy"), F.expr("sum(warmth) AS warmth")
+        F.expr("sum(n) AS n"),
+        F.expr("sum(n * warmth) AS x"),
+        F.expr("sum(n * onset_doy) AS y"),
+        F.expr("sum(n * warmth * warmth) AS xx"),
+        F.expr("sum(n * warmth * onset_doy) AS xy"),
     )
+    means = sums.groupBy("phenophase_id").agg(*(F.expr(f"sum({s}) / sum(n) AS {s}") for s in ("x", "y", "xx", "xy")))
+    # The small ridge flattens the line where warmth hardly varies.
+    lines = means.selectExpr("phenophase_id", "(xy - x * y) / (xx - x * x + 0.01) AS slope", "y - slope * x AS intercept")
     return sums.join(lines, "phenophase_id").selectExpr(
-        *STAGE, "slope", "intercept", "(doy - slope * warmth - n * intercept) / (n + 1) AS offset"
+        *STAGE, "slope", "intercept", "(y - slope * x - n * intercept) / (n + 1) AS offset"
     )
 
 
@@ -125,17 +128,19 @@ def kriged_onset_surface(onsets: DataFrame, winters: DataFrame) -> DataFrame:
     the map follows warmth alone and the uncertainty is at its greatest.
     """
     winters = materialize(winters.withColumn("cell", cell_id("lat", "lon")))
-    samples = with_cell(onsets).join(winters, ["cell", "year"])
-    samples = materialize(samples.select(*STAGE, "year", "cell", "lat", "lon", "warmth", "onset_doy"))
-    trends = materialize(_trends(samples))
+    samples = materialize(onset_counts(onsets).join(winters, ["cell", "year"]))
     cells = materialize(
-        samples.join(trends, list(STAGE))
-        .withColumn("residual", F.expr("onset_doy - intercept - slope * warmth - offset"))
+        samples.join(broadcast_if_small(materialize(_trends(samples))), list(STAGE))
+        .withColumn("unexplained", F.expr("onset_doy - intercept - slope * warmth - offset"))
         .groupBy(*_MAP, "cell", "lat", "lon", "slope", "intercept")
-        .agg(F.expr("count(*) AS n"), F.expr("avg(residual) AS residual"), F.expr("var_pop(residual) AS variance"))
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(n * unexplained) / sum(n) AS residual"),
+            F.expr("sum(n * pow(unexplained, 2)) / sum(n) - residual * residual AS variance"),
+        )
     )
     maps = cells.select(*_MAP, "slope", "intercept").distinct().join(fit_covariance(cells), "phenophase_id")
-    targets = winters.join(materialize(maps), "year").selectExpr(
+    targets = winters.join(broadcast_if_small(materialize(maps)), "year").selectExpr(
         *_MAP, "cell", "lat", "lon", "intercept + slope * warmth AS trend", "sill", "range_km", "nugget", "noise"
     )
     return krige(cells, targets)

@@ -1,9 +1,9 @@
 """One ridge logistic regression per group, for very many groups of very different sizes.
 
-MLlib fits one model per job, which would mean thousands of jobs. Here all groups are fitted in one
-pass. A group of bounded size is solved within a task. A larger one is cut into random shards, each
-of which sends back a quadratic summary of its likelihood; their sum is solved, and further passes
-over the large groups alone refine that to the exact optimum.
+MLlib fits one model per job, which would mean thousands of jobs. Here all groups, and all folds of a
+cross-validation, are fitted in one pass. A group of bounded size is solved within a task. A larger
+one is cut into random shards, each of which sends back a quadratic summary of its likelihood. Their
+sum is solved, and further passes over the large groups alone refine that to the exact optimum.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,18 +13,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from leafline.operators.skew import join_lookup
+from leafline.operators.skew import broadcast_if_small
 from leafline.storage.scratch import materialize
 
+# Newton's method has converged once no coefficient moves by more than this.
+TOLERANCE = 1e-5
 MAX_NEWTON_STEPS = 100
 
 _FIT = "n_rows BIGINT, n_yes BIGINT, coefficients ARRAY<DOUBLE>"
 
 
-def linear_score(features: Sequence[str], coefficients: str = "coefficients", start: int = 0) -> Column:
-    """The sum of the SQL expressions ``features`` times the coefficients from position ``start``."""
-    return F.expr(" + ".join(f"({feature}) * {coefficients}[{i}]" for i, feature in enumerate(features, start)))
+def linear_score(features: Sequence[str], start: int = 0) -> Column:
+    """The sum of the SQL expressions ``features`` times the ``coefficients`` from position ``start``."""
+    return F.expr(" + ".join(f"({feature}) * coefficients[{i}]" for i, feature in enumerate(features, start)))
 
 
 def probability(score: Column) -> Column:
@@ -32,158 +36,158 @@ def probability(score: Column) -> Column:
     return 1 / (1 + F.exp(-score))
 
 
-class _Shard:
-    """The rows that one task sees of a group."""
+def _summarise(x: np.ndarray, y: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The number of rows and of yeses, the loss at ``at``, and ``pull`` and ``H``, flattened.
 
-    def __init__(self, rows: pa.Table, n_features: int):
-        self.x = np.column_stack([rows[f"x{i}"].to_numpy() for i in range(n_features)])
-        self.y = rows["y"].to_numpy()
-        self.offset = rows["offset"].to_numpy()
-
-    def loss(self, at: np.ndarray) -> float:
-        score = self.x @ at + self.offset
-        return np.logaddexp(0, score).sum() - score @ self.y
-
-    def quadratic(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The loss near ``at`` as ``b'Hb / 2 - pull'b``, up to a constant. Both parts add up over shards."""
-        chance = (1 + np.tanh((self.x @ at + self.offset) / 2)) / 2
-        hessian = (self.x.T * (chance * (1 - chance))) @ self.x
-        return hessian @ at + self.x.T @ (self.y - chance), hessian
-
-    def minimise(self, ridge: float) -> np.ndarray:
-        """Newton's method, halving any step that does not lower the penalised loss."""
-        best = np.zeros(self.x.shape[1])
-        lowest = self.loss(best)
-        for _ in range(MAX_NEWTON_STEPS):
-            step = _solve(*self.quadratic(best), ridge) - best
-            while np.abs(step).max() > 1e-6:
-                trial = best + step
-                if (value := self.loss(trial) + ridge * (trial @ trial) / 2) < lowest:
-                    best, lowest = trial, value
-                    break
-                step /= 2
-            else:
-                return best + step
-        raise ArithmeticError("A logistic fit did not converge")
-
-    def summary(self, at: np.ndarray) -> np.ndarray:
-        """The number of rows and of yeses, the loss at ``at``, and the quadratic around it."""
-        pull, hessian = self.quadratic(at)
-        return np.concatenate([[len(self.y), self.y.sum(), self.loss(at)], pull, hessian.ravel()])
-
-
-def _solve(pull: np.ndarray, hessian: np.ndarray, ridge: float) -> np.ndarray:
-    return np.linalg.solve(hessian + ridge * np.eye(len(pull)), pull)
+    Near ``at`` the loss is ``b'Hb / 2 - pull'b`` plus a constant. All parts add up over shards.
+    """
+    score = at @ x
+    odds = np.exp(-np.abs(score))
+    chance = np.where(score > 0, 1, odds) / (1 + odds)
+    loss = (np.log1p(odds) + np.maximum(score, 0)).sum() - score @ y
+    hessian = (x * (chance * (1 - chance))) @ x.T
+    return np.concatenate([[len(y), y.sum(), loss], hessian @ at + x @ (y - chance), hessian.ravel()])
+
+
+def _newton_step(model: dict, summary: np.ndarray, ridge: float) -> dict:
+    """Advance a model, given the summary at its ``coefficients``; go halfway back if they were no better."""
+    trial, prior = np.asarray(model["coefficients"]), np.asarray(model["prior"])
+    size = len(trial)
+    best, lowest = trial, summary[2] + ridge * np.square(trial - prior).sum() / 2
+    if lowest > model["lowest"] * (1 + 1e-12):
+        best, lowest = np.asarray(model["best"]), model["lowest"]
+        proposal = (best + trial) / 2
+    else:
+        hessian = summary[3 + size :].reshape(size, size)
+        proposal = np.linalg.solve(hessian + ridge * np.eye(size), summary[3 : 3 + size] + ridge * prior)
+    progress = {"best": best, "lowest": lowest, "moved": np.abs(proposal - best).max()}
+    return model | progress | {"n_rows": int(summary[0]), "n_yes": int(summary[1]), "coefficients": proposal}
+
+
+def _fit_shard(model: dict, x: np.ndarray, y: np.ndarray, ridge: float) -> dict:
+    """A shard's own optimum under its share of the penalty, with the summary there if others must join it."""
+    model = model | {"coefficients": model["prior"], "lowest": np.inf}
+    for _ in range(MAX_NEWTON_STEPS):
+        summary = _summarise(x, y, np.asarray(model["coefficients"]))
+        model = _newton_step(model, summary, ridge / model["n_shards"])
+        if model["moved"] <= TOLERANCE:
+            return model | {"summary": summary if model["n_shards"] > 1 else None}
+    raise ArithmeticError("A logistic fit did not converge")
+
+
+def _extended(keys: DataFrame, columns: str) -> tuple[StructType, pa.Schema]:
+    schema = StructType(keys.schema.fields + StructType.fromDDL(columns).fields)
+    return schema, to_arrow_schema(schema)
 
 
 @dataclass(frozen=True)
 class GroupedLogistic:
-    """Minimises, per value of ``keys``, the negative log-likelihood plus ``ridge * |b|^2 / 2``.
+    """Minimises, per value of ``keys``, the negative log-likelihood plus ``ridge * |b - prior|^2 / 2``.
 
-    ``features``, ``label`` (0 or 1), ``offset`` (added to the score) and ``row_id`` (tells a group's
-    rows apart) are SQL expressions without nulls. No task sees much more than ``shard_rows`` rows of
-    a group. With ``tolerance`` None, large groups keep their one-pass estimate, whose error is far
-    below the coefficients' own sampling error.
+    ``features``, ``label`` (0 or 1), ``row_id`` (tells a group's rows apart) and ``fold`` are SQL
+    expressions without nulls. Each group gets one model per value in ``held_out``, from its rows of
+    all other folds. No task sees much more than ``shard_rows`` rows of a group. Unless ``exact``, large
+    groups keep their one-pass estimate, whose error is below the coefficients' own sampling error.
     """
 
     keys: Sequence[str]
     features: Sequence[str]
     label: str
     row_id: str
-    offset: str = "0"
+    fold: str = "0"
+    held_out: Sequence[int] = (-1,)
     ridge: float = 1.0
-    tolerance: float | None = 1e-5
-    shard_rows: int = 100_000
+    exact: bool = True
+    shard_rows: int = 200_000
+
+    def fit(self, rows: DataFrame, priors: DataFrame | None = None) -> DataFrame:
+        """Per group and held-out ``fold``: ``n_rows``, ``n_yes`` and ``coefficients``.
+
+        ``priors`` is such a result for coarser groups; without it the prior is 0. ``rows`` is read
+        several times.
+        """
+        keys, ridge = list(self.keys), self.ridge
+        sizes = materialize(rows.groupBy(*keys).agg(F.ceil(F.count("*") / self.shard_rows).alias("n_shards")))
+        models = sizes.withColumn("fold", F.explode(F.lit(list(self.held_out))))
+        if priors is None:
+            models = models.withColumn("prior", F.array_repeat(F.lit(0.0), len(self.features)))
+        else:
+            coarse = [name for name in (*keys, "fold") if name in priors.columns]
+            models = models.join(priors.selectExpr(*coarse, "coefficients AS prior"), coarse)
 
-    def fit(self, rows: DataFrame) -> DataFrame:
-        """Per group: ``n_rows``, ``n_yes`` and ``coefficients``. ``rows`` is read several times."""
-        keys, n_features, ridge = list(self.keys), len(self.features), self.ridge
-
-        def fit_whole(group: pa.Table) -> dict:
-            shard = _Shard(group, n_features)
-            return {"n_rows": len(group), "n_yes": int(shard.y.sum()), "coefficients": shard.minimise(ridge)}
-
-        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / self.shard_rows).alias("n_shards"))
         large = sizes.where("n_shards > 1")
+        shard = F.expr(f"coalesce(pmod(xxhash64({self.row_id}), n_shards), 0)")
+        rows = rows.join(broadcast_if_small(large), keys, "left").withColumn("shard", shard)
+        columns = f"n_shards BIGINT, {_FIT}, summary ARRAY<DOUBLE>"
+        shards = self._per_shard(rows, models, lambda model, x, y: _fit_shard(model, x, y, ridge), columns)
+        result = (*keys, "fold", "n_rows", "n_yes", "coefficients")
         if large.isEmpty():
-            return self._per_shard(rows, [], fit_whole, _FIT)
-        rows = rows.join(materialize(large), keys, "left")
-        sharded = rows.where("n_shards > 1").withColumn("shard", F.expr(f"pmod(xxhash64({self.row_id}), n_shards)"))
-        small = self._per_shard(rows.where("n_shards IS NULL"), [], fit_whole, _FIT)
-        return small.union(self._fit_sharded(sharded).select(*small.columns))
-
-    def _fit_sharded(self, sharded: DataFrame) -> DataFrame:
-        keys, n_features, ridge = list(self.keys), len(self.features), self.ridge
-
-        def around_own_optimum(rows: pa.Table) -> dict:
-            shard = _Shard(rows, n_features)
-            return {"summary": shard.summary(shard.minimise(ridge / rows["n_shards"][0].as_py()))}
-
-        def around_trial(rows: pa.Table) -> dict:
-            return {"summary": _Shard(rows, n_features).summary(np.array(rows["coefficients"][0].as_py()))}
-
-        def advance(state: pa.Table) -> dict:
-            """Accept the trial and take a Newton step from it, or go halfway back if it was worse."""
-            (state,) = state.to_pylist()
-            (n_rows, n_yes, loss), pull, hessian = np.split(np.array(state["summary"]), [3, 3 + n_features])
-            proposal = _solve(pull, hessian.reshape(n_features, n_features), ridge)
-            best, lowest, moved = proposal, np.inf, np.inf
-            if "coefficients" in state:
-                best = trial = np.array(state["coefficients"])
-                lowest = loss + ridge * (trial @ trial) / 2
-                if lowest > state["lowest"] * (1 + 1e-12):
-                    best, lowest = np.array(state["best"]), state["lowest"]
-                    proposal = (best + trial) / 2
-                moved = np.abs(proposal - best).max()
-            counts = {"n_rows": int(n_rows), "n_yes": int(n_yes)}
-            return counts | {"coefficients": proposal, "best": best, "lowest": lowest, "moved": moved}
-
-        state_columns = f"{_FIT}, best ARRAY<DOUBLE>, lowest DOUBLE, moved DOUBLE"
-        summaries = self._summed(sharded, "n_shards", around_own_optimum)
-        fits = self._per_group(summaries, keys, advance, state_columns)
+            return shards.select(*result)
+        shards = materialize(shards)
+        combined = self._combine(rows.where("n_shards > 1"), models, shards.where("n_shards > 1"))
+        return shards.where("n_shards = 1").select(*result).union(combined.select(*result))
+
+    def _combine(self, rows: DataFrame, models: DataFrame, shards: DataFrame) -> DataFrame:
+        """The fits of the large groups, from their shards' first summaries."""
+        fits = self._advance(models.selectExpr("*", "prior AS coefficients", "double('inf') AS lowest"), shards)
+        if not self.exact:
+            return fits
+
+        def summarise(model: dict, x: np.ndarray, y: np.ndarray) -> dict:
+            return model | {"summary": _summarise(x, y, np.asarray(model["coefficients"]))}
+
+        # Each shard's first summary was taken at its own optimum, so their summed loss is no yardstick.
+        fits = materialize(fits.withColumns({"lowest": F.lit(np.inf), "moved": F.lit(np.inf)}))
+        converged = F.col("moved") <= TOLERANCE
         for _ in range(MAX_NEWTON_STEPS):
-            if self.tolerance is None:
-                return fits
-            fits = materialize(fits)
-            moving = fits.where(F.col("moved") > self.tolerance)
+            moving = fits.where(~converged)
             if moving.isEmpty():
                 return fits
-            summaries = self._summed(join_lookup(sharded, moving, keys), "coefficients", around_trial)
-            advanced = self._per_group(summaries.join(moving, keys), keys, advance, state_columns)
-            fits = advanced.union(fits.where(F.col("moved") <= self.tolerance))
+            summaries = self._per_shard(rows, moving, summarise, "summary ARRAY<DOUBLE>")
+            fits = materialize(self._advance(moving, summaries).union(fits.where(converged)))
         raise ArithmeticError("A logistic fit did not converge")
 
-    def _summed(self, sharded: DataFrame, extra: str, summarise: Callable[[pa.Table], dict]) -> DataFrame:
-        """Per group, the element-wise sum of its shards' summaries."""
-        summaries = self._per_shard(sharded, ["shard"], summarise, "summary ARRAY<DOUBLE>", extra)
-        terms = summaries.select(*self.keys, F.posexplode("summary")).groupBy(*self.keys, "pos").agg(F.sum("col").alias("sum"))
-        return terms.groupBy(*self.keys).agg(F.expr("sort_array(collect_list(struct(pos, sum))).sum AS summary"))
+    def _advance(self, models: DataFrame, shards: DataFrame) -> DataFrame:
+        """Sum the shards' summaries element by element, and take one Newton step per model."""
+        model, ridge = [*self.keys, "fold"], self.ridge
+        terms = shards.select(*model, F.posexplode("summary")).groupBy(*model, "pos").agg(F.expr("sum(col) AS sum"))
+        summed = terms.groupBy(*model).agg(F.expr("sort_array(collect_list(struct(pos, sum))).sum AS summary"))
+        state = f"n_shards BIGINT, prior ARRAY<DOUBLE>, {_FIT}, best ARRAY<DOUBLE>, lowest DOUBLE, moved DOUBLE"
+        schema, arrow_schema = _extended(models.select(*model), state)
+
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            stepped = [_newton_step(row, np.asarray(row["summary"]), ridge) for row in batch.to_pylist()]
+            return pa.RecordBatch.from_pylist(stepped, arrow_schema)
+
+        return summed.join(models, model).mapInArrow(lambda batches: map(step, batches), schema)
 
     def _per_shard(
-        self, rows: DataFrame, shard: list[str], handle: Callable[[pa.Table], dict], columns: str, *extras: str
+        self, rows: DataFrame, models: DataFrame, handle: Callable[[dict, np.ndarray, np.ndarray], dict], columns: str
     ) -> DataFrame:
+        """Call ``handle`` with each model and its training rows in each shard: features by rows, and labels."""
+        group, n_features = [*self.keys, "shard"], len(self.features)
+        schema, arrow_schema = _extended(models.select(*self.keys, "fold"), columns)
+
+        def run(shard: pa.Table, its_models: pa.Table) -> pa.Table:
+            x = np.array([shard[f"x{i}"].to_numpy() for i in range(n_features)])
+            y, folds = shard["y"].to_numpy(), shard["fold"].to_numpy()
+            results = []
+            for model in its_models.to_pylist():
+                training = folds != model["fold"]
+                results.append(handle(model, x.compress(training, axis=1), y[training]))
+            return pa.Table.from_pylist(results, arrow_schema)
+
         # Features are wider than the columns they come from, so they are computed after the shuffle.
-        # Sorting by row id fixes the order of sums, which makes fits repeatable to the last bit.
-        group = [*self.keys, *shard]
+        # Sorting by row id fixes the order of sums, which makes fits repeatable.
         design = (
             rows.repartition(*group)
             .sortWithinPartitions(*group, F.expr(f"xxhash64({self.row_id})"))
             .selectExpr(
                 *group,
-                *extras,
+                f"{self.fold} AS fold",
                 f"double({self.label}) AS y",
-                f"double({self.offset}) AS offset",
                 *(f"double({feature}) AS x{i}" for i, feature in enumerate(self.features)),
             )
         )
-        return self._per_group(design, group, handle, columns)
-
-    def _per_group(self, rows: DataFrame, group: list[str], handle: Callable[[pa.Table], dict], columns: str) -> DataFrame:
-        """One row per ``group``: its keys, and the ``columns`` that ``handle`` returns."""
-        keys, types = list(self.keys), dict(rows.dtypes)
-
-        def with_keys(table: pa.Table) -> pa.Table:
-            return pa.table({key: table[key][:1] for key in keys} | {name: [v] for name, v in handle(table).items()})
-
-        schema = ", ".join([*(f"{key} {types[key]}" for key in keys), columns])
-        return rows.groupBy(*group).applyInArrow(with_keys, schema)
+        dealt = models.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))")).toDF(*models.columns, "shard")
+        return design.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInArrow(run, schema)

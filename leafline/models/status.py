@@ -5,7 +5,6 @@ all species together; each species then gets its own, which starts from that cur
 only as far as its data warrant. Rare and unseen species thus borrow from the others.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from leafline.models.logistic import GroupedLogistic, linear_score, probability
 from leafline.operators.features import attach_weather
 from leafline.operators.phenology import definite_reports
+from leafline.operators.skew import broadcast_if_small
 from leafline.schemas import OBSERVATION_KEY, STAGE
 from leafline.storage.scratch import materialize
 
@@ -42,7 +42,7 @@ MEASURES = (
 TERMS = ("1", *(term for measure in MEASURES for term in measure.terms))
 
 # Scores are ranked in this many bins for the area under the ROC curve.
-ROC_BINS = 100_000
+ROC_BINS = 10_000
 
 _ROW_ID = ", ".join(OBSERVATION_KEY)
 
@@ -64,40 +64,39 @@ def fit_activity_curves(days: DataFrame, shard_rows: int = GroupedLogistic.shard
     return curves.fit(days).selectExpr(*STAGE, "n_rows", "n_yes", *(f"coefficients[{i}] AS b{i}" for i in range(3)))
 
 
-def fit_status_model(days: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Fit the status model to ``labelled_days``, separately for each value of the columns ``per``.
+def fit_status_model(days: DataFrame, n_folds: int = 0, shard_rows: int = 25_000) -> DataFrame:
+    """Fit the status model to ``labelled_days``.
 
     The model is a table of ``coefficients`` of ``TERMS`` by species and phenophase. Rows with a null
-    species hold each phenophase's shared curve.
+    species hold each phenophase's shared curve. With ``n_folds``, the days carry a ``fold``, and so do
+    the model's rows: each fold's come from the days of the other folds alone.
     """
-    options = {"features": TERMS, "label": "phenophase_status", "row_id": _ROW_ID, "tolerance": None}
-    phenophase = [*per, "phenophase_id"]
-    shared = GroupedLogistic(phenophase, **options).fit(days)
-    shared = materialize(shared.selectExpr(*phenophase, "coefficients AS shared"))
-    with_shared = days.join(shared, phenophase).withColumn("shared_score", linear_score(TERMS, "shared"))
-    departures = GroupedLogistic([*phenophase, "species_id"], offset="shared_score", **options).fit(with_shared)
-    own = departures.join(shared, phenophase).selectExpr(
-        *per, *STAGE, "zip_with(shared, coefficients, (a, b) -> a + b) AS coefficients"
-    )
-    return own.union(shared.selectExpr(*per, "NULL", "phenophase_id", "shared"))
+    folds = {"fold": "fold", "held_out": range(n_folds)} if n_folds else {}
+    options = dict(features=TERMS, label="phenophase_status", row_id=_ROW_ID, exact=False, shard_rows=shard_rows)
+    shared = materialize(GroupedLogistic(["phenophase_id"], **options, **folds).fit(days))
+    own = GroupedLogistic(STAGE, **options, **folds).fit(days, priors=shared)
+    model = own.unionByName(shared, allowMissingColumns=True)
+    return model if n_folds else model.drop("fold")
 
 
-def _with_coefficients(days: DataFrame, model: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    shared = model.where("species_id IS NULL").selectExpr(*per, "phenophase_id", "coefficients AS shared")
-    joined = days.join(model, [*per, *STAGE], "left").join(shared, [*per, "phenophase_id"], "left")
-    return joined.withColumn("coefficients", F.expr(f"coalesce(coefficients, shared, array_repeat(0D, {len(TERMS)}))"))
+def _with_coefficients(days: DataFrame, model: DataFrame) -> DataFrame:
+    phenophase = [name for name in ("phenophase_id", "fold") if name in model.columns]
+    model = broadcast_if_small(model)
+    own = model.selectExpr(*phenophase, "species_id", "coefficients AS own")
+    shared = model.where("species_id IS NULL").selectExpr(*phenophase, "coefficients AS shared")
+    joined = days.join(own, [*phenophase, "species_id"], "left").join(shared, phenophase, "left")
+    return joined.withColumn("coefficients", F.expr(f"coalesce(own, shared, array_repeat(0D, {len(TERMS)}))"))
 
 
-def predict(days: DataFrame, model: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def predict(days: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``p_yes`` from a stored model. A phenophase that it has never seen gets one half."""
-    return _with_coefficients(days, model, per).select(*days.columns, probability(linear_score(TERMS)).alias("p_yes"))
+    return _with_coefficients(days, model).select(*days.columns, probability(linear_score(TERMS)).alias("p_yes"))
 
 
 def cross_validate(days: DataFrame, n_folds: int = 5) -> DataFrame:
     """Add each day's ``fold``, its site id modulo ``n_folds``, and ``p_yes`` from a model of the other folds."""
     days = days.withColumn("fold", F.col("site_id") % n_folds)
-    training = days.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))))
-    return predict(days, materialize(fit_status_model(training, ["fold"])), ["fold"])
+    return predict(days, materialize(fit_status_model(days, n_folds)))
 
 
 def evaluate(predictions: DataFrame, key: str) -> DataFrame:
@@ -146,7 +145,7 @@ def measure_importance(days: DataFrame, model: DataFrame) -> DataFrame:
     ]
     rank = F.row_number().over(Window.partitionBy(*STAGE).orderBy(F.desc("mse_increase"), "measure"))
     return (
-        scored.join(materialize(means), list(STAGE))
+        scored.join(broadcast_if_small(materialize(means)), list(STAGE))
         .groupBy(*STAGE)
         .agg(F.expr("count(*) AS n_rows"), F.array(*losses).alias("losses"))
         .select(*STAGE, F.inline("losses"), "n_rows")

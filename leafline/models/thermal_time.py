@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.functions.thermal import daily_mean, degree_days, has_temperatures
-from leafline.operators.features import weather_at, with_cell
+from leafline.operators.features import onset_counts, weather_at
 from leafline.operators.skew import join_lookup
 from leafline.schemas import STAGE
+from leafline.storage.scratch import materialize
 
 # The day predicted where a threshold is never reached.
 NEVER = 366
@@ -45,8 +46,8 @@ def fit_thermal_thresholds(
     by all plants there. Onsets before their cell's first temperatures of the year are left out.
     """
     bases, n_thresholds = sorted(bases), highest // step
-    predictions = _predicted_days(weather_at(weather, onsets), bases, step, n_thresholds)
-    seen = with_cell(onsets).groupBy(*STAGE, "cell", "year", "onset_doy").agg(F.expr("count(*) AS n"))
+    seen = materialize(onset_counts(onsets))
+    predictions = _predicted_days(weather_at(weather, seen), bases, step, n_thresholds)
     errors = (
         join_lookup(seen, predictions, ["cell", "year"])
         .where("first_doy <= onset_doy")

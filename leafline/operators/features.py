@@ -10,7 +10,7 @@ from leafline.functions.seasons import phenophase_year
 from leafline.functions.thermal import BASE_TEMPERATURE, daily_mean, degree_days
 from leafline.operators.phenology import PLANT_STAGE
 from leafline.operators.quantiles import exact_median
-from leafline.operators.skew import join_lookup
+from leafline.operators.skew import broadcast_if_small, join_lookup
 from leafline.operators.weather import late_winter_weather
 from leafline.schemas import OBSERVATION_KEY, STAGE
 from leafline.storage.scratch import materialize
@@ -23,6 +23,29 @@ def with_cell(observations: DataFrame) -> DataFrame:
     return observations.withColumn("cell", cell_id("latitude", "longitude"))
 
 
+def onset_counts(onsets: DataFrame) -> DataFrame:
+    """The number ``n`` of onsets per species, phenophase, ``cell`` and day, with a position in that cell.
+
+    Plants in one cell share their weather, so summaries join it to these counts and not to each plant.
+    """
+    return (
+        with_cell(onsets)
+        .groupBy(*STAGE, "cell", "year", "onset_doy")
+        .agg(F.expr("count(*) AS n"), F.expr("min(latitude) AS latitude"), F.expr("min(longitude) AS longitude"))
+    )
+
+
+def _centred(counts: DataFrame, *columns: str) -> DataFrame:
+    """Add each column's ``_mean`` over the onsets of a species and phenophase, and the row's ``_departure``.
+
+    Sums of products of departures stay accurate where those of raw values would cancel.
+    """
+    means = counts.groupBy(*STAGE).agg(*(F.expr(f"sum(n * {name}) / sum(n) AS {name}_mean") for name in columns))
+    return counts.join(broadcast_if_small(materialize(means)), list(STAGE)).selectExpr(
+        "*", *(f"{name} - {name}_mean AS {name}_departure" for name in columns)
+    )
+
+
 def weather_at(weather: DataFrame, places: DataFrame) -> DataFrame:
     """The weather of the cells that hold one of ``places``, with their ``cell`` id, before any shuffle.
 
@@ -125,15 +148,19 @@ def label_weather_coverage(observations: DataFrame, weather: DataFrame) -> DataF
 
 def heat_requirements(onsets: DataFrame, weather: DataFrame) -> DataFrame:
     """The warmth and the winter chill that each species has gathered when a phenophase begins."""
-    gathered = attach_weather(onsets, weather, date="onset_date").where("gdd_sum IS NOT NULL")
-    gathered = materialize(gathered.select(*STAGE, "gdd_sum", "chill_days"))
-    moments = gathered.groupBy(*STAGE).agg(
-        F.expr("count(*) AS n_onsets"),
-        F.expr("avg(gdd_sum) AS gdd_mean"),
-        F.expr("stddev_samp(gdd_sum) AS gdd_stddev"),
-        F.expr("avg(chill_days) AS chill_mean"),
+    counts = onset_counts(onsets).withColumn("date", F.expr("date_add(make_date(year, 1, 1), onset_doy - 1)"))
+    gathered = attach_weather(counts, weather, date="date").where("gdd_sum IS NOT NULL")
+    gathered = materialize(gathered.selectExpr(*STAGE, "n", "gdd_sum AS gdd", "chill_days"))
+    moments = (
+        _centred(gathered, "gdd")
+        .groupBy(*STAGE, "gdd_mean")
+        .agg(
+            F.expr("sum(n) AS n_onsets"),
+            F.expr("sqrt(try_divide(sum(n * pow(gdd_departure, 2)), sum(n) - 1)) AS gdd_stddev"),
+            F.expr("sum(n * chill_days) / sum(n) AS chill_mean"),
+        )
     )
-    return moments.join(exact_median(gathered, STAGE, "gdd_sum", bucket_width=0.125), list(STAGE)).selectExpr(
+    return moments.join(exact_median(gathered, STAGE, "gdd", "n", bucket_width=0.125), list(STAGE)).selectExpr(
         *STAGE, "n_onsets", "gdd_mean", "median AS gdd_median", "gdd_stddev", "chill_mean"
     )
 
@@ -166,15 +193,21 @@ def onset_temperature_sensitivity(onsets: DataFrame, weather: DataFrame) -> Data
     A line needs three onsets whose warmths span more than a hundredth of a degree.
     """
     winters = late_winter_weather(weather).select(cell_id("lat", "lon").alias("cell"), "year", "warmth")
+    pairs = join_lookup(onset_counts(onsets), winters, ["cell", "year"])
+    pairs = materialize(pairs.selectExpr(*STAGE, "n", "warmth AS x", "onset_doy AS y"))
     sums = (
-        join_lookup(with_cell(onsets), winters, ["cell", "year"])
-        .groupBy(*STAGE)
+        _centred(pairs, "x", "y")
+        .groupBy(*STAGE, "x_mean", "y_mean")
         .agg(
-            F.expr("count(*) AS n_onsets"),
-            F.expr("regr_slope(onset_doy, warmth) AS days_per_degree"),
-            F.expr("regr_intercept(onset_doy, warmth) AS intercept"),
-            F.expr("try_divide(covar_pop(onset_doy, warmth), stddev_pop(onset_doy) * stddev_pop(warmth)) AS correlation"),
-            F.expr("max(warmth) - min(warmth) AS span"),
+            F.expr("sum(n) AS n_onsets"),
+            F.expr("max(x) - min(x) AS span"),
+            *(F.expr(f"sum(n * {a}_departure * {b}_departure) AS {a}{b}") for a, b in ("xx", "xy", "yy")),
         )
     )
-    return sums.where("n_onsets >= 3 AND span > 0.01D").drop("span")
+    return sums.where("n_onsets >= 3 AND span > 0.01D").selectExpr(
+        *STAGE,
+        "n_onsets",
+        "xy / xx AS days_per_degree",
+        "y_mean - days_per_degree * x_mean AS intercept",
+        "try_divide(xy, sqrt(xx * yy)) AS correlation",
+    )

@@ -79,9 +79,8 @@ def fill_grid_holes(weather: DataFrame, block_side: int = 128, margin: int = 16)
     on its own and get them exactly right. One pass is nearly always enough. Days with deeper holes
     get further passes, as many as they need.
     """
-    land = materialize(land_cells(weather).withColumn("cell", cell_id("lat", "lon")))
     blocks = F.explode(blocks_within("cell", block_side, margin))
-    land = land.withColumn("block", blocks)
+    land = land_cells(weather).withColumn("cell", cell_id("lat", "lon")).withColumn("block", blocks)
     measured = weather.select(F.unix_date("time").alias("day"), cell_id("lat", "lon").alias("cell"), *VARIABLES)
 
     def fill(key: tuple[pa.Scalar, ...], known: pa.Table, cells: pa.Table) -> pa.Table:
@@ -90,7 +89,7 @@ def fill_grid_holes(weather: DataFrame, block_side: int = 128, margin: int = 16)
     known, passes = measured, []
     for waves_done in itertools.count(0, margin):
         grouped = known.withColumn("block", blocks).withColumn("period", F.floor(F.col("day") / DAYS_PER_GROUP))
-        their_land = grouped.selectExpr("block + 0 AS block", "period + 0 AS period").distinct().join(land, "block")
+        their_land = grouped.select("block", "period").distinct().toDF("block", "period").join(land, "block")
         filled = grouped.groupBy("block", "period").cogroup(their_land.groupBy("block", "period"))
         filled = filled.applyInArrow(fill, _FILLED).withColumn("fill_round", F.col("fill_round") + waves_done)
         passes.append(materialize(filled))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.operators.phenology import PLANT_STAGE
-from leafline.operators.skew import join_lookup
+from leafline.operators.skew import broadcast_if_small
 from leafline.schemas import STAGE
+from leafline.storage.scratch import materialize
 
 LAT_BAND = "int(floor(latitude)) AS lat_band"
 
@@ -27,7 +28,7 @@ def onset_outliers(onsets: DataFrame, min_peers: int = 5, fence: float = 1.5) ->
 
     Peers are the onsets of all years with the same species, phenophase and degree of latitude.
     """
-    banded = onsets.selectExpr(*PLANT_STAGE, "year", "onset_doy", LAT_BAND)
+    banded = materialize(onsets.selectExpr(*PLANT_STAGE, "year", "onset_doy", LAT_BAND))
     peers = (*STAGE, "lat_band")
     quartiles = (
         banded.groupBy(*peers)
@@ -38,7 +39,7 @@ def onset_outliers(onsets: DataFrame, min_peers: int = 5, fence: float = 1.5) ->
     day, q1, q3 = F.col("onset_doy"), F.col("q1"), F.col("q3")
     side = F.when(day < q1 - fence * (q3 - q1), "early").when(day > q3 + fence * (q3 - q1), "late")
     return (
-        join_lookup(banded, quartiles, peers)
+        banded.join(broadcast_if_small(materialize(quartiles)), list(peers))
         .select(*PLANT_STAGE, "year", "onset_doy", "n_peers", "q1", "q3", side.alias("side"))
         .where("side IS NOT NULL")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leafline.schemas import STAGE
 
 PLANT_STAGE = (*STAGE, "individual_id")
+WEEK_START = "date_sub(observation_date, weekday(observation_date)) AS week_start"
 
 _YEAR = "year(observation_date) AS year"
 _YES, _NO = "phenophase_status = 1", "phenophase_status = 0"
@@ -34,19 +35,24 @@ def daily_plant_status(observations: DataFrame) -> DataFrame:
     )
 
 
-def plant_onsets(observations: DataFrame) -> DataFrame:
-    """Each plant's first yes per phenophase and calendar year, its last yes, and the last no before.
+def onset_intervals(observations: DataFrame) -> DataFrame:
+    """What is known of each plant's onset, per phenophase and calendar year with a yes or a no.
 
-    Of several yes reports on the first day, the one with the smallest id is the onset observation.
-    The true onset lies after ``prior_no_date`` and no later than ``onset_date``.
+    The true onset lies after ``prior_no_date``, the last no before the first yes, and no later than
+    ``onset_date``, that yes. Either is null where there is no such report. Of several yes reports on
+    the first day, the one with the smallest id is the onset observation and gives the position.
     """
     onset = "struct(observation_date, observation_id, site_id, latitude, longitude)"
-    years = observations.groupBy("individual_id", *STAGE, F.expr(_YEAR)).agg(
-        F.expr(f"min({onset}) FILTER (WHERE {_YES}) AS onset"),
-        F.expr(f"max(observation_date) FILTER (WHERE {_YES}) AS last_yes_date"),
-        F.expr(f"collect_set(observation_date) FILTER (WHERE {_NO}) AS no_dates"),
+    years = (
+        definite_reports(observations)
+        .groupBy("individual_id", *STAGE, F.expr(_YEAR))
+        .agg(
+            F.expr(f"min({onset}) FILTER (WHERE {_YES}) AS onset"),
+            F.expr(f"max(observation_date) FILTER (WHERE {_YES}) AS last_yes_date"),
+            F.expr(f"collect_set(observation_date) FILTER (WHERE {_NO}) AS no_dates"),
+        )
     )
-    return years.where("onset IS NOT NULL").selectExpr(
+    return years.selectExpr(
         *PLANT_STAGE,
         "year",
         "onset.observation_id",
@@ -56,10 +62,15 @@ def plant_onsets(observations: DataFrame) -> DataFrame:
         "onset.observation_date AS onset_date",
         "dayofyear(onset.observation_date) AS onset_doy",
         "last_yes_date",
-        "array_max(filter(no_dates, day -> day < onset.observation_date)) AS prior_no_date",
+        "array_max(filter(no_dates, day -> onset IS NULL OR day < onset.observation_date)) AS prior_no_date",
     )
 
 
+def plant_onsets(observations: DataFrame) -> DataFrame:
+    """The ``onset_intervals`` of the plants that did show the phenophase that year."""
+    return onset_intervals(observations).where("onset_date IS NOT NULL")
+
+
 def phenophase_episodes(observations: DataFrame) -> DataFrame:
     """Each plant's runs of yes-days, ended by a no-day or by the end of the year.
 
@@ -81,8 +92,7 @@ def phenophase_episodes(observations: DataFrame) -> DataFrame:
 
 def weekly_activity_curve(observations: DataFrame) -> DataFrame:
     """Per species, phenophase and week from Monday: the share of watched plants with a yes."""
-    week = F.expr("date_sub(observation_date, weekday(observation_date)) AS week_start")
-    weeks = definite_reports(observations).groupBy(*STAGE, week)
+    weeks = definite_reports(observations).groupBy(*STAGE, F.expr(WEEK_START))
     return weeks.agg(
         F.expr("count(DISTINCT individual_id) AS n_plants"),
         F.expr(f"count(DISTINCT individual_id) FILTER (WHERE {_YES}) AS n_active"),

@@ -11,21 +11,21 @@ from leafline.operators.skew import join_lookup
 _HOLDS_MIDDLE = "_before <= _total DIV 2 AND _before + _n >= (_total + 1) DIV 2"
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bucket_width: float) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str, bucket_width: float) -> DataFrame:
     """The ``median`` of ``value`` per key: the middle value, or the mean of the middle two.
 
-    A histogram finds the one or two buckets that hold the middle, and only their distinct values
-    are sorted. ``bucket_width`` affects speed alone; it should cut the values' range into some
-    thousands of buckets. ``rows`` is read twice, and its keys must not be null.
+    Each row counts ``weight`` times. A histogram finds the one or two buckets that hold the middle,
+    and only their distinct values are sorted. ``bucket_width`` affects speed alone; it should cut the
+    values' range into some thousands of buckets. ``rows`` is read twice, and its keys must not be null.
     """
     bucket = (*keys, "_bucket")
     values = rows.where(F.col(value).isNotNull()).select(
-        *keys, value, F.floor(F.col(value) / bucket_width).alias("_bucket")
+        *keys, value, weight, F.floor(F.col(value) / bucket_width).alias("_bucket")
     )
     buckets_in_order = Window.partitionBy(*keys).orderBy("_bucket")
     middle_buckets = (
         values.groupBy(*bucket)
-        .agg(F.expr("count(*) AS _n"))
+        .agg(F.sum(weight).alias("_n"))
         .withColumn("_before", F.sum("_n").over(buckets_in_order) - F.col("_n"))
         .withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys)))
         .where(_HOLDS_MIDDLE)
@@ -35,7 +35,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bucket_width:
     return (
         join_lookup(values, middle_buckets, bucket)
         .groupBy(*bucket, value)
-        .agg(F.expr("count(*) AS _n"), F.expr("min(_before) AS _before"), F.expr("min(_total) AS _total"))
+        .agg(F.sum(weight).alias("_n"), F.expr("min(_before) AS _before"), F.expr("min(_total) AS _total"))
         .withColumn("_before", F.col("_before") + F.sum("_n").over(values_in_order) - F.col("_n"))
         .where(_HOLDS_MIDDLE)
         .groupBy(*keys)

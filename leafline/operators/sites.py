@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from leafline.functions.geometry import CELLS_PER_DEGREE
 from leafline.operators.features import weather_at, with_cell
+from leafline.operators.phenology import WEEK_START, definite_reports
 from leafline.operators.skew import join_lookup
-from leafline.schemas import VARIABLES
+from leafline.schemas import STAGE, VARIABLES
 from leafline.storage.scratch import materialize
 
 
@@ -77,6 +78,36 @@ def plant_identity_conflicts(observations: DataFrame) -> DataFrame:
     )
 
 
+def site_agreement(observations: DataFrame, min_peers: int = 3) -> DataFrame:
+    """How often each site says what most other sites around it say.
+
+    A site's majority is its one vote on a species' phenophase in a week, however much it reports. The
+    vote is compared with those of the other sites in the same square degree, if there are at least
+    ``min_peers`` and they are not tied. Peers' votes are the total less the site's own, so no pairs arise.
+    """
+    question = (*STAGE, "week_start", "lat_band", "lon_band")
+    votes = (
+        definite_reports(observations)
+        .selectExpr("*", WEEK_START, "floor(latitude) AS lat_band", "floor(longitude) AS lon_band")
+        .groupBy(*question, "site_id")
+        .agg(F.expr("int(sign(sum(2 * phenophase_status - 1))) AS vote"))
+        .where("vote != 0")
+    )
+    totals = votes.groupBy(*question).agg(F.expr("count(*) AS n_sites"), F.expr("sum(vote) AS balance"))
+    return (
+        join_lookup(votes, totals.where(F.col("n_sites") > min_peers), question)
+        .withColumn("peers", F.expr("sign(balance - vote)"))
+        .where("peers != 0")
+        .groupBy("site_id")
+        .agg(
+            F.expr("count(*) AS n_compared"),
+            F.expr("count_if(vote > peers) AS n_lone_yes"),
+            F.expr("count_if(vote < peers) AS n_lone_no"),
+            F.expr("count_if(vote = peers) / count(*) AS agreement"),
+        )
+    )
+
+
 def bilinear_site_weather(observations: DataFrame, weather: DataFrame) -> DataFrame:
     """The weather at each site's position on each day it was visited, from the four cells around it.
 

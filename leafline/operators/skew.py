@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The number of pieces into which flag_last cuts each group.
 SALTS = 4096
 
+# Lookups have rows of a few hundred bytes at most, so this keeps a broadcast under some 50 MB.
+MAX_BROADCAST_ROWS = 200_000
+
 
 def dedup_keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *totals: Column) -> DataFrame:
     """Keep the last row per key, with any ``totals`` over all its copies. Null keys form one group.
@@ -47,6 +50,15 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup.hint("rebalance"), list(keys), how)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a stored lookup, and mark it for broadcast if it is small, so that its facts are not shuffled.
+
+    A larger one is returned as it is. Coming from storage, it is joined by a plain shuffle, in which
+    adaptive execution splits the hot keys.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def spread(scan: DataFrame, *columns: str) -> DataFrame:
     """Give every core a share of a file scan with few splits, ahead of costly work per row.
 

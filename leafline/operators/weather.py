@@ -132,6 +132,30 @@ def season_weather_summary(weather: DataFrame) -> DataFrame:
     )
 
 
+def frost_free_season(weather: DataFrame, frost_at: float = 0.0) -> DataFrame:
+    """Per cell and calendar year: the last frost before August, the first from August on, and the days between.
+
+    ``n_unmeasured`` counts those days without a ``tmin``, any of which could hide a frost. Both counts
+    are null unless the year has both frosts.
+    """
+    frost, time = F.col("tmin") <= frost_at, F.col("time")
+    years = (
+        weather.where("tmin IS NOT NULL")
+        .groupBy(*CELL, F.year(time).alias("year"))
+        .agg(
+            F.max(F.when(frost & (F.month(time) < 8), time)).alias("last_spring_frost"),
+            F.min(F.when(frost & (F.month(time) >= 8), time)).alias("first_autumn_frost"),
+            F.collect_list(time).alias("measured"),
+        )
+    )
+    measured = "size(filter(measured, day -> day > last_spring_frost AND day < first_autumn_frost))"
+    return years.selectExpr(
+        "* EXCEPT (measured)",
+        "datediff(first_autumn_frost, last_spring_frost) - 1 AS n_days",
+        f"n_days - {measured} AS n_unmeasured",
+    )
+
+
 def monthly_weather_anomalies(weather: DataFrame) -> DataFrame:
     """Each cell's monthly temperature and daily rain, and their departure from that calendar month's mean."""
     months = weather.groupBy(*CELL, F.trunc("time", "month").alias("month_start")).agg(

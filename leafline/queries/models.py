@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.models import climate, kriging, status, thermal_time
+from leafline.models import censoring, climate, kriging, status, thermal_time
 from leafline.operators.weather import late_winter_weather
 from leafline.plans import training
 from leafline.queries.landing import Landing, output_or_scratch
@@ -53,6 +53,11 @@ def fit_thermal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return thermal_time.fit_thermal_thresholds(landing.onsets(), landing.weather())
 
 
+def onset_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate when each species' plants really began a phenophase, correcting for the gaps between visits."""
+    return censoring.onset_distribution(Landing(spark, data_dir).observations())
+
+
 def predict_onset_map(
     spark: SparkSession,
     data_dir: str,

@@ -17,6 +17,11 @@ def plant_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.plant_identity_conflicts(Landing(spark, data_dir).observations())
 
 
+def site_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each site by how often it agrees with the sites around it, to find unreliable labels."""
+    return sites.site_agreement(Landing(spark, data_dir).observations())
+
+
 def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each site's three nearest neighbours within 25 km, against which its reports can be compared."""
     return neighbours.nearest_sites(Landing(spark, data_dir).sites())

@@ -52,6 +52,11 @@ def spring_arrival_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.spring_arrival_map(Landing(spark, data_dir).weather())
 
 
+def frost_free_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each cell's growing season, from the last frost of spring to the first of autumn."""
+    return weather.frost_free_season(Landing(spark, data_dir).weather())
+
+
 def frost_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline each day's connected areas of frost on the grid."""
     return frost.frost_patches(Landing(spark, data_dir).weather())

@@ -7,7 +7,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from leafline.functions.geometry import KM_PER_DEGREE
-from leafline.models import climate, kriging, status
+from leafline.models import censoring, climate, kriging, status
+from leafline.operators.phenology import plant_onsets
 from leafline.plans import training
 from leafline.queries import models
 from leafline.queries.landing import Landing
@@ -153,6 +154,43 @@ def test_an_onset_map_from_a_single_onset_ignores_later_ones(spark, odd_dir, tmp
     assert rows_of(mapped.select("predicted_doy").distinct()) == [(100,)]
 
 
+def test_onset_distribution_sees_through_rare_visits_and_abandoned_plants(spark):
+    rng = np.random.default_rng(4)
+    n_plants = 3000
+    true_onsets, last_visits = rng.normal(110, 12, n_plants).round(), rng.integers(100, 260, n_plants)
+    plant = np.repeat(np.arange(n_plants), 8)
+    doy = rng.integers(1, 31, n_plants)[plant] + 30 * np.tile(np.arange(8), n_plants)
+    reports = pd.DataFrame({"individual_id": plant, "doy": doy, "yes": doy >= true_onsets[plant], "species_id": 1})
+    # Species 2 has a plant seen between days 10 and 20, two that never show, and one that is only unsure.
+    sparse = [(1, 10, 0), (1, 20, 1), (1, 20, 0), (1, 30, 0), (2, 200, 0), (3, 100, 0), (4, 50, -1)]
+    sparse = pd.DataFrame(sparse, columns=["individual_id", "doy", "yes"]).assign(species_id=2)
+    observations = spark.createDataFrame(pd.concat([reports[doy <= last_visits[plant]], sparse]).astype(int)).selectExpr(
+        "species_id",
+        "371L AS phenophase_id",
+        "individual_id",
+        "date_add(DATE '2020-12-31', int(doy)) AS observation_date",
+        "yes AS phenophase_status",
+        *(f"0 AS {name}" for name in ("observation_id", "site_id", "latitude", "longitude")),
+    )
+    common, rare = rows_of(censoring.onset_distribution(observations))
+    assert common[3] == n_plants > common[4]
+    assert common[5:] == pytest.approx(np.percentile(true_onsets, censoring.PERCENTS), abs=2)
+    assert plant_onsets(observations).agg(F.median("onset_doy")).first()[0] > np.median(true_onsets) + 10
+    assert rare == (2, 371, 2021, 3, 1, 15.5, None, None)
+
+
+def test_onset_distribution_covers_every_watched_plant(spark, sql):
+    estimates = models.onset_distribution(spark, sql.data_dir)
+    expected = """
+        SELECT species_id, phenophase_id, year(observation_date)::INT AS year, count(DISTINCT individual_id) AS n_plants,
+            count(DISTINCT individual_id) FILTER (phenophase_status = 1) AS n_onsets
+        FROM clean_observations WHERE phenophase_status >= 0 GROUP BY ALL"""
+    estimates = estimates.toArrow()
+    assert_same_rows(estimates.select(range(5)), sql.query(expected, "clean_observations"))
+    days = estimates.select(range(5, 8)).to_pandas().fillna(censoring.BEYOND).to_numpy()
+    assert days.min() >= 1 and (np.diff(days) >= 0).all()
+
+
 def test_climate_zones(spark, sql):
     zones = models.climate_zones(spark, sql.data_dir)
     means = """

@@ -118,13 +118,19 @@ HOT_JOINS = {
 
 
 @pytest.mark.parametrize("name", HOT_JOINS)
-def test_a_hot_join_key_is_split_over_several_tasks(spark, hot_rows, clean_weather, name):
+def test_a_hot_join_key_is_split_over_several_tasks(spark, hot_rows, clean_weather, monkeypatch, name):
+    monkeypatch.setattr("leafline.operators.skew.MAX_BROADCAST_ROWS", 0)
     with _settings(spark, AT_SCALE):
         joined = HOT_JOINS[name](hot_rows, clean_weather)
         joined.toArrow()
     assert "skew=true" in _plan(joined)
 
 
+def test_a_small_lookup_spares_its_facts_the_shuffle(spark, hot_rows):
+    with _settings(spark, AT_SCALE):
+        assert "hashpartitioning" not in _plan(onsets.onset_outliers(hot_rows))
+
+
 def test_flagging_the_last_row_spreads_a_hot_key(spark, hot_rows):
     with _settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         flagged = flag_last(hot_rows, ["species_id"], ["observation_id"])
