@@ -23,20 +23,25 @@ def cell_id(lat: str, lon: str) -> Column:
 
 def block_id(cell: str, side: int) -> Column:
     """The square block of ``side`` cells that holds a cell, named by its south-west cell."""
-    row, column = f"({cell} DIV {ROW_STRIDE})", f"({cell} % {ROW_STRIDE})"
-    return F.expr(f"({row} DIV {side} * {ROW_STRIDE} + {column} DIV {side}) * {side}")
+    if side.bit_count() != 1:
+        raise ValueError("The side of a block must be a power of two")
+    return F.expr(f"{cell} & ~{(side - 1) * (ROW_STRIDE + 1)}")
 
 
 def blocks_within(cell: str, side: int, margin: int) -> Column:
     """The one to four blocks that hold a cell once each is widened by ``margin`` cells."""
     if 2 * margin > side:
         raise ValueError("The margin may be at most half the side of a block")
-    corners = [
+    south_west, south_east, north_west, north_east = (
         block_id(f"({cell} + {north * ROW_STRIDE + east})", side)
         for north in (-margin, margin)
         for east in (-margin, margin)
-    ]
-    return F.array_distinct(F.array(*corners))
+    )
+    return (
+        F.when(south_west == north_east, F.array(south_west))
+        .when((south_west == south_east) | (south_west == north_west), F.array(south_west, north_east))
+        .otherwise(F.array(south_west, south_east, north_west, north_east))
+    )
 
 
 def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:

@@ -41,7 +41,9 @@ def _trends(samples: DataFrame) -> DataFrame:
     )
     means = sums.groupBy("phenophase_id").agg(*(F.expr(f"sum({s}) / sum(n) AS {s}") for s in ("x", "y", "xx", "xy")))
     # The small ridge flattens the line where warmth hardly varies.
-    lines = means.selectExpr("phenophase_id", "(xy - x * y) / (xx - x * x + 0.01) AS slope", "y - slope * x AS intercept")
+    lines = means.selectExpr(
+        "phenophase_id", "(xy - x * y) / (xx - x * x + 0.01) AS slope", "y - slope * x AS intercept"
+    )
     return sums.join(lines, "phenophase_id").selectExpr(
         *STAGE, "slope", "intercept", "(y - slope * x - n * intercept) / (n + 1) AS offset"
     )
@@ -54,10 +56,12 @@ def fit_covariance(cells: DataFrame) -> DataFrame:
     candidate range gets its least-squares sill from products of residuals, and the best fit wins.
     """
     steps = F.lit([lag * stride for lag in LAGS for stride in (1, ROW_STRIDE)])
-    shifted = cells.select(*_MAP, "cell", F.struct("lat", "lon", "residual").alias("other"), F.explode(steps).alias("step"))
+    shifted = cells.withColumn("step", F.explode(steps)).selectExpr(
+        *_MAP, "cell + step AS cell", "struct(lat, lon, residual) AS other"
+    )
     km = distance_km(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon"))
     fits = (
-        cells.join(shifted.withColumn("cell", F.expr("cell + step")), [*_MAP, "cell"])
+        cells.join(shifted, [*_MAP, "cell"])
         .withColumn("range_km", F.explode(F.lit(list(RANGES_KM))))
         .withColumn("shape", F.exp(-km / F.col("range_km")))
         .groupBy("phenophase_id", "range_km")

@@ -21,8 +21,9 @@ def fit_onset_model(days: DataFrame) -> PipelineModel:
     medians = days.groupBy("lat", "lon", "year", "warmth").agg(
         F.expr("percentile(onset_doy, 0.5, n) AS label"), F.expr("double(sum(n)) AS weight")
     )
+    assembler = VectorAssembler(inputCols=["warmth", "lat"], outputCol="features")
     regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3)
-    return Pipeline(stages=[VectorAssembler(inputCols=["warmth", "lat"], outputCol="features"), regression]).fit(medians)
+    return Pipeline(stages=[assembler, regression]).fit(medians)
 
 
 def predict_onsets(model: PipelineModel, winters: DataFrame) -> DataFrame:

@@ -23,8 +23,10 @@ def _predicted_days(weather: DataFrame, bases: Sequence[int], step: int, n_thres
     in_order = Window.partitionBy("cell", "year").orderBy("doy")
     passed, crossings = {}, []
     for i, base in enumerate(bases):
+        warmth = degree_days(F.col("mean"), base)
+        # The number of thresholds passed before the day and after it.
         for name, last_row in ((f"before{i}", -1), (f"after{i}", 0)):
-            heat = F.sum(degree_days(F.col("mean"), base)).over(in_order.rowsBetween(Window.unboundedPreceding, last_row))
+            heat = F.sum(warmth).over(in_order.rowsBetween(Window.unboundedPreceding, last_row))
             passed[name] = F.least(F.floor(F.coalesce(heat, F.lit(0.0)) / step), F.lit(n_thresholds)).cast("int")
         # A day that passes several thresholds is listed once for each.
         passing = f"collect_list(IF(after{i} > before{i}, array_repeat(doy, after{i} - before{i}), NULL))"

@@ -44,7 +44,7 @@ def coerce_numeric(records: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS)
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Parse each record's fields and judge them. No row is dropped and other columns pass through.
+    """Parse each record's fields and apply the rules. No row is dropped and other columns pass through.
 
     ``faults`` is the mask of broken rules, 0 for a sound record. ``phenophase_id`` is null unless
     it is a valid id. ``id_text`` keeps an observation id that is no number, so that copies of such

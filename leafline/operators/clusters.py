@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leafline.functions.geometry import EARTH_RADIUS_KM, KM_PER_DEGREE, distance_km
 from leafline.operators.components import connected_components
 from leafline.operators.neighbours import as_points, bucket_of, buckets_in_reach
+from leafline.operators.reuse import computed_once
 from leafline.operators.skew import broadcast_if_small
 from leafline.storage.scratch import materialize
 
@@ -23,11 +24,14 @@ WITNESSES = 16
 # Each split divides a box into 2**SPLIT_BITS parts along both axes.
 SPLIT_BITS = 2
 
-_NODE = "shiftleft(row, 32) + column"
+
+def _bucket_id(row: str = "row", column: str = "column", bits_coarser: int = 0) -> str:
+    """SQL for one number that names a bucket, or the coarser bucket that holds it."""
+    return f"shiftleft(shiftright({row}, {bits_coarser}), 32) + shiftright({column}, {bits_coarser})"
 
 
 def _boxes(positions: DataFrame, side: float) -> DataFrame:
-    """Per bucket, a ``box``: the number and the extent of its positions, and some of them as witnesses."""
+    """Per bucket, a box: its ``id``, the number and the extent of its positions, and some of them as witnesses."""
     placed = positions.select("y", "x", *bucket_of(F.col("y"), F.col("x"), side))
     extents = placed.groupBy("row", "column").agg(
         F.expr("count(*) AS n"),
@@ -43,57 +47,62 @@ def _boxes(positions: DataFrame, side: float) -> DataFrame:
         .groupBy("row", "column")
         .agg(F.expr("collect_list(struct(y, x)) AS witnesses"))
     )
-    return extents.join(witnesses, ["row", "column"]).selectExpr("struct(*) AS box")
+    return extents.join(witnesses, ["row", "column"]).selectExpr("*", f"{_bucket_id()} AS id")
+
+
+def _box_as(end: str) -> list[str]:
+    """A box's columns, named for one end of a pair."""
+    return [f"{name} AS {end}_{name}" for name in ("id", "n", "south", "north", "west", "east", "witnesses")]
 
 
-def _judge(pairs: DataFrame, link_km: float) -> DataFrame:
-    """Keep the pairs of boxes that are ``linked`` by their witnesses, and those that still might be."""
+def _compare(pairs: DataFrame, link_km: float) -> DataFrame:
+    """Keep the pairs of boxes, ``one`` and ``two``, that their witnesses have ``linked`` or that still might be."""
 
     def close(p: Column, q: Column) -> Column:
         return distance_km(p["y"], p["x"], q["y"], q["x"]) <= link_km
 
-    linked = F.exists("one.witnesses", lambda p: F.exists("two.witnesses", lambda q: close(p, q)))
+    linked = F.exists("one_witnesses", lambda p: F.exists("two_witnesses", lambda q: close(p, q)))
     least_km = F.expr(f"""
         {2 * EARTH_RADIUS_KM} * asin(sqrt(
-            pow(sin(radians(greatest(one.south - two.north, two.south - one.north, 0)) / 2), 2)
-            + pow(sin(radians(greatest(one.west - two.east, two.west - one.east, 0)) / 2), 2)
-              * cos(radians(greatest(-one.south, one.north))) * cos(radians(greatest(-two.south, two.north)))))""")
-    undecided = (F.greatest("one.n", "two.n") > WITNESSES) & (least_km <= link_km + 1e-9)
-    return (
-        pairs.withColumn("linked", linked)
-        .where(F.col("linked") | undecided)
-        .selectExpr("a", "b", "linked", *(f"shiftleft({end}.row, 32) + {end}.column AS {end}" for end in ("one", "two")))
-    )
+            pow(sin(radians(greatest(one_south - two_north, two_south - one_north, 0)) / 2), 2)
+            + pow(sin(radians(greatest(one_west - two_east, two_west - one_east, 0)) / 2), 2)
+              * cos(radians(greatest(-one_south, one_north))) * cos(radians(greatest(-two_south, two_north)))))""")
+    undecided = (F.greatest("one_n", "two_n") > WITNESSES) & (least_km <= link_km + 1e-9)
+    kept = computed_once(pairs.withColumn("linked", linked), ["linked"]).where(F.col("linked") | undecided)
+    return kept.select("a", "b", "linked", "one_id", "two_id")
 
 
 def _linked_buckets(positions: DataFrame, side: float, link_km: float) -> DataFrame:
-    """The pairs of buckets (``a``, ``b``) with a position in each that are at most ``link_km`` apart."""
+    """The pairs of buckets (``a``, ``b``) with a position in each that are at most ``link_km`` apart.
+
+    Witnesses prove most links and extents rule out most others. A pair that neither settles is
+    replaced by the pairs of its parts, until the boxes are small enough to show all their positions.
+    """
     boxes = _boxes(positions, side)
     # A bucket's positions are all within link_km / 2 of its box's centre.
-    centres = boxes.selectExpr("box AS one", "(box.south + box.north) / 2 AS y", "(box.west + box.east) / 2 AS x")
+    centres = boxes.selectExpr(*_box_as("one"), "(south + north) / 2 AS y", "(west + east) / 2 AS x")
     pairs = (
         buckets_in_reach(centres, 1.5 * link_km, side)
-        .join(boxes.selectExpr("box AS two", "box.row", "box.column"), ["row", "column"])
-        .selectExpr("shiftleft(one.row, 32) + one.column AS a", f"{_NODE} AS b", "one", "two")
+        .join(boxes.selectExpr(*_box_as("two"), "row", "column"), ["row", "column"])
+        .selectExpr("*", "one_id AS a", "two_id AS b")
         .where("a < b")
     )
     links = []
-    for splits in itertools.count(1):
-        judged = materialize(_judge(pairs, link_km))
-        links.append(judged.where("linked").select("a", "b").distinct())
-        if judged.where("NOT linked").isEmpty():
+    for n_splits in itertools.count(1):
+        compared = materialize(_compare(pairs, link_km))
+        links.append(compared.where("linked").select("a", "b").distinct())
+        if compared.where("NOT linked").isEmpty():
             return reduce(lambda left, right: left.union(right), links)
-        parts = _boxes(positions, side / 2 ** (SPLIT_BITS * splits))
-        parent = f"shiftleft(shiftright(box.row, {SPLIT_BITS}), 32) + shiftright(box.column, {SPLIT_BITS})"
-        pairs = judged.join(links[-1], ["a", "b"], "left_anti")
+        parts = _boxes(positions, side / 2 ** (SPLIT_BITS * n_splits))
+        pairs = compared.join(links[-1], ["a", "b"], "left_anti")
         for end in ("one", "two"):
-            pairs = pairs.join(parts.selectExpr(f"{parent} AS {end}", "box"), end).drop(end)
-            pairs = pairs.withColumnRenamed("box", end)
+            its_parts = parts.selectExpr(f"{_bucket_id(bits_coarser=SPLIT_BITS)} AS whole", *_box_as(end))
+            pairs = pairs.withColumnRenamed(f"{end}_id", "whole").join(its_parts, "whole").drop("whole")
 
 
-def _region(node: Column, step: int) -> Column:
-    bits = min(8 + 3 * step, 32)
-    return F.shiftleft(F.shiftright(F.shiftright(node, 32), bits), 32) + F.shiftright(node % 2**32, bits)
+def _region(node: str, step: int) -> Column:
+    """Regions start at 256 buckets a side and grow eightfold."""
+    return F.expr(_bucket_id(f"shiftright({node}, 32)", f"{node} % {2**32}", min(8 + 3 * step, 32)))
 
 
 def site_clusters(sites: DataFrame, link_km: float = 1.0) -> DataFrame:
@@ -103,7 +112,7 @@ def site_clusters(sites: DataFrame, link_km: float = 1.0) -> DataFrame:
     """
     side = 0.999 * link_km / (math.sqrt(2) * KM_PER_DEGREE)
     points = as_points(sites).select("*", *bucket_of(F.col("y"), F.col("x"), side))
-    points = materialize(points.selectExpr("site_id", "n_observations", "y", "x", f"{_NODE} AS node"))
+    points = materialize(points.selectExpr("site_id", "n_observations", "y", "x", f"{_bucket_id()} AS node"))
     edges = _linked_buckets(points.select("y", "x").distinct(), side, link_km)
     components = broadcast_if_small(materialize(connected_components(edges, _region)))
     members = points.join(components, "node", "left").selectExpr(

@@ -29,17 +29,17 @@ def _label_region(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[smallest_connected(len(nodes), *np.split(ends, 2))]})
 
 
-def connected_components(edges: DataFrame, region: Callable[[Column, int], Column]) -> DataFrame:
+def connected_components(edges: DataFrame, region: Callable[[str, int], Column]) -> DataFrame:
     """For each ``node`` of the edges (``a``, ``b``), its ``component``: the smallest node connected to it.
 
-    ``region(node, step)`` cuts the map into regions that grow with ``step`` until one covers it.
+    ``region(column, step)`` cuts the map into regions that grow with ``step`` until one covers it.
     Each region resolves its own edges in one task, however long their chains. Only the components
     that cross a border go on to the next step, as edges between their roots, so a larger region
     sees just the seams of the smaller ones. Steps grow with the logarithm of the map's width.
     """
     components = None
     for step in itertools.count():
-        regions = edges.select("a", "b", region(F.col("a"), step).alias("region")).groupBy("region")
+        regions = edges.select("a", "b", region("a", step).alias("region")).groupBy("region")
         labelled = materialize(regions.applyInArrow(_label_region, "node BIGINT, root BIGINT"))
         roots = labelled.groupBy("node").agg(F.min("root").alias("a"), F.collect_set("root").alias("roots"))
         if components is None:

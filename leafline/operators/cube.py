@@ -19,25 +19,42 @@ from leafline.schemas import CUBE_KEY, EDITION_ORDER, VARIABLES
 
 FOOTPRINT = ("south", "west")
 
+# Larger grids are cut into strips of whole rows with about this many cells.
+STRIP_CELLS = 32_768
 
-def orient_grids(index: DataFrame) -> DataFrame:
-    """The readable grids that have cells, turned so that both axes rise, with their footprint."""
-    lat_falls, lon_falls = (f"get({axis}, 0) > get({axis}, size({axis}) - 1)" for axis in ("lat", "lon"))
+
+def _with_rising_axes(grids: DataFrame) -> DataFrame:
+    lat_falls, lon_falls = (f"(get({axis}, 0) > get({axis}, size({axis}) - 1))" for axis in ("lat", "lon"))
     rows_reversed = "flatten(transform(lat, (_, i) -> slice(band1, size(band1) - (i + 1) * size(lon) + 1, size(lon))))"
     # Reversing all values turns both axes, so rows are reversed where exactly one axis falls.
-    grids = index.where(f"{READABLE} AND size(band1) > 0")
-    grids = grids.withColumn("band1", F.expr(f"IF(({lat_falls}) != ({lon_falls}), {rows_reversed}, band1)"))
+    grids = grids.withColumn("band1", F.expr(f"IF({lat_falls} != {lon_falls}, {rows_reversed}, band1)"))
     return grids.withColumns(
         {
             "band1": F.expr(f"IF({lon_falls}, reverse(band1), band1)"),
             "lat": F.expr(f"IF({lat_falls}, reverse(lat), lat)"),
             "lon": F.expr(f"IF({lon_falls}, reverse(lon), lon)"),
-            "south": F.array_min("lat"),
-            "west": F.array_min("lon"),
         }
     )
 
 
+def standard_grids(index: DataFrame) -> DataFrame:
+    """The readable grids that have cells, with both axes rising, of bounded size, and with their footprint.
+
+    A large grid becomes several rows, each a grid in its own right. No row then strains a task's
+    memory, and a tile that covers a continent is shared by as many tasks as many small ones.
+    """
+    grids = _with_rising_axes(index.where(f"{READABLE} AND size(band1) > 0"))
+    height = f"greatest(int({STRIP_CELLS} DIV size(lon)), 1)"
+    strips = f"""
+        IF(size(band1) <= {STRIP_CELLS},
+           array(struct(lat, band1)),
+           transform(sequence(0, size(lat) - 1, {height}), first -> struct(
+               slice(lat, first + 1, {height}) AS lat,
+               slice(band1, first * size(lon) + 1, {height} * size(lon)) AS band1)))"""
+    grids = grids.selectExpr("* EXCEPT (lat, band1)", f"inline({strips})")
+    return grids.withColumns({"south": F.get("lat", 0), "west": F.get("lon", 0)})
+
+
 def align_variables(index: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """One row per day and footprint, with the axes and the latest edition of each variable side by side.
 
@@ -45,7 +62,7 @@ def align_variables(index: DataFrame, variables: Sequence[str] = VARIABLES) -> D
     """
     edition = F.struct(*EDITION_ORDER)
     bands = [F.max_by("band1", F.when(F.col("var") == var, edition)).alias(var) for var in variables]
-    grids = orient_grids(index.where(F.col("var").isin(*variables)))
+    grids = standard_grids(index.where(F.col("var").isin(*variables)))
     return grids.groupBy(F.col("date").alias("time"), *FOOTPRINT, "py").agg(
         F.first("lat").alias("lat"), F.first("lon").alias("lon"), *bands
     )
@@ -83,7 +100,7 @@ def chunk_by_time(rows: DataFrame, days: int = 30) -> DataFrame:
 def label_grids(index: DataFrame) -> DataFrame:
     """The cells of the latest readable editions as long rows, for any resolution and variable."""
     slot = ("time", *FOOTPRINT, "resolution", "var")
-    grids = orient_grids(index).withColumnsRenamed({"date": "time", "band1": "value"})
+    grids = standard_grids(index).withColumnsRenamed({"date": "time", "band1": "value"})
     latest = dedup_keep_last(grids.select(*slot, *EDITION_ORDER, "lat", "lon", "value"), slot, EDITION_ORDER)
     return to_cells(latest, ["value"]).select("resolution", *CUBE_KEY, "var", "value")
 

@@ -80,7 +80,8 @@ def frost_patches(weather: DataFrame, frost_at: float = 0.0, block_side: int = 2
     # Patches without a rim are complete. They pass through in their block's group instead of the day's.
     complete = F.size("rim") == 0
     return (
-        pieces.withColumns({"block": F.when(complete, block), "period": F.when(complete, period).otherwise(F.col("day"))})
+        pieces.withColumn("block", F.when(complete, block))
+        .withColumn("period", F.when(complete, period).otherwise(F.col("day")))
         .groupBy("block", "period")
         .applyInArrow(_stitch, _PATCH)
         .selectExpr("date_from_unix_date(day) AS time", "lat", "lon", "n_cells", "lowest_tmin")

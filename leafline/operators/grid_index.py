@@ -76,14 +76,18 @@ def audit_grid_files(files: DataFrame) -> DataFrame:
 
 def season_completeness(index: DataFrame) -> DataFrame:
     """Per tile, resolution, season and standard variable: the days that have a file and those without."""
-    per_variable = ", ".join(
-        f"struct('{var}' AS var, count_if(var = '{var}') AS n_files, collect_set(IF(var = '{var}', date, NULL)) AS days)"
+    per_variable = [
+        F.struct(
+            F.lit(var).alias("var"),
+            F.expr(f"count_if(var = '{var}') AS n_files"),
+            F.expr(f"collect_set(date) FILTER (WHERE var = '{var}') AS days"),
+        )
         for var in VARIABLES
-    )
+    ]
     season = ("tile", "resolution", "py")
     return (
         index.groupBy(*season)
-        .agg(F.expr(f"array({per_variable}) AS variables"))
+        .agg(F.array(*per_variable).alias("variables"))
         .select(*season, season_length(F.col("py")).alias("length"), F.inline("variables"))
         .selectExpr(
             *season,

@@ -17,9 +17,9 @@ def _site_histories(observations: DataFrame) -> DataFrame:
     Positions, plants and dates are each reduced to their distinct values before a site's rows meet.
     """
     facets = [["site_id", "latitude", "longitude"], ["site_id", "individual_id"], ["site_id", "observation_date"]]
-    distinct = observations.groupingSets(facets, "site_id", "latitude", "longitude", "individual_id", "observation_date")
     return (
-        distinct.agg(F.expr("count(*) AS n"))
+        observations.groupingSets(facets, "site_id", "latitude", "longitude", "individual_id", "observation_date")
+        .agg(F.expr("count(*) AS n"))
         .groupBy("site_id")
         .agg(
             F.expr("min(struct(-n, latitude, longitude)) FILTER (WHERE latitude IS NOT NULL) AS position"),

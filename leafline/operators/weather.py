@@ -105,7 +105,8 @@ def rolling_weather(weather: DataFrame) -> DataFrame:
     days = weather.select(*CUBE_KEY, "ppt", "tmin", daily_mean().alias("tmean"), F.unix_date("time").alias("day"))
     by_day = Window.partitionBy(*CELL).orderBy("day")
     coldest = {"tmin_7": F.min("tmin").over(by_day.rangeBetween(-6, 0))}
-    return days.withColumns(running_totals("tmean", by_day, 7, 30) | running_totals("ppt", by_day, 30) | coldest).select(
+    totals = running_totals("tmean", by_day, 7, 30) | running_totals("ppt", by_day, 30)
+    return days.withColumns(totals | coldest).select(
         *CUBE_KEY,
         trailing_mean("tmean", 7).alias("tmean_7"),
         trailing_mean("tmean", 30).alias("tmean_30"),

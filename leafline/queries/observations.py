@@ -36,7 +36,8 @@ def store_observation_years(spark: SparkSession, data_dir: str, output_dir: str
     """Add downloaded species-years to the observation store, skipping every year that is stored already."""
     landing = Landing(spark, data_dir)
     store = layouts.record_store(spark, f"{output_or_scratch(spark, output_dir)}/records")
-    return labels.store_observation_years(landing.files("observation_files"), store, landing.table("observation_records"))
+    files, history = landing.files("observation_files"), landing.table("observation_records")
+    return labels.store_observation_years(files, store, history)
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ WITH positions AS (
     FROM clean_observations
     GROUP BY site_id
 ), gaps AS (
-    SELECT site_id, observation_date - lag(observation_date) OVER (PARTITION BY site_id ORDER BY observation_date) AS gap
+    SELECT site_id,
+        observation_date - lag(observation_date) OVER (PARTITION BY site_id ORDER BY observation_date) AS gap
     FROM (SELECT DISTINCT site_id, observation_date FROM clean_observations)
 )
 SELECT * FROM positions JOIN counts USING (site_id)

@@ -1,5 +1,6 @@
 SELECT tile, species_id, file_name[:4]::INT AS year,
-    CASE WHEN n_before > 0 THEN 'skipped' WHEN status IN ('ok', 'empty_array') THEN 'stored' ELSE 'failed' END AS action,
+    CASE WHEN n_before > 0 THEN 'skipped' WHEN status IN ('ok', 'empty_array') THEN 'stored' ELSE 'failed' END
+        AS action,
     CASE action WHEN 'skipped' THEN n_before WHEN 'stored' THEN audit.n_records ELSE 0 END AS n_records
 FROM observation_files
 JOIN audit_observation_files audit USING (path)

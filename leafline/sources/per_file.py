@@ -1,5 +1,6 @@
 """Work on whole files inside tasks."""
 
+import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator
 
@@ -40,6 +41,24 @@ class TaskStorage:
         with filesystem.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
+    def size(self, address: str) -> int | None:
+        """The length of a file; None if there is none."""
+        filesystem, path = self.resolve(address)
+        return filesystem.get_file_info(path).size
+
+    def write(self, address: str, content: bytes) -> None:
+        """Create a file, and its folder if need be."""
+        filesystem, path = self.resolve(address)
+        filesystem.create_dir(posixpath.dirname(path))
+        with filesystem.open_output_stream(path, compression=None) as stream:
+            stream.write(content)
+
+    def move(self, address: str, target: str) -> None:
+        """Rename a file within its store, creating the target's folder if need be."""
+        (filesystem, path), (_, target_path) = self.resolve(address), self.resolve(target)
+        filesystem.create_dir(posixpath.dirname(target_path))
+        filesystem.move(path, target_path)
+
 
 def _n_bytes(value: object) -> int:
     return len(value) if isinstance(value, bytes) else getattr(value, "nbytes", 0)

@@ -34,5 +34,6 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    # A row may hold a whole file, so Parquet must not buffer a hundred before it checks their size.
+    rows.write.option("parquet.page.size.row.check.min", 1).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

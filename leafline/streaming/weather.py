@@ -6,9 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions.thermal import daily_mean, degree_days, has_temperatures
 from leafline.operators import cube, grid_index
+from leafline.operators.skew import broadcast_if_small
 from leafline.operators.weather import clean_weather
 from leafline.plans.layouts import year_table
 from leafline.schemas import EDITION_ORDER, VARIABLES
+from leafline.storage.scratch import materialize
 from leafline.storage.table import Stamps, Table
 from leafline.streaming import runner
 
@@ -55,7 +57,7 @@ class DegreeDays:
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in a stream of grid files."""
         temperatures = grid_index.cube_files(grid_index.index_weather(files)).where("var != 'ppt'")
-        grids = cube.orient_grids(temperatures).selectExpr(
+        grids = cube.standard_grids(temperatures).selectExpr(
             "year(date) AS year",
             "month(date) AS month",
             *cube.FOOTPRINT,
@@ -73,18 +75,23 @@ class DegreeDays:
         if not self.grids.has(stamps):
             self.grids.append(batch.withColumn("batch", F.lit(stamps["batch"]).cast("bigint")), stamps)
         place_and_month = ["year", "month", *cube.FOOTPRINT]
-        touched = self.grids.read().where(F.col("batch") == stamps["batch"]).select(*place_and_month).distinct()
+        landed = self.grids.read().where(F.col("batch") == stamps["batch"])
+        touched = materialize(landed.select(*place_and_month).distinct())
         months = touched.select("year", "month").distinct().collect()
         years = {(year,) for year, _ in months}
         if not self.months.has(stamps):
             grids = self.grids.read(years).where(F.col("month").isin({month for _, month in months}))
-            self.months.merge(
-                self._monthly_totals(grids.join(touched, place_and_month, "left_semi")), place_and_month, touched, stamps
-            )
-        totals = self.months.read(years).groupBy("lat", "lon", "year").agg(
-            F.expr("sum(gdd_total) AS gdd_total"), F.expr("sum(n_days) AS n_days"), F.expr("max(last_date) AS last_date")
+            grids = grids.join(broadcast_if_small(touched), place_and_month, "left_semi")
+            self.months.merge(self._monthly_totals(grids), place_and_month, touched, stamps)
+        self.totals.overwrite_partitions(self._yearly_totals(self.months.read(years)), years, stamps)
+
+    @staticmethod
+    def _yearly_totals(months: DataFrame) -> DataFrame:
+        return months.groupBy("lat", "lon", "year").agg(
+            F.expr("sum(gdd_total) AS gdd_total"),
+            F.expr("sum(n_days) AS n_days"),
+            F.expr("max(last_date) AS last_date"),
         )
-        self.totals.overwrite_partitions(totals, years, stamps)
 
     @staticmethod
     def _monthly_totals(grids: DataFrame) -> DataFrame:

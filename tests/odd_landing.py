@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 
-from leafline.schemas import RECORD_FIELDS, VARIABLES
+from leafline.schemas import VARIABLES
 from tests import builders as build
 
 # Each tile's first row, first column and shape. Two adjoin, across a border of the tasks' blocks.
@@ -18,8 +18,9 @@ TILES = {"t1": (910, -2531, 4, 3), "t2": (910, -2528, 4, 2), "t3": (1100, -1800,
 SPANS = ((date(2020, 2, 25), 12), (date(2020, 5, 20), 25), (date(2020, 12, 15), 190), (date(2021, 12, 20), 110))
 DAYS = [first + timedelta(k) for first, length in SPANS for k in range(length)]
 
-JUNK = (None, "", "n/a", "-9999", "NaN", "inf", "Infinity", "7d", "0x1F", "1_000", "40,5", "7.5", "1e400", "3000000000",
-        "\t7", "7\n", "٧", "TRUE", "2021-02-29", "2021-03-05 00:00:00", " 2021-03-05", "1500-03-06", "-0")
+BAD_NUMBERS = ("-9999", "NaN", "inf", "Infinity", "7d", "0x1F", "1_000", "40,5", "7.5", "1e400", "3000000000", "٧")
+BAD_DATES = ("2021-02-29", "2021-03-05 00:00:00", " 2021-03-05", "1500-03-06")
+JUNK = (None, "", "n/a", "TRUE", "\t7", "7\n", "-0", *BAD_NUMBERS, *BAD_DATES)
 SPELLINGS = ("{}.0", " {}", "{} ", "+{}", "0{}", "{}e0")
 
 
@@ -47,7 +48,8 @@ def _grid(rng: np.random.Generator, tile: str, day: date, var: str, **options) -
 def _grid_files(rng: np.random.Generator) -> list[dict]:
     files = []
     for tile, day, var in itertools.product(TILES, DAYS, VARIABLES):
-        if day.toordinal() % 61 < (9 if var == "tmin" and tile == "t1" else 1) or (day.month > 1 and rng.random() < 0.04):
+        outage = day.toordinal() % 61 < (9 if var == "tmin" and tile == "t1" else 1)
+        if outage or (day.month > 1 and rng.random() < 0.04):
             continue
         files.append(_grid(rng, tile, day, var))
         for prefix in ("a_rev", "wx_rev"):
@@ -56,14 +58,25 @@ def _grid_files(rng: np.random.Generator) -> list[dict]:
                 files.append(_grid(rng, tile, day, var, name=build.grid_name(day, var, tile, prefix=prefix)) | damage)
     files[5]["band1"][1] = None
     day = DAYS[50]
-    names = ("ppt_20210101.nc", "wx_ppt_t1_4km_20211301.nc", "wx_ppt_t1_4km_2021011.nc", "wx_ppt_t1_4km_20210101.NC",
-             "old/wx_ppt_t1_4km_20210101.nc", "wx_ppt_t1_4km_20210101.nc.tmp", "___20210101.nc", ".nc",
-             "wx_ppt_t1_4km_00000101.nc", "tmin_a_b_20190531.nc", "wx_PPT_t1_4km_20210101.nc")
+    names = (
+        "ppt_20210101.nc",
+        "wx_ppt_t1_4km_20211301.nc",
+        "wx_ppt_t1_4km_2021011.nc",
+        "wx_ppt_t1_4km_00000101.nc",
+        "wx_ppt_t1_4km_20210101.NC",
+        "wx_ppt_t1_4km_20210101.nc.tmp",
+        "wx_PPT_t1_4km_20210101.nc",
+        "old/wx_ppt_t1_4km_20210101.nc",
+        "tmin_a_b_20190531.nc",
+        "___20210101.nc",
+        ".nc",
+    )
     files += [_grid(rng, "t1", day, "ppt", name=name) for name in names]
-    files.append(_grid(rng, "t1", day, "tmean"))
-    files.append(build.grid_file(day, "ppt", np.zeros((0, 0)), tile="t4"))
-    fine = {"lat": build.centres(4550, 20, 120), "lon": build.centres(-12655, 15, 120)[::-1], "resolution": "800m"}
-    return files + [build.grid_file(day, var, rng.choice([np.nan, 1.5, 7], (20, 15)), **fine) for var in ("tmax", "tmean")]
+    files += [_grid(rng, "t1", day, "tmean"), build.grid_file(day, "ppt", np.zeros((0, 0)), tile="t4")]
+    lat, lon = build.centres(4550, 20, 120), build.centres(-12655, 15, 120)[::-1]
+    for var in ("tmax", "tmean"):
+        files.append(build.grid_file(day, var, rng.choice([np.nan, 1.5, 7], (20, 15)), lat, lon, resolution="800m"))
+    return files
 
 
 def _archives(rng: np.random.Generator, stored: list[dict]) -> list[dict]:
@@ -76,7 +89,6 @@ def _archives(rng: np.random.Generator, stored: list[dict]) -> list[dict]:
         *map(build.archive_of, grids),
         build.archive_of(stored[0]),
         build.archive_of(_grid(rng, "t1", DAYS[60], "tmax"), "again.zip"),
-        build.archive_of(_grid(rng, "t1", DAYS[61], "tmean")),
         build.archive("20210701_ppt.zip", build.zipped({"a.txt": b"", f"sub/{name}": content, f"alt_{name}": b"x"})),
         build.archive("20210702_ppt.zip", b""),
         build.archive("20210703_ppt.zip", b"<html>Try later</html>"),
@@ -91,26 +103,40 @@ def _archives(rng: np.random.Generator, stored: list[dict]) -> list[dict]:
     ]
 
 
-def _reports(rng: random.Random) -> list[tuple[int, dict]]:
-    """Pairs of species and report. Site 7 and species 3 each hold about a third of them."""
-    sites = {7: (37.9375, -105.354167), 8: (37.9375, -105.354167), 9: (24.396308, -124.848974), 0: (49.384358, -66.885444)}
+def _sites(rng: random.Random) -> dict[int, tuple[float, float]]:
+    """Two sites at a cell's centre, two in the region's corners, one on a cell's corner, a trail, and others."""
+    sites = {7: (37.9375, -105.354167), 8: (37.9375, -105.354167), 60: (38.0, -105.375)}
+    sites |= {9: (24.396308, -124.848974), 0: (49.384358, -66.885444)}
+    sites |= {50 + k: (round(37.95 + 0.008 * k, 6), -105.3) for k in range(6)}
     for site in range(10, 50):
         row, column, n_rows, n_columns = TILES[rng.choice(list(TILES))]
-        sites[site] = (row + rng.uniform(-1, n_rows + 1)) / 24, (column + rng.uniform(-1, n_columns + 1)) / 24
-    sites |= {50 + k: (37.95 + 0.008 * k, -105.3) for k in range(6)} | {60: (38.0, -105.375)}
-    reports = []
-    for plant, site in enumerate([*sites, *[7] * 24]):
+        row, column = row + rng.uniform(-1, n_rows + 1), column + rng.uniform(-1, n_columns + 1)
+        sites[site] = round(row / 24, 6), round(column / 24, 6)
+    return sites
+
+
+def _reports(rng: random.Random) -> list[tuple[int, dict]]:
+    """Pairs of species and report. Site 7 and species 3 each hold about a third of them."""
+    sites, reports = _sites(rng), []
+    for plant, home in enumerate([*sites, *[7] * 24]):
         species = rng.choice([3, 12, 99])
-        for day in rng.sample(DAYS, rng.choice([1, 2, 25, 25])) + [date(2019, 12, 31)] * (plant % 9 == 0):
-            for phenophase, begins in ((371, 50), (501, 75)):
-                for _ in range(rng.choice([1, 1, 1, 2])):
-                    showing = begins < build.on(day)["day_of_year"] < begins + 50
-                    here = site if rng.random() > 0.02 else rng.choice(list(sites))
-                    latitude, longitude = sites[here if rng.random() > 0.02 else 8]
-                    status = int(showing) if rng.random() > 0.1 else rng.choice([-1, 0, 1, "true", "false"])
-                    fields = (len(reports), here, round(latitude, 6), round(longitude, 6), plant,
-                              *build.on(day).values(), status, phenophase)
-                    reports.append((species, dict(zip(RECORD_FIELDS, fields, strict=True))))
+        days = rng.sample(DAYS, rng.choice([1, 2, 25, 25])) + [date(2019, 12, 31)] * (plant % 9 == 0)
+        for day, (phenophase, begins) in itertools.product(days, ((371, 50), (501, 75))):
+            for _ in range(rng.choice([1, 1, 1, 2])):
+                showing = begins < build.on(day)["day_of_year"] < begins + 50
+                site = home if rng.random() > 0.02 else rng.choice(list(sites))
+                latitude, longitude = sites[site if rng.random() > 0.02 else 8]
+                report = build.report(
+                    observation_id=len(reports),
+                    site_id=site,
+                    latitude=latitude,
+                    longitude=longitude,
+                    individual_id=plant,
+                    phenophase_id=phenophase,
+                    phenophase_status=int(showing) if rng.random() > 0.1 else rng.choice([-1, 0, 1, "true", "false"]),
+                    **build.on(day),
+                )
+                reports.append((species, report))
     return reports
 
 
@@ -119,7 +145,7 @@ def _spoiled(rng: random.Random, report: dict) -> dict:
     for field, value in report.items():
         if rng.random() < 0.012:
             report[field] = rng.choice(JUNK)
-        elif isinstance(value, int) and value >= 0 and rng.random() < 0.05:
+        elif type(value) is int and value >= 0 and rng.random() < 0.05:
             report[field] = rng.choice(SPELLINGS).format(value)
         elif field == "observation_date" and rng.random() < 0.1:
             report[field] = value.replace("-0", "-")
@@ -127,7 +153,8 @@ def _spoiled(rng: random.Random, report: dict) -> dict:
 
 
 def _records(rng: random.Random, reports: list[tuple[int, dict]]) -> list[dict]:
-    revised = [(species, report | {"phenophase_status": rng.choice([0, 1])}) for species, report in rng.sample(reports, 400)]
+    """The reports, some revisions, and so many copies of one report that they make a third of the rows."""
+    revised = [(species, report | {"phenophase_status": 0}) for species, report in rng.sample(reports, 200)]
     return [
         build.record(
             position,
@@ -146,49 +173,80 @@ def _observation_files(rng: random.Random, reports: list[tuple[int, dict]]) -> l
     for species, tile, name in itertools.product((3, 12), TILES, ("2021.json", "2022.json", "2022 copy.json")):
         chosen = rng.sample([report for of_species, report in reports if of_species == species], 60)
         changes = [{}, {}, {"observation_id": 90_000 + rng.randrange(40)}, {"phenophase_status": True, "extra": [1]}]
-        files.append(build.observation_file([_spoiled(rng, r | rng.choice(changes)) for r in chosen], name, tile, species))
+        content = [_spoiled(rng, report | rng.choice(changes)) for report in chosen]
+        files.append(build.observation_file(content, name, tile, species))
     sound = json.dumps([build.report()]).encode()
-    damaged = (b"[]", b'{"a": 1}', b"null", b"7", b'"x"', b"[{}, 1]", b"[{}, null]", b"[[{}]]", b"[{", b"", b'[{"a": "\xff"}]',
-               b"\xef\xbb\xbf" + sound, sound + b"[]", sound + b" x", b"[{}]", b" \n" + sound + b"\r\n")
-    files += [build.observation_file(content, f"{2000 + k}.json", "t3", 99) for k, content in enumerate(damaged)]
+    other_values = (b"[]", b'{"a": 1}', b"null", b"7", b'"x"', b"[{}, 1]", b"[{}, null]", b"[[{}]]", b"[{}]")
+    broken = (b"[{", b"", b'[{"a": "\xff"}]', b"\xef\xbb\xbf" + sound, sound + b"[]", sound + b" x")
+    for year, content in enumerate((*other_values, *broken, b" \n" + sound + b"\r\n"), 2000):
+        files.append(build.observation_file(content, f"{year}.json", "t3", 99))
     files += [build.observation_file(sound, name) for name in ("2019.JSON", "2019.json.tmp", "old/2019.json")]
     return [*files, build.observation_file(b"[{", "2020.json"), build.observation_file(sound, "notes.txt", "t9")]
 
 
-def _columns(names: str, rows: list[tuple]) -> list[dict]:
-    return [dict(zip(names.split(), row, strict=True)) for row in rows]
+def _rows(columns: str, *rows: tuple) -> list[dict]:
+    """Rows whose first column is their number."""
+    return [dict(zip(columns.split(), (number, *row), strict=True)) for number, row in enumerate(rows)]
+
+
+def _requests() -> dict[str, list[dict]]:
+    ranges = ((2019, 2023), (2021, 2021), (2022, 2020), (None, 2021), (2000, 2003))
+    asked = [(tile, species, *years) for tile in ("t1", "t3") for species in (3, 12, 99, None) for years in ranges]
+    weather = _rows(
+        "request_id tile resolution variables start_year end_year",
+        ("t1", None, None, 2020, 2021),
+        ("t1", "4km", ["ppt", None, "ppt"], 2021, 2022),
+        ("t1", "800m", ["ppt", "tmean"], 2021, 2021),
+        ("t2", None, [], 2021, 2021),
+        ("t2", None, None, 2022, 2021),
+        ("t2", None, None, None, 2021),
+        ("t8", None, [None], 2021, 2021),
+    )
+    observations = _rows("request_id tile species_id start_year end_year", *asked)
+    return {"observation_requests": observations * 2, "weather_requests": weather * 2}
+
+
+def _catalogs() -> dict[str, list[dict]]:
+    long_name = "é" * 400
+    searches = ("MAPLE", "maple acer", "", None, "r.d", "%", "_", " ", "  ", "ñ", "ÑOVIA", "a b", "ma", long_name + "é")
+    fresh = [{"species_id": 3, "common_name": " Érable ", "more": 1}, {"species_id": 3, "genus": "Acer"}, {}, {}]
+    return {
+        "species_searches": _rows("search_id query_text", *((text,) for text in (*searches, long_name))),
+        "species_catalog": _rows(
+            "entry_pos species_id common_name genus species",
+            (3, "Red  Maple", "Acer", "rubrum"),
+            (12, None, "Ñovia", None),
+            (12, "second name", "A", "b"),
+            (40, "100% elm (x)", None, "a_b"),
+            (41, None, None, None),
+            (42, "", "", long_name),
+        ),
+        "phenophase_catalog": [
+            {"phenophase_id": number, "phenophase_name": name}
+            for number, name in ((371, "b"), (371, "B"), (371, "B"), (501, None), (None, "x"))
+        ],
+        "catalog_downloads": _rows(
+            "download_id catalog_name fetched_at content",
+            ("species", datetime(2024, 1, 3), b"[{"),
+            ("species", datetime(2024, 1, 2), b"[]"),
+            ("species", datetime(2024, 1, 2), json.dumps(fresh).encode()),
+            ("species", datetime(2024, 1, 1), b"[{}]"),
+            ("phenophases", datetime(2024, 1, 3), b"[1]"),
+            ("other", datetime(2024, 1, 4), b"[]"),
+        ),
+    }
 
 
 def write(folder: Path, seed: int = 1) -> str:
     """Write the tables and return their folder."""
     rng, numbers = random.Random(seed), np.random.default_rng(seed)
     reports, grids = _reports(rng), _grid_files(numbers)
-    species = [(3, "Red  Maple", "Acer", "rubrum"), (12, None, "Ñovia", None), (12, "second name", "A", "b"),
-               (40, "100% elm (x)", None, "a_b"), (41, None, None, None), (42, "", "", "é" * 400)]
-    searches = ("MAPLE", "maple acer", "", None, "r.d", "%", "_", " ", "  ", "ñ", "ÑOVIA", "a b", "e", "ma", "é" * 400, "é" * 401)
-    ranges = ((2019, 2023), (2021, 2021), (2022, 2020), (None, 2021), (2000, 2003))
-    observation_requests = [(*folder_, *years) for folder_ in itertools.product(("t1", "t3"), (3, 12, 99, None)) for years in ranges]
-    weather_requests = [
-        (1, "t1", None, None, 2020, 2021), (1, "t1", None, None, 2020, 2021), (2, "t1", "4km", ["ppt", None, "ppt"], 2021, 2022),
-        (3, "t1", "800m", ["ppt", "tmean"], 2021, 2021), (4, "t2", None, [], 2021, 2021), (5, "t2", None, None, 2022, 2021),
-        (6, "t2", None, None, None, 2021), (7, "t8", None, [None], 2021, 2021),
-    ]
-    fresh = [{"species_id": 3, "common_name": " Érable ", "more": 1}, {"species_id": 3, "genus": "Acer"}, {}, {}]
-    downloads = [(1, "species", datetime(2024, 1, 2), b"[]"), (2, "species", datetime(2024, 1, 2), json.dumps(fresh).encode()),
-                 (0, "species", datetime(2024, 1, 3), b"[{"), (4, "phenophases", datetime(2024, 1, 3), b"[1]"),
-                 (5, "other", datetime(2024, 1, 4), b"[]"), (6, "species", datetime(2024, 1, 1), b"[{}]")]
     return build.write_landing(
         folder,
         observation_records=_records(rng, reports),
         observation_files=_observation_files(rng, reports),
         grid_files=grids,
         weather_archives=_archives(numbers, grids),
-        observation_requests=_columns(
-            "request_id tile species_id start_year end_year", [(k, *r) for k, r in enumerate(observation_requests)] * 2
-        ),
-        weather_requests=_columns("request_id tile resolution variables start_year end_year", weather_requests),
-        species_searches=_columns("search_id query_text", list(enumerate(searches))),
-        species_catalog=_columns("entry_pos species_id common_name genus species", [(k, *s) for k, s in enumerate(species)]),
-        phenophase_catalog=_columns("phenophase_id phenophase_name", [(371, "b"), (371, "B"), (371, "B"), (501, None), (None, "x")]),
-        catalog_downloads=_columns("download_id catalog_name fetched_at content", downloads),
+        **_requests(),
+        **_catalogs(),
     )

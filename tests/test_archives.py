@@ -78,6 +78,14 @@ def test_extraction_writes_every_sound_grid_and_a_second_run_the_same(spark, sql
     assert _files_under(tmp_path) == written
 
 
+def test_a_revised_grid_takes_the_name_and_the_earlier_one_is_kept(spark, tmp_path):
+    for content in (b"first", b"second"):
+        archives = build.frame(spark, "weather_archives", [build.archive("a.zip", build.zipped({"x.nc": content}))])
+        unpack_archives(archives, str(tmp_path))
+    earlier = f"superseded/{hashlib.sha256(b'first').hexdigest()}/x.nc"
+    assert _files_under(tmp_path / "t1/weather/grids/4km") == {"x.nc": b"second", earlier: b"first"}
+
+
 def test_extraction_failures(spark, sql, opened):
     failed = [(a["tile"], a["resolution"], a["status"]) for a in opened if a["status"] != "ok"]
     assert rows_of(grids.extraction_failures(spark, sql.data_dir)) == sorted({(*f, failed.count(f)) for f in failed})
@@ -110,7 +118,8 @@ def test_merge_weather_revisions(spark, sql, merged_cube):
 
 
 def test_refresh_equals_a_join_of_the_merged_tables(spark, sql, merged_cube):
-    merged = sql.query("SELECT * EXCLUDE (change) FROM upsert_observations WHERE change != 'deleted'", "upsert_observations")
+    remaining = "SELECT * EXCLUDE (change) FROM upsert_observations WHERE change != 'deleted'"
+    merged = sql.query(remaining, "upsert_observations")
     expected = PlainSql(clean_observations=merged, weather_cube=merged_cube).result("observation_weather")
     assert_same_rows(features.refresh_observation_weather(spark, sql.data_dir), expected)
 

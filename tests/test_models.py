@@ -18,6 +18,7 @@ from tests.builders import centres
 from tests.compare import assert_same_rows, rows_of
 
 USABLE = "FROM observation_weather WHERE phenophase_status >= 0 AND gdd_sum IS NOT NULL"
+ONSETS_ON_LAND = "FROM placed_onsets JOIN (SELECT DISTINCT i, j, lat, lon FROM weather_days) USING (i, j)"
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +77,9 @@ def test_status_of_a_later_year(spark, sample_sql, tmp_path):
 def test_status_at_unseen_sites(spark, sample_sql):
     predictions = models.cross_validate_status(spark, sample_sql.data_dir)
     key = ", ".join(OBSERVATION_KEY)
-    expected = f"SELECT {key}, site_id % 5 AS fold, phenophase_status FROM clean_observations SEMI JOIN ({USABLE}) USING ({key})"
+    expected = f"""
+        SELECT {key}, site_id % 5 AS fold, phenophase_status
+        FROM clean_observations SEMI JOIN ({USABLE}) USING ({key})"""
     assert_same_rows(predictions.drop("p_yes"), sample_sql.query(expected, "observation_weather"))
     predictions = predictions.toPandas()
     assert _auc(predictions) > 0.9 and _mse(predictions, predictions.p_yes) < predictions.phenophase_status.var() / 2
@@ -137,8 +140,8 @@ def test_onset_map(spark, sample_sql, tmp_path):
         FROM weather_days WHERE month(time) <= 3 AND mean IS NOT NULL GROUP BY ALL"""
     assert_same_rows(mapped.drop("predicted_doy"), sample_sql.query(winters, "weather_days"))
 
-    placed = "FROM placed_onsets JOIN (SELECT DISTINCT i, j, lat, lon FROM weather_days) USING (i, j) WHERE phenophase_id = 371"
-    onsets = sample_sql.query(placed, "placed_onsets").to_pandas().merge(mapped.toPandas())
+    onsets = sample_sql.query(f"{ONSETS_ON_LAND} WHERE phenophase_id = 371", "placed_onsets")
+    onsets = onsets.to_pandas().merge(mapped.toPandas())
     later, usual = onsets[onsets.year >= 2022], onsets[onsets.year < 2022].onset_doy.median()
     error = (later.onset_doy - later.predicted_doy).abs().mean()
     assert error < (later.onset_doy - usual).abs().mean() / 2
@@ -148,7 +151,8 @@ def test_onset_map(spark, sample_sql, tmp_path):
 
 def test_an_onset_map_from_a_single_onset_ignores_later_ones(spark, odd_dir, tmp_path):
     onsets = spark.createDataFrame(
-        [(37.99, -105.39, 2021, 100), (37.99, -105.39, 2022, 300)], "latitude FLOAT, longitude FLOAT, year INT, onset_doy INT"
+        [(37.99, -105.39, 2021, 100), (37.99, -105.39, 2022, 300)],
+        "latitude FLOAT, longitude FLOAT, year INT, onset_doy INT",
     )
     mapped = training.predict_onset_map(onsets, Landing(spark, odd_dir).weather(), str(tmp_path), 2022)
     assert rows_of(mapped.select("predicted_doy").distinct()) == [(100,)]
@@ -164,7 +168,8 @@ def test_onset_distribution_sees_through_rare_visits_and_abandoned_plants(spark)
     # Species 2 has a plant seen between days 10 and 20, two that never show, and one that is only unsure.
     sparse = [(1, 10, 0), (1, 20, 1), (1, 20, 0), (1, 30, 0), (2, 200, 0), (3, 100, 0), (4, 50, -1)]
     sparse = pd.DataFrame(sparse, columns=["individual_id", "doy", "yes"]).assign(species_id=2)
-    observations = spark.createDataFrame(pd.concat([reports[doy <= last_visits[plant]], sparse]).astype(int)).selectExpr(
+    reports = pd.concat([reports[doy <= last_visits[plant]], sparse]).astype(int)
+    observations = spark.createDataFrame(reports).selectExpr(
         "species_id",
         "371L AS phenophase_id",
         "individual_id",
@@ -182,7 +187,8 @@ def test_onset_distribution_sees_through_rare_visits_and_abandoned_plants(spark)
 def test_onset_distribution_covers_every_watched_plant(spark, sql):
     estimates = models.onset_distribution(spark, sql.data_dir)
     expected = """
-        SELECT species_id, phenophase_id, year(observation_date)::INT AS year, count(DISTINCT individual_id) AS n_plants,
+        SELECT species_id, phenophase_id, year(observation_date)::INT AS year,
+            count(DISTINCT individual_id) AS n_plants,
             count(DISTINCT individual_id) FILTER (phenophase_status = 1) AS n_onsets
         FROM clean_observations WHERE phenophase_status >= 0 GROUP BY ALL"""
     estimates = estimates.toArrow()
@@ -246,8 +252,7 @@ def test_kriging_recovers_a_smooth_field_and_knows_where_it_is_unsure(spark):
 
 def test_the_kriged_surface_covers_every_cell_and_follows_the_onsets(spark, sample_sql):
     surface = models.kriged_onset_surface(spark, sample_sql.data_dir).toPandas()
-    placed = "FROM placed_onsets JOIN (SELECT DISTINCT i, j, lat, lon FROM weather_days) USING (i, j)"
-    onsets = sample_sql.query(placed, "placed_onsets", "weather_days").to_pandas()
+    onsets = sample_sql.query(ONSETS_ON_LAND, "placed_onsets", "weather_days").to_pandas()
     n_cells = len(sample_sql.query("SELECT DISTINCT lat, lon FROM weather_days"))
     assert surface.groupby(["phenophase_id", "year"]).size().eq(n_cells).all()
     assert surface.onset_doy.between(1, 366).all() and (surface.stddev_days > 0).all()

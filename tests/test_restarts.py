@@ -52,18 +52,20 @@ def test_catalogs_are_replaced_once_and_never_by_an_unreadable_download(spark, t
 
 def test_stored_years_are_never_refreshed_and_failed_ones_are_tried_again(spark, tmp_path):
     store = layouts.record_store(spark, tmp_path / "records")
+
+    def offer(files):
+        return rows_of(labels.store_observation_years(files, store), "year", "action", "n_records")
+
     contents = {"2019.json": [build.report(remarks="early")] * 2, "2020.json": [], "2021.json": b"[{"}
     first = _files(spark, *(build.observation_file(content, name) for name, content in contents.items()))
     with stopped_before_publishing("records"):
-        labels.store_observation_years(first, store)
-    outcome = labels.store_observation_years(first, store)
-    assert rows_of(outcome, "year", "action", "n_records") == [(2019, "stored", 2), (2020, "stored", 0), (2021, "failed", 0)]
-    labels.store_observation_years(first, store)
+        offer(first)
+    assert offer(first) == [(2019, "stored", 2), (2020, "stored", 0), (2021, "failed", 0)]
+    offer(first)
     assert store.version == 1
 
     revised = _files(spark, *(build.observation_file([build.report()], name) for name in contents))
-    outcome = labels.store_observation_years(revised, store)
-    assert rows_of(outcome, "year", "action", "n_records") == [(2019, "skipped", 2), (2020, "skipped", 0), (2021, "stored", 1)]
+    assert offer(revised) == [(2019, "skipped", 2), (2020, "skipped", 0), (2021, "stored", 1)]
     stored = rows_of(labels.stored_records(store), "year", "src_pos", "remarks")
     assert stored == [(2019, 0, "early"), (2019, 1, "early"), (2021, 0, None)]
 
@@ -72,7 +74,8 @@ def test_an_upsert_survives_a_stop_and_is_idempotent(spark, tmp_path):
     table = layouts.species_table(spark, tmp_path / "observations")
     table.overwrite(_observations(spark, *(build.record(k, observation_id=k) for k in (1, 2, 3))))
     changes = [{"site_id": "10.0"}, {"site_id": 11}, {"latitude": 99}, {}, {"latitude": 99}]
-    files = _files(spark, build.observation_file([build.report(observation_id=k, **c) for k, c in enumerate(changes, 1)]))
+    reports = [build.report(observation_id=k, **change) for k, change in enumerate(changes, 1)]
+    files = _files(spark, build.observation_file(reports))
     with stopped_before_publishing("observations"):
         labels.upsert_observations(files, table)
     assert rows_of(table.read(), "observation_id", "site_id") == [(1, 10), (2, 10), (3, 10)]
@@ -92,7 +95,8 @@ def test_a_cube_build_skips_finished_seasons_until_their_files_change(spark, tmp
         cubes.build_weather_cube(_index(spark, *grids), table)
     ((finished,),) = table.partitions()
     assert cubes.build_weather_cube(_index(spark, *grids), table) == sorted({2019, 2020, 2021} - {finished})
-    assert cubes.build_weather_cube(_index(spark, *grids, build.grid_file(date(2020, 1, 1), "tmax", 2)), table) == [2020]
+    grids.append(build.grid_file(date(2020, 1, 1), "tmax", 2))
+    assert cubes.build_weather_cube(_index(spark, *grids), table) == [2020]
     assert rows_of(table.read(), "py", "ppt", "tmax") == [(2019, 1, None), (2020, 1, 2), (2021, 1, None)]
 
 

@@ -71,7 +71,8 @@ def test_frequent_values_among_far_more_values_than_the_sketch_holds(spark):
 
 def test_exact_median(spark):
     rng = np.random.default_rng(0)
-    groups = [[4.0], [1.0, 900.0], [2.0, 2.0, 2.0, 7.0], [0.1, 0.2, 0.3, 0.4], rng.normal(0, 9, 501), rng.integers(0, 4, 500)]
+    groups = [[4.0], [1.0, 900.0], [2.0, 2.0, 2.0, 7.0], [0.1, 0.2, 0.3, 0.4]]
+    groups += [rng.normal(0, 9, 501), rng.integers(0, 4, 500)]
     rows = pa.table({"key": np.repeat(range(len(groups)), list(map(len, groups))), "value": np.concatenate(groups)})
     medians = exact_median(spark.createDataFrame(rows).groupBy("key", "value").count(), ["key"], "value", "count", 1)
     assert rows_of(medians) == [(key, np.median(values)) for key, values in enumerate(groups)]

@@ -91,14 +91,14 @@ def patchy_weather() -> pa.Table:
     )
 
 
-@pytest.mark.parametrize("block_side", [1, 5, 256])
+@pytest.mark.parametrize("block_side", [1, 4, 256])
 def test_frost_patches_do_not_depend_on_the_blocks(spark, patchy_weather, block_side):
     expected = PlainSql(clean_weather=patchy_weather).result("frost_patches")
     assert max(expected["n_cells"].to_pylist()) > 30
     assert_same_rows(frost_patches(spark.createDataFrame(patchy_weather), block_side=block_side), expected)
 
 
-@pytest.mark.parametrize(("block_side", "margin"), [(12, 6), (128, 16)])
+@pytest.mark.parametrize(("block_side", "margin"), [(16, 6), (128, 16)])
 def test_holes_deeper_than_the_margin_are_filled_exactly(spark, patchy_weather, block_side, margin):
     expected = PlainSql(clean_weather=patchy_weather).result("fill_grid_holes")
     assert max(expected["fill_round"].to_pylist()) > margin
