@@ -12,21 +12,13 @@ def parse_number(name: str) -> Column:
     """Read a text column as a double.
 
     A number is ASCII digits with an optional sign, decimal point, exponent and surrounding
-    spaces; ``true`` is 1 and ``false`` is 0. Plain integers, which nearly all values are, take
-    the first branch and so skip the costly pattern match.
+    spaces; ``true`` is 1 and ``false`` is 0.
     """
-    text = f"`{name}`"
-    number = F.expr(f"""
-        CASE
-            WHEN {text} >= '0' AND {text} < ':' AND NOT contains({text}, '.')
-                 AND string(try_cast({text} AS INT)) = {text} THEN double(int({text}))
-            WHEN {text} RLIKE r'{_NUMBER}' THEN double({text})
-            WHEN {text} = 'true' THEN 1D
-            WHEN {text} = 'false' THEN 0D
+    return F.expr(f"""
+        CASE WHEN `{name}` RLIKE r'{_NUMBER}' THEN double(`{name}`)
+             WHEN `{name}` = 'true' THEN 1D
+             WHEN `{name}` = 'false' THEN 0D
         END""")
-    # Spark compiles a repeated expression into a method of its own and runs it once. Inlined, a
-    # record's eight numbers would make one method too long for the JIT, and five times as slow.
-    return F.greatest(number, number)
 
 
 def parse_date(name: str) -> Column:

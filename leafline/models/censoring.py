@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.operators.phenology import onset_intervals
+from leafline.operators.skew import deal
 from leafline.schemas import STAGE
 
 PERCENTS = (10, 50, 90)
@@ -67,7 +68,7 @@ def onset_distribution(observations: DataFrame) -> DataFrame:
         F.expr(f"coalesce(onset_doy, {BEYOND}) AS by"),
     )
     years = (
-        counts.agg(F.expr("count(*) AS n"))
+        deal(counts.agg(F.expr("count(*) AS n")), *group)
         .groupBy(*group)
         .agg(
             F.expr("sum(n) AS n_plants"),

@@ -13,13 +13,12 @@ step, so the lattice, not the number of plants, bounds every neighbourhood and m
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.geometry import EARTH_RADIUS_KM, ROW_STRIDE, block_id, blocks_within, cell_id, distance_km
 from leafline.operators.features import onset_counts
-from leafline.operators.skew import broadcast_if_small
+from leafline.operators.skew import broadcast_if_small, deal
 from leafline.schemas import STAGE
 from leafline.storage.scratch import materialize
 
@@ -89,7 +88,7 @@ def _in_space(cells: pa.Table) -> np.ndarray:
 
 
 def _krige_block(rows: pa.Table) -> pa.Table:
-    watched, targets = rows.filter(pc.field("n").is_valid()), rows.filter(pc.field("n").is_null())
+    watched, targets = rows.filter(rows["n"].is_valid()), rows.filter(rows["n"].is_null())
     field = variance = np.zeros(len(targets))
     if len(targets):
         sill, range_km, nugget, noise = (targets[name][0].as_py() for name in ("sill", "range_km", "nugget", "noise"))
@@ -121,7 +120,7 @@ def krige(cells: DataFrame, targets: DataFrame, block_side: int = 16, margin: in
     rows = watched.unionByName(targets.withColumn("block", block_id("cell", block_side)), allowMissingColumns=True)
     estimates = "onset_doy DOUBLE, stddev_days DOUBLE, n_cells_used INT"
     schema = ", ".join([*(f"{name} {kind}" for name, kind in rows.select(*_MAP, "lat", "lon").dtypes), estimates])
-    return rows.groupBy("block", *_MAP).applyInArrow(_krige_block, schema)
+    return deal(rows, "block", *_MAP).groupBy("block", *_MAP).applyInArrow(_krige_block, schema)
 
 
 def kriged_onset_surface(onsets: DataFrame, winters: DataFrame) -> DataFrame:

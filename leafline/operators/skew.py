@@ -59,6 +59,16 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def deal(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle by ``columns`` into a fixed number of tasks, ahead of work that is costly for its size.
+
+    Adaptive execution goes by bytes alone and would put small rows into very few tasks.
+    """
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_tasks, *columns)
+
+
 def spread(scan: DataFrame, *columns: str) -> DataFrame:
     """Give every core a share of a file scan with few splits, ahead of costly work per row.
 

@@ -1,7 +1,6 @@
 """The species and phenophase catalogs, as JSON."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leafline.sources.folders import METADATA_FOLDER, list_files, with_content
 from leafline.sources.json_arrays import parse_json_arrays
@@ -32,7 +31,7 @@ def catalog_entries(parsed: DataFrame, name: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``species`` or ``phenophases`` from one data root. A missing or damaged file is an error."""
-    files = list_files(spark, root, METADATA_FOLDER).where(F.col("name") == f"{name}.json")
+    files = list_files(spark, root, METADATA_FOLDER, only=f"{name}.json")
     parsed = materialize(parse_catalogs(with_content(files)))
     if parsed.isEmpty():
         raise FileNotFoundError(f"The {name} catalog is missing from {root}/{METADATA_FOLDER}")

@@ -12,48 +12,59 @@ listing, so no one machine holds all names, and empty files are listed too, unli
 """
 
 from collections.abc import Iterator
-from datetime import UTC
+from datetime import UTC, datetime
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leafline.operators.skew import deal
 from leafline.sources.per_file import TaskStorage, content_of, map_files
 from leafline.storage.filesystem import Folder
+from leafline.storage.scratch import materialize
 
 METADATA_FOLDER = "phenology/metadata"
 OBSERVATIONS_FOLDER = "phenology/observations"
 WEATHER_FOLDER = "weather/grids"
 
 
+def _entries(folder: str, storage: TaskStorage, recursive: bool) -> Iterator[tuple[str, datetime | None]]:
+    """The names within a folder, with each file's time of last change in UTC; None for a subfolder."""
+    filesystem, path = storage.resolve(folder)
+    for entry in filesystem.get_file_info(fs.FileSelector(path, recursive=recursive, allow_not_found=True)):
+        yield entry.path[len(path) + 1 :], entry.mtime.astimezone(UTC).replace(tzinfo=None) if entry.is_file else None
+
+
+def _top_level(root: dict, storage: TaskStorage) -> Iterator[dict]:
+    for name, landed_at in _entries(root["folder"], storage, recursive=False):
+        yield {"top": name, "top_landed_at": landed_at}
+
+
+def _files_of(entry: dict, storage: TaskStorage) -> Iterator[dict]:
+    if entry["top_landed_at"] is not None:
+        yield {"name": entry["top"], "landed_at": entry["top_landed_at"]}
+        return
+    for name, landed_at in _entries(f"{entry['folder']}/{entry['top']}", storage, recursive=True):
+        if landed_at is not None:
+            yield {"name": f"{entry['top']}/{name}", "landed_at": landed_at}
+
+
 def list_files(spark: SparkSession, roots: str, folder: str, only: str | None = None) -> DataFrame:
     """The ``tile``, ``path``, ``landed_at`` and ``name`` within ``folder`` of all files below it in each root.
 
-    ``only`` restricts the listing to one subfolder. Files are dealt evenly over the tasks, whatever
-    the sizes of the roots.
+    ``only`` restricts the listing to one entry of ``folder``. Subfolders are listed in parallel, and
+    files are dealt evenly over the tasks, whatever the sizes of the roots. The listing is taken once,
+    so every step of a job sees the same files while more are landing.
     """
-
-    def walk(root: dict, storage: TaskStorage) -> Iterator[dict]:
-        address = f"{root['root']}/{folder}"
-        filesystem, base = storage.resolve(address)
-        selector = fs.FileSelector(base if only is None else f"{base}/{only}", recursive=True, allow_not_found=True)
-        for entry in filesystem.get_file_info(selector):
-            if entry.is_file:
-                name = entry.path[len(base) + 1 :]
-                landed_at = entry.mtime.astimezone(UTC).replace(tzinfo=None)
-                yield {"path": f"{address}/{name}", "name": name, "landed_at": landed_at}
-
-    found = Folder(spark, roots).matches()
+    found = [(root.rpartition("/")[2], f"{root}/{folder}") for root in Folder(spark, roots).matches()]
     if not found:
         raise FileNotFoundError(f"No data root matches {roots}")
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    listing = map_files(
-        spark.createDataFrame([(root,) for root in found], "root STRING"),
-        walk,
-        "path STRING, name STRING, landed_at TIMESTAMP_NTZ",
-    )
-    return listing.selectExpr("substring_index(root, '/', -1) AS tile", "path", "name", "landed_at").repartition(
-        n_tasks, "path"
-    )
+    tiles = spark.createDataFrame(found, "tile STRING, folder STRING")
+    entries = map_files(tiles, _top_level, "top STRING, top_landed_at TIMESTAMP_NTZ")
+    if only is not None:
+        entries = entries.where(F.col("top") == only)
+    files = map_files(deal(entries, "folder", "top"), _files_of, "name STRING, landed_at TIMESTAMP_NTZ")
+    return deal(materialize(files.selectExpr("tile", "concat(folder, '/', name) AS path", "name", "landed_at")), "path")
 
 
 def _by_subfolder(listing: DataFrame, subfolder: str) -> DataFrame:

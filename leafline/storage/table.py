@@ -182,7 +182,7 @@ class Table:
         if state["sort_by"]:
             rows = rows.sortWithinPartitions(*partition_by, *state["sort_by"])
         written = f"data/write=w{uuid.uuid4().hex}"
-        with _all_cores(self.spark) if partition_by else nullcontext():
+        with _all_cores(rows.sparkSession) if partition_by else nullcontext():
             rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{written}")
         state = state | {
             "version": state["version"] + 1,
