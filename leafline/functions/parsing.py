@@ -8,17 +8,31 @@ _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+ *+\
 _DATE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
+def _is_safe_to_cast(text: str) -> str:
+    """SQL that spares nearly all values the costly pattern match.
+
+    Whatever the cast would wrongly accept starts with white space, a word or ``0x``, after any sign,
+    or else does not end in a digit.
+    """
+    starts_plainly = f"{text} >= '1' AND {text} < ':' OR {text} = '0' OR {text} >= '-1' AND {text} < '-:'"
+    return f"({starts_plainly}) AND contains('0123456789', substr({text}, -1))"
+
+
 def parse_number(name: str) -> Column:
     """Read a text column as a double.
 
     A number is ASCII digits with an optional sign, decimal point, exponent and surrounding
     spaces; ``true`` is 1 and ``false`` is 0.
     """
-    return F.expr(f"""
-        CASE WHEN `{name}` RLIKE r'{_NUMBER}' THEN double(`{name}`)
-             WHEN `{name}` = 'true' THEN 1D
-             WHEN `{name}` = 'false' THEN 0D
+    text = f"`{name}`"
+    number = F.expr(f"""
+        CASE WHEN {_is_safe_to_cast(text)} OR {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS DOUBLE)
+             WHEN {text} = 'true' THEN 1D
+             WHEN {text} = 'false' THEN 0D
         END""")
+    # Spark compiles a repeated expression into a method of its own and runs it once. Inlined, a
+    # record's eight numbers would bring one method close to the size at which the JIT gives up.
+    return F.greatest(number, number)
 
 
 def parse_date(name: str) -> Column:

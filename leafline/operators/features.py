@@ -10,7 +10,7 @@ from leafline.functions.seasons import phenophase_year
 from leafline.functions.thermal import BASE_TEMPERATURE, daily_mean, degree_days
 from leafline.operators.phenology import PLANT_STAGE
 from leafline.operators.quantiles import exact_median
-from leafline.operators.skew import broadcast_if_small, join_lookup
+from leafline.operators.skew import broadcast_if_small, deal, join_lookup
 from leafline.operators.weather import late_winter_weather
 from leafline.schemas import OBSERVATION_KEY, STAGE
 from leafline.storage.scratch import materialize
@@ -121,7 +121,7 @@ def attach_weather(observations: DataFrame, weather: DataFrame, date: str = "obs
     measured = weather_at(weather, placed).select(
         "cell", F.unix_date("time").alias("day"), "lat", "lon", "ppt", daily_mean().alias("mean")
     )
-    answers = _measures(measured.unionByName(asked, allowMissingColumns=True))
+    answers = _measures(deal(measured, "cell").unionByName(deal(asked, "cell"), allowMissingColumns=True))
     return placed.join(answers, ["cell", "day"], "left").drop("cell", "day")
 
 
