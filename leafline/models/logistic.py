@@ -189,5 +189,5 @@ class GroupedLogistic:
                 *(f"double({feature}) AS x{i}" for i, feature in enumerate(self.features)),
             )
         )
-        dealt = models.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))")).toDF(*models.columns, "shard")
+        dealt = models.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
         return design.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInArrow(run, schema)

@@ -92,7 +92,7 @@ def _linked_buckets(positions: DataFrame, side: float, link_km: float) -> DataFr
         compared = materialize(_compare(pairs, link_km))
         links.append(compared.where("linked").select("a", "b").distinct())
         if compared.where("NOT linked").isEmpty():
-            return reduce(lambda left, right: left.union(right), links)
+            return reduce(DataFrame.union, links)
         parts = _boxes(positions, side / 2 ** (SPLIT_BITS * n_splits))
         pairs = compared.join(links[-1], ["a", "b"], "left_anti")
         for end in ("one", "two"):

@@ -10,7 +10,7 @@ from leafline.functions.seasons import phenophase_year
 from leafline.functions.thermal import BASE_TEMPERATURE, daily_mean, degree_days
 from leafline.operators.phenology import PLANT_STAGE
 from leafline.operators.quantiles import exact_median
-from leafline.operators.skew import broadcast_if_small, deal, join_lookup
+from leafline.operators.skew import broadcast_if_small, deal, join_lookup, never_broadcast
 from leafline.operators.weather import late_winter_weather
 from leafline.schemas import OBSERVATION_KEY, STAGE
 from leafline.storage.scratch import materialize
@@ -121,6 +121,7 @@ def attach_weather(observations: DataFrame, weather: DataFrame, date: str = "obs
     measured = weather_at(weather, placed).select(
         "cell", F.unix_date("time").alias("day"), "lat", "lon", "ppt", daily_mean().alias("mean")
     )
+    # Both parts arrive partitioned by cell, which their union keeps, so the windows need no shuffle.
     answers = _measures(deal(measured, "cell").unionByName(deal(asked, "cell"), allowMissingColumns=True))
     return placed.join(answers, ["cell", "day"], "left").drop("cell", "day")
 
@@ -176,7 +177,7 @@ def false_springs(onsets: DataFrame, weather: DataFrame, days: int = 30, hard_fr
     own_period = F.floor(F.unix_date("onset_date") / days)
     exposed = with_cell(onsets).withColumn("period", F.explode(F.array(own_period, own_period + 1)))
     return (
-        exposed.join(frosts.hint("merge"), ["cell", "period"])
+        exposed.join(never_broadcast(frosts), ["cell", "period"])
         .where(F.datediff("time", "onset_date").between(1, days))
         .groupBy(*PLANT_STAGE, "year", "onset_date")
         .agg(

@@ -1,7 +1,6 @@
 """Filling the holes in daily grids from their edges inward."""
 
 import itertools
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.geometry import ROW_STRIDE, blocks_within, cell_id
+from leafline.operators.skew import broadcast_if_small
 from leafline.operators.weather import land_cells
 from leafline.schemas import VARIABLES
 from leafline.storage.scratch import materialize
@@ -69,6 +69,19 @@ def _fill_block(block: int, known: pa.Table, land: pa.Table, side: int, margin:
     )
 
 
+def _fill_blocks(known: DataFrame, land: DataFrame, side: int, margin: int) -> DataFrame:
+    """Run ``margin`` waves in every block of ``known``. Both tables repeat a cell for each widened block it is in."""
+
+    def fill(key: tuple[pa.Scalar, ...], values: pa.Table, cells: pa.Table) -> pa.Table:
+        return _fill_block(key[0].as_py(), values, cells, side, margin)
+
+    group = ["block", "period"]
+    known = known.withColumn("period", F.floor(F.col("day") / DAYS_PER_GROUP))
+    # toDF gives the columns new identities, without which the cogroup cannot tell its sides apart.
+    their_land = known.select(*group).distinct().toDF(*group).join(land, "block")
+    return known.groupBy(*group).cogroup(their_land.groupBy(*group)).applyInArrow(fill, _FILLED)
+
+
 def fill_grid_holes(weather: DataFrame, block_side: int = 128, margin: int = 16) -> DataFrame:
     """Estimate the values that land cells lack, per day and variable, from their four neighbours.
 
@@ -76,28 +89,25 @@ def fill_grid_holes(weather: DataFrame, block_side: int = 128, margin: int = 16)
     more can be reached. The result has one row per filled hole; ``fill_round`` is its wave.
 
     A value travels one cell per wave, so a block widened by ``margin`` cells can run that many waves
-    on its own and get them exactly right. One pass is nearly always enough. Days with deeper holes
-    get further passes, as many as they need.
+    on its own and get them exactly right. One pass is nearly always enough. Deeper holes get as many
+    more as they need, each over just the days and blocks where the last wave was still advancing.
     """
-    blocks = F.explode(blocks_within("cell", block_side, margin))
-    land = land_cells(weather).withColumn("cell", cell_id("lat", "lon")).withColumn("block", blocks)
-    measured = weather.select(F.unix_date("time").alias("day"), cell_id("lat", "lon").alias("cell"), *VARIABLES)
-
-    def fill(key: tuple[pa.Scalar, ...], known: pa.Table, cells: pa.Table) -> pa.Table:
-        return _fill_block(key[0].as_py(), known, cells, block_side, margin)
-
-    known, passes = measured, []
-    for waves_done in itertools.count(0, margin):
-        grouped = known.withColumn("block", blocks).withColumn("period", F.floor(F.col("day") / DAYS_PER_GROUP))
-        their_land = grouped.select("block", "period").distinct().toDF("block", "period").join(land, "block")
-        filled = grouped.groupBy("block", "period").cogroup(their_land.groupBy("block", "period"))
-        filled = filled.applyInArrow(fill, _FILLED).withColumn("fill_round", F.col("fill_round") + waves_done)
-        passes.append(materialize(filled))
-        result = reduce(lambda left, right: left.union(right), passes)
-        unfinished_days = passes[-1].where(F.col("fill_round") == waves_done + margin).select("day")
-        if unfinished_days.isEmpty():
-            return result.selectExpr("date_from_unix_date(day) AS time", "lat", "lon", "var", "value", "fill_round")
-        estimates = [F.when(F.col("var") == var, F.col("value")).alias(var) for var in VARIABLES]
-        estimated = result.select("day", cell_id("lat", "lon").alias("cell"), *estimates)
-        # The broadcast side has one row per calendar day at most.
-        known = measured.union(estimated).join(F.broadcast(unfinished_days.distinct()), "day", "left_semi")
+    cell, blocks = cell_id("lat", "lon").alias("cell"), F.explode(blocks_within("cell", block_side, margin))
+    land = land_cells(weather).select("*", cell).withColumn("block", blocks)
+    measured = weather.select(F.unix_date("time").alias("day"), cell, *VARIABLES)
+    filled = latest = materialize(_fill_blocks(measured.withColumn("block", blocks), land, block_side, margin))
+
+    for waves_done in itertools.count(margin, margin):
+        front = latest.where(F.col("fill_round") == margin).select("day", cell)
+        if front.isEmpty():
+            return filled.selectExpr("date_from_unix_date(day) AS time", "lat", "lon", "var", "value", "fill_round")
+        advancing = materialize(front.withColumn("block", blocks).select("day", "block").distinct())
+        if waves_done == margin:
+            # The broadcast side has one row per calendar day at most.
+            measured = materialize(measured.join(F.broadcast(advancing.select("day").distinct()), "day", "left_semi"))
+            land = materialize(land)
+        estimated = filled.select("day", cell, *(F.when(F.col("var") == var, F.col("value")) for var in VARIABLES))
+        known = measured.union(estimated).withColumn("block", blocks)
+        known = known.join(broadcast_if_small(advancing), ["day", "block"], "left_semi")
+        latest = materialize(_fill_blocks(known, land, block_side, margin))
+        filled = filled.union(latest.withColumn("fill_round", F.col("fill_round") + waves_done))

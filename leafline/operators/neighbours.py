@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.functions.geometry import KM_PER_DEGREE, distance_km
-from leafline.operators.skew import join_lookup
+from leafline.operators.skew import join_lookup, never_broadcast
 from leafline.storage.scratch import materialize
 
 # Sites are stored as 32-bit floats, so a bucket of this side holds a single position.
@@ -97,9 +97,10 @@ def nearest_sites(sites: DataFrame, k: int = 3, max_km: float = 25.0) -> DataFra
         .agg(F.min(F.when(F.col("count").isNotNull(), F.col("level")).otherwise(n_levels)).alias("level"))
         .withColumn("reach_km", F.least(side * (math.sqrt(2) * KM_PER_DEGREE), F.lit(max_km)))
     )
+    neighbours = targets.withColumnsRenamed({"site_id": "neighbour_id", "y": "lat", "x": "lon"})
     candidates = (
         buckets_in_reach(positions, F.col("reach_km"), side)
-        .join(targets.withColumnsRenamed({"site_id": "neighbour_id", "y": "lat", "x": "lon"}), bucket)
+        .join(never_broadcast(neighbours), bucket)
         .withColumn("distance_km", _distance_to_target())
         .where("distance_km <= reach_km")
         .select("y", "x", "neighbour_id", "distance_km")

@@ -35,7 +35,7 @@ def landed_file_inventory(observation_files: DataFrame, archives: DataFrame, gri
         for kind, files, suffix, folder, empty in kinds
     ]
     return (
-        reduce(lambda left, right: left.union(right), described)
+        reduce(DataFrame.union, described)
         .groupBy("tile", "kind")
         .agg(
             F.expr("count_if(listed) AS n_listed"),

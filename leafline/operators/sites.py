@@ -1,12 +1,12 @@
 """Observation sites: their register, the plants filed under them, and the weather at their position."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.geometry import CELLS_PER_DEGREE
 from leafline.operators.features import weather_at, with_cell
 from leafline.operators.phenology import WEEK_START, definite_reports
-from leafline.operators.skew import join_lookup
+from leafline.operators.skew import join_lookup, never_broadcast
 from leafline.schemas import STAGE, VARIABLES
 from leafline.storage.scratch import materialize
 
@@ -108,6 +108,21 @@ def site_agreement(observations: DataFrame, min_peers: int = 3) -> DataFrame:
     )
 
 
+def _centres_around(coordinate: str) -> Column:
+    """One row each for the cell centre at or below a coordinate and the one above it."""
+    below = F.floor(F.col(coordinate) * CELLS_PER_DEGREE - 0.5) + 0.5
+    return F.explode(F.array(below / CELLS_PER_DEGREE, (below + 1) / CELLS_PER_DEGREE))
+
+
+def _nearness(centre: str, coordinate: str) -> Column:
+    return F.greatest(1 - CELLS_PER_DEGREE * F.abs(F.col(centre) - F.col(coordinate)), F.lit(0.0))
+
+
+def _weighted_mean(var: str) -> Column:
+    counted = f"FILTER (WHERE weight >= 1e-9 AND {var} IS NOT NULL)"
+    return F.expr(f"sum({var} * weight) {counted} / sum(weight) {counted} AS {var}")
+
+
 def bilinear_site_weather(observations: DataFrame, weather: DataFrame) -> DataFrame:
     """The weather at each site's position on each day it was visited, from the four cells around it.
 
@@ -116,20 +131,13 @@ def bilinear_site_weather(observations: DataFrame, weather: DataFrame) -> DataFr
     sites = _site_histories(observations).selectExpr(
         "site_id", "double(position.latitude) AS y", "double(position.longitude) AS x", "visits"
     )
-    centres = ", ".join(f"(floor({CELLS_PER_DEGREE} * {{0}} - 0.5D) + {k}D) / {CELLS_PER_DEGREE}" for k in (0.5, 1.5))
-    corners = (
-        materialize(sites)
-        .selectExpr("*", f"explode(array({centres.format('y')})) AS latitude")
-        .selectExpr("*", f"explode(array({centres.format('x')})) AS longitude")
-    )
-    visits = with_cell(corners).selectExpr("site_id", "y", "x", "cell", "explode(visits) AS time")
-    nearness = f"greatest(1 - {CELLS_PER_DEGREE} * abs({{}}), 0D)"
-    weighted = visits.join(weather_at(weather, corners).hint("merge"), ["cell", "time"], "left").selectExpr(
-        "*", f"{nearness.format('lat - y')} * {nearness.format('lon - x')} AS weight"
+    corners = materialize(sites).withColumn("latitude", _centres_around("y"))
+    corners = corners.withColumn("longitude", _centres_around("x"))
+    return (
+        with_cell(corners)
+        .selectExpr("site_id", "y", "x", "cell", "explode(visits) AS time")
+        .join(never_broadcast(weather_at(weather, corners)), ["cell", "time"], "left")
+        .withColumn("weight", _nearness("lat", "y") * _nearness("lon", "x"))
+        .groupBy("site_id", F.col("time").alias("observation_date"))
+        .agg(*map(_weighted_mean, VARIABLES))
     )
-    counted = "FILTER (WHERE weight >= 1e-9 AND {} IS NOT NULL)"
-    means = [
-        F.expr(f"sum({var} * weight) {counted.format(var)} / sum(weight) {counted.format(var)} AS {var}")
-        for var in VARIABLES
-    ]
-    return weighted.groupBy("site_id", F.col("time").alias("observation_date")).agg(*means)

@@ -59,6 +59,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have exploded rows joined by a shuffle. Spark would estimate their size from before the explosion."""
+    return rows.hint("merge")
+
+
 def deal(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle by ``columns`` into a fixed number of tasks, ahead of work that is costly for its size.
 

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 from leafline.schemas import STAGE
 from leafline.storage.table import Table
 
+IDS_PER_PARTITION = 1 << 24
+
 
 def stage_table(spark: SparkSession, path: str) -> Table:
     """A table by species and phenophase, the unit in which models read labels."""
@@ -12,11 +14,13 @@ def stage_table(spark: SparkSession, path: str) -> Table:
 
 
 def species_table(spark: SparkSession, path: str) -> Table:
-    """A table by species, sorted by phenophase, for labels that take merges.
+    """A table of observations that takes merges: by species and range of ids, sorted by phenophase.
 
-    A landed file touches all phenophases of its species, so finer folders would only add files.
+    A landed file touches all phenophases of its species but, as ids are issued in order, few ranges.
+    A merge therefore rewrites a bounded part of even the commonest species.
     """
-    return Table(spark, path, partition_by=["species_id"], sort_by=["phenophase_id"], rebalance=True)
+    partition_by = ["species_id", f"observation_id DIV {IDS_PER_PARTITION} AS id_range"]
+    return Table(spark, path, partition_by, sort_by=["phenophase_id"], rebalance=True)
 
 
 def record_store(spark: SparkSession, path: str) -> Table:
@@ -35,5 +39,8 @@ def year_table(spark: SparkSession, path: str) -> Table:
 
 
 def place_table(spark: SparkSession, path: str) -> Table:
-    """A table by whole degree of latitude, sorted by cell, so that reading a place skips nearly all of it."""
-    return Table(spark, path, partition_by=["lat_band"], sort_by=["lat", "lon"], rebalance=True)
+    """A table by whole degree of latitude, sorted by cell.
+
+    ``read({(40,)})`` opens only the band from 40 degrees, and a filter on the cell skips most of that.
+    """
+    return Table(spark, path, partition_by=["floor(lat) AS lat_band"], sort_by=["lat", "lon"], rebalance=True)

@@ -26,11 +26,12 @@ Stamps = dict[str, str | int]
 
 
 class Table:
-    """A stored table, laid out in folders by non-null integer columns.
+    """A stored table, laid out in folders by non-null integers.
 
-    ``partition_by`` and ``sort_by`` apply when the table is created; an existing table keeps its
-    layout. With ``rebalance``, rows are shuffled before a write so that a small partition gets one
-    file and a large one is split over many tasks. Tables with few partitions do better without it.
+    ``partition_by`` lists columns, or SQL like ``year(date) AS year`` for folders that readers do not
+    see as a column. With ``rebalance``, rows are shuffled before a write so that a small partition
+    gets one file and a large one is split over many tasks; tables with few partitions do better
+    without. The layout applies when the table is created, and an existing table keeps its own.
 
     A write may leave ``stamps``, which name the work it completes and are published together with
     its rows. A restarted job compares stamps to skip what it has already done.
@@ -79,7 +80,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that these rows belong to."""
-        return {tuple(row) for row in rows.select(*self._current()["partition_by"]).distinct().collect()}
+        return {tuple(row) for row in rows.selectExpr(*self._current()["partition_by"]).distinct().collect()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the result."""
@@ -154,7 +155,7 @@ class Table:
 
     def _leaves(self, state: dict, folders: list[str]) -> list[str]:
         """Expand the folders of whole writes into the folders of their partitions."""
-        for column in state["partition_by"]:
+        for column in _partition_names(state):
             deeper = []
             for folder in folders:
                 if f"/{column}=" in folder:
@@ -174,8 +175,9 @@ class Table:
         return rows.select(*stored.names)
 
     def _publish(self, state: dict, rows: DataFrame, kept: list[str], stamps: Stamps | None) -> None:
-        partition_by, schema = state["partition_by"], rows.schema
-        if not all(isinstance(schema[column].dataType, IntegralType) for column in partition_by):
+        partition_by, schema = _partition_names(state), rows.schema
+        rows = rows.selectExpr("*", *(level for level in state["partition_by"] if level not in schema.names))
+        if not all(isinstance(rows.schema[column].dataType, IntegralType) for column in partition_by):
             raise TypeError(f"Partition columns must be integers: {partition_by}")
         if state["rebalance"]:
             rows = rows.hint("rebalance", *partition_by)
@@ -209,5 +211,9 @@ def _version_file(version: int) -> str:
     return f"versions/{version:08d}.json"
 
 
+def _partition_names(state: dict) -> list[str]:
+    return [level.split()[-1] for level in state["partition_by"]]
+
+
 def _partition_of(leaf: str) -> Partition:
     return tuple(int(level.split("=")[1]) for level in leaf.split("/")[2:])

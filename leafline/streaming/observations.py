@@ -98,7 +98,8 @@ class FirstSightings:
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in a stream of raw records. A later revision does not withdraw a sighting."""
-        sightings = cleaning.check_records(records).where("faults = 0 AND phenophase_status = 1 AND phenophase_id >= 0")
+        sound = cleaning.drop_invalid(cleaning.check_records(records))
+        sightings = sound.where("phenophase_id IS NOT NULL AND phenophase_status = 1")
         firsts = (
             sightings.selectExpr("*", "year(observation_date) AS year", "int(floor(latitude)) AS lat_band")
             .groupBy(*self.KEY)
@@ -119,23 +120,17 @@ class SiteCampaigns:
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap_days: int = 14, n_buckets: int = 32):
-        self.table = Table(spark, folder, partition_by=["bucket"], rebalance=True)
+        self.table = Table(spark, folder, partition_by=[f"pmod(hash(site_id), {n_buckets}) AS bucket"], rebalance=True)
         self.max_gap_days = max_gap_days
-        self.n_buckets = n_buckets
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Take in a stream of raw records. A restart must use the same gap and number of buckets."""
-        return runner.start(records.select(*RECORD_FIELDS), self.table.path, self._absorb, every)
+        """Take in a stream of raw records. A restart must use the same gap."""
+        return runner.start(records.select(*RECORD_SOURCE, *RECORD_FIELDS), self.table.path, self._absorb, every)
 
     def _absorb(self, records: DataFrame, stamps: Stamps) -> None:
-        sound = cleaning.enforce_schema(cleaning.drop_invalid(cleaning.check_records(spread(records, *RECORD_FIELDS))))
-        visits = sound.groupBy("site_id", "observation_date").count().selectExpr(
-            "site_id",
-            "observation_date AS start_date",
-            "observation_date AS end_date",
-            "count AS n_records",
-            f"pmod(hash(site_id), {self.n_buckets}) AS bucket",
-        )
+        sound = cleaning.enforce_schema(cleaning.drop_invalid(cleaning.check_records(spread(records, *RECORD_SOURCE))))
+        visits = sound.selectExpr("site_id", "observation_date AS start_date", "observation_date AS end_date")
+        visits = visits.groupBy(*visits.columns).agg(F.expr("count(*) AS n_records"))
         runner.fold_into(self.table, visits, self._merge_campaigns, stamps)
 
     def _merge_campaigns(self, campaigns: DataFrame) -> DataFrame:
@@ -145,7 +140,7 @@ class SiteCampaigns:
         return (
             campaigns.withColumn("opens", opens)
             .withColumn("campaign", F.count("opens").over(in_order))
-            .groupBy("site_id", "bucket", "campaign")
+            .groupBy("site_id", "campaign")
             .agg(
                 F.expr("min(start_date) AS start_date"),
                 F.expr("max(end_date) AS end_date"),
@@ -156,4 +151,4 @@ class SiteCampaigns:
 
     def read(self) -> DataFrame:
         """Each campaign's site, first and last visit, and number of records."""
-        return self.table.read().drop("bucket")
+        return self.table.read()

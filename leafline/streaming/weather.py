@@ -21,31 +21,28 @@ class CompleteWeatherDays:
     KEY = ("tile", "resolution", "date")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = year_table(spark, folder)
+        self.table = Table(spark, folder, partition_by=["year(date) AS year"], rebalance=True)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in a stream of grid files. A variable arrives with its earliest readable file."""
         arrivals = [F.min(F.when(F.col("var") == var, F.col("landed_at"))).alias(var) for var in VARIABLES]
         days = grid_index.index_weather(files).where(grid_index.READABLE).groupBy(*self.KEY).agg(*arrivals)
         complete = days.dropna(subset=VARIABLES).select(
-            *self.KEY,
-            F.least(*VARIABLES).alias("first_at"),
-            F.greatest(*VARIABLES).alias("complete_at"),
-            F.year("date").alias("year"),
+            *self.KEY, F.least(*VARIABLES).alias("first_at"), F.greatest(*VARIABLES).alias("complete_at")
         )
         return runner.keep_current(complete, self.table, self.KEY, every)
 
     def read(self) -> DataFrame:
         """Each complete day with the arrival of its first and its last variable."""
-        return self.table.read().drop("year")
+        return self.table.read()
 
 
 class DegreeDays:
     """Keeps each 4km cell's yearly total of degree days current.
 
     A revised grid must take back what its day contributed, and a day's two temperatures may land
-    months apart. The packed temperature grids are therefore kept, filed by month. A batch recomputes
-    only the months and footprints it touches, and yearly totals are sums of twelve monthly ones.
+    months apart. The packed temperature grids are therefore kept. A batch recomputes only the months
+    and footprints it touches, and yearly totals are sums of twelve monthly ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leafline.operators import cleaning, cube, features, grid_index, onsets, sites, weather
 from leafline.operators.skew import flag_last, join_lookup
-from leafline.sources.observations import parse_observation_files, scan_observations
+from leafline.sources.observations import bad_files, parse_observation_files, scan_observations
 from leafline.sources.tables import read_table
 from tests.compare import rows_of
 
@@ -82,8 +82,9 @@ def test_grids_are_shuffled_once_and_packed(clean_weather):
 
 
 def test_a_json_file_has_one_typed_parse_and_one_for_diagnosis(spark, sample_dir):
-    records = scan_observations(parse_observation_files(read_table(spark, sample_dir, "observation_files")))
-    assert _plan(cleaning.clean_observations(records)).count("from_json") == 2
+    parsed = parse_observation_files(read_table(spark, sample_dir, "observation_files"))
+    for rows in (cleaning.clean_observations(scan_observations(parsed)), bad_files(parsed)):
+        assert _plan(rows).count("from_json") == 2
 
 
 def test_generated_methods_are_short_enough_for_the_jit(spark, observations, clean_weather):

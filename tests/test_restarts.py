@@ -122,7 +122,7 @@ def test_a_refresh_skips_finished_stages_and_catches_up_on_all_it_missed(spark,
     records = [build.record(), build.record(species_id=4, latitude=30), build.record(species_id=5, latitude=30)]
     grids = [build.grid_file(day, "tmax", 20), build.grid_file(day, "tmin", 10)]
     warehouse.initialise(_observations(spark, *records), cube.weather_cube(_index(spark, *grids)))
-    untouched = warehouse.joined.read({(5,)}).inputFiles()
+    untouched = warehouse.joined.read({(5, 0)}).inputFiles()
 
     deletion = _files(spark, build.observation_file([build.report(site_id="n/a")], species_id=4))
     archives = _archives(spark, build.grid_file(day, "tmax", 30))
@@ -133,6 +133,6 @@ def test_a_refresh_skips_finished_stages_and_catches_up_on_all_it_missed(spark,
     assert warehouse.refresh(insertion, archives, decode_npz) == []
 
     assert rows_of(warehouse.joined.read(), "species_id", "gdd_sum") == [(3, 15), (5, None), (6, None)]
-    assert warehouse.joined.read({(5,)}).inputFiles() == untouched
+    assert untouched and warehouse.joined.read({(5, 0)}).inputFiles() == untouched
     rebuilt = observation_weather(warehouse.observations.read(), clean_weather(warehouse.cube.read()))
     assert_same_rows(warehouse.joined.read(), rebuilt)

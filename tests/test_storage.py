@@ -38,6 +38,16 @@ def test_a_merge_rewrites_only_its_partitions_and_can_empty_one(table, rows):
     assert table.read({(-3,)}).inputFiles() == untouched
 
 
+def test_folders_by_an_expression_do_not_show_as_a_column(spark, tmp_path, rows):
+    table = Table(spark, tmp_path, partition_by=["part", "id DIV 10 AS decade"])
+    table.overwrite(rows((1, 1, "a"), (11, 1, "b")))
+    untouched = table.read({(1, 0)}).inputFiles()
+    table.merge(rows((11, 1, "B"), (21, 1, "c")), ["id"])
+    assert rows_of(Table(spark, tmp_path).read()) == [(1, 1, "a"), (11, 1, "B"), (21, 1, "c")]
+    assert table.partitions() == {(1, 0), (1, 1), (1, 2)}
+    assert table.read({(1, 0)}).inputFiles() == untouched
+
+
 def test_a_stopped_write_is_invisible_and_a_reader_keeps_its_version(spark, table, rows):
     reader = table.read()
     before = rows_of(reader)

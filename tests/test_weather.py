@@ -8,7 +8,7 @@ import pytest
 
 from leafline.operators import cleaning, cube, features, weather
 from leafline.operators.grid_index import index_weather
-from leafline.plans import cubes
+from leafline.plans import cubes, layouts
 from tests import builders as build
 from tests.compare import rows_of
 
@@ -46,6 +46,14 @@ def test_a_cube_of_other_variables(spark):
     assert rows_of(cube.weather_cube(_index(spark, grids), ["tmean"]).drop("lat", "lon")) == [(DAY, 4, 2020)]
 
 
+def test_stored_series_can_be_read_by_place(spark, tmp_path):
+    table = layouts.place_table(spark, tmp_path)
+    grids = [build.grid_file(DAY, "ppt", [[1], [2]], lat=build.centres(983, 2))]
+    cubes.store_cell_series(cube.weather_cube(_index(spark, grids)), table)
+    (series,) = table.read({(41,)}).collect()
+    assert series.ppt == [None] * 278 + [2] + [None] * 87
+
+
 def test_cleaning_blanks_values_reports_them_and_is_idempotent(spark, caplog):
     values = {"ppt": [0, 750, -0.1, 751], "tmax": [60, 5, 999.9, np.nan], "tmin": [-60, 6, 7, -61]}
     grids = cube.align_variables(_index(spark, [build.grid_file(DAY, var, row) for var, row in values.items()]))
