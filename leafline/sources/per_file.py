@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -47,11 +48,14 @@ class TaskStorage:
         return filesystem.get_file_info(path).size
 
     def write(self, address: str, content: bytes) -> None:
-        """Create a file, and its folder if need be."""
+        """Create a file, and its folder if need be, so that it appears wholly or not at all."""
         filesystem, path = self.resolve(address)
-        filesystem.create_dir(posixpath.dirname(path))
-        with filesystem.open_output_stream(path, compression=None) as stream:
+        folder = posixpath.dirname(path)
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        filesystem.create_dir(folder)
+        with filesystem.open_output_stream(unfinished) as stream:
             stream.write(content)
+        filesystem.move(unfinished, path)
 
     def move(self, address: str, target: str) -> None:
         """Rename a file within its store, creating the target's folder if need be."""

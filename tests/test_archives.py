@@ -78,6 +78,19 @@ def test_extraction_writes_every_sound_grid_and_a_second_run_the_same(spark, sql
     assert _files_under(tmp_path) == written
 
 
+def test_a_stopped_extraction_shows_no_grid_and_its_restart_leaves_no_drafts(spark, tmp_path):
+    def stop(grid, storage):
+        raise RuntimeError("made-up power cut")
+
+    archives = build.frame(spark, "weather_archives", [build.archive("a.zip", build.zipped({"x.nc": b"grid"}))])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up power cut"):
+        patch.setattr("leafline.sources.archives._publish_draft", stop)
+        unpack_archives(archives, str(tmp_path))
+    assert [Path(name).suffix for name in _files_under(tmp_path)] == [".draft"]
+    unpack_archives(archives, str(tmp_path))
+    assert _files_under(tmp_path) == {"t1/weather/grids/4km/x.nc": b"grid"}
+
+
 def test_a_revised_grid_takes_the_name_and_the_earlier_one_is_kept(spark, tmp_path):
     for content in (b"first", b"second"):
         archives = build.frame(spark, "weather_archives", [build.archive("a.zip", build.zipped({"x.nc": content}))])
