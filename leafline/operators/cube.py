@@ -79,9 +79,14 @@ def to_cells(grids: DataFrame, bands: Sequence[str] = VARIABLES) -> DataFrame:
     )
 
 
-def weather_cube(index: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
-    """One row per day and cell, with a column per variable and the season. Values are not cleaned."""
-    return to_cells(align_variables(index, variables), variables)
+def weather_cube(index: DataFrame, variables: Sequence[str] = VARIABLES, by_place: bool = False) -> DataFrame:
+    """One row per day and cell, with a column per variable and the season. Values are not cleaned.
+
+    Ask for ``by_place`` ahead of an aggregate over each cell's days. The packed grids of a footprint's
+    season are then brought into one task, where the aggregate reduces them before any cell is shuffled.
+    """
+    grids = align_variables(index, variables)
+    return to_cells(grids.repartition(*FOOTPRINT, "py") if by_place else grids, variables)
 
 
 def chunk_by_time(rows: DataFrame, days: int = 30) -> DataFrame:

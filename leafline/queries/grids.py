@@ -91,4 +91,4 @@ def merge_weather_revisions(spark: SparkSession, data_dir: str, output_dir: str
 def rechunk_cell_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the day-by-day cube into one stored daily series per cell and season, for reading by place."""
     table = layouts.place_table(spark, f"{output_or_scratch(spark, output_dir)}/series")
-    return cubes.store_cell_series(Landing(spark, data_dir).cube(), table)
+    return cubes.store_cell_series(Landing(spark, data_dir).cube(by_place=True), table)

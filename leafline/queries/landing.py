@@ -46,13 +46,13 @@ class Landing:
         """The index of all grid files."""
         return grid_index.index_weather(self.files("grid_files"))
 
-    def cube(self) -> DataFrame:
-        """The uncleaned 4km weather of all seasons."""
-        return cube.weather_cube(grid_index.cube_files(self.index()))
+    def cube(self, by_place: bool = False) -> DataFrame:
+        """The uncleaned 4km weather of all seasons; ``by_place`` suits aggregates over each cell's days."""
+        return cube.weather_cube(grid_index.cube_files(self.index()), by_place=by_place)
 
-    def weather(self) -> DataFrame:
+    def weather(self, by_place: bool = False) -> DataFrame:
         """The clean 4km weather of all seasons."""
-        return weather.clean_weather(self.cube())
+        return weather.clean_weather(self.cube(by_place))
 
 
 def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:

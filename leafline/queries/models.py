@@ -66,17 +66,17 @@ def predict_onset_map(
     phenophase_id: int = FIRST_LEAVES,
 ) -> DataFrame:
     """Learn the day of first leaves from late-winter weather, then apply the saved model to every cell and year."""
-    landing = Landing(spark, data_dir)
+    landing, folder = Landing(spark, data_dir), output_or_scratch(spark, output_dir)
     onsets = landing.onsets().where(F.col("phenophase_id") == phenophase_id)
-    return training.predict_onset_map(onsets, landing.weather(), output_or_scratch(spark, output_dir), holdout_year)
+    return training.predict_onset_map(onsets, landing.weather(by_place=True), folder, holdout_year)
 
 
 def kriged_onset_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate observed onsets into a smooth map per phenophase and year, with each cell's uncertainty."""
     landing = Landing(spark, data_dir)
-    return kriging.kriged_onset_surface(landing.onsets(), late_winter_weather(landing.weather()))
+    return kriging.kriged_onset_surface(landing.onsets(), late_winter_weather(landing.weather(by_place=True)))
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the grid cells into six zones of similar climate."""
-    return climate.climate_zones(Landing(spark, data_dir).weather())
+    return climate.climate_zones(Landing(spark, data_dir).weather(by_place=True))

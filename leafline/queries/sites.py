@@ -35,7 +35,7 @@ def site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_land_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each site to the nearest cell with weather, so that sites on water or just off the grid keep theirs."""
     landing = Landing(spark, data_dir)
-    return neighbours.nearest_land_cells(landing.sites(), land_cells(landing.weather()))
+    return neighbours.nearest_land_cells(landing.sites(), land_cells(landing.weather(by_place=True)))
 
 
 def bilinear_site_weather(spark: SparkSession, data_dir: str) -> DataFrame:

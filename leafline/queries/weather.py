@@ -34,12 +34,12 @@ def rolling_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each cell's season: rain, mean temperature, winter chill, and first and last frost."""
-    return weather.season_weather_summary(Landing(spark, data_dir).weather())
+    return weather.season_weather_summary(Landing(spark, data_dir).weather(by_place=True))
 
 
 def monthly_weather_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each cell's monthly temperature and rain with its own average for that calendar month."""
-    return weather.monthly_weather_anomalies(Landing(spark, data_dir).weather())
+    return weather.monthly_weather_anomalies(Landing(spark, data_dir).weather(by_place=True))
 
 
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def spring_arrival_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frost_free_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each cell's growing season, from the last frost of spring to the first of autumn."""
-    return weather.frost_free_season(Landing(spark, data_dir).weather())
+    return weather.frost_free_season(Landing(spark, data_dir).weather(by_place=True))
 
 
 def frost_patches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,14 @@ def test_grids_are_shuffled_once_and_packed(clean_weather):
     assert "EqualTo(resolution,4km)" in plan
 
 
+def test_a_cube_by_place_has_each_cells_season_in_one_task(spark, index):
+    with _settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cells = cube.weather_cube(grid_index.cube_files(index), by_place=True)
+        cells = cells.withColumn("task", F.spark_partition_id())
+        tasks = cells.groupBy("lat", "lon", "py").agg(F.count_distinct("task").alias("n"))
+        assert rows_of(tasks.select("n").distinct()) == [(1,)]
+
+
 def test_a_json_file_has_one_typed_parse_and_one_for_diagnosis(spark, sample_dir):
     parsed = parse_observation_files(read_table(spark, sample_dir, "observation_files"))
     for rows in (cleaning.clean_observations(scan_observations(parsed)), bad_files(parsed)):
