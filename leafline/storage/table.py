@@ -4,7 +4,7 @@ Spark's overwrite mode deletes old files before the new ones are complete, and c
 table it is reading. Here each write goes to a new folder and then publishes a small JSON list of
 the folders that make up the table::
 
-    data/write=3f9a.../py=2021/part-....parquet
+    data/write=w3f9a.../py=2021/part-....parquet
     versions/00000002.json
 
 Readers follow the newest list, so they see a write wholly or not at all. Nothing is ever deleted;
@@ -183,6 +183,7 @@ class Table:
             rows = rows.hint("rebalance", *partition_by)
         if state["sort_by"]:
             rows = rows.sortWithinPartitions(*partition_by, *state["sort_by"])
+        # Named like a partition, the folders of many writes can be read in one scan.
         written = f"data/write=w{uuid.uuid4().hex}"
         with _all_cores(rows.sparkSession) if partition_by else nullcontext():
             rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{written}")

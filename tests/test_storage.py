@@ -104,6 +104,19 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert root.removeprefix("file:") in file
 
 
+def test_a_local_session_without_a_checkpoint_folder_gets_one(spark):
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]",
+        getCheckpointDir=lambda: chosen[-1],
+        setCheckpointDir=chosen.append,
+        _jvm=spark.sparkContext._jvm,
+        _jsc=spark.sparkContext._jsc,
+    )
+    folder = Path(scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step"))
+    assert folder.is_dir() and str(folder.parent) == chosen[-1]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
