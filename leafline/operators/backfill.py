@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.file_names import ARCHIVE_SUFFIX, archive_date, archive_variable, observation_year
 from leafline.operators.catalog import common_names
-from leafline.operators.skew import join_lookup
+from leafline.operators.skew import broadcast_if_small, join_lookup
 from leafline.schemas import DEFAULT_RESOLUTION, VARIABLES
 
 SPECIES_FOLDER = ("tile", "species_id")
@@ -30,8 +30,8 @@ def year_windows(requests: DataFrame) -> DataFrame:
 
 def check_species(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``known``, true if the request's species is in the catalog, and its ``common_name``."""
-    listed = common_names(catalog).withColumn("known", F.lit(True))
-    return join_lookup(requests, listed, ["species_id"], "left").fillna({"known": False})
+    listed = broadcast_if_small(common_names(catalog).withColumn("known", F.lit(True)))
+    return requests.join(listed, "species_id", "left").fillna({"known": False})
 
 
 def stored_observation_years(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -42,9 +42,9 @@ def stored_observation_years(records: DataFrame, files: DataFrame) -> DataFrame:
     return names.distinct().select(*SPECIES_FOLDER, observation_year().alias("year"))
 
 
-def missing_observation_years(requests: DataFrame, catalog: DataFrame, stored: DataFrame) -> DataFrame:
-    """The years of catalogued species that are requested but not ``stored``, with their date windows."""
-    accepted = requests.join(catalog, "species_id", "left_semi").select(*SPECIES_FOLDER, "start_year", "end_year")
+def missing_observation_years(checked_requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """From ``check_species``: the requested years of known species that are not ``stored``, with their windows."""
+    accepted = checked_requests.where("known").select(*SPECIES_FOLDER, "start_year", "end_year")
     return year_windows(accepted).join(stored, [*SPECIES_FOLDER, "year"], "left_anti")
 
 

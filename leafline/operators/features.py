@@ -10,7 +10,7 @@ from leafline.functions.seasons import phenophase_year
 from leafline.functions.thermal import BASE_TEMPERATURE, daily_mean, degree_days
 from leafline.operators.phenology import PLANT_STAGE
 from leafline.operators.quantiles import exact_median
-from leafline.operators.skew import broadcast_if_small, deal, join_lookup, never_broadcast
+from leafline.operators.skew import broadcast_if_small, deal, join_lookup, never_broadcast, salted_join
 from leafline.operators.weather import late_winter_weather
 from leafline.schemas import OBSERVATION_KEY, STAGE
 from leafline.storage.scratch import materialize
@@ -114,7 +114,7 @@ def attach_weather(observations: DataFrame, weather: DataFrame, date: str = "obs
 
     The distinct days asked about are slotted into each cell's timeline as empty rows and read off
     running totals. A busy site thus adds at most one row per day to the windows, and its
-    observations meet the answers in an equi-join on cell and day.
+    observations meet the answers in a salted equi-join on cell and day.
     """
     placed = materialize(with_cell(observations).withColumn("day", F.unix_date(date)))
     asked = placed.selectExpr("cell", "day", "true AS asked").distinct()
@@ -123,7 +123,7 @@ def attach_weather(observations: DataFrame, weather: DataFrame, date: str = "obs
     )
     # Both parts arrive partitioned by cell, which their union keeps, so the windows need no shuffle.
     answers = _measures(deal(measured, "cell").unionByName(deal(asked, "cell"), allowMissingColumns=True))
-    return placed.join(answers, ["cell", "day"], "left").drop("cell", "day")
+    return salted_join(placed, answers, ["cell", "day"], "left").drop("cell", "day")
 
 
 def observation_weather(observations: DataFrame, weather: DataFrame) -> DataFrame:
@@ -172,12 +172,13 @@ def false_springs(onsets: DataFrame, weather: DataFrame, days: int = 30, hard_fr
     Time is cut into periods of ``days``. An onset's window lies in its own period and the next,
     so the range condition becomes an equi-join with fewer than ``2 * days`` partners per onset.
     """
+    onsets = materialize(onsets.select(*PLANT_STAGE, "year", "onset_date", "latitude", "longitude"))
     frosts = weather_at(weather.where(F.col("tmin") <= hard_frost), onsets)
     frosts = frosts.select("cell", F.floor(F.unix_date("time") / days).alias("period"), "time", "tmin")
     own_period = F.floor(F.unix_date("onset_date") / days)
     exposed = with_cell(onsets).withColumn("period", F.explode(F.array(own_period, own_period + 1)))
     return (
-        exposed.join(never_broadcast(frosts), ["cell", "period"])
+        salted_join(exposed, never_broadcast(frosts), ["cell", "period"])
         .where(F.datediff("time", "onset_date").between(1, days))
         .groupBy(*PLANT_STAGE, "year", "onset_date")
         .agg(

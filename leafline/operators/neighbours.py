@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.functions.geometry import KM_PER_DEGREE, distance_km
-from leafline.operators.skew import join_lookup, never_broadcast
+from leafline.operators.skew import join_lookup, never_broadcast, salted_join
 from leafline.storage.scratch import materialize
 
 # Sites are stored as 32-bit floats, so a bucket of this side holds a single position.
@@ -52,11 +52,11 @@ def nearest_land_cells(sites: DataFrame, land: DataFrame, max_km: float = 10.0)
     """
     side = 1.5 * max_km / KM_PER_DEGREE
     cells = land.select("lat", "lon", *bucket_of(F.col("lat"), F.col("lon"), side))
-    probes = buckets_in_reach(as_points(sites), max_km, side)
+    probes = buckets_in_reach(materialize(as_points(sites)), max_km, side)
     in_reach = F.when(F.col("distance_km") <= max_km, F.struct("lat", "lon", "distance_km"))
     nearest = "array_min(filter(cells, cell -> cell.distance_km <= array_min(cells.distance_km) + 1e-9)) AS nearest"
     return (
-        probes.join(cells, ["row", "column"], "left")
+        salted_join(probes, cells, ["row", "column"], "left")
         .withColumn("distance_km", _distance_to_target())
         .groupBy("site_id")
         .agg(F.collect_list(in_reach).alias("cells"))
@@ -107,7 +107,7 @@ def nearest_sites(sites: DataFrame, k: int = 3, max_km: float = 25.0) -> DataFra
     )
     by_nearness = ["distance_km", "neighbour_id"]
     around = _first(candidates, k + 1, ["y", "x"], by_nearness).drop("rank")
-    others = join_lookup(points, around, ["y", "x"]).where("neighbour_id != site_id")
+    others = salted_join(points, around, ["y", "x"]).where("neighbour_id != site_id")
     return _first(others, k, ["site_id"], by_nearness).selectExpr(
         "site_id", "rank AS neighbour_rank", "neighbour_id", "distance_km"
     )

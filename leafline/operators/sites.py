@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leafline.functions.geometry import CELLS_PER_DEGREE
 from leafline.operators.features import weather_at, with_cell
 from leafline.operators.phenology import WEEK_START, definite_reports
-from leafline.operators.skew import join_lookup, never_broadcast
+from leafline.operators.skew import join_lookup, never_broadcast, salted_join
 from leafline.schemas import STAGE, VARIABLES
 from leafline.storage.scratch import materialize
 
@@ -68,12 +68,13 @@ def plant_identity_conflicts(observations: DataFrame) -> DataFrame:
         F.expr("min(observation_date) AS first_date"),
         F.expr("max(observation_date) AS last_date"),
     )
+    filings = materialize(filings)
     conflicts = (
         filings.groupBy("individual_id")
         .agg(F.expr("min(struct(-n_observations, species_id, site_id)) AS main"), F.expr("count(*) AS n_filings"))
         .where("n_filings > 1")
     )
-    return join_lookup(filings, conflicts, ["individual_id"]).selectExpr(
+    return salted_join(filings, conflicts, ["individual_id"]).selectExpr(
         *filings.columns, "species_id = main.species_id AND site_id = main.site_id AS is_main"
     )
 

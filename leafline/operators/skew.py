@@ -12,6 +12,11 @@ SALTS = 4096
 MAX_BROADCAST_ROWS = 200_000
 
 
+def _n_tasks(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def dedup_keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *totals: Column) -> DataFrame:
     """Keep the last row per key, with any ``totals`` over all its copies. Null keys form one group.
 
@@ -40,8 +45,27 @@ def flag_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     )
 
 
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which no key brings one task more than half its fair share of ``facts``.
+
+    A hot key's facts are cut into as many pieces as that takes, by the hash of the whole row, and
+    only that key's lookup rows are repeated. There can be at most twice as many hot keys as tasks,
+    which bounds their broadcast. ``facts`` is read three times, so it should come from storage.
+    """
+    keys, piece_rows = list(keys), facts.count() // (2 * _n_tasks(facts)) + 1
+    sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
+    hot = F.broadcast(sizes.where("_pieces > 1"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(hot, keys, "left").selectExpr("* EXCEPT (_pieces)", f"{salt} AS _salt")
+
+    facts = salted(facts, "IF(_pieces IS NULL, 0, pmod(xxhash64(*), _pieces))")
+    lookup = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts with hot keys to a table that was aggregated on the same keys.
+    """Join facts to a table that was aggregated on the same keys, in a single pass over the facts.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle, which an aggregate on the join keys does not. Rebalancing the lookup restores that.
@@ -50,13 +74,13 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup.hint("rebalance"), list(keys), how)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored lookup, and mark it for broadcast if it is small, so that its facts are not shuffled.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Count a lookup, and mark it for broadcast if it is small, so that its facts are not shuffled.
 
-    A larger one is returned as it is. Coming from storage, it is joined by a plain shuffle, in which
-    adaptive execution splits the hot keys.
+    A larger one is returned as it is, to be joined by a shuffle. The lookup is read twice, so it should
+    be cheap or come from storage; that also lets adaptive execution split the hot keys of such a shuffle.
     """
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -69,9 +93,7 @@ def deal(rows: DataFrame, *columns: str) -> DataFrame:
 
     Adaptive execution goes by bytes alone and would put small rows into very few tasks.
     """
-    spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, *columns)
+    return rows.repartition(_n_tasks(rows), *columns)
 
 
 def spread(scan: DataFrame, *columns: str) -> DataFrame:

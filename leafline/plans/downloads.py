@@ -15,10 +15,10 @@ def plan_observation_downloads(
 
     Requests for a species that is not in the catalog are refused and reported.
     """
-    refused = requests.join(catalog, "species_id", "left_anti")
+    checked = backfill.check_species(requests, catalog)
     reason = "concat('unknown species ', coalesce(string(species_id), 'null')) AS status"
-    reporter.problems("refused_requests", refused.selectExpr("request_id", reason).distinct())
-    return backfill.missing_observation_years(requests, catalog, backfill.stored_observation_years(records, files))
+    reporter.problems("refused_requests", checked.where("NOT known").selectExpr("request_id", reason).distinct())
+    return backfill.missing_observation_years(checked, backfill.stored_observation_years(records, files))
 
 
 def plan_weather_downloads(requests: DataFrame, grid_files: DataFrame, archives: DataFrame, base_url: str) -> DataFrame:

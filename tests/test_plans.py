@@ -118,23 +118,33 @@ def hot_rows(spark):
     )
 
 
-HOT_JOINS = {
-    "lookup": lambda rows, _: join_lookup(rows, rows.groupBy("species_id").count(), ["species_id"]),
+ADAPTIVE_JOINS = {
+    "lookup": lambda rows: join_lookup(rows, rows.groupBy("species_id").count(), ["species_id"]),
+    "outliers": onsets.onset_outliers,
+}
+SALTED_JOINS = {
     "weather": features.attach_weather,
-    "outliers": lambda rows, _: onsets.onset_outliers(rows),
     "identities": lambda rows, _: sites.plant_identity_conflicts(rows),
 }
 
 
-@pytest.mark.parametrize("name", HOT_JOINS)
-def test_a_hot_join_key_is_split_over_several_tasks(spark, hot_rows, clean_weather, monkeypatch, name):
+@pytest.mark.parametrize("name", ADAPTIVE_JOINS)
+def test_adaptive_execution_can_split_a_hot_join_key(spark, hot_rows, monkeypatch, name):
     monkeypatch.setattr("leafline.operators.skew.MAX_BROADCAST_ROWS", 0)
     with _settings(spark, AT_SCALE):
-        joined = HOT_JOINS[name](hot_rows, clean_weather)
+        joined = ADAPTIVE_JOINS[name](hot_rows)
         joined.toArrow()
     assert "skew=true" in _plan(joined)
 
 
+@pytest.mark.parametrize("name", SALTED_JOINS)
+def test_a_salted_join_is_balanced_without_adaptive_execution(spark, hot_rows, clean_weather, name):
+    with _settings(spark, AT_SCALE | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        joined = SALTED_JOINS[name](hot_rows, clean_weather)
+        tasks = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(tasks) == 60_000 and max(tasks) < 0.1 * 60_000
+
+
 def test_a_small_lookup_spares_its_facts_the_shuffle(spark, hot_rows):
     with _settings(spark, AT_SCALE):
         assert "hashpartitioning" not in _plan(onsets.onset_outliers(hot_rows))
