@@ -1,9 +1,9 @@
 """Find and redact secrets by fixed patterns and by a battery of randomness tests, in Spark SQL alone.
 
 Patterns catch the secrets of known forms. Any other long token is a *candidate* if it is written in one
-of the usual encodings. Three statistics, each about standard normal for a random token, measure how
-much order it has: chi-squared against a uniform alphabet, the number of runs above and below the
-alphabet's middle, and the serial correlation of its symbols.
+of the usual encodings. Four statistics, each about standard normal for a random token, measure how much
+order it has: chi-squared against a uniform alphabet, symbol by symbol and with the symbols pooled into
+common and other ones; the number of runs above and below the alphabet's middle; and serial correlation.
 
 The null hypothesis is that a candidate is ordinary text, such as an identifier or a path, whose order
 grows with the root of its length. So a short token can give only weak evidence of being random.
@@ -12,8 +12,8 @@ runs over the whole corpus, which bounds the expected share of ordinary tokens a
 """
 
 import math
-import string
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,23 +31,27 @@ CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 # The kinds of secret, in the order in which those with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
-# Alphabets, narrowest first. A token's encoding is the first that has all of its characters.
+# The twelve letters that make up about four fifths of text in the Latin alphabet.
+COMMON_LETTERS = "etaoinsrhldc"
+
+# Alphabets, narrowest first, each with the symbols that are common when it is used for something other than
+# random bytes. A token's encoding is the first that has all of its characters.
 ENCODINGS = {
-    "hex": string.digits + "abcdef",
-    "upper hex": string.digits + "ABCDEF",
-    "base32": "234567" + string.ascii_uppercase,
-    "upper base36": string.digits + string.ascii_uppercase,
-    "base36": string.digits + string.ascii_lowercase,
-    "base62": string.digits + string.ascii_uppercase + string.ascii_lowercase,
-    "base64": "+/" + string.digits + string.ascii_uppercase + string.ascii_lowercase,
-    "base64url": "-_" + string.digits + string.ascii_uppercase + string.ascii_lowercase,
+    "hex": (digits + "abcdef", digits),
+    "upper hex": (digits + "ABCDEF", digits),
+    "base32": ("234567" + ascii_uppercase, COMMON_LETTERS.upper()),
+    "upper base36": (digits + ascii_uppercase, COMMON_LETTERS.upper()),
+    "base36": (digits + ascii_lowercase, COMMON_LETTERS),
+    "base62": (digits + ascii_uppercase + ascii_lowercase, COMMON_LETTERS),
+    "base64": ("+/" + digits + ascii_uppercase + ascii_lowercase, COMMON_LETTERS),
+    "base64url": ("-_" + digits + ascii_uppercase + ascii_lowercase, COMMON_LETTERS),
 }
 
 # Encoded bytes mix letters with digits, or the two cases within the token. Numbers and plain words do not.
 MIXED = "[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]"
 
 # The combined statistic of ordinary text is taken to be at least this, times the root of its length.
-TEXT_ORDER = 0.6
+TEXT_ORDER = 0.75
 
 # A token with any one statistic further than this from zero is not random, whatever the others say.
 MAX_STATISTIC = 4.5
@@ -73,20 +77,25 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _encoding(token: Column) -> Column:
-    fitting = [
-        F.when(F.translate(token, alphabet, "") == "", number) for number, alphabet in enumerate(ENCODINGS.values())
-    ]
+    alphabets = [alphabet for alphabet, _ in ENCODINGS.values()]
+    fitting = [F.when(F.translate(token, alphabet, "") == "", number) for number, alphabet in enumerate(alphabets)]
     return F.when(token.rlike(MIXED), F.coalesce(*fitting))
 
 
-def battery(token: Column, alphabet: Column) -> Column:
-    """The statistics ``uniformity``, ``runs`` and ``serial`` of a token. Order makes each of them positive."""
+def battery(token: Column, alphabet: Column, common: Column) -> Column:
+    """A token's statistics ``uniformity``, ``pooled``, ``runs`` and ``serial``. Order makes each of them positive."""
     n, k = F.length(token).cast("double"), F.length(alphabet).cast("double")
 
     def total(items: Column, term: Callable[[Column], Column]) -> Column:
         return F.aggregate(items, F.lit(0.0), lambda so_far, item: so_far + term(item))
 
-    squared_counts = total(F.split(alphabet, ""), lambda symbol: (n - F.length(F.replace(token, symbol))) ** 2)
+    def count(symbol: Column) -> Column:
+        return n - F.length(F.replace(token, symbol))
+
+    # A short token leaves most cells empty, so two large ones tell more. This is the signed root of their chi-squared.
+    share = F.length(common) / k
+    pooled = (total(F.split(common, ""), count) - n * share) / F.sqrt(n * share * (1 - share))
+    squared_counts = total(F.split(alphabet, ""), lambda symbol: count(symbol) ** 2)
     chi_squared, spread = squared_counts * k / n - n, 2 / (9 * (k - 1))
     # The cube root of a chi-squared variable is close to normal (Wilson and Hilferty).
     uniformity = (F.cbrt(chi_squared / (k - 1)) - 1 + spread) / F.sqrt(spread)
@@ -97,7 +106,8 @@ def battery(token: Column, alphabet: Column) -> Column:
             return total(pairs, lambda i: term(symbols[i - 1] * symbols[i])) / F.sqrt(n - 1)
 
         runs, serial = over_neighbours(F.signum), over_neighbours(lambda product: product * 12 / (k * k - 1))
-        return F.struct(uniformity.alias("uniformity"), runs.alias("runs"), serial.alias("serial"))
+        tests = {"uniformity": uniformity, "pooled": pooled, "runs": runs, "serial": serial}
+        return F.struct(*(value.alias(name) for name, value in tests.items()))
 
     return let(F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (k + 1) / 2), statistics)
 
@@ -106,15 +116,15 @@ def _judged(token: Column) -> Column:
     """A token's ``stratum`` of encoding and length, and the ``level`` of the evidence that it is random."""
 
     def level(tests: Column) -> Column:
-        # The runs and serial statistics have a correlation of 3/4, so the sum of the three has a variance of 4.5.
-        order = (tests.uniformity + tests.runs + tests.serial) / math.sqrt(4.5)
+        # Runs and serial correlation overlap, with a covariance of 3/4, so this sum has a variance of 47/8.
+        order = (tests.uniformity + 2 * tests.pooled + (tests.runs + tests.serial) / 2) / math.sqrt(47 / 8)
         evidence = F.floor((TEXT_ORDER * F.sqrt(F.length(token)) - order) * LEVELS_PER_SIGMA)
-        plausible = F.greatest(F.abs(tests.uniformity), F.abs(tests.runs), F.abs(tests.serial)) <= MAX_STATISTIC
+        plausible = F.greatest(*map(F.abs, (tests.uniformity, tests.pooled, tests.runs, tests.serial))) <= MAX_STATISTIC
         return F.when(plausible & (evidence > 0), F.least(evidence, F.lit(MAX_LEVEL))).otherwise(0).cast("int")
 
     def in_encoding(encoding: Column) -> Column:
         stratum = F.floor(2 * F.log2(F.length(token))).cast("int") * len(ENCODINGS) + encoding
-        tests = battery(token, F.lit(list(ENCODINGS.values()))[encoding])
+        tests = battery(token, *(F.lit(list(symbols))[encoding] for symbols in zip(*ENCODINGS.values())))
         return F.when(encoding.isNotNull(), F.struct(stratum.alias("stratum"), let(tests, level).alias("level")))
 
     return let(_encoding(token), in_encoding)

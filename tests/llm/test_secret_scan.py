@@ -18,6 +18,7 @@ PATTERNS = (
     ("hex", "[0-9a-f]+", 0, 24),
 )
 
+BASE62, _ = secret_scan.ENCODINGS["base62"]
 NOUNS = "user account request handler factory buffer stream config manager service element index table cache".split()
 
 
@@ -59,14 +60,14 @@ def test_patterns_at_their_edges_and_in_odd_rows(spark):
 
 def test_the_battery_by_hand(spark):
     # The centred symbols of "aabd" are -1.5, -1.5, -0.5 and 1.5, and its chi-squared is 2 on 3 degrees.
-    tests = spark.range(1).select(secret_scan.battery(F.lit("aabd"), F.lit("abcd"))).first()[0]
+    tests = spark.range(1).select(secret_scan.battery(F.lit("aabd"), F.lit("abcd"), F.lit("ab"))).first()[0]
     uniformity = ((2 / 3) ** (1 / 3) - 1 + 2 / 27) / math.sqrt(2 / 27)
-    assert tuple(tests) == pytest.approx((uniformity, 1 / math.sqrt(3), 2.25 / 1.25 / math.sqrt(3)))
+    assert tuple(tests) == pytest.approx((uniformity, 1, 1 / math.sqrt(3), 2.25 / 1.25 / math.sqrt(3)))
 
 
 def test_random_tokens_are_found_and_few_discoveries_are_false(spark):
     rng = random.Random(0)
-    alphabets = list(secret_scan.ENCODINGS.values())
+    alphabets = [alphabet for alphabet, _ in secret_scan.ENCODINGS.values()]
     keys = ["".join(rng.choices(rng.choice(alphabets), k=rng.choice([32, 40, 64]))) for _ in range(600)]
     orderly = ["0123456789abcdef" * 4, "a1" * 20, "deadbeef00" * 4, "1" * 40, "Donaudampfschifffahrtsgesellschaft"]
     found = random_ids(spark, keys + orderly + [identifier(rng) for _ in range(2000)])
@@ -76,13 +77,13 @@ def test_random_tokens_are_found_and_few_discoveries_are_false(spark):
 
 def test_a_short_token_needs_more_evidence_among_many_ordinary_ones_of_its_length(spark):
     rng = random.Random(1)
-    keys = ["".join(rng.choices(secret_scan.ENCODINGS["base62"], k=length)) for length in [20] * 100 + [64] * 100]
+    keys = ["".join(rng.choices(BASE62, k=length)) for length in [20] * 100 + [64] * 100]
     alone, in_a_crowd = random_ids(spark, keys), random_ids(spark, keys + ["settleLittleLetters1"] * 5000)
     assert len(alone - in_a_crowd) > 20 and in_a_crowd <= alone and max(alone - in_a_crowd) < 100
 
 
 def test_redaction_covers_overlapping_spans_and_leaves_the_rest(spark):
-    key = "".join(random.Random(2).choices(secret_scan.ENCODINGS["base62"], k=48))
+    key = "".join(random.Random(2).choices(BASE62, k=48))
     edits = {f'😀 token = "{"ab" * 20}" and {key}': '😀 [X]" and [X]', f"{key} {key}\n": "[X] [X]\n", key: "[X]"}
     docs = documents(spark, [*enumerate(edits), *odd_rows()], "secrets found")
     result = secret_scan.redact_secrets(docs, "[X]")
