@@ -29,7 +29,7 @@ REPEAT_WORDS = 8
 # The model is fitted on runs of at most this many lines.
 TRAINING_LINES = 16
 
-FEATURES = ("bias", "length", "closed", "duplicate", "capitals", "digits", "marks", "stutter")
+FEATURES = ("bias", "length", "closed", "duplicate", "capitals", "digits", "marks", "bare", "stutter")
 
 _PLAIN, _CAPITAL, _DIGIT, _MARK, _SYMBOL = range(5)
 
@@ -48,7 +48,11 @@ _MEASURES = pa.struct({**dict.fromkeys(_COUNTS, pa.int64()), "boilerplate_lines"
 
 
 class _Lines:
-    """The lines of a batch of texts that have a word, with a value per line in each array."""
+    """The lines of a batch of texts that have a word, with a value per line in each array.
+
+    ``capitals``, ``digits`` and ``marks`` are shares of characters. ``bare`` is the share of words that begin and
+    end with a mark, such as separators, and ``stutter`` that of words that repeat the one before.
+    """
 
     def __init__(self, texts: pa.Array):
         words = self.words = Words(texts)
@@ -81,6 +85,8 @@ class _Lines:
         stutters = self.hashes == np.roll(self.hashes, 1)
         stutters[first_words] = False
         self.stutter = count(np.flatnonzero(stutters), first_words) / self.n_words
+        bare = (classes[words.starts] >= _MARK) & (classes[words.ends - 1] >= _MARK)
+        self.bare = count(np.flatnonzero(bare), first_words) / self.n_words
         # The capital that opens a sentence says nothing, however short the sentence.
         shares = np.stack([np.maximum(n_capitals - 1, 0), n_digits, n_marks + self.n_symbols])
         self.capitals, self.digits, self.marks = shares / np.maximum(self.n_chars, 1)
@@ -88,12 +94,13 @@ class _Lines:
     def features(self) -> np.ndarray:
         """A column for each of ``FEATURES``. Length counts up to that of a sentence or two, and shares are scaled up."""
         length = np.log(np.clip(self.n_chars, 1, 100) / 25)
-        shares = [5 * share for share in (self.capitals, self.digits, 3 * self.marks, self.stutter)]
+        shares = [5 * share for share in (self.capitals, self.digits, 3 * self.marks, self.bare, self.stutter)]
         return np.column_stack([np.ones(len(length)), length, self.closed, self.duplicate, *shares])
 
     def clear_cases(self) -> np.ndarray:
         """1 for a line that is plainly prose, 0 for one that is plainly not, and ``UNKNOWN`` for the rest."""
-        noisy = (self.marks > 0.12) | (self.capitals > 0.6) | (self.digits > 0.6) | (self.stutter > 0.5)
+        noisy = (self.marks > 0.12) | (self.capitals > 0.6) | (self.digits > 0.6)
+        noisy |= (self.bare > 0.3) | (self.stutter > 0.5)
         tidy = (self.marks < 0.03) & (self.capitals < 0.15) & (self.digits < 0.15) & (self.stutter < 0.15)
         boilerplate = (noisy & (self.n_words >= 3)) | (~self.closed & (self.duplicate | (self.n_chars < 15)))
         content = tidy & ~self.duplicate & (self.n_chars >= np.where(self.closed, 20, 60))
