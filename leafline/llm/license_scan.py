@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from leafline.llm.rows import balanced_join, ids_and_texts, row_key
 from leafline.storage.scratch import materialize
 
+# The kinds of text that are looked up, widest first.
+SCOPES = ("document", "paragraph", "line")
+
 # A lower-case copyright line, behind any comment marks, with the reservation of rights that may follow it.
 COPYRIGHT_LINE = (
     r"[^\p{L}\p{N}\n(©]*+(?:copyright[ :]*+(?:\(c\)|©|[0-9]{4}|[<\[])|©|\(c\) *+[0-9]{4})[^\n]*+"
@@ -65,16 +68,16 @@ def canonical_digest(text: Column) -> Column:
 def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     """For each document its canonical ``digest`` and its ``matches`` in ``licenses`` (``license_id``, ``text``).
 
-    A match has a ``license_id`` and a ``scope``: ``document``, ``paragraph`` or ``line``. A text of a single
-    line is not also reported as a paragraph. Of licences with one digest, the smallest id is reported, and
-    those without any letter or digit match nothing. Rows with the same id and text give one result row.
+    A match has a ``license_id`` and the widest ``scope`` in which it was found: ``document``, ``paragraph`` or
+    ``line``. Of licences with one digest, the smallest id is reported, and those without any letter or digit
+    match nothing. Rows with the same id and text give one result row.
     """
     known = licenses.select(canonical_digest(F.col("text")).alias("digest"), "license_id")
     known = known.where(F.col("digest") != canonical_digest(F.lit(""))).groupBy("digest")
     known = materialize(known.agg(F.min("license_id").alias("license_id")))
 
     def scoped(scope: str, texts: Column) -> Column:
-        return F.transform(texts, lambda text: F.struct(F.lit(scope).alias("scope"), text.alias("bare")))
+        return F.transform(texts, lambda text: F.struct(F.lit(SCOPES.index(scope)).alias("scope"), text.alias("bare")))
 
     bare = ids_and_texts(docs).select(row_key().alias("key"), F.btrim(_bare_lines(F.col("text")), F.lit("\n")).alias("bare"))
     paragraphs = F.filter(F.split("bare", "\n\n+"), lambda part: part.contains("\n") & (part != F.col("bare")))
@@ -82,9 +85,11 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     parts = F.concat(scoped("document", F.array("bare")), scoped("paragraph", paragraphs), scoped("line", lines))
     digests = bare.select("key", F.inline(parts)).select("key", "scope", _digest(F.col("bare")).alias("digest"))
 
-    looked_up = balanced_join(digests, known, "digest", "left").where("scope = 'document' OR license_id IS NOT NULL")
+    looked_up = balanced_join(digests, known, "digest", "left").where("scope = 0 OR license_id IS NOT NULL")
     found = looked_up.groupBy("key").agg(
-        F.expr("max(digest) FILTER (WHERE scope = 'document') AS digest"),
+        F.expr("max(digest) FILTER (WHERE scope = 0) AS digest"),
         F.expr("sort_array(collect_set(struct(license_id, scope)) FILTER (WHERE license_id IS NOT NULL)) AS matches"),
     )
-    return found.select("key.doc_id", "digest", "matches")
+    widest = F.expr("filter(matches, (match, i) -> match.license_id IS DISTINCT FROM get(matches, i - 1).license_id)")
+    named = F.transform(widest, lambda match: match.withField("scope", F.lit(list(SCOPES))[match.scope]))
+    return found.select("key.doc_id", "digest", named.alias("matches"))
