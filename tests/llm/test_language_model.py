@@ -69,9 +69,9 @@ def zipf_rows(seed: int, n: int) -> Rows:
 
 def assert_same(found: list, expected: list) -> None:
     def ordered(rows: list) -> list:
-        return sorted(map(tuple, rows), key=lambda row: (str(row[:3]), row[3]))
+        return sorted((str(row[:3]), row[3:]) for row in rows)
 
-    assert ordered(found) == [pytest.approx(row, rel=1e-9) for row in ordered(expected)]
+    assert ordered(found) == [(counts, pytest.approx(scores, rel=1e-9)) for counts, scores in ordered(expected)]
 
 
 @pytest.mark.parametrize("order, max_frequent", [(2, 0), (3, 20), (4, 10_000)])
