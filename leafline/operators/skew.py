@@ -45,25 +45,42 @@ def flag_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     )
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join in which no key brings one task more than half its fair share of ``facts``.
 
     A hot key's facts are cut into as many pieces as that takes, by the hash of the whole row, and
     only that key's lookup rows are repeated. There can be at most twice as many hot keys as tasks,
-    which bounds their broadcast. ``facts`` is read three times, so it should come from storage.
+    which bounds their broadcast. ``facts`` is read three times, so it should come from storage, unless
+    the caller has stored ``counts``: each key with the ``count`` of its facts.
     """
-    keys, piece_rows = list(keys), facts.count() // (2 * _n_tasks(facts)) + 1
-    sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
+    keys = list(keys)
+    n_facts = facts.count() if counts is None else counts.selectExpr("coalesce(sum(count), 0)").first()[0]
+    counts = facts.groupBy(*keys).count() if counts is None else counts
+    sizes = counts.select(*keys, F.ceil(F.col("count") / (n_facts // (2 * _n_tasks(facts)) + 1)).alias("_pieces"))
     hot = F.broadcast(sizes.where("_pieces > 1"))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         return rows.join(hot, keys, "left").selectExpr("* EXCEPT (_pieces)", f"{salt} AS _salt")
 
-    facts = salted(facts, "IF(_pieces IS NULL, 0, pmod(xxhash64(*), _pieces))")
+    # Spark cannot hash maps, but it can their JSON.
+    row = "to_json(struct(*))" if "map<" in facts.schema.simpleString() else "*"
+    facts = salted(facts, f"IF(_pieces IS NULL, 0, pmod(xxhash64({row}), _pieces))")
     lookup = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
     return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def balanced_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that broadcasts a lookup counted to be small, and otherwise salts hot keys.
+
+    Both sides may be read more than once, so they should come from storage.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how)
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a table that was aggregated on the same keys, in a single pass over the facts.
 

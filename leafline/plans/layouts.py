@@ -7,6 +7,14 @@ from leafline.storage.table import Table
 
 IDS_PER_PARTITION = 1 << 24
 
+# A month of 4km weather in a square of this many degrees is some 50 MB.
+REGION_DEGREES = 16
+
+
+def region_of(lat: str, lon: str) -> str:
+    """SQL for the partition column ``region``, which numbers the squares of ``REGION_DEGREES``."""
+    return f"int(({lat} + 90) / {REGION_DEGREES}) * 100 + int(({lon} + 180) / {REGION_DEGREES}) AS region"
+
 
 def stage_table(spark: SparkSession, path: str) -> Table:
     """A table by species and phenophase, the unit in which models read labels."""
@@ -33,6 +41,16 @@ def season_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=["py"])
 
 
+def revisable_cube(spark: SparkSession, path: str) -> Table:
+    """A weather cube that takes merges: by season, month and region, so a revised grid rewrites a bounded part."""
+    return Table(spark, path, ["py", "month(time) AS month", region_of("lat", "lon")], rebalance=True)
+
+
+def forecast_table(spark: SparkSession, path: str) -> Table:
+    """Forecasts by the year and the day on which they are issued."""
+    return Table(spark, path, partition_by=["year", "issue_doy"], rebalance=True)
+
+
 def year_table(spark: SparkSession, path: str) -> Table:
     """A table by calendar year."""
     return Table(spark, path, partition_by=["year"], rebalance=True)

@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small write into many folders is slow if it is coalesced into one task, which creates them in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Jobs share their parsing and unpacking steps. These let them share the compiled code as well.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

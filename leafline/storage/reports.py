@@ -1,6 +1,7 @@
 """How jobs tell about bad input."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from leafline.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-# A log line or error message names this many items; the returned report always has all of them.
+# A log line or error message names this many items; the report that it points to has all of them.
 NAMED_IN_MESSAGE = 10
 
 
@@ -39,12 +40,31 @@ class Reporter:
 
     def problems(self, name: str, problems: DataFrame) -> DataFrame:
         """Report a table of two columns: each offending item, and what is wrong with it."""
-        problems = self.keep(name, problems)
+        return self._announce(name, self.keep(name, problems))
+
+    def season_problems(self, name: str, problems: DataFrame, seasons: Collection[int]) -> DataFrame:
+        """Like ``problems``, with a third column ``py``, for a job that has looked only at some seasons.
+
+        What earlier runs found in the other seasons stays in the stored report.
+        """
+        if self.folder is None:
+            return self.problems(name, problems.drop("py"))
+        table = Table(problems.sparkSession, f"{self.folder}/{name}", partition_by=["py"])
+        table.overwrite_partitions(problems, {(py,) for py in seasons})
+        return self._announce(name, table.read().drop("py"))
+
+    def within(self, subfolder: str) -> "Reporter":
+        """A reporter whose reports cannot replace those of this one."""
+        return Reporter(self.folder and f"{self.folder}/{subfolder}", self.strict)
+
+    def _announce(self, name: str, problems: DataFrame) -> DataFrame:
         named = problems.orderBy(*problems.columns).take(NAMED_IN_MESSAGE)
         if named:
             total = len(named) if len(named) < NAMED_IN_MESSAGE else problems.count()
             listing = ", ".join(f"{item} ({fault})" for item, fault in named)
             message = f"{total} {name.replace('_', ' ')}: {listing}{', ...' if total > len(named) else ''}"
+            if self.folder is not None:
+                message += f" (all are listed in {self.folder}/{name})"
             if self.strict:
                 raise BadInputError(message, problems)
             log.warning(message)

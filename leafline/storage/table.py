@@ -4,17 +4,17 @@ Spark's overwrite mode deletes old files before the new ones are complete, and c
 table it is reading. Here each write goes to a new folder and then publishes a small JSON list of
 the folders that make up the table::
 
-    data/write=w3f9a.../py=2021/part-....parquet
+    _writes/write=w3f9a.../py=2021/part-....parquet
     versions/00000002.json
 
 Readers follow the newest list, so they see a write wholly or not at all. Nothing is ever deleted;
-``unused_folders`` says what may be. A table takes one writer at a time.
+``unused_folders`` says what may be. Spark's scans skip names that start with an underscore, so reading the
+table's folder as plain Parquet fails rather than mixing in replaced rows. A table takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
@@ -24,6 +24,11 @@ from leafline.storage.filesystem import Folder
 Partition = tuple[int, ...]
 Stamps = dict[str, str | int]
 
+_WRITES = "_writes"
+
+# So many accumulated writes of one size are merged into one.
+FAN_IN = 8
+
 
 class Table:
     """A stored table, laid out in folders by non-null integers.
@@ -48,7 +53,7 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         layout = {"partition_by": list(partition_by), "sort_by": list(sort_by), "rebalance": rebalance}
-        self._state = {"version": 0, "stamps": {}, "folders": [], **layout}
+        self._state = {"version": 0, "stamps": {}, "folders": [], "accumulated": 0, **layout}
 
     @property
     def path(self) -> str:
@@ -90,11 +95,7 @@ class Table:
         folders = state["folders"]
         if partitions is not None:
             folders = [leaf for leaf in self._leaves(state, folders) if _partition_of(leaf) in partitions]
-        schema = StructType.fromJson(state["schema"])
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        return self._scan(state, folders)
 
     def overwrite(self, rows: DataFrame, stamps: Stamps | None = None) -> None:
         """Replace all rows, and with them all stamps."""
@@ -105,6 +106,27 @@ class Table:
         state = self._current()
         self._publish(state, self._conform(state, rows), state["folders"], stamps)
 
+    def accumulate(
+        self,
+        rows: DataFrame,
+        stamps: Stamps | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add one of very many small sets of rows, and keep the number of folders logarithmic in theirs.
+
+        Like the carry of a counter, every ``FAN_IN``-th write takes in the writes of its size before it,
+        through ``combine``. A row is thus rewritten a logarithmic number of times, and most writes touch
+        no stored file.
+        """
+        state = self._current()
+        number, kept = state["accumulated"] + 1, state["folders"]
+        carry = number
+        while carry % FAN_IN == 0:
+            carry, kept = carry // FAN_IN, kept[: 1 - FAN_IN]
+        if merged := state["folders"][len(kept) :]:
+            rows = rows.unionByName(self._scan(state, merged))
+        self._publish(state, self._conform(state, combine(rows)), kept, stamps, number)
+
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], stamps: Stamps | None = None
     ) -> None:
@@ -137,7 +159,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may be removed while no job is running."""
         state = self._current()
-        everything = self._leaves(state, [f"data/{name}" for name in self._folder.entries("data")])
+        everything = self._leaves(state, [f"{_WRITES}/{name}" for name in self._folder.entries(_WRITES)])
         unused = set(everything) - set(self._leaves(state, state["folders"]))
         return [f"{self.path}/{leaf}" for leaf in sorted(unused)]
 
@@ -153,6 +175,13 @@ class Table:
             self._state = json.loads(self._folder.read_text(_version_file(version)))
         return self._state
 
+    def _scan(self, state: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{_WRITES}")
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+
     def _leaves(self, state: dict, folders: list[str]) -> list[str]:
         """Expand the folders of whole writes into the folders of their partitions."""
         for column in _partition_names(state):
@@ -174,7 +203,9 @@ class Table:
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
         return rows.select(*stored.names)
 
-    def _publish(self, state: dict, rows: DataFrame, kept: list[str], stamps: Stamps | None) -> None:
+    def _publish(
+        self, state: dict, rows: DataFrame, kept: list[str], stamps: Stamps | None, accumulated: int = 0
+    ) -> None:
         partition_by, schema = _partition_names(state), rows.schema
         rows = rows.selectExpr("*", *(level for level in state["partition_by"] if level not in schema.names))
         if not all(isinstance(rows.schema[column].dataType, IntegralType) for column in partition_by):
@@ -184,30 +215,18 @@ class Table:
         if state["sort_by"]:
             rows = rows.sortWithinPartitions(*partition_by, *state["sort_by"])
         # Named like a partition, the folders of many writes can be read in one scan.
-        written = f"data/write=w{uuid.uuid4().hex}"
-        with _all_cores(rows.sparkSession) if partition_by else nullcontext():
-            rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{written}")
+        written = f"{_WRITES}/write=w{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{written}")
         state = state | {
             "version": state["version"] + 1,
             "stamps": state["stamps"] | (stamps or {}),
             "schema": schema.jsonValue(),
             "folders": [*kept, written],
+            "accumulated": accumulated,
         }
         self._folder.publish_text(_version_file(state["version"]), json.dumps(state))
 
 
-@contextmanager
-def _all_cores(spark: SparkSession) -> Iterator[None]:
-    """Keep a small write from being coalesced into one task, which would then create every folder in turn."""
-    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "32k")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _version_file(version: int) -> str:
     return f"versions/{version:08d}.json"
 

@@ -67,6 +67,22 @@ def test_nothing_is_deleted_and_unused_folders_are_named(table, rows):
     assert {file for folder in table.unused_folders() for file in Path(folder).glob("*.parquet")} == files
 
 
+def test_a_plain_read_fails_instead_of_returning_replaced_rows(spark, table):
+    table.compact()
+    with pytest.raises(Exception, match="(?i)parquet"):
+        spark.read.parquet(table.path).count()
+
+
+def test_accumulated_writes_mostly_leave_stored_files_alone_and_stay_few(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("leafline.storage.table.FAN_IN", 3)
+    table, n_folders = Table(spark, tmp_path), []
+    for number in range(10):
+        table.accumulate(rows((number, 0, "a")))
+        n_folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(table.read(), "id") == [(number,) for number in range(10)]
+
+
 def test_rows_of_another_schema_are_refused(spark, table, rows, tmp_path):
     with pytest.raises(ValueError, match="holds"):
         table.append(rows((1, 1, 2.5)))
