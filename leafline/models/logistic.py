@@ -86,8 +86,8 @@ class GroupedLogistic:
 
     ``features``, ``label`` (0 or 1), ``row_id`` (tells a group's rows apart) and ``fold`` are SQL
     expressions without nulls. Each group gets one model per value in ``held_out``, from its rows of
-    all other folds. No task sees much more than ``shard_rows`` rows of a group. Unless ``exact``, large
-    groups keep their one-pass estimate, whose error is below the coefficients' own sampling error.
+    all other folds. No task sees much more than ``shard_rows`` rows of a group. The fit does not depend
+    on that bound beyond ``TOLERANCE``.
     """
 
     keys: Sequence[str]
@@ -97,7 +97,6 @@ class GroupedLogistic:
     fold: str = "0"
     held_out: Sequence[int] = (-1,)
     ridge: float = 1.0
-    exact: bool = True
     shard_rows: int = 200_000
 
     def fit(self, rows: DataFrame, priors: DataFrame | None = None) -> DataFrame:
@@ -130,8 +129,6 @@ class GroupedLogistic:
     def _combine(self, rows: DataFrame, models: DataFrame, shards: DataFrame) -> DataFrame:
         """The fits of the large groups, from their shards' first summaries."""
         fits = self._advance(models.selectExpr("*", "prior AS coefficients", "double('inf') AS lowest"), shards)
-        if not self.exact:
-            return fits
 
         def summarise(model: dict, x: np.ndarray, y: np.ndarray) -> dict:
             return model | {"summary": _summarise(x, y, np.asarray(model["coefficients"]))}

@@ -5,6 +5,7 @@ all species together; each species then gets its own, which starts from that cur
 only as far as its data warrant. Rare and unseen species thus borrow from the others.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +28,18 @@ class Measure:
     terms: tuple[str, ...]
 
 
-_WEEK = "coalesce(tmean_7 / 10 - 1, 0)"
+def _temperature(days: int) -> Measure:
+    warmth = f"coalesce(tmean_{days} / 10 - 1, 0)"
+    return Measure(f"tmean_{days}", f"{days} days", (warmth, f"pow({warmth}, 2)"))
+
+
+def _rain(days: int) -> Measure:
+    return Measure(f"ppt_{days}", f"{days} days", (f"coalesce(log1p(ppt_{days} * 30 / {days}) - 4, 0)",))
+
+
+# Temperature and rain are each offered over all of these numbers of days, and the fit weighs them.
+WINDOWS = (7, 30, 90)
+
 _ANGLE = "2 * pi() * dayofyear(observation_date) / 366"
 
 # Terms are scaled to about 1, as the ridge penalty treats them alike. A missing measure counts as typical.
@@ -35,11 +47,13 @@ MEASURES = (
     # A broken line over the logarithm of warmth lets the chance rise and fall steeply anywhere.
     Measure("gdd_sum", "since 1 January", tuple(f"2 * greatest(1 - abs(log1p(gdd_sum) - {k}), 0)" for k in range(10))),
     Measure("chill_days", "since 1 June", ("chill_days / 100",)),
-    Measure("tmean_7", "7 days", (_WEEK, f"pow({_WEEK}, 2)")),
-    Measure("ppt_30", "30 days", ("coalesce(log1p(ppt_30) - 4, 0)",)),
-    Measure("day_of_year", "the day itself", (f"sin({_ANGLE})", f"cos({_ANGLE})")),
+    *map(_temperature, WINDOWS),
+    *map(_rain, WINDOWS),
 )
-TERMS = ("1", *(term for measure in MEASURES for term in measure.terms))
+
+# The calendar is an input too, so that weather gets no credit for merely following the time of year.
+_INPUTS = (*MEASURES, Measure("day_of_year", "the day itself", (f"sin({_ANGLE})", f"cos({_ANGLE})")))
+TERMS = ("1", *(term for measure in _INPUTS for term in measure.terms))
 
 # Scores are ranked in this many bins for the area under the ROC curve.
 ROC_BINS = 10_000
@@ -47,10 +61,11 @@ ROC_BINS = 10_000
 _ROW_ID = ", ".join(OBSERVATION_KEY)
 
 
-def labelled_days(observations: DataFrame, weather: DataFrame) -> DataFrame:
+def labelled_days(observations: DataFrame, weather: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """The yes and no reports that have weather, with the models' inputs, stored for repeated reading."""
-    days = attach_weather(definite_reports(observations), weather).where("gdd_sum IS NOT NULL")
-    inputs = ("gdd_sum", "chill_days", "tmean_7", "ppt_30")
+    days = attach_weather(definite_reports(observations), weather, mean_days=windows, rain_days=windows)
+    days = days.where("gdd_sum IS NOT NULL")
+    inputs = ("gdd_sum", "chill_days", *(f"{name}_{window}" for name in ("tmean", "ppt") for window in windows))
     return materialize(days.select(*OBSERVATION_KEY, "site_id", "observation_date", "phenophase_status", *inputs))
 
 
@@ -64,7 +79,7 @@ def fit_activity_curves(days: DataFrame, shard_rows: int = GroupedLogistic.shard
     return curves.fit(days).selectExpr(*STAGE, "n_rows", "n_yes", *(f"coefficients[{i}] AS b{i}" for i in range(3)))
 
 
-def fit_status_model(days: DataFrame, n_folds: int = 0, shard_rows: int = 25_000) -> DataFrame:
+def fit_status_model(days: DataFrame, n_folds: int = 0, shard_rows: int = GroupedLogistic.shard_rows) -> DataFrame:
     """Fit the status model to ``labelled_days``.
 
     The model is a table of ``coefficients`` of ``TERMS`` by species and phenophase. Rows with a null
@@ -72,7 +87,7 @@ def fit_status_model(days: DataFrame, n_folds: int = 0, shard_rows: int = 25_000
     the model's rows: each fold's come from the days of the other folds alone.
     """
     folds = {"fold": "fold", "held_out": range(n_folds)} if n_folds else {}
-    options = dict(features=TERMS, label="phenophase_status", row_id=_ROW_ID, exact=False, shard_rows=shard_rows)
+    options = dict(features=TERMS, label="phenophase_status", row_id=_ROW_ID, shard_rows=shard_rows)
     shared = materialize(GroupedLogistic(["phenophase_id"], **options, **folds).fit(days))
     own = GroupedLogistic(STAGE, **options, **folds).fit(days, priors=shared)
     model = own.unionByName(shared, allowMissingColumns=True)
@@ -126,8 +141,8 @@ def measure_importance(days: DataFrame, model: DataFrame) -> DataFrame:
     is replaced by its mean, which takes its information away and leaves the level. Give it days
     that the model was not trained on; a measure that only misleads then scores below zero.
     """
-    starts = [1 + sum(len(earlier.terms) for earlier in MEASURES[:i]) for i in range(len(MEASURES))]
-    parts = {f"part_{m.name}": linear_score(m.terms, start=start) for m, start in zip(MEASURES, starts, strict=True)}
+    starts = [1 + sum(len(earlier.terms) for earlier in _INPUTS[:i]) for i in range(len(_INPUTS))]
+    parts = {f"part_{m.name}": linear_score(m.terms, start=start) for m, start in zip(_INPUTS, starts, strict=True)}
     scored = _with_coefficients(days, model).withColumns(parts)
     scored = scored.selectExpr(*STAGE, "phenophase_status", *parts, f"coefficients[0] + {' + '.join(parts)} AS score")
     means = scored.groupBy(*STAGE).agg(*(F.avg(part).alias(f"mean_{part}") for part in parts))
@@ -139,9 +154,9 @@ def measure_importance(days: DataFrame, model: DataFrame) -> DataFrame:
         F.struct(
             F.lit(measure.name).alias("measure"),
             F.lit(measure.window).alias("time_window"),
-            (mse(f"score - {part} + mean_{part}") - mse("score")).alias("mse_increase"),
+            (mse(f"score - part_{measure.name} + mean_part_{measure.name}") - mse("score")).alias("mse_increase"),
         )
-        for measure, part in zip(MEASURES, parts, strict=True)
+        for measure in MEASURES
     ]
     rank = F.row_number().over(Window.partitionBy(*STAGE).orderBy(F.desc("mse_increase"), "measure"))
     return (

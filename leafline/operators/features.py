@@ -1,16 +1,18 @@
 """Observations and onsets joined to the clean weather of their 4km cell."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafline.functions.geometry import cell_id
+from leafline.functions.geometry import ROW_STRIDE, cell_id
 from leafline.functions.rules import LATITUDE_RANGE, LONGITUDE_RANGE
 from leafline.functions.running import running_totals, trailing_mean, trailing_sum
 from leafline.functions.seasons import phenophase_year
 from leafline.functions.thermal import BASE_TEMPERATURE, daily_mean, degree_days
 from leafline.operators.phenology import PLANT_STAGE
 from leafline.operators.quantiles import exact_median
-from leafline.operators.skew import broadcast_if_small, deal, join_lookup, never_broadcast, salted_join
+from leafline.operators.skew import balanced_join, deal, join_lookup, never_broadcast, salted_join
 from leafline.operators.weather import late_winter_weather
 from leafline.schemas import OBSERVATION_KEY, STAGE
 from leafline.storage.scratch import materialize
@@ -41,7 +43,7 @@ def _centred(counts: DataFrame, *columns: str) -> DataFrame:
     Sums of products of departures stay accurate where those of raw values would cancel.
     """
     means = counts.groupBy(*STAGE).agg(*(F.expr(f"sum(n * {name}) / sum(n) AS {name}_mean") for name in columns))
-    return counts.join(broadcast_if_small(materialize(means)), list(STAGE)).selectExpr(
+    return balanced_join(counts, materialize(means), STAGE).selectExpr(
         "*", *(f"{name} - {name}_mean AS {name}_departure" for name in columns)
     )
 
@@ -49,15 +51,18 @@ def _centred(counts: DataFrame, *columns: str) -> DataFrame:
 def weather_at(weather: DataFrame, places: DataFrame) -> DataFrame:
     """The weather of the cells that hold one of ``places``, with their ``cell`` id, before any shuffle.
 
-    Only places inside the valid region count. It has 835,000 cells, which bounds the broadcast.
+    ``places`` has a ``cell`` id, or a position. Only the valid region counts. It has 835,000 cells, which
+    bounds the broadcast.
     """
-    valid = places.where(F.col("latitude").between(LATITUDE_RANGE[0] - 0.1, LATITUDE_RANGE[1] + 0.1))
-    valid = valid.where(F.col("longitude").between(LONGITUDE_RANGE[0] - 0.1, LONGITUDE_RANGE[1] + 0.1))
-    cells = with_cell(valid).select("cell").distinct()
-    return weather.withColumn("cell", cell_id("lat", "lon")).join(F.broadcast(cells), "cell", "left_semi")
+    cells = (places if "cell" in places.columns else with_cell(places)).select("cell")
+    first = cell_id(f"{LATITUDE_RANGE[0] - 0.1}", f"{LONGITUDE_RANGE[0] - 0.1}")
+    last = cell_id(f"{LATITUDE_RANGE[1] + 0.1}", f"{LONGITUDE_RANGE[1] + 0.1}")
+    cell = F.col("cell")
+    valid = cells.where(cell.between(first, last) & (cell % ROW_STRIDE).between(first % ROW_STRIDE, last % ROW_STRIDE))
+    return weather.withColumn("cell", cell_id("lat", "lon")).join(F.broadcast(valid.distinct()), "cell", "left_semi")
 
 
-def _measures(timeline: DataFrame) -> DataFrame:
+def _measures(timeline: DataFrame, mean_days: Sequence[int], rain_days: Sequence[int]) -> DataFrame:
     """The measures of ``attach_weather`` for the ``asked`` rows of the cells' timelines, with one sort."""
     by_day = Window.partitionBy("cell").orderBy("day")
     always = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -71,8 +76,8 @@ def _measures(timeline: DataFrame) -> DataFrame:
     totals = timeline.withColumns(daily).withColumns(
         running_totals("gdd", by_day, 1)
         | running_totals("chill", by_day, 1)
-        | running_totals("mean", by_day, 7)
-        | running_totals("ppt", by_day, 30)
+        | running_totals("mean", by_day, *mean_days)
+        | running_totals("ppt", by_day, *rain_days)
         | {f"opens_{period}": F.lag(period, 1, -1).over(by_day) != F.col(period) for period in ("year", "py")}
         | {axis: F.max(axis).over(always) for axis in ("lat", "lon")}
         | {"last_complete_day": F.max(F.expr("IF(mean + ppt IS NULL, NULL, day)")).over(by_day)}
@@ -83,11 +88,13 @@ def _measures(timeline: DataFrame) -> DataFrame:
         "days_before": "IF(opens_year, gdd_count_1, NULL)",
         "chill_before": "IF(opens_py, chill_count_1, NULL)",
     }
+    trailing = {f"tmean_{days}": trailing_mean("mean", days) for days in mean_days}
+    trailing |= {f"ppt_{days}": trailing_sum("ppt", days) for days in rain_days}
     return (
         totals.where("asked OR opens_year OR opens_py")
         .withColumns({name: F.max(F.expr(total)).over(by_day) for name, total in opening.items()})
         .where("asked")
-        .withColumns({"tmean_7": trailing_mean("mean", 7), "ppt_30": trailing_sum("ppt", 30)})
+        .withColumns(trailing)
         .selectExpr(
             "cell",
             "day",
@@ -96,20 +103,25 @@ def _measures(timeline: DataFrame) -> DataFrame:
             "IF(gdd_count_0 > days_before, gdd_sum_0 - gdd_before, NULL) AS gdd_sum",
             "gdd_count_0 - days_before AS n_days",
             "chill_count_0 - chill_before AS chill_days",
-            "tmean_7",
-            "ppt_30",
+            *trailing,
             "last_complete_day <=> day AS day_complete",
         )
     )
 
 
-def attach_weather(observations: DataFrame, weather: DataFrame, date: str = "observation_date") -> DataFrame:
+def attach_weather(
+    observations: DataFrame,
+    weather: DataFrame,
+    date: str = "observation_date",
+    mean_days: Sequence[int] = (7,),
+    rain_days: Sequence[int] = (30,),
+) -> DataFrame:
     """Add to each row the weather its cell had up to and including ``date``.
 
     * ``lat``, ``lon``: the cell's centre; null if it never has weather.
     * ``gdd_sum``, ``n_days``: degree days since 1 January, and the days they come from.
     * ``chill_days``: days with a mean below the base temperature since 1 June.
-    * ``tmean_7``, ``ppt_30``: mean temperature of 7 days and rain of 30.
+    * ``tmean_{days}``, ``ppt_{days}``: the mean temperature of each of ``mean_days``, and the rain of ``rain_days``.
     * ``day_complete``: whether the day itself has all three variables.
 
     The distinct days asked about are slotted into each cell's timeline as empty rows and read off
@@ -117,20 +129,22 @@ def attach_weather(observations: DataFrame, weather: DataFrame, date: str = "obs
     observations meet the answers in a salted equi-join on cell and day.
     """
     placed = materialize(with_cell(observations).withColumn("day", F.unix_date(date)))
-    asked = placed.selectExpr("cell", "day", "true AS asked").distinct()
-    measured = weather_at(weather, placed).select(
+    counts = materialize(placed.groupBy("cell", "day").count())
+    asked = counts.selectExpr("cell", "day", "true AS asked")
+    measured = weather_at(weather, counts).select(
         "cell", F.unix_date("time").alias("day"), "lat", "lon", "ppt", daily_mean().alias("mean")
     )
     # Both parts arrive partitioned by cell, which their union keeps, so the windows need no shuffle.
-    answers = _measures(deal(measured, "cell").unionByName(deal(asked, "cell"), allowMissingColumns=True))
-    return salted_join(placed, answers, ["cell", "day"], "left").drop("cell", "day")
+    timeline = deal(measured, "cell").unionByName(deal(asked, "cell"), allowMissingColumns=True)
+    answers = _measures(timeline, mean_days, rain_days)
+    return salted_join(placed, answers, ["cell", "day"], "left", counts).drop("cell", "day")
 
 
 def observation_weather(observations: DataFrame, weather: DataFrame) -> DataFrame:
     """Each observation's label beside its weather measures: the table a spring model learns from."""
-    return attach_weather(observations, weather).select(
-        *OBSERVATION_KEY, "observation_date", "phenophase_status", "lat", "lon", *WEATHER_MEASURES
-    )
+    label = (*OBSERVATION_KEY, "observation_date", "phenophase_status")
+    labels = observations.select(*label, "latitude", "longitude")
+    return attach_weather(labels, weather).select(*label, "lat", "lon", *WEATHER_MEASURES)
 
 
 def label_weather_coverage(observations: DataFrame, weather: DataFrame) -> DataFrame:
