@@ -13,7 +13,7 @@ from leafline.operators.skew import dedup_keep_last, spread
 from leafline.plans.layouts import species_table, year_table
 from leafline.schemas import RECORD_FIELDS, RECORD_ORDER, RECORD_SOURCE, STAGE, STORED_FIELDS
 from leafline.sources.observations import parse_observation_files, scan_observations
-from leafline.storage.scratch import materialize
+from leafline.storage.scratch import cached
 from leafline.storage.table import Stamps, Table
 from leafline.streaming import runner
 
@@ -32,11 +32,11 @@ class FileIngest:
 
     def _absorb(self, files: DataFrame, stamps: Stamps) -> None:
         parsed = parse_observation_files(spread(files, "path"), STORED_FIELDS)
-        parsed = materialize(parsed.withColumn("content", F.expr("IF(status = 'ok', NULL, content)")))
-        if not self.raw.has(stamps):
-            self.raw.append(scan_observations(parsed), stamps)
-        if not self.quarantine.has(stamps):
-            self.quarantine.append(parsed.where("status != 'ok'").drop("records"), stamps)
+        with cached(parsed.withColumn("content", F.expr("IF(status = 'ok', NULL, content)"))) as parsed:
+            if not self.raw.has(stamps):
+                self.raw.accumulate(scan_observations(parsed), stamps)
+            if not self.quarantine.has(stamps):
+                self.quarantine.accumulate(parsed.where("status != 'ok'").drop("records"), stamps)
 
     def read(self) -> DataFrame:
         """Per file: whether it was accepted, and how many records and sound records it gave."""
@@ -117,10 +117,11 @@ class SiteCampaigns:
 
     A visit is a campaign of one day, and campaigns that come close enough merge. The stored
     campaigns are therefore all the state there is, and a late visit can still join two of them.
+    A batch stores only its own campaigns. Those of different batches merge when they are read or compacted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_gap_days: int = 14, n_buckets: int = 32):
-        self.table = Table(spark, folder, partition_by=[f"pmod(hash(site_id), {n_buckets}) AS bucket"], rebalance=True)
+    def __init__(self, spark: SparkSession, folder: str, max_gap_days: int = 14):
+        self.table = Table(spark, folder, sort_by=["site_id"])
         self.max_gap_days = max_gap_days
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -131,7 +132,8 @@ class SiteCampaigns:
         sound = cleaning.enforce_schema(cleaning.drop_invalid(cleaning.check_records(spread(records, *RECORD_SOURCE))))
         visits = sound.selectExpr("site_id", "observation_date AS start_date", "observation_date AS end_date")
         visits = visits.groupBy(*visits.columns).agg(F.expr("count(*) AS n_records"))
-        runner.fold_into(self.table, visits, self._merge_campaigns, stamps)
+        if not self.table.has(stamps):
+            self.table.accumulate(visits, stamps, self._merge_campaigns)
 
     def _merge_campaigns(self, campaigns: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("site_id").orderBy("start_date", "end_date")
@@ -151,4 +153,4 @@ class SiteCampaigns:
 
     def read(self) -> DataFrame:
         """Each campaign's site, first and last visit, and number of records."""
-        return self.table.read()
+        return self._merge_campaigns(self.table.read())

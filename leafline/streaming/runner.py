@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from leafline.storage.scratch import materialize
+from leafline.storage.scratch import cached
 from leafline.storage.table import Stamps, Table
 
 
@@ -27,7 +27,9 @@ def keep_current(aggregate: DataFrame, table: Table, keys: Sequence[str], every:
     """Upsert the changed rows of a streaming aggregate into ``table``. Replaying a batch is harmless."""
 
     def upsert(changed: DataFrame, stamps: Stamps) -> None:
-        table.merge(materialize(changed) if table.exists() else changed, keys, stamps=stamps)
+        # Changed rows leave the state store in all its partitions, however few they are.
+        with cached(changed.hint("rebalance")) as changed:
+            table.merge(changed, keys, stamps=stamps)
 
     return start(aggregate, table.path, upsert, every)
 
@@ -39,6 +41,6 @@ def fold_into(table: Table, rows: DataFrame, combine: Callable[[DataFrame], Data
     if not table.exists():
         table.overwrite(combine(rows), stamps)
         return
-    rows = materialize(rows)
-    touched = table.partitions_of(rows)
-    table.overwrite_partitions(combine(rows.unionByName(table.read(touched))), touched, stamps)
+    with cached(rows):
+        touched = table.partitions_of(rows)
+        table.overwrite_partitions(combine(rows.unionByName(table.read(touched))), touched, stamps)

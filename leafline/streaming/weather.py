@@ -6,50 +6,61 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions.thermal import daily_mean, degree_days, has_temperatures
 from leafline.operators import cube, grid_index
-from leafline.operators.skew import broadcast_if_small
+from leafline.operators.skew import dedup_keep_last
 from leafline.operators.weather import clean_weather
-from leafline.plans.layouts import year_table
+from leafline.plans.layouts import region_of
 from leafline.schemas import EDITION_ORDER, VARIABLES
-from leafline.storage.scratch import materialize
+from leafline.storage.scratch import cached
 from leafline.storage.table import Stamps, Table
 from leafline.streaming import runner
 
 
 class CompleteWeatherDays:
-    """Tells when all three variables of a tile's day have arrived."""
+    """Tells when all three variables of a tile's day have arrived.
+
+    No file is too late, so streaming state would have to keep every day for ever. Instead, a batch
+    stores the earliest arrivals among its own files, and the earliest of all is taken on reading.
+    """
 
     KEY = ("tile", "resolution", "date")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, partition_by=["year(date) AS year"], rebalance=True)
+        self.table = Table(spark, folder, sort_by=["date"])
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in a stream of grid files. A variable arrives with its earliest readable file."""
-        arrivals = [F.min(F.when(F.col("var") == var, F.col("landed_at"))).alias(var) for var in VARIABLES]
-        days = grid_index.index_weather(files).where(grid_index.READABLE).groupBy(*self.KEY).agg(*arrivals)
-        complete = days.dropna(subset=VARIABLES).select(
-            *self.KEY, F.least(*VARIABLES).alias("first_at"), F.greatest(*VARIABLES).alias("complete_at")
-        )
-        return runner.keep_current(complete, self.table, self.KEY, every)
+        arrivals = [F.when(F.col("var") == var, F.col("landed_at")).alias(var) for var in VARIABLES]
+        grids = grid_index.index_weather(files).where(grid_index.READABLE)
+        return runner.start(grids.select(*self.KEY, *arrivals), self.table.path, self._absorb, every)
+
+    def _absorb(self, arrivals: DataFrame, stamps: Stamps) -> None:
+        if not self.table.has(stamps):
+            self.table.accumulate(arrivals, stamps, self._earliest)
+
+    def _earliest(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy(*self.KEY).agg(*(F.min(var).alias(var) for var in VARIABLES))
 
     def read(self) -> DataFrame:
         """Each complete day with the arrival of its first and its last variable."""
-        return self.table.read()
+        complete = self._earliest(self.table.read()).dropna(subset=VARIABLES)
+        return complete.select(
+            *self.KEY, F.least(*VARIABLES).alias("first_at"), F.greatest(*VARIABLES).alias("complete_at")
+        )
 
 
 class DegreeDays:
     """Keeps each 4km cell's yearly total of degree days current.
 
     A revised grid must take back what its day contributed, and a day's two temperatures may land
-    months apart. The packed temperature grids are therefore kept. A batch recomputes only the months
-    and footprints it touches, and yearly totals are sums of twelve monthly ones.
+    months apart. The latest packed temperature grids are therefore kept. A batch reads and rewrites only
+    the months and regions it touches, and yearly totals are sums of twelve monthly ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.grids = Table(spark, f"{folder}/grids", partition_by=["year"], sort_by=["month"], rebalance=True)
-        self.months = year_table(spark, f"{folder}/months")
-        self.totals = year_table(spark, f"{folder}/totals")
+        self.grids = Table(spark, f"{folder}/grids", ["year", "region", "month"], rebalance=True)
+        self.months = Table(spark, f"{folder}/months", ["year", "region"], rebalance=True)
+        self.totals = Table(spark, f"{folder}/totals", ["year", "region"], rebalance=True)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in a stream of grid files."""
@@ -57,6 +68,7 @@ class DegreeDays:
         grids = cube.standard_grids(temperatures).selectExpr(
             "year(date) AS year",
             "month(date) AS month",
+            region_of(*cube.FOOTPRINT),
             *cube.FOOTPRINT,
             *EDITION_ORDER,
             "date",
@@ -69,22 +81,23 @@ class DegreeDays:
         return runner.start(grids, self.folder, self._absorb, every)
 
     def _absorb(self, batch: DataFrame, stamps: Stamps) -> None:
-        if not self.grids.has(stamps):
-            self.grids.append(batch.withColumn("batch", F.lit(stamps["batch"]).cast("bigint")), stamps)
-        place_and_month = ["year", "month", *cube.FOOTPRINT]
-        landed = self.grids.read().where(F.col("batch") == stamps["batch"])
-        touched = materialize(landed.select(*place_and_month).distinct())
-        months = touched.select("year", "month").distinct().collect()
-        years = {(year,) for year, _ in months}
+        with cached(batch):
+            months = self.grids.partitions_of(batch)
+            runner.fold_into(self.grids, batch, self._latest_editions, stamps)
+        years = {(year, region) for year, region, _ in months}
         if not self.months.has(stamps):
-            grids = self.grids.read(years).where(F.col("month").isin({month for _, month in months}))
-            grids = grids.join(broadcast_if_small(touched), place_and_month, "left_semi")
-            self.months.merge(self._monthly_totals(grids), place_and_month, touched, stamps)
+            grids = self.grids.read(months)
+            period = ["year", "region", "month"]
+            self.months.merge(self._monthly_totals(grids), period, grids.select(*period).distinct(), stamps)
         self.totals.overwrite_partitions(self._yearly_totals(self.months.read(years)), years, stamps)
 
+    @staticmethod
+    def _latest_editions(grids: DataFrame) -> DataFrame:
+        return dedup_keep_last(grids, ["date", *cube.FOOTPRINT, "var"], EDITION_ORDER)
+
     @staticmethod
     def _yearly_totals(months: DataFrame) -> DataFrame:
-        return months.groupBy("lat", "lon", "year").agg(
+        return months.groupBy("lat", "lon", "year", "region").agg(
             F.expr("sum(gdd_total) AS gdd_total"),
             F.expr("sum(n_days) AS n_days"),
             F.expr("max(last_date) AS last_date"),
@@ -93,10 +106,10 @@ class DegreeDays:
     @staticmethod
     def _monthly_totals(grids: DataFrame) -> DataFrame:
         aligned = cube.align_variables(grids).selectExpr(
-            "*", "struct(year(time) AS year, month(time) AS month, south, west) AS period"
+            "*", f"struct(year(time) AS year, month(time) AS month, {region_of(*cube.FOOTPRINT)}) AS period"
         )
         days = clean_weather(cube.to_cells(aligned)).where(has_temperatures()).select("*", "period.*")
-        return days.groupBy("lat", "lon", "year", "month", *cube.FOOTPRINT).agg(
+        return days.groupBy("lat", "lon", "year", "region", "month").agg(
             F.sum(degree_days(daily_mean())).alias("gdd_total"),
             F.expr("count(*) AS n_days"),
             F.expr("max(time) AS last_date"),
@@ -104,4 +117,4 @@ class DegreeDays:
 
     def read(self) -> DataFrame:
         """Per cell and year: the degree days so far, the days they come from and the latest of those."""
-        return self.totals.read()
+        return self.totals.read().drop("region")
