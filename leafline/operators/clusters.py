@@ -15,7 +15,7 @@ from leafline.functions.geometry import EARTH_RADIUS_KM, KM_PER_DEGREE, distance
 from leafline.operators.components import connected_components
 from leafline.operators.neighbours import as_points, bucket_of, buckets_in_reach
 from leafline.operators.reuse import computed_once
-from leafline.operators.skew import broadcast_if_small
+from leafline.operators.skew import balanced_join
 from leafline.storage.scratch import materialize
 
 # A box shows this many of its positions. Fuller boxes are split until the answer is certain.
@@ -114,13 +114,14 @@ def site_clusters(sites: DataFrame, link_km: float = 1.0) -> DataFrame:
     points = as_points(sites).select("*", *bucket_of(F.col("y"), F.col("x"), side))
     points = materialize(points.selectExpr("site_id", "n_observations", "y", "x", f"{_bucket_id()} AS node"))
     edges = _linked_buckets(points.select("y", "x").distinct(), side, link_km)
-    components = broadcast_if_small(materialize(connected_components(edges, _region)))
-    members = points.join(components, "node", "left").selectExpr(
+    components = materialize(connected_components(edges, _region))
+    members = balanced_join(points, components, ["node"], "left").selectExpr(
         "site_id", "n_observations AS n", "coalesce(component, node) AS component"
     )
+    members = materialize(members)
     clusters = members.groupBy("component").agg(
         F.expr("min(site_id) AS cluster_id"), F.expr("count(*) AS n_sites"), F.expr("sum(n) AS n_observations")
     )
-    return members.join(broadcast_if_small(materialize(clusters)), "component").select(
+    return balanced_join(members, materialize(clusters), ["component"]).select(
         "site_id", "cluster_id", "n_sites", "n_observations"
     )

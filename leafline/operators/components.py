@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.operators.skew import join_lookup
+from leafline.operators.skew import balanced_join
 from leafline.storage.scratch import materialize
 
 
@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame, region: Callable[[str, int], Column])
         if components is None:
             components = roots.selectExpr("node", "a AS component")
         else:
-            merged = join_lookup(components, roots.selectExpr("node AS component", "a"), ["component"], "left")
+            new_roots = roots.selectExpr("node AS component", "a")
+            merged = balanced_join(materialize(components), new_roots, ["component"], "left")
             components = merged.selectExpr("node", "coalesce(a, component) AS component")
         edges = roots.selectExpr("a", "explode(array_remove(roots, a)) AS b").distinct()
         if edges.isEmpty():

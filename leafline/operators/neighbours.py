@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.functions.geometry import KM_PER_DEGREE, distance_km
-from leafline.operators.skew import join_lookup, never_broadcast, salted_join
+from leafline.operators.skew import balanced_join, never_broadcast, salted_join
 from leafline.storage.scratch import materialize
 
 # Sites are stored as 32-bit floats, so a bucket of this side holds a single position.
@@ -71,36 +71,59 @@ def _first(rows: DataFrame, n: int, per: list[str], order_by: list[str]) -> Data
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
+def _z_order(row: Column, column: Column) -> Column:
+    """Interleave the bits of two numbers below 2**31. Read in base four, a binary number has its bits spread out."""
+    rows, columns = (F.conv(F.bin(number), 4, 10).cast("long") for number in (row, column))
+    return 2 * rows + columns
+
+
+def _crowded_levels(sites: DataFrame, n: int, n_levels: int) -> DataFrame:
+    """For each position, the finest ``level`` at which its bucket is seen to hold ``n`` sites, or else ``n_levels``.
+
+    In Z-order the sites of any bucket are consecutive, so each needs to look at only ``n - 1`` others on
+    either side. At the two ends of a task's range it sees fewer, and may then search wider than it has to.
+    """
+    z = _z_order(*bucket_of(F.col("y"), F.col("x"), FINEST_SIDE_DEGREES))
+    ranges = sites.select("y", "x", z.alias("z")).repartitionByRange("z")
+    ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    in_order = Window.partitionBy("range").orderBy("z")
+    spans = [F.lag("z", back).over(in_order).bitwiseXOR(F.lead("z", n - 1 - back).over(in_order)) for back in range(n)]
+    level = F.expr(f"least(length(ltrim('0', conv(min(span), 10, 4))), {n_levels}) AS level")
+    return ranges.withColumn("span", F.array_min(F.array(*spans))).groupBy("y", "x").agg(level)
+
+
 def nearest_sites(sites: DataFrame, k: int = 3, max_km: float = 25.0) -> DataFrame:
     """Each site's ``k`` nearest other sites within ``max_km``; equal distances go by site id.
 
     Comparing all sites within ``max_km`` would be quadratic in a city. Two exact shortcuts avoid it:
 
     * Sites at one position share a search, and only the ``k + 1`` lowest ids there can be chosen.
-    * Sites are counted in ever finer buckets. The smallest bucket around a position that still holds
-      ``k + 1`` sites proves that its neighbours are within that bucket's diagonal, so the search
-      looks no further.
+    * A bucket around a position that holds ``k + 1`` sites proves that its neighbours are within that
+      bucket's diagonal, so the search probes buckets of the smallest such size and looks no further.
+
+    A site is offered only at the bucket sizes that are probed in its area. A lone site beside a city
+    probes a bucket that holds the whole city, so the join is salted.
     """
     points = materialize(as_points(sites).select("site_id", "y", "x"))
     n_levels = max(math.ceil(math.log2(max_km / KM_PER_DEGREE / FINEST_SIDE_DEGREES)), 0)
     side = FINEST_SIDE_DEGREES * F.pow(2.0, "level")
     y, x, bucket = F.col("y"), F.col("x"), ["level", "row", "column"]
-    targets = (
-        _first(points, k + 1, ["y", "x"], ["site_id"])
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(n_levels))))
-        .select("site_id", "y", "x", "level", *bucket_of(y, x, side))
-    )
-    crowded = targets.groupBy(*bucket).count().where(F.col("count") > k)
-    positions = (
-        join_lookup(targets, crowded, bucket, "left")
-        .groupBy("y", "x")
-        .agg(F.min(F.when(F.col("count").isNotNull(), F.col("level")).otherwise(n_levels)).alias("level"))
-        .withColumn("reach_km", F.least(side * (math.sqrt(2) * KM_PER_DEGREE), F.lit(max_km)))
+    targets = materialize(_first(points, k + 1, ["y", "x"], ["site_id"]).drop("rank"))
+    reach_km = F.least(side * (math.sqrt(2) * KM_PER_DEGREE), F.lit(max_km))
+    positions = materialize(_crowded_levels(targets, k + 1, n_levels).withColumn("reach_km", reach_km))
+    probes = buckets_in_reach(positions, F.col("reach_km"), side)
+
+    # An area is a bucket of the coarsest level.
+    area = [F.expr(f"shiftright({axis}, {n_levels} - level) AS {axis}") for axis in ("row", "column")]
+    probed = probes.groupBy(*area).agg(F.collect_set("level").alias("levels"))
+    placed = targets.select("*", *bucket_of(y, x, FINEST_SIDE_DEGREES * 2**n_levels))
+    neighbours = (
+        balanced_join(placed, materialize(probed), ["row", "column"])
+        .withColumn("level", F.explode("levels"))
+        .select(F.col("site_id").alias("neighbour_id"), y.alias("lat"), x.alias("lon"), "level", *bucket_of(y, x, side))
     )
-    neighbours = targets.withColumnsRenamed({"site_id": "neighbour_id", "y": "lat", "x": "lon"})
     candidates = (
-        buckets_in_reach(positions, F.col("reach_km"), side)
-        .join(never_broadcast(neighbours), bucket)
+        salted_join(neighbours, never_broadcast(probes), bucket)
         .withColumn("distance_km", _distance_to_target())
         .where("distance_km <= reach_km")
         .select("y", "x", "neighbour_id", "distance_km")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leafline.functions.geometry import CELLS_PER_DEGREE
 from leafline.operators.features import weather_at, with_cell
 from leafline.operators.phenology import WEEK_START, definite_reports
-from leafline.operators.skew import join_lookup, never_broadcast, salted_join
+from leafline.operators.skew import never_broadcast, salted_join
 from leafline.schemas import STAGE, VARIABLES
 from leafline.storage.scratch import materialize
 
@@ -87,7 +87,7 @@ def site_agreement(observations: DataFrame, min_peers: int = 3) -> DataFrame:
     ``min_peers`` and they are not tied. Peers' votes are the total less the site's own, so no pairs arise.
     """
     question = (*STAGE, "week_start", "lat_band", "lon_band")
-    votes = (
+    votes = materialize(
         definite_reports(observations)
         .selectExpr("*", WEEK_START, "floor(latitude) AS lat_band", "floor(longitude) AS lon_band")
         .groupBy(*question, "site_id")
@@ -96,7 +96,7 @@ def site_agreement(observations: DataFrame, min_peers: int = 3) -> DataFrame:
     )
     totals = votes.groupBy(*question).agg(F.expr("count(*) AS n_sites"), F.expr("sum(vote) AS balance"))
     return (
-        join_lookup(votes, totals.where(F.col("n_sites") > min_peers), question)
+        salted_join(votes, totals.where(F.col("n_sites") > min_peers), question)
         .withColumn("peers", F.expr("sign(balance - vote)"))
         .where("peers != 0")
         .groupBy("site_id")
@@ -134,10 +134,9 @@ def bilinear_site_weather(observations: DataFrame, weather: DataFrame) -> DataFr
     )
     corners = materialize(sites).withColumn("latitude", _centres_around("y"))
     corners = corners.withColumn("longitude", _centres_around("x"))
+    visits = with_cell(corners).selectExpr("site_id", "y", "x", "cell", "explode(visits) AS time")
     return (
-        with_cell(corners)
-        .selectExpr("site_id", "y", "x", "cell", "explode(visits) AS time")
-        .join(never_broadcast(weather_at(weather, corners)), ["cell", "time"], "left")
+        salted_join(visits, never_broadcast(weather_at(weather, corners)), ["cell", "time"], "left")
         .withColumn("weight", _nearness("lat", "y") * _nearness("lon", "x"))
         .groupBy("site_id", F.col("time").alias("observation_date"))
         .agg(*map(_weighted_mean, VARIABLES))

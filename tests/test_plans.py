@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.operators import cleaning, cube, features, grid_index, onsets, sites, weather
+from leafline.operators import cleaning, clusters, cube, features, grid_index, neighbours, onsets, sites, skew, weather
 from leafline.operators.skew import flag_last, join_lookup
 from leafline.sources.observations import bad_files, parse_observation_files, scan_observations
 from leafline.sources.tables import read_table
@@ -145,6 +145,39 @@ def test_a_salted_join_is_balanced_without_adaptive_execution(spark, hot_rows, c
     assert sum(tasks) == 60_000 and max(tasks) < 0.1 * 60_000
 
 
+SITE_JOBS = {
+    "bilinear": sites.bilinear_site_weather,
+    "nearest": lambda rows, _: neighbours.nearest_sites(rows),
+    "agreement": lambda rows, _: sites.site_agreement(rows),
+    "clusters": lambda rows, _: clusters.site_clusters(rows),
+}
+
+
+@pytest.mark.parametrize("name", SITE_JOBS)
+def test_a_city_of_sites_is_spread_at_each_join_without_adaptive_execution(spark, clean_weather, monkeypatch, name):
+    city = spark.range(18_000, numPartitions=8).selectExpr(
+        *("3L AS species_id", "371L AS phenophase_id", "1Y AS phenophase_status", "1L AS n_observations"),
+        *("int(id) AS site_id", "int(id) AS individual_id", "DATE '2020-03-01' AS observation_date"),
+        "float(30.01 + rand(1) * IF(id % 3 = 0, 0.001, 15)) AS latitude",
+        "float(-110.01 + rand(2) * IF(id % 3 = 0, 0.001, 30)) AS longitude",
+    )
+    salted_join, largest_shares = skew.salted_join, []
+
+    def measured(facts, lookup, keys, *options):
+        joined = salted_join(facts, lookup, keys, *options)
+        tasks = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+        if sum(tasks) >= 6000:
+            largest_shares.append(max(tasks) / sum(tasks))
+        return joined
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    for module in (skew, sites, neighbours):
+        monkeypatch.setattr(module, "salted_join", measured)
+    with _settings(spark, AT_SCALE | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        SITE_JOBS[name](city, clean_weather)
+    assert largest_shares and max(largest_shares) < 0.1
+
+
 def test_a_small_lookup_spares_its_facts_the_shuffle(spark, hot_rows):
     with _settings(spark, AT_SCALE):
         assert "hashpartitioning" not in _plan(onsets.onset_outliers(hot_rows))
