@@ -91,10 +91,13 @@ def clean_observations(records: DataFrame) -> DataFrame:
     return to_observations(latest_copies(records))
 
 
-def count_rule_failures(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, ``n_records`` and the array ``failures``: how many records break each rule."""
-    failures = ", ".join(f"sum(getbit(faults, {bit}))" for bit in range(len(RULE_LABELS)))
-    return checked.groupBy(*keys).agg(F.expr("count(*) AS n_records"), F.expr(f"array({failures}) AS failures"))
+def count_rule_failures(checked: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+    """Per key, ``n_records`` and the array ``failures``: how many records break each rule.
+
+    ``weight`` is SQL for the number of records that a row stands for.
+    """
+    failures = ", ".join(f"sum({weight} * getbit(faults, {bit}))" for bit in range(len(RULE_LABELS)))
+    return checked.groupBy(*keys).agg(F.expr(f"sum({weight}) AS n_records"), F.expr(f"array({failures}) AS failures"))
 
 
 def list_rule_failures(counts: DataFrame) -> DataFrame:
@@ -103,17 +106,17 @@ def list_rule_failures(counts: DataFrame) -> DataFrame:
     return counts.select("*", F.explode(by_label).alias("issue", "n")).where("n > 0").drop("failures")
 
 
-def validation_report(copies: DataFrame) -> DataFrame:
+def validation_report(copies: DataFrame, weight: str = "1") -> DataFrame:
     """How many of the ``latest_copies`` of each species and phenophase break each rule."""
-    return list_rule_failures(count_rule_failures(copies, STAGE)).drop("n_records")
+    return list_rule_failures(count_rule_failures(copies, STAGE, weight)).drop("n_records")
 
 
-def retention_summary(copies: DataFrame, keys: Sequence[str] = STAGE) -> DataFrame:
+def retention_summary(copies: DataFrame, keys: Sequence[str] = STAGE, weight: str = "1") -> DataFrame:
     """From ``latest_copies``: how many records were loaded, were unique and were kept."""
     return copies.groupBy(*keys).agg(
         F.expr("coalesce(sum(n_copies), 0) AS n_records"),
-        F.expr("count(*) AS n_unique"),
-        F.expr("count_if(faults = 0) AS n_kept"),
+        F.expr(f"coalesce(sum({weight}), 0) AS n_unique"),
+        F.expr(f"coalesce(sum({weight}) FILTER (WHERE faults = 0), 0) AS n_kept"),
     )
 
 
