@@ -21,6 +21,14 @@ def cell_id(lat: str, lon: str) -> Column:
     return F.expr(f"({row}) * {ROW_STRIDE} + {column}")
 
 
+def cell_centre(cell: str) -> dict[str, Column]:
+    """The columns ``lat`` and ``lon`` of the centre of the cell with this id."""
+    return {
+        "lat": F.expr(f"({cell} DIV {ROW_STRIDE} - {90 * CELLS_PER_DEGREE} + 0.5D) / {CELLS_PER_DEGREE}"),
+        "lon": F.expr(f"({cell} % {ROW_STRIDE} - {180 * CELLS_PER_DEGREE} + 0.5D) / {CELLS_PER_DEGREE}"),
+    }
+
+
 def block_id(cell: str, side: int) -> Column:
     """The square block of ``side`` cells that holds a cell, named by its south-west cell."""
     if side.bit_count() != 1:

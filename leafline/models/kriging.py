@@ -8,7 +8,9 @@ Per phenophase, an onset day is modelled as the sum of
 * a part of the cell's own with variance ``nugget``, and one of the plant's own with variance ``noise``.
 
 The map shows the line plus the field. Onsets are reduced to one mean per cell before any spatial
-step, so the lattice, not the number of plants, bounds every neighbourhood and matrix.
+step. The map is then solved in overlapping patches, which are blended so that no border shows. Every
+patch draws on every watched cell: on the near ones singly, and on the others in boxes that grow with
+their distance. That bounds each matrix, however many cells are watched.
 """
 
 import numpy as np
@@ -16,17 +18,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.geometry import EARTH_RADIUS_KM, ROW_STRIDE, block_id, blocks_within, cell_id, distance_km
+from leafline.functions.geometry import EARTH_RADIUS_KM, ROW_STRIDE, cell_centre, cell_id, distance_km
 from leafline.operators.features import onset_counts
-from leafline.operators.skew import broadcast_if_small, deal
+from leafline.operators.skew import balanced_join, broadcast_if_small, deal, never_broadcast
 from leafline.schemas import STAGE
 from leafline.storage.scratch import materialize
 
 # Covariance is measured between cells this many steps apart, northward and eastward.
-LAGS = (1, 2, 3, 5, 8, 13)
+LAGS = (1, 2, 3, 5, 8, 13, 21, 34, 55)
 RANGES_KM = (5, 10, 20, 40, 80, 160, 320)
 
+# Patches are centred on nodes this many cells apart. Each reaches as far as the next nodes.
+NODE_SPACING = 16
+
+# A patch sees the cells within this many of its node singly, and the others in boxes of these sides.
+NEAR_CELLS = 20
+BOX_SIDES = (1, 4, 16, 64, 256)
+
 _MAP = ["phenophase_id", "year"]
+_CARRIED = (*_MAP, "lat", "lon", "weight", "trend", "trend_variance")
+_AXES = {"north": f"(cell DIV {ROW_STRIDE})", "east": f"(cell % {ROW_STRIDE})"}
 
 
 def _trends(samples: DataFrame) -> DataFrame:
@@ -87,55 +98,144 @@ def _in_space(cells: pa.Table) -> np.ndarray:
     return EARTH_RADIUS_KM * np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
 
-def _krige_block(rows: pa.Table) -> pa.Table:
-    watched, targets = rows.filter(rows["n"].is_valid()), rows.filter(rows["n"].is_null())
-    field = variance = np.zeros(len(targets))
-    if len(targets):
-        sill, range_km, nugget, noise = (targets[name][0].as_py() for name in ("sill", "range_km", "nugget", "noise"))
-        here, there = _in_space(watched), _in_space(targets)
-        among, towards = (
-            sill * np.exp(-np.linalg.norm(here[:, None] - other, axis=2) / range_km) for other in (here, there)
+def _distances(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum(np.subtract.outer(here[:, axis], there[:, axis]) ** 2 for axis in range(3)))
+
+
+def _krige_patch(rows: pa.Table) -> pa.Table:
+    targets, boxes = rows.filter(rows["weight"].is_valid()), rows.filter(rows["weight"].is_null())
+    sill, range_km, nugget = (targets[name][0].as_py() for name in ("sill", "range_km", "nugget"))
+    here = _in_space(boxes)
+    km = _distances(here, _in_space(targets))
+    among, towards = sill * np.exp(-_distances(here, here) / range_km), sill * np.exp(-km / range_km)
+    weights = np.linalg.solve(among + np.diag(boxes["error"].to_numpy()), towards)
+    estimates = {
+        "field": boxes["residual"].to_numpy() @ weights,
+        "variance": np.maximum(sill + nugget - (weights * towards).sum(axis=0), 0),
+        "n_nearby": boxes["n_cells"].to_numpy() @ (km <= range_km),
+    }
+    return pa.table({name: targets[name] for name in _CARRIED} | estimates)
+
+
+def _boxes(cells: DataFrame) -> DataFrame:
+    """The watched cells in boxes of every ``side``, each as one sample at the weighted centre of its cells.
+
+    A box's ``error`` variance is that of its mean, plus the part of the field that varies within it.
+    """
+
+    def mean(value: str) -> str:
+        return f"sum({value} / error) / sum(1 / error)"
+
+    spread = " + ".join(f"{mean(f'{axis} * {axis}')} - pow({mean(axis)}, 2)" for axis in ("lat", "lon"))
+    spread_km = f"radians(sqrt(greatest({spread}, 0))) * {EARTH_RADIUS_KM}"
+    return (
+        cells.withColumn("side", F.explode(F.lit(list(BOX_SIDES))))
+        .groupBy(*_MAP, "side", *(F.expr(f"{sql} DIV side * side AS {axis}") for axis, sql in _AXES.items()))
+        .agg(
+            *(F.expr(f"{mean(name)} AS mean_{name}") for name in ("lat", "lon", "residual")),
+            F.expr(f"1 / sum(1 / error) + max(sill) * (1 - exp(-{spread_km} / max(range_km))) AS mean_error"),
+            F.expr("count(*) AS n_cells"),
         )
-        weights = np.linalg.solve(among + np.diag(nugget + noise / watched["n"].to_numpy()), towards)
-        field = watched["residual"].to_numpy() @ weights
-        variance = sill + nugget - (weights * towards).sum(axis=0)
-    return pa.table(
-        {name: targets[name] for name in (*_MAP, "lat", "lon")}
-        | {
-            "onset_doy": np.clip(targets["trend"].to_numpy() + field, 1, 366),
-            "stddev_days": np.sqrt(np.maximum(variance, 0)),
-            "n_cells_used": np.full(len(targets), len(watched), np.int32),
-        }
+        .withColumnsRenamed({f"mean_{name}": name for name in ("lat", "lon", "residual", "error")})
+    )
+
+
+def _boxes_of_patches(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each node, boxes that cover every watched cell once: of each side, those that no smaller side covers.
+
+    The boxes of one side cover a window of four by four *tiles* around the node, so tiles are the join key.
+    The widest window takes in the whole region of valid observations.
+    """
+
+    def tile(side: str) -> str:
+        return f"greatest(4 * {side}, {NODE_SPACING})"
+
+    def middle(axis: str, side: str) -> str:
+        return f"bigint(round(node_{axis} / {tile(side)}))"
+
+    def in_window(side: str) -> str:
+        reach = f"IF({side} = 1, {NEAR_CELLS}, 2 * {tile(side)})"
+        offsets = (f"{axis} - {middle(axis, side)} * {tile(side)}" for axis in _AXES)
+        return " AND ".join(f"{offset} BETWEEN -{reach} AND {reach} - 1" for offset in offsets)
+
+    windows = nodes.withColumn("side", F.explode(F.lit(list(BOX_SIDES))))
+    for axis in _AXES:
+        around = f"explode(sequence({middle(axis, 'side')} - 2, {middle(axis, 'side')} + 1))"
+        windows = windows.withColumn(f"tile_{axis}", F.expr(around))
+        boxes = boxes.withColumn(f"tile_{axis}", F.expr(f"{axis} DIV {tile('side')}"))
+    paired = never_broadcast(windows).join(boxes, [*_MAP, "side", "tile_north", "tile_east"])
+    return paired.where(f"{in_window('side')} AND (side = 1 OR NOT ({in_window('(side DIV 4)')}))")
+
+
+def krige(cells: DataFrame, targets: DataFrame) -> DataFrame:
+    """Simple kriging of the ``cells``' residuals, with their ``error`` variances, onto ``targets``.
+
+    Targets carry their covariance, their ``trend`` and its ``trend_variance``. Each lies in four patches,
+    whose estimates it blends with weights that fall smoothly to zero at the patches' edges.
+    """
+    shares = targets.withColumn("weight", F.lit(1.0))
+    for axis, sql in _AXES.items():
+        below = f"{sql} DIV {NODE_SPACING} * {NODE_SPACING}"
+        shares = shares.withColumn(f"node_{axis}", F.expr(f"explode(array({below}, {below} + {NODE_SPACING}))"))
+        nearness = F.expr(f"1 - abs({sql} + 0.5D - node_{axis}) / {NODE_SPACING}")
+        shares = shares.withColumn("weight", F.col("weight") * nearness * nearness * (3 - 2 * nearness))
+
+    patch = ["node_north", "node_east", *_MAP]
+    boxes = _boxes_of_patches(_boxes(cells), shares.select(*patch).distinct())
+    samples = boxes.select(*patch, "lat", "lon", "residual", "error", "n_cells")
+    patches = deal(shares.unionByName(samples, allowMissingColumns=True), *patch).groupBy(*patch)
+    carried = ", ".join(f"{name} {kind}" for name, kind in shares.select(*_CARRIED).dtypes)
+    solved = patches.applyInArrow(_krige_patch, f"{carried}, field DOUBLE, variance DOUBLE, n_nearby BIGINT")
+    return solved.groupBy(*_MAP, "lat", "lon").agg(
+        F.expr("least(greatest(sum(weight * (trend + field)), 1), 366) AS onset_doy"),
+        F.expr("sqrt(sum(weight * (trend_variance + variance))) AS stddev_days"),
+        F.expr("int(round(sum(weight * n_nearby))) AS n_cells_nearby"),
     )
 
 
-def krige(cells: DataFrame, targets: DataFrame, block_side: int = 16, margin: int = 8) -> DataFrame:
-    """Simple kriging of the ``cells``' residuals onto ``targets``, which carry their ``trend`` and covariance.
+def _estimated_warmth(places: DataFrame, winters: DataFrame) -> DataFrame:
+    """The ``warmth`` of each ``cell`` and ``year`` in ``places``, and the variance of its error, ``doubt``.
 
-    The targets of a block share one linear system over the cells within ``margin`` of the block.
+    Where it was not measured, it is a line in latitude plus the usual departures of the year and of the cell.
     """
-    watched = cells.select(
-        *_MAP, "lat", "lon", "n", "residual", F.explode(blocks_within("cell", block_side, margin)).alias("block")
+    slope, level = winters.selectExpr(
+        "coalesce(covar_pop(lat, warmth) / (var_pop(lat) + 0.01), 0) AS slope",
+        "coalesce(avg(warmth) - slope * avg(lat), 0) AS level",
+    ).first()
+    line = F.col("lat") * slope + level
+    departures = winters.withColumn("departure", F.col("warmth") - line)
+    # One row per calendar year.
+    years = F.broadcast(departures.groupBy("year").agg(F.expr("avg(departure) AS of_year")))
+    departures = departures.join(years, "year").withColumn("departure", F.expr("departure - of_year"))
+    habits = departures.groupBy("cell").agg(
+        F.expr("avg(departure) AS of_cell"), F.expr("var_samp(departure) AS scatter")
     )
-    rows = watched.unionByName(targets.withColumn("block", block_id("cell", block_side)), allowMissingColumns=True)
-    estimates = "onset_doy DOUBLE, stddev_days DOUBLE, n_cells_used INT"
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in rows.select(*_MAP, "lat", "lon").dtypes), estimates])
-    return deal(rows, "block", *_MAP).groupBy("block", *_MAP).applyInArrow(_krige_block, schema)
+    between, within = habits.selectExpr("coalesce(var_pop(of_cell), 0)", "coalesce(avg(scatter), 1)").first()
+    known = places.join(winters.select("cell", "year", "warmth"), ["cell", "year"], "left")
+    known = known.join(years, "year", "left").join(habits, "cell", "left").withColumns(cell_centre("cell"))
+    doubt = F.nvl2("warmth", F.lit(0.0), F.nvl2("of_cell", F.lit(within), F.lit(within + between)))
+    warmth = F.coalesce("warmth", line + F.expr("coalesce(of_year, 0) + coalesce(of_cell, 0)"))
+    return known.select("cell", "year", "lat", "lon", warmth.alias("warmth"), doubt.alias("doubt"))
 
 
-def kriged_onset_surface(onsets: DataFrame, winters: DataFrame) -> DataFrame:
-    """Per phenophase and year with onsets, a map over that year's cells in ``weather.late_winter_weather``.
+def kriged_onset_surface(onsets: DataFrame, winters: DataFrame, land: DataFrame) -> DataFrame:
+    """Per phenophase and year with onsets, a map over all ``land`` cells, from ``weather.late_winter_weather``.
 
     ``onset_doy`` is the day expected of an average species, ``stddev_days`` the uncertainty of that
-    expectation, and ``n_cells_used`` the number of watched cells it draws on. Far from all of them,
-    the map follows warmth alone and the uncertainty is at its greatest.
+    expectation, and ``n_cells_nearby`` about how many watched cells lie within the field's range. Far from
+    all of them, the map follows warmth alone and the uncertainty is at its greatest. Where a cell's warmth is
+    not known that year it is estimated, so its onsets weigh less and its own day is less certain.
     """
     winters = materialize(winters.withColumn("cell", cell_id("lat", "lon")))
-    samples = materialize(onset_counts(onsets).join(winters, ["cell", "year"]))
+    land, counts = materialize(land.select(cell_id("lat", "lon").alias("cell"))), materialize(onset_counts(onsets))
+    years = [year for (year,) in counts.select("year").distinct().collect()]
+    mapped = land.withColumn("year", F.explode(F.lit(years).cast("ARRAY<INT>")))
+    warmths = materialize(_estimated_warmth(mapped.union(counts.select("cell", "year")).distinct(), winters))
+    samples = materialize(counts.join(warmths, ["cell", "year"]))
     cells = materialize(
-        samples.join(broadcast_if_small(materialize(_trends(samples))), list(STAGE))
+        balanced_join(samples, materialize(_trends(samples)), STAGE)
         .withColumn("unexplained", F.expr("onset_doy - intercept - slope * warmth - offset"))
-        .groupBy(*_MAP, "cell", "lat", "lon", "slope", "intercept")
+        .groupBy(*_MAP, "cell", "lat", "lon", "slope", "intercept", "doubt")
         .agg(
             F.expr("sum(n) AS n"),
             F.expr("sum(n * unexplained) / sum(n) AS residual"),
@@ -143,7 +243,12 @@ def kriged_onset_surface(onsets: DataFrame, winters: DataFrame) -> DataFrame:
         )
     )
     maps = cells.select(*_MAP, "slope", "intercept").distinct().join(fit_covariance(cells), "phenophase_id")
-    targets = winters.join(broadcast_if_small(materialize(maps)), "year").selectExpr(
-        *_MAP, "cell", "lat", "lon", "intercept + slope * warmth AS trend", "sill", "range_km", "nugget", "noise"
+    maps = broadcast_if_small(materialize(maps))
+    cells = cells.join(maps.drop("slope", "intercept"), _MAP)
+    targets = warmths.join(land, "cell").join(maps, "year").selectExpr(
+        *_MAP,
+        *("cell", "lat", "lon", "sill", "range_km", "nugget"),
+        "intercept + slope * warmth AS trend",
+        "slope * slope * doubt AS trend_variance",
     )
-    return krige(cells, targets)
+    return krige(cells.withColumn("error", F.expr("nugget + noise / n + slope * slope * doubt")), targets)

@@ -6,13 +6,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from leafline.functions.geometry import KM_PER_DEGREE
+from leafline.functions.geometry import KM_PER_DEGREE, ROW_STRIDE, cell_centre
 from leafline.models import censoring, climate, kriging, status
 from leafline.operators.phenology import plant_onsets
 from leafline.plans import training
 from leafline.queries import models
 from leafline.queries.landing import Landing
 from leafline.schemas import OBSERVATION_KEY, STAGE
+from leafline.storage.scratch import materialize
 from leafline.storage.table import Table
 from tests.builders import centres
 from tests.compare import assert_same_rows, rows_of
@@ -108,29 +109,39 @@ def test_unseen_species_borrow_the_shared_curve_and_unseen_phenophases_get_one_h
     assert set(predictions.p_yes[~seen]) == {0.5}
 
 
-def test_importance_finds_the_measure_that_decides(spark):
-    days = spark.range(4000, numPartitions=2).selectExpr(
-        "id % 2 AS species_id",
+def test_the_status_model_does_not_depend_on_how_groups_are_sharded(odd_days):
+    def predictions(shard_rows):
+        model = materialize(status.fit_status_model(odd_days, shard_rows=shard_rows))
+        return status.predict(odd_days, model).select(*OBSERVATION_KEY, "p_yes")
+
+    assert_same_rows(predictions(60), predictions(10**9), 1e-5)
+
+
+def test_importance_finds_the_measure_and_the_window_that_decide(spark):
+    days = spark.range(6000, numPartitions=2).selectExpr(
+        "id % 3 AS species_id",
         "371L AS phenophase_id",
         "int(id) AS observation_id",
         "date_add(DATE '2020-01-01', int(rand(1) * 365)) AS observation_date",
         "rand(2) * 900 AS gdd_sum",
         "bigint(rand(3) * 100) AS chill_days",
-        "rand(4) * 20 AS tmean_7",
-        "rand(5) * 100 AS ppt_30",
-        "tinyint(IF(species_id = 0, gdd_sum > 400, ppt_30 > 50)) AS phenophase_status",
+        *(f"rand({days}) * 20 AS tmean_{days}" for days in (30, 90)),
+        "(tmean_30 + rand(4) * 20) / 2 AS tmean_7",
+        *(f"rand({days + 1}) * 3 * {days} AS ppt_{days}" for days in status.WINDOWS),
+        "tinyint(array(gdd_sum > 400, ppt_30 > 45, tmean_30 > 10)[species_id]) AS phenophase_status",
     )
-    model = status.fit_status_model(days.where("observation_id < 3000"))
-    ranked = status.measure_importance(days.where("observation_id >= 3000"), model).toPandas()
+    model = status.fit_status_model(days.where("observation_id < 4500"))
+    ranked = status.measure_importance(days.where("observation_id >= 4500"), model).toPandas()
     first = ranked[ranked.importance_rank == 1]
-    assert dict(zip(first.species_id, first.measure, strict=True)) == {0: "gdd_sum", 1: "ppt_30"}
+    assert dict(zip(first.species_id, first.measure, strict=True)) == {0: "gdd_sum", 1: "ppt_30", 2: "tmean_30"}
     assert first.mse_increase.min() > 0.1 and ranked[ranked.importance_rank > 1].mse_increase.abs().max() < 0.01
 
 
 def test_warmth_matters_most_in_the_sample(spark, sample_dir):
     ranked = models.weather_driver_importance(spark, sample_dir).toPandas()
-    assert all(sorted(ranks) == [1, 2, 3, 4, 5] for _, ranks in ranked.groupby(list(STAGE)).importance_rank)
+    assert all(sorted(ranks) == list(range(1, 9)) for _, ranks in ranked.groupby(list(STAGE)).importance_rank)
     assert ranked.groupby("measure").mse_increase.mean().idxmax() == "gdd_sum"
+    assert "day_of_year" not in set(ranked.measure)
 
 
 def test_onset_map(spark, sample_sql, tmp_path):
@@ -240,16 +251,49 @@ def test_kriging_recovers_a_smooth_field_and_knows_where_it_is_unsure(spark):
         longitude=plants.lon,
         onset_doy=np.round(plants.day + 30 * (species - 1.5) + rng.normal(0, 3, len(plants))),
     )[[*STAGE, "year", "latitude", "longitude", "onset_doy"]]
-    surface = kriging.kriged_onset_surface(spark.createDataFrame(onsets), spark.createDataFrame(winters))
+    surface = kriging.kriged_onset_surface(*map(spark.createDataFrame, (onsets, winters, winters[["lat", "lon"]])))
     cells = surface.toPandas().merge(truth).assign(error=lambda cells: cells.onset_doy - cells.day)
 
     assert len(cells) == len(truth)
-    between, far = cells[~cells.watched & (cells.east < 100)], cells[cells.n_cells_used == 0]
+    between, far = cells[~cells.watched & (cells.east < 100)], cells[cells.n_cells_nearby == 0]
     assert between.error.abs().mean() < between.field.abs().mean() / 2
     assert (between.error.abs() < 2 * between.stddev_days).mean() > 0.9
     assert cells[cells.watched].stddev_days.mean() < between.stddev_days.mean() < far.stddev_days.min()
 
 
+def test_a_map_from_sparse_samples_has_no_seams_and_no_holes(spark):
+    rng = np.random.default_rng(5)
+    north, east = np.indices((96, 96)).reshape(2, -1)
+    land = pd.DataFrame({"lat": (960 + north + 0.5) / 24, "lon": (-2400 + east + 0.5) / 24})
+    day = 120 + 12 * np.sin(north / 25) + 12 * np.cos(east / 30)
+    winters = land.assign(year=np.int32(2021), warmth=3 - north / 50)
+    onsets = land.assign(species_id=1, phenophase_id=371, year=np.int32(2021), onset_doy=day.round())
+    onsets = onsets.rename(columns={"lat": "latitude", "lon": "longitude"}).iloc[rng.choice(len(land), 65)]
+    unmeasured = (abs(north - 40) < 3) & (abs(east - 40) < 3)
+    tables = map(spark.createDataFrame, (onsets, winters[~unmeasured], land))
+    surface = kriging.kriged_onset_surface(*tables).toPandas().sort_values(["lat", "lon"])
+
+    assert surface[["lat", "lon"]].to_numpy().tolist() == land.to_numpy().tolist()
+    mapped = surface.onset_doy.to_numpy().reshape(96, 96)
+    steps = np.abs(np.hstack([np.diff(mapped, axis=0), np.diff(mapped.T, axis=0)]))
+    across = np.arange(1, 96) % kriging.NODE_SPACING == 0
+    assert steps[across].mean() < 1.2 * steps[~across].mean() and steps[across].max() < 1
+    assert np.abs(mapped.ravel() - day).mean() < 1.5
+
+
+def test_every_patch_draws_on_every_watched_cell_exactly_once(spark):
+    cells = spark.range(3000).selectExpr(
+        *("371 AS phenophase_id", "2021 AS year", "0D AS residual", "1D AS error", "1D AS sill", "20 AS range_km"),
+        f"(2745 + pmod(hash(id), 600)) * {ROW_STRIDE}L + 1323 + pmod(hash(id, 1), 1392) AS cell",
+    )
+    node = f"DIV {kriging.NODE_SPACING} * {kriging.NODE_SPACING}"
+    corners = (f"cell DIV {ROW_STRIDE} {node} AS node_north", f"cell % {ROW_STRIDE} {node} AS node_east")
+    nodes = cells.limit(200).selectExpr("phenophase_id", "year", *corners).distinct()
+    boxes = kriging._boxes_of_patches(kriging._boxes(cells.withColumns(cell_centre("cell"))), nodes)
+    patches = boxes.groupBy("node_north", "node_east").agg(F.sum("n_cells"), F.count("*")).collect()
+    assert len(patches) == nodes.count() and all(n_cells == 3000 and n_boxes < 500 for *_, n_cells, n_boxes in patches)
+
+
 def test_the_kriged_surface_covers_every_cell_and_follows_the_onsets(spark, sample_sql):
     surface = models.kriged_onset_surface(spark, sample_sql.data_dir).toPandas()
     onsets = sample_sql.query(ONSETS_ON_LAND, "placed_onsets", "weather_days").to_pandas()
