@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leafline.operators.catalog import lookup_species
 from leafline.plans import cubes, labels, layouts
 from leafline.plans.refresh import Warehouse
+from leafline.plans.weather_store import WeatherStore
 from leafline.schemas import DEFAULT_RESOLUTION
 from leafline.session import get_session
 from leafline.sources import folders
@@ -58,7 +59,8 @@ def _labels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _unpack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Unpack the weather archives of data roots into new data roots."""
     archives = folders.weather_files(spark, args.roots)
-    return cubes.extract_weather_archives(archives, args.output_dir, Reporter(strict=args.strict))
+    reporter = Reporter(f"{args.output_dir}/_reports", args.strict)
+    return cubes.extract_weather_archives(archives, args.output_dir, reporter)
 
 
 def _cube(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -69,6 +71,13 @@ def _cube(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.read()
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a store of cubes up to date with the archives and grids of data roots, in every variable found."""
+    store, files = WeatherStore(spark, args.output_dir, args.strict), folders.weather_files(spark, args.roots)
+    store.sync(files, files, args.variables, DECODERS[args.grid_format])
+    return store.read()
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the files and archives of data roots into stored labels and weather, and update their join."""
     warehouse = Warehouse.at(spark, args.output_dir, args.strict)
@@ -94,12 +103,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_search, "root", "text")
     query = command(_query, "name", "data_dir")
     query.add_argument("--output-dir", help="where a query that stores tables keeps them")
-    jobs = {run: command(run, "roots", "output_dir") for run in (_labels, _unpack, _cube, _refresh)}
+    jobs = {run: command(run, "roots", "output_dir") for run in (_labels, _unpack, _cube, _sync, _refresh)}
     for sub in (query, *jobs.values()):
         sub.add_argument("--strict", action="store_true", help="fail on bad input instead of reporting it")
-    for sub in (jobs[_cube], jobs[_refresh]):
+    for sub in (jobs[_cube], jobs[_sync], jobs[_refresh]):
         sub.add_argument("--grid-format", choices=list(DECODERS), default="netcdf")
     jobs[_cube].add_argument("--resolution", default=DEFAULT_RESOLUTION)
+    jobs[_sync].add_argument("--variables", nargs="+", metavar="NAME")
     return parser
 
 

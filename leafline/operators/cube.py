@@ -89,6 +89,29 @@ def weather_cube(index: DataFrame, variables: Sequence[str] = VARIABLES, by_plac
     return to_cells(grids.repartition(*FOOTPRINT, "py") if by_place else grids, variables)
 
 
+def cube_of_all_variables(index: DataFrame) -> DataFrame:
+    """Per day and cell of one resolution: the sorted ``vars`` that have a grid, and their ``cell_values``."""
+    slot = ("date", *FOOTPRINT, "var")
+    grids = standard_grids(index).select(*slot, *EDITION_ORDER, "py", "lat", "lon", "band1")
+    aligned = (
+        dedup_keep_last(grids.repartition("date", *FOOTPRINT), slot, EDITION_ORDER)
+        .groupBy("date", *FOOTPRINT, "py")
+        .agg(
+            F.expr("first(lat) AS lat"),
+            F.expr("first(lon) AS lon"),
+            F.expr("sort_array(collect_list(struct(var, band1))) AS bands"),
+        )
+    )
+    return (
+        aligned.selectExpr("* EXCEPT (lat)", "size(lon) AS width", "posexplode(lat) AS (i, lat)")
+        .selectExpr("* EXCEPT (lon)", "posexplode(lon) AS (j, lon)")
+        .selectExpr(
+            *("date AS time", "lat", "lon", "py", "bands.var AS vars"),
+            "transform(bands, band -> nanvl(band.band1[i * width + j], float(NULL))) AS cell_values",
+        )
+    )
+
+
 def chunk_by_time(rows: DataFrame, days: int = 30) -> DataFrame:
     """Add ``chunk``, which numbers each season's runs of ``days`` distinct dates from 0.
 

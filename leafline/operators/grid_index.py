@@ -1,5 +1,7 @@
 """The index of grid files, and what it tells about the state of the weather store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,9 +41,11 @@ def unexpected_names(files: DataFrame) -> DataFrame:
     return misnamed.selectExpr("path", "'bad_name' AS status")
 
 
-def cube_files(index: DataFrame, resolution: str = DEFAULT_RESOLUTION) -> DataFrame:
-    """The index rows that a cube is made from: one resolution, and the standard variables."""
-    return index.where((F.col("resolution") == resolution) & F.col("var").isin(*VARIABLES))
+def cube_files(
+    index: DataFrame, resolution: str = DEFAULT_RESOLUTION, variables: Sequence[str] = VARIABLES
+) -> DataFrame:
+    """The index rows that a cube is made from: one resolution, and some variables."""
+    return index.where((F.col("resolution") == resolution) & F.col("var").isin(*variables))
 
 
 def select_season(index: DataFrame, py: int) -> DataFrame:
@@ -49,8 +53,8 @@ def select_season(index: DataFrame, py: int) -> DataFrame:
     return index.where(F.col("py") == py)
 
 
-def audit_grid_files(files: DataFrame) -> DataFrame:
-    """Give each file a ``status`` and count the cells of those that are usable.
+def audit_grid_files(files: DataFrame, *carried: str) -> DataFrame:
+    """Give each file a ``status`` and count the cells of those that are usable. ``carried`` columns pass through.
 
     The status is the first that applies of ``overlooked``, ``bad_name``, ``unreadable``,
     ``bad_shape``, ``superseded`` (a later usable edition exists) and ``ok``.
@@ -65,12 +69,13 @@ def audit_grid_files(files: DataFrame) -> DataFrame:
     judged = grid_file_keys(files.withColumn("listed", is_listed(GRID_SUFFIX))).selectExpr(
         *slot,
         *EDITION_ORDER,
+        *carried,
         fault,
         "IF(fault IS NULL, bigint(size(band1)), NULL) AS n_cells",
         "IF(fault IS NULL, bigint(size(filter(band1, value -> value IS NULL OR isnan(value)))), NULL) AS n_missing",
     )
     return flag_last(judged, (*slot, "fault"), EDITION_ORDER).selectExpr(
-        "path", "coalesce(fault, IF(is_last, 'ok', 'superseded')) AS status", "n_cells", "n_missing"
+        "path", "coalesce(fault, IF(is_last, 'ok', 'superseded')) AS status", "n_cells", "n_missing", *carried
     )
 
 

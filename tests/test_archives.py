@@ -10,11 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from leafline.plans.cubes import extract_weather_archives
 from leafline.queries import downloads, features, grids
 from leafline.sources.archives import unpack_archives
 from leafline.sources.grids import decode_netcdf, decode_npz, grid_arrays
+from leafline.storage.table import Table
 from tests import builders as build
 from tests.compare import PlainSql, assert_same_rows, rows_of
+from tests.stops import stopped_before_publishing
 
 
 def _open(archive: dict) -> dict:
@@ -56,7 +59,13 @@ def merged_cube(sql, batch) -> pa.Table:
 
 
 def _files_under(folder: Path) -> dict[str, bytes]:
-    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    """All files but those of the job's own tables."""
+    files = {str(path.relative_to(folder)): path for path in folder.rglob("*") if path.is_file()}
+    return {name: path.read_bytes() for name, path in files.items() if not name.startswith("_")}
+
+
+def _write_times(folder: Path, pattern: str) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern)}
 
 
 def test_extraction_writes_every_sound_grid_and_a_second_run_the_same(spark, sql, opened, tmp_path):
@@ -99,6 +108,51 @@ def test_a_revised_grid_takes_the_name_and_the_earlier_one_is_kept(spark, tmp_pa
     assert _files_under(tmp_path / "t1/weather/grids/4km") == {"x.nc": b"second", earlier: b"first"}
 
 
+def test_a_finished_archive_is_not_opened_again_until_its_grid_goes_missing(spark, tmp_path):
+    def extract(**contents):
+        archives = [build.archive(f"{name}.zip", content) for name, content in contents.items()]
+        results = extract_weather_archives(build.frame(spark, "weather_archives", archives), str(tmp_path))
+        return rows_of(results, "status")
+
+    folder, x, y = tmp_path / "t1/weather/grids/4km", build.zipped({"x.nc": b"x"}), build.zipped({"y.nc": b"y"})
+    extract(b=x, d=y)
+    (folder / "y.nc").unlink()
+    assert extract(b=b"would fail if it were opened", d=y) == [("ok",), ("ok",)]
+    assert _files_under(folder) == {"x.nc": b"x", "y.nc": b"y"}
+
+    # An earlier archive does not take the name of a finished grid, and a later one does.
+    extract(a=build.zipped({"x.nc": b"old"}), b=x, d=y, e=build.zipped({"y.nc": b"new"}))
+    files = _files_under(folder)
+    assert (files["x.nc"], files["y.nc"], sorted(files.values())) == (b"x", b"new", [b"new", b"old", b"x", b"y"])
+
+
+def test_the_weather_store_holds_the_newest_grids_across_a_stop_and_a_second_run(spark, sql, opened, tmp_path):
+    sound = sorted((a for a in opened if a["status"] == "ok"), key=lambda a: (a["landed_at"], a["path"]))
+    newest = {(a["tile"], a["resolution"], a["member"]): a for a in sound}.values()
+    members = [a | grid_arrays(a["grid"], decode_npz) | {"file_name": a["member"]} for a in newest]
+    given = PlainSql(members=build.arrow_table("grid_files", members), files=sql.result("grid_files"))
+    together = PlainSql(grid_files=given.query("FROM files UNION ALL BY NAME FROM members"))
+    statement = """
+        SELECT resolution, time, lat, lon, year(time + INTERVAL 7 MONTH)::INT AS py,
+            list(var ORDER BY var) AS vars, list(value ORDER BY var) AS cell_values
+        FROM label_grid_cells GROUP BY ALL"""
+    expected = together.query(statement, "label_grid_cells")
+
+    with stopped_before_publishing("cubes/4km"):
+        grids.sync_weather_store(spark, sql.data_dir, str(tmp_path))
+    stored = grids.sync_weather_store(spark, sql.data_dir, str(tmp_path))
+    assert_same_rows(stored.toArrow().cast(expected.schema), expected)
+    written = _write_times(tmp_path, "*.nc") | _write_times(tmp_path / "cubes", "*")
+    grids.sync_weather_store(spark, sql.data_dir, str(tmp_path))
+    assert _write_times(tmp_path, "*.nc") | _write_times(tmp_path / "cubes", "*") == written
+
+    reports = [path.parent for path in (tmp_path / "reports").rglob("versions")]
+    reported = [item for report in reports for item, *_ in rows_of(Table(spark, report).read())]
+    unusable = "SELECT path FROM audit_grid_files WHERE status IN ('bad_name', 'unreadable', 'bad_shape')"
+    unusable = together.query(unusable, "audit_grid_files")["path"].to_pylist()
+    assert sorted(reported) == sorted(unusable + [a["path"] for a in opened if a["status"] != "ok"])
+
+
 def test_extraction_failures(spark, sql, opened):
     failed = [(a["tile"], a["resolution"], a["status"]) for a in opened if a["status"] != "ok"]
     assert rows_of(grids.extraction_failures(spark, sql.data_dir)) == sorted({(*f, failed.count(f)) for f in failed})

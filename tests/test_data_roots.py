@@ -90,6 +90,21 @@ def test_refresh_builds_a_warehouse_from_nothing(spark, roots, tmp_path):
     assert rows_of(result, "observation_id", "gdd_sum", "tmean_7") == [(1, 10, 15), (2, 10, 15), (3, 10, 15)]
 
 
+def test_syncing_a_store_finds_every_variable_or_takes_those_asked_for(spark, tmp_path):
+    files = [build.archive_of(build.grid_file(FIRST_OF_SEASON, "vpd", 7)), build.grid_file(FIRST_OF_SEASON, "ppt", 2)]
+    command = ["sync", build.write_roots(tmp_path, files), str(tmp_path / "store"), "--grid-format", "npz"]
+    for options, expected in (([], (["ppt", "vpd"], [2, 7])), (["--variables", "vpd"], (["vpd"], [7]))):
+        cli.main(command + options)
+        assert rows_of(Table(spark, tmp_path / "store/cubes/4km").read(), "vars", "cell_values") == [expected]
+
+
+def test_a_season_can_hold_other_variables(spark):
+    files = [build.grid_file(FIRST_OF_SEASON, var, value) for var, value in (("vpd", 7), ("ppt", 2), ("tmax", 9))]
+    index = cubes.index_weather(build.frame(spark, "grid_files", files))
+    season = cubes.load_weather_season(index, 2021, variables=["vpd", "ppt"])
+    assert rows_of(season.drop("time", "lat", "lon", "chunk")) == [(7, 2)]
+
+
 def test_search(spark, roots, capsys):
     cli.main(["search", roots.replace("t*", "t1"), "MAPLE ac"])
     assert "red maple (Acer rubrum)" in capsys.readouterr().out

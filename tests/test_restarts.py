@@ -8,9 +8,10 @@ from leafline.operators import cleaning, cube
 from leafline.operators.features import observation_weather
 from leafline.operators.grid_index import index_weather
 from leafline.operators.weather import clean_weather
-from leafline.plans import catalogs, cubes, labels, layouts
+from leafline.plans import catalogs, cubes, labels, layouts, refresh
 from leafline.plans.refresh import Warehouse
 from leafline.sources.grids import decode_npz
+from leafline.storage.reports import Reporter
 from leafline.storage.table import Table
 from tests import builders as build
 from tests.compare import assert_same_rows, rows_of
@@ -100,6 +101,32 @@ def test_a_cube_build_skips_finished_seasons_until_their_files_change(spark, tmp
     assert rows_of(table.read(), "py", "ppt", "tmax") == [(2019, 1, None), (2020, 1, 2), (2021, 1, None)]
 
 
+def test_the_cube_report_survives_a_restart_and_vanished_seasons_leave(spark, tmp_path):
+    table, reporter = layouts.season_table(spark, tmp_path / "cube"), Reporter(str(tmp_path / "reports"))
+    sound = [build.grid_file(date(year, 1, 1), "ppt", 1) for year in (2019, 2020)]
+    broken = [build.grid_file(date(year, 1, 1), "tmax", 1) | {"lat": None} for year in (2019, 2020)]
+
+    def build_from(*grids):
+        cubes.build_weather_cube(_index(spark, *grids), table, reporter=reporter)
+        return rows_of(table.read(), "py"), rows_of(Table(spark, tmp_path / "reports/unused_grids").read(), "path")
+
+    with stopped_before_publishing("cube", after=1):
+        build_from(*sound, *broken)
+    assert build_from(*sound, *broken) == ([(2019,), (2020,)], [(grid["path"],) for grid in broken])
+    assert build_from(sound[1], broken[1]) == ([(2020,)], [(broken[1]["path"],)])
+
+
+def test_one_revised_grid_rewrites_only_its_month_and_region(spark, tmp_path):
+    table = layouts.revisable_cube(spark, tmp_path / "cube")
+    east = build.grid_file(date(2020, 1, 1), "ppt", 1, lon=build.centres(-1900, 1), tile="t2")
+    months = [build.grid_file(date(2020, month, 1), "ppt", 1) for month in (1, 2, 3)]
+    table.overwrite(cube.weather_cube(_index(spark, east, *months)))
+    before = set(table.read().inputFiles())
+    cubes.merge_weather_revisions(_archives(spark, build.grid_file(date(2020, 1, 1), "ppt", 5)), table, decode_npz)
+    assert (len(before), len(before & set(table.read().inputFiles()))) == (4, 3)
+    assert rows_of(table.read(), "ppt") == [(1,), (1,), (1,), (5,)]
+
+
 def test_a_weather_merge_leaves_unchanged_seasons_alone(spark, tmp_path):
     table = layouts.season_table(spark, tmp_path / "cube")
     same, day = build.grid_file(date(2019, 1, 1), "ppt", [1, 2]), date(2020, 1, 1)
@@ -136,3 +163,41 @@ def test_a_refresh_skips_finished_stages_and_catches_up_on_all_it_missed(spark,
     assert untouched and warehouse.joined.read({(5, 0)}).inputFiles() == untouched
     rebuilt = observation_weather(warehouse.observations.read(), clean_weather(warehouse.cube.read()))
     assert_same_rows(warehouse.joined.read(), rebuilt)
+
+
+def test_a_refresh_recomputes_only_the_rows_that_new_weather_can_reach(spark, tmp_path, monkeypatch):
+    days = [date(2019, 3, 1), date(2020, 2, 29), date(2020, 3, 1), date(2020, 12, 31), date(2021, 1, 1)]
+    records = [build.record(k, observation_id=k, **build.on(day)) for k, day in enumerate(days)]
+    records.append(build.record(9, observation_id=9, latitude=30))
+    southern = {"lat": build.centres(720, 1), "tile": "t2"}
+    grids = [build.grid_file(days[2], "tmax", 20), build.grid_file(days[2], "tmin", 10)]
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    warehouse.initialise(_observations(spark, *records), cube.weather_cube(_index(spark, *grids)))
+    recomputed = []
+
+    def noting(stale, weather):
+        recomputed[:] = [k for (k,) in rows_of(stale, "observation_id")]
+        return observation_weather(stale, weather)
+
+    def land(*grids):
+        warehouse.refresh(_files(spark), _archives(spark, *grids), decode_npz)
+        rebuilt = observation_weather(warehouse.observations.read(), clean_weather(warehouse.cube.read()))
+        assert_same_rows(warehouse.joined.read(), rebuilt)
+        return recomputed
+
+    monkeypatch.setattr(refresh, "observation_weather", noting)
+    later = date(2030, 1, 1)
+    # Of two days after all observations, only the first weather of the southern cell changes a row.
+    assert land(build.grid_file(later, "ppt", 1), build.grid_file(later, "ppt", 1, **southern)) == [9]
+    blanked = build.grid_file(later, "ppt", -9999, landed_at=datetime(2031, 1, 1), **southern)
+    assert land(build.grid_file(days[2], "tmax", 30), blanked) == [2, 3, 9]
+
+
+def test_a_refresh_opens_a_file_only_when_it_lands(spark, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path), strict=True)
+    first = build.observation_file([build.report()])
+    warehouse.refresh(_files(spark, first), _archives(spark), decode_npz)
+    second = build.observation_file([build.report(observation_id=2)], "2021.json")
+    files = _files(spark, first | {"content": b"would fail if it were parsed"}, second)
+    assert warehouse.refresh(files, _archives(spark), decode_npz) == ["observations", "joined"]
+    assert rows_of(warehouse.joined.read(), "observation_id") == [(1,), (2,)]
