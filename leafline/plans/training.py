@@ -7,9 +7,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.models import onset_map, status
+from leafline.models import forecast, onset_map, status
 from leafline.operators.weather import late_winter_weather
-from leafline.plans.layouts import year_table
+from leafline.plans.layouts import forecast_table, year_table
 from leafline.storage.reports import LENIENT, Reporter
 from leafline.storage.scratch import materialize
 from leafline.storage.table import Table
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def _report(reporter: Reporter, name: str, evaluation: DataFrame) -> None:
-    """Keep and log an evaluation, which has one row per year or fold."""
+    """Keep and log an evaluation, which has a few rows per year or fold."""
     for row in sorted(reporter.keep(name, evaluation).collect()):
         log.info("%s: %s", name, row.asDict())
 
@@ -68,3 +68,11 @@ def predict_onset_map(onsets: DataFrame, weather: DataFrame, output_dir: str, ho
     table = year_table(onsets.sparkSession, f"{output_dir}/map")
     table.overwrite(onset_map.predict_onsets(model, winters).drop("warmth"), {"model": model_dir})
     return table.read()
+
+
+def forecast_spring_arrival(weather: DataFrame, output_dir: str) -> DataFrame:
+    """Store the forecasts of spring as ``{output_dir}/forecasts``, and report their error per year and issue day."""
+    table = forecast_table(weather.sparkSession, f"{output_dir}/forecasts")
+    table.overwrite(forecast.forecast_spring_arrival(weather))
+    _report(Reporter(f"{output_dir}/reports"), "forecast_error", forecast.forecast_errors(table.read()))
+    return table.read()

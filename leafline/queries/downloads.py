@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafline.operators import backfill, catalog, profiling
 from leafline.plans import catalogs, downloads
-from leafline.queries.landing import Landing, output_or_scratch
+from leafline.queries.landing import Landing, output_or_scratch, reporter_in
 from leafline.storage.reports import Reporter
 from leafline.storage.table import Table
 
@@ -43,10 +43,13 @@ def check_species_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.request_progress(table("observation_requests"), table("species_catalog"), stored)
 
 
-def plan_observation_downloads(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def plan_observation_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """List the requested species-years that are not stored yet, with the date window to fetch for each."""
     names = ("observation_requests", "species_catalog", "observation_records", "observation_files")
-    return downloads.plan_observation_downloads(*map(Landing(spark, data_dir).table, names), Reporter(strict=strict))
+    tables = map(Landing(spark, data_dir).table, names)
+    return downloads.plan_observation_downloads(*tables, reporter_in(spark, output_dir, strict))
 
 
 def daily_slots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,14 @@
 The grids inside the landing table ``weather_archives`` are NumPy archives.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.operators import cube, grid_index
-from leafline.plans import cubes, layouts
-from leafline.queries.landing import Landing, output_or_scratch
+from leafline.plans import cubes, layouts, weather_store
+from leafline.queries.landing import Landing, output_or_scratch, reporter_in
+from leafline.schemas import VARIABLES
 from leafline.sources import archives
 from leafline.sources.grids import decode_npz
 from leafline.storage.reports import Reporter
@@ -15,8 +18,9 @@ from leafline.storage.reports import Reporter
 
 def extract_weather_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the grid file from every downloaded archive, counting bad archives instead of stopping."""
-    landed = Landing(spark, data_dir).files("weather_archives")
-    return cubes.extract_weather_archives(landed, output_or_scratch(spark, output_dir)).drop("grid_path")
+    landed, folder = Landing(spark, data_dir).files("weather_archives"), output_or_scratch(spark, output_dir)
+    results = cubes.extract_weather_archives(landed, folder, Reporter(f"{folder}/_reports"))
+    return results.select("archive", "status", "member", "n_bytes", "sha256")
 
 
 def extraction_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +28,10 @@ def extraction_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.extraction_failures(archives.inspect_archives(Landing(spark, data_dir).table("weather_archives")))
 
 
-def index_weather(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def index_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Index the grid files of every resolution by day, variable and season, from their names alone."""
-    index = cubes.index_weather(Landing(spark, data_dir).table("grid_files"), None, Reporter(strict=strict))
-    return index.select(*grid_index.INDEX_COLUMNS)
+    files = Landing(spark, data_dir).table("grid_files")
+    return cubes.index_weather(files, None, reporter_in(spark, output_dir, strict)).select(*grid_index.INDEX_COLUMNS)
 
 
 def audit_grid_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +60,17 @@ def compare_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_weather_season(
-    spark: SparkSession, data_dir: str, py: int = 2021, days: int = 30, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    py: int = 2021,
+    days: int = 30,
+    variables: Sequence[str] = VARIABLES,
+    strict: bool = False,
 ) -> DataFrame:
     """Assemble one season's daily 4km grids into a cube of time, latitude and longitude, chunked by time."""
-    return cubes.load_weather_season(Landing(spark, data_dir).index(), py, days, reporter=Reporter(strict=strict))
+    index, reporter = Landing(spark, data_dir).index(), reporter_in(spark, output_dir, strict)
+    return cubes.load_weather_season(index, py, days, reporter=reporter, variables=variables)
 
 
 def weather_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -78,10 +89,20 @@ def archives_to_season_cubes(
     return cubes.build_season_cubes(landed, output_or_scratch(spark, output_dir), decoder=decode_npz, strict=strict)
 
 
+def sync_weather_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, variables: Sequence[str] | None = None
+) -> DataFrame:
+    """Unpack unfinished archives to disk, and store cubes of all resolutions with every variable found."""
+    landing = Landing(spark, data_dir)
+    store = weather_store.WeatherStore(spark, output_or_scratch(spark, output_dir))
+    store.sync(landing.files("weather_archives"), landing.files("grid_files"), variables, decode_npz)
+    return store.read()
+
+
 def merge_weather_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge newly downloaded and revised grids into the stored cube and list the rows that changed."""
     landing, folder = Landing(spark, data_dir), output_or_scratch(spark, output_dir)
-    table = layouts.season_table(spark, f"{folder}/cube")
+    table = layouts.revisable_cube(spark, f"{folder}/cube")
     if not table.exists():
         table.overwrite(landing.cube())
     landed = landing.files("weather_archives")

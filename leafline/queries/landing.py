@@ -8,6 +8,7 @@ from leafline.operators import cleaning, cube, grid_index, phenology, sites, wea
 from leafline.operators.skew import spread
 from leafline.schemas import RECORD_SOURCE
 from leafline.sources.tables import read_table
+from leafline.storage.reports import Reporter
 from leafline.storage.scratch import scratch_folder
 
 
@@ -56,5 +57,10 @@ class Landing:
 
 
 def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder that a query stores its results in."""
+    """The folder that a query stores its results in. Without ``output_dir`` they last as long as the application."""
     return output_dir or scratch_folder(spark, "output")
+
+
+def reporter_in(spark: SparkSession, output_dir: str | None, strict: bool = False) -> Reporter:
+    """A reporter that stores whole reports under ``reports`` in the query's output folder."""
+    return Reporter(f"{output_or_scratch(spark, output_dir)}/reports", strict)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.models import censoring, climate, kriging, status, thermal_time
-from leafline.operators.weather import late_winter_weather
+from leafline.operators.weather import land_cells, late_winter_weather
 from leafline.plans import training
-from leafline.queries.landing import Landing, output_or_scratch
+from leafline.queries.landing import Landing, output_or_scratch, reporter_in
 from leafline.queries.observations import FIRST_LEAVES
 from leafline.schemas import OBSERVATION_KEY
 
@@ -27,9 +27,10 @@ def predict_status(
     return training.predict_status(days, folder, holdout_year).select(*OBSERVATION_KEY, "phenophase_status", "p_yes")
 
 
-def cross_validate_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test how well the status model carries over to sites it has never seen."""
-    predictions = training.cross_validate_status(_labelled_days(spark, data_dir))
+    days, reporter = _labelled_days(spark, data_dir), reporter_in(spark, output_dir)
+    predictions = training.cross_validate_status(days, reporter=reporter)
     return predictions.select(*OBSERVATION_KEY, "fold", "phenophase_status", "p_yes")
 
 
@@ -44,7 +45,8 @@ def weather_driver_importance(
 
 def fit_activity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, for each species and phenophase, a curve of the chance of a yes against gathered warmth."""
-    return status.fit_activity_curves(_labelled_days(spark, data_dir))
+    landing = Landing(spark, data_dir)
+    return status.fit_activity_curves(status.labelled_days(landing.observations(), landing.weather(), windows=()))
 
 
 def fit_thermal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +73,16 @@ def predict_onset_map(
     return training.predict_onset_map(onsets, landing.weather(by_place=True), folder, holdout_year)
 
 
+def forecast_spring_arrival(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast each cell's day of spring while the year is under way, and score the forecasts."""
+    return training.forecast_spring_arrival(Landing(spark, data_dir).weather(), output_or_scratch(spark, output_dir))
+
+
 def kriged_onset_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate observed onsets into a smooth map per phenophase and year, with each cell's uncertainty."""
     landing = Landing(spark, data_dir)
-    return kriging.kriged_onset_surface(landing.onsets(), late_winter_weather(landing.weather(by_place=True)))
+    weather = landing.weather(by_place=True)
+    return kriging.kriged_onset_surface(landing.onsets(), late_winter_weather(weather), land_cells(weather))
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:

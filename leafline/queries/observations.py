@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.operators import cleaning, profiling
+from leafline.operators import cleaning, history, profiling
 from leafline.plans import labels, layouts
-from leafline.queries.landing import Landing, output_or_scratch
+from leafline.queries.landing import Landing, output_or_scratch, reporter_in
 from leafline.schemas import OBSERVATION_KEY, RECORD_FIELDS, RECORD_SOURCE
 from leafline.sources import observations as json_files
 from leafline.storage.reports import Reporter
@@ -25,11 +25,15 @@ def scan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_observations(
-    spark: SparkSession, data_dir: str, phenophase_id: int = FIRST_LEAVES, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    phenophase_id: int = FIRST_LEAVES,
+    strict: bool = False,
 ) -> DataFrame:
     """Load one phenophase's raw observations from the yearly JSON files of every species."""
     files = Landing(spark, data_dir).files("observation_files")
-    return labels.load_phenophase(files, phenophase_id, Reporter(strict=strict))
+    return labels.load_phenophase(files, phenophase_id, reporter_in(spark, output_dir, strict))
 
 
 def store_observation_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,9 +44,16 @@ def store_observation_years(spark: SparkSession, data_dir: str, output_dir: str
     return labels.store_observation_years(files, store, history)
 
 
-def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate, validate and type the stored observations, logging what each rule drops."""
-    return labels.clean_and_report(Landing(spark, data_dir).records())
+def clean_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deduplicate, validate and type the stored observations, reporting what each rule drops."""
+    return labels.clean_and_report(Landing(spark, data_dir).records(), reporter_in(spark, output_dir))
+
+
+def observation_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every version of each clean observation with the time during which it was current."""
+    table = layouts.stage_table(spark, f"{output_or_scratch(spark, output_dir)}/history")
+    table.overwrite(history.observation_history(Landing(spark, data_dir).records()))
+    return table.read()
 
 
 def files_to_clean_labels(

@@ -2,14 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.operators import cube, frost, grid_index, holes, profiling, weather
-from leafline.plans import cubes
-from leafline.queries.landing import Landing
+from leafline.operators import cube, frost, grid_index, holes, profiling, spikes, weather
+from leafline.plans import cubes, layouts
+from leafline.queries.landing import Landing, output_or_scratch, reporter_in
+from leafline.storage.scratch import materialize
 
 
-def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blank the cube's impossible values and drop rows with nothing left, logging what each check blanks."""
-    return cubes.clean_and_report(cube.align_variables(grid_index.cube_files(Landing(spark, data_dir).index())))
+def clean_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Blank the cube's impossible values and drop rows with nothing left, reporting what each check blanks."""
+    grids = cube.align_variables(grid_index.cube_files(Landing(spark, data_dir).index()))
+    return cubes.clean_and_report(grids, reporter_in(spark, output_dir))
+
+
+def flag_weather_spikes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Judge every temperature against the cells around it, and quarantine those that disagree with them all."""
+    judged = materialize(spikes.flag_spikes(Landing(spark, data_dir).weather()))
+    quarantine = layouts.year_table(spark, f"{output_or_scratch(spark, output_dir)}/quarantine")
+    quarantine.overwrite(judged.where("status = 'spike'").selectExpr("*", "year(time) AS year"))
+    return judged
 
 
 def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
