@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.llm.rows import balanced_join
 from leafline.llm.texts import scramble
 from leafline.operators.components import smallest_connected
+from leafline.operators.skew import balanced_join
 from leafline.storage.scratch import materialize
 
 # A task joins up this many Arrow batches of edges at a time.
@@ -55,6 +55,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = steps.pop()
     for step in reversed(steps):
-        merged = balanced_join(step, components.toDF("component", "merged"), "component", "left")
+        merged = balanced_join(step, components.toDF("component", "merged"), ["component"], "left")
         components = materialize(merged.selectExpr("node", "coalesce(merged, component) AS component"))
     return components

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.llm.rows import balanced_join, ids_and_texts, row_key
+from leafline.llm.rows import ids_and_texts, row_key
+from leafline.operators.skew import balanced_join
 from leafline.storage.scratch import materialize
 
 # The kinds of text that are looked up, widest first.
@@ -79,13 +80,14 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     def scoped(scope: str, texts: Column) -> Column:
         return F.transform(texts, lambda text: F.struct(F.lit(SCOPES.index(scope)).alias("scope"), text.alias("bare")))
 
-    bare = ids_and_texts(docs).select(row_key().alias("key"), F.btrim(_bare_lines(F.col("text")), F.lit("\n")).alias("bare"))
+    trimmed = F.btrim(_bare_lines(F.col("text")), F.lit("\n"))
+    bare = ids_and_texts(docs).select(row_key().alias("key"), trimmed.alias("bare"))
     paragraphs = F.filter(F.split("bare", "\n\n+"), lambda part: part.contains("\n") & (part != F.col("bare")))
     lines = F.filter(F.split("bare", "\n"), lambda part: (part != "") & (part != F.col("bare")))
     parts = F.concat(scoped("document", F.array("bare")), scoped("paragraph", paragraphs), scoped("line", lines))
     digests = bare.select("key", F.inline(parts)).select("key", "scope", _digest(F.col("bare")).alias("digest"))
 
-    looked_up = balanced_join(digests, known, "digest", "left").where("scope = 0 OR license_id IS NOT NULL")
+    looked_up = balanced_join(digests, known, ["digest"], "left").where("scope = 0 OR license_id IS NOT NULL")
     found = looked_up.groupBy("key").agg(
         F.expr("max(digest) FILTER (WHERE scope = 0) AS digest"),
         F.expr("sort_array(collect_set(struct(license_id, scope)) FILTER (WHERE license_id IS NOT NULL)) AS matches"),

@@ -92,7 +92,7 @@ class _Lines:
         self.capitals, self.digits, self.marks = shares / np.maximum(self.n_chars, 1)
 
     def features(self) -> np.ndarray:
-        """A column for each of ``FEATURES``. Length counts up to that of a sentence or two, and shares are scaled up."""
+        """A column for each of ``FEATURES``. Length counts up to a sentence or two, and shares are scaled up."""
         length = np.log(np.clip(self.n_chars, 1, 100) / 25)
         shares = [5 * share for share in (self.capitals, self.digits, 3 * self.marks, self.bare, self.stutter)]
         return np.column_stack([np.ones(len(length)), length, self.closed, self.duplicate, *shares])
@@ -158,7 +158,11 @@ def _measure(texts: pa.Array, model: ChainModel) -> pa.Array:
 
 
 def judge_documents(
-    docs: DataFrame, model: ChainModel, min_content_share: float = 0.5, min_words: int = 20, max_repeat_percent: int = 30
+    docs: DataFrame,
+    model: ChainModel,
+    min_content_share: float = 0.5,
+    min_words: int = 20,
+    max_repeat_percent: int = 30,
 ) -> DataFrame:
     """Measure each document, label its lines, and say whether it is ``kept``.
 

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm.expressions import let
-from leafline.llm.rows import balanced_join
-from leafline.operators.skew import deal
+from leafline.operators.skew import balanced_join, deal
 from leafline.storage.scratch import materialize
 
 # The copies of one document are made by several tasks if there can be more than this.
@@ -90,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     tallies = alike.agg(F.count("*").alias("n_rows"), F.sum("size").alias("size"))
     sizes = tallies.groupBy("origin").agg(F.sum("size").alias("size"), F.max("n_rows").alias("most_rows"))
     rates = _rates(sizes, weights, epochs)
-    most_rows, most_copies = rates.selectExpr("coalesce(max(most_rows), 0)", "coalesce(max(most_rows * rate), 0)").first()
+    most_rows, most_copies = rates.selectExpr("max(most_rows)", "max(most_rows * rate)").fillna(0).first()
 
     # Texts take the two extra shuffles only where those have something to do. The result is the same either way.
     if most_rows > 1:
@@ -100,7 +99,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     draw = F.xxhash64(F.lit(seed), "identity.doc_id", "identity.text", "origin")
     u = (F.shiftrightunsigned(draw, 12) + 0.5) / 2**52
     n_copies = poisson_quantile(F.expr("rate * n_rows"), u)
-    drawn = balanced_join(rows, rates, "origin").select("doc", draw.alias("draw"), n_copies.alias("n"))
+    drawn = balanced_join(rows, rates, ["origin"]).select("doc", draw.alias("draw"), n_copies.alias("n"))
     runs = drawn.withColumn("first", F.expr(f"explode(IF(n > 0, sequence(0, n - 1, {COPIES_PER_TASK}), NULL))"))
     if most_copies > COPIES_PER_TASK:
         runs = deal(runs, "draw", "first")

@@ -175,7 +175,8 @@ def read_replies(replies: pa.Table, receivers: np.ndarray, n_columns: int, topic
     """The columns of values that came back, in the order in which records were sent to ``receivers``."""
     values = np.empty((n_columns, len(receivers)), np.uint64)
     if len(receivers):
-        values[:, _by_receiver(receivers)] = unpack(replies.filter(pc.equal(replies["topic"], topic)).sort_by("sender"))[1]
+        on_topic = replies.filter(pc.equal(replies["topic"], topic))
+        _, values[:, _by_receiver(receivers)] = unpack(on_topic.sort_by("sender"))
     return values
 
 

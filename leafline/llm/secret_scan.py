@@ -153,9 +153,10 @@ def _secrets(docs: DataFrame, false_discovery_rate: float) -> Column:
         return let(_judged(match.value), lambda judged: judged.level >= cutoffs[judged.stratum])
 
     def ranked(rank: int, matches: Column) -> Column:
-        return F.transform(
-            matches, lambda match: F.struct(match.start.alias("start"), F.lit(rank).alias("rank"), match.end.alias("end"))
-        )
+        def sortable(match: Column) -> Column:
+            return F.struct(match.start.alias("start"), F.lit(rank).alias("rank"), match.end.alias("end"))
+
+        return F.transform(matches, sortable)
 
     def named(span: Column) -> Column:
         return F.struct(F.lit(list(KINDS))[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end"))

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm.components import connected_components, spanning_stars
-from leafline.llm.rows import balanced_join, ids_and_texts, keyed, row_key
+from leafline.llm.rows import ids_and_texts, keyed, row_key
 from leafline.llm.texts import Words, ranges, text_function
-from leafline.operators.skew import never_broadcast
+from leafline.operators.skew import balanced_join, never_broadcast
 from leafline.storage.scratch import materialize
 
 SHINGLE_SEED = 42
@@ -111,7 +111,7 @@ def link_fingerprints(distinct: DataFrame, radius: int, tile_size: int = TILE_SI
     profiled = distinct.select("fingerprint", profile.alias("profile"))
     profiles = materialize(profiled.groupBy("profile").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")))
     tiles = (
-        balanced_join(profiled, profiles, "profile")
+        balanced_join(profiled, profiles, ["profile"])
         .groupBy("profile", F.expr("pmod(xxhash64(fingerprint), n_tiles) AS tile"))
         .agg(F.collect_list("fingerprint").alias("left"))
     )
@@ -132,17 +132,17 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int, tile_s
     """Each row's ``key`` and ``fingerprint``, with the smallest key of its group as ``keeper``. Null ids come last."""
     if shingle_words < 1 or not 0 <= max_distance <= 64:
         raise ValueError("shingle_words must be at least 1, and max_distance from 0 to 64")
-    printed = ids_and_texts(docs).select(row_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
-    printed = materialize(printed)
+    bits = fingerprint("text", shingle_words)
+    printed = materialize(ids_and_texts(docs).select(row_key().alias("key"), bits.alias("fingerprint")))
     first = F.expr("min(struct(key.doc_id IS NULL AS no_id, key)) AS first")
     distinct = materialize(printed.groupBy("fingerprint").agg(first))
 
     links = materialize(link_fingerprints(distinct, max_distance, tile_size))
     linked = connected_components(links).withColumnRenamed("node", "fingerprint")
     leaders = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("leader"))
-    keepers = distinct.join(balanced_join(linked, materialize(leaders), "component"), "fingerprint", "left")
+    keepers = distinct.join(balanced_join(linked, materialize(leaders), ["component"]), "fingerprint", "left")
     keepers = materialize(keepers.selectExpr("fingerprint", "coalesce(leader, first).key AS keeper"))
-    return balanced_join(printed, keepers, "fingerprint")
+    return balanced_join(printed, keepers, ["fingerprint"])
 
 
 def near_copy_groups(
@@ -165,7 +165,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     grouped = _with_keepers(docs, shingle_words, max_distance, TILE_SIZE)
     fates = grouped.groupBy("key", F.expr("key = keeper AS stays")).count()
     exceptions = materialize(fates.where("NOT stays OR count > 1").drop("count"))
-    judged = balanced_join(keyed(docs), exceptions, "key", "left")
+    judged = balanced_join(keyed(docs), exceptions, ["key"], "left")
     kept = judged.where("stays IS NULL")
     if not exceptions.where("stays").isEmpty():
         kept = kept.unionByName(judged.where("stays").dropDuplicates(["key"]))

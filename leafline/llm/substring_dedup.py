@@ -153,7 +153,8 @@ class _Search:
         starts = shard.window_starts(self.min_words)
         starts = starts[reaches_hit[starts]]
         passages, groups = self._passages(shard, starts)
-        sent = parcels.send(shard.number, self._buckets(passages[0], 64), passages, _earliest(groups, *shard.locate(starts)))
+        first_places = _earliest(groups, *shard.locate(starts))
+        sent = parcels.send(shard.number, self._buckets(passages[0], 64), passages, first_places)
         holder = np.full(len(starts), -1 - shard.number)
         return pa.concat_tables([sent, parcels.send(shard.number, holder, [starts.view(np.uint64)], topic=self.PLACES)])
 

@@ -34,7 +34,8 @@ def read_pieces(path: str | None = None) -> dict[str, float]:
     A unigram model states them. A BPE model only ranks its pieces, so they follow Zipf's law by rank.
     The default is ``DEFAULT_MODEL`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
-    model = sentencepiece.SentencePieceProcessor(model_file=path or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
+    path = path or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     ordinary = [number for number in range(len(model)) if not any(is_special(number) for is_special in special)]
     scores = [model.get_score(number) for number in ordinary]

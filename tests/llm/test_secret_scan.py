@@ -34,8 +34,8 @@ def by_pattern(text: str | None) -> tuple:
 
 def identifier(rng: random.Random) -> str:
     nouns = rng.choices(NOUNS, k=rng.randint(4, 7))
-    styles = ("get" + "".join(map(str.title, nouns)), "_".join(nouns) + "_v2", "/".join(nouns) + "/v1", "".join(nouns) + "9")
-    return rng.choice(styles)
+    camel_case = "get" + "".join(map(str.title, nouns))
+    return rng.choice((camel_case, "_".join(nouns) + "_v2", "/".join(nouns) + "/v1", "".join(nouns) + "9"))
 
 
 def random_ids(spark, tokens: list[str]) -> set[int]:

@@ -67,7 +67,8 @@ def test_tiles_lose_no_link(spark, radius, tile_size):
 
 def test_components_of_a_long_chain_a_hub_and_pairs(uncoalesced):
     chain = random.Random(0).sample(range(-3000, 3000, 2), 3000)
-    edges = [*zip(chain, chain[1:]), *((1, leaf) for leaf in range(3, 3000, 2)), *((-n, -n - 2) for n in range(1, 99, 4))]
+    hub, pairs = [(1, leaf) for leaf in range(3, 3000, 2)], [(-n, -n - 2) for n in range(1, 99, 4)]
+    edges = [*zip(chain, chain[1:]), *hub, *pairs]
     found = connected_components(frame(uncoalesced, edges, a=pa.int64(), b=pa.int64())).collect()
     assert groups_of(found) == groups_of(edges)
     assert Counter(Counter(row.component for row in found).values()) == Counter(map(len, groups_of(edges)))
