@@ -22,12 +22,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm import parcels
 from leafline.llm.parcels import Columns
-from leafline.llm.rows import balanced_join, ids_and_texts
+from leafline.llm.rows import balanced_join, ids_and_texts, release_shuffles
 from leafline.llm.texts import Words, offsets_of, scramble, text_slices
 from leafline.storage.scratch import materialize
 
@@ -80,12 +81,13 @@ def _ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndar
 class _Layout:
     """How tokens are numbered and n-grams are spread over buckets.
 
-    The most frequent words go by their rank, from 1, which compresses far better than a hash. They are
-    the only words that every task knows: ``hashes`` in sorted order, their ``ranks``, and ``counts`` by rank.
+    The most frequent words go by their rank, from 1, which compresses far better than a hash. They are the
+    only words that every task knows: ``frequent`` is an index of their hashes by rank. Few of their counts
+    differ, so ``counts`` lists each once, for the ranks from the matching entry of ``first_ranks`` on.
     """
 
-    hashes: np.ndarray
-    ranks: np.ndarray
+    frequent: Broadcast
+    first_ranks: np.ndarray
     counts: np.ndarray
     n_buckets: int
     piece_records: int
@@ -93,16 +95,12 @@ class _Layout:
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of the texts, and how many each text has."""
         hashes, lengths = _token_hashes(texts)
-        places, distinct = pd.factorize(hashes, sort=True)
-        at = np.searchsorted(self.hashes, distinct)
-        frequent = at < np.searchsorted(self.hashes, distinct, side="right")
-        tokens = distinct | RARE
-        tokens[frequent] = self.ranks[at[frequent]]
-        return tokens[places], lengths
+        ranks = self.frequent.value.get_indexer(hashes) + 1
+        return np.where(ranks > 0, ranks.view(np.uint64), hashes | RARE), lengths
 
     def frequent_counts(self, tokens: np.ndarray) -> np.ndarray:
         """The training counts of frequent tokens, and 0 for the others."""
-        return self.counts[np.where(tokens < RARE, tokens, START)]
+        return self.counts[np.searchsorted(self.first_ranks, tokens, side="right") - 1]
 
     def ngram_buckets(self, ngrams: Columns) -> np.ndarray:
         """Buckets in which each n-gram meets its suffix, unless that is a frequent word.
@@ -135,12 +133,12 @@ def _plan_layout(texts: DataFrame, max_frequent: int, shard_bytes: int, bucket_r
     least, sizes, n_tokens = (column.to_numpy() for column in classes.orderBy(F.desc("least")).toArrow().columns[1:])
     threshold = least[np.cumsum(sizes) <= max_frequent].min(initial=np.iinfo(np.int64).max)
     frequent = words.where(F.col("n") >= int(threshold)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    hashes = frequent["word"].to_numpy().view(np.uint64)
-    by_hash = np.argsort(hashes)
+    counts = np.concatenate([[0], frequent["n"].to_numpy(), [0]])
+    first_ranks = np.flatnonzero(np.diff(counts, prepend=-1))
     return _Layout(
-        hashes=hashes[by_hash],
-        ranks=by_hash.astype(np.uint32) + 1,
-        counts=np.append(0, frequent["n"].to_numpy()).astype(np.uint64),
+        frequent=texts.sparkSession.sparkContext.broadcast(pd.Index(frequent["word"].to_numpy().astype(np.uint64))),
+        first_ranks=first_ranks.astype(np.uint64),
+        counts=counts[first_ranks].astype(np.uint64),
         n_buckets=parcels.count_buckets(texts.sparkSession, int(n_tokens.sum()), bucket_records),
         piece_records=math.ceil(bucket_records / 16),
     )
@@ -274,6 +272,7 @@ def train(
     freed, total = (freed, n_tokens) if freed else (1.0, n_tokens + 1)
     n_unseen = math.ceil(round(freed / discounts[1][1], 6))
     backoffs = _backoff_weights(counts, layout, discounts, total)
+    release_shuffles(docs.sparkSession)
     return KatzModel(counts, backoffs, layout, discounts, n_tokens, n_types, n_unseen, total, freed / total / n_unseen)
 
 

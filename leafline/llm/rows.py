@@ -1,7 +1,7 @@
 """Ways to identify, sample and join documents that rely on nothing about their ids."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.operators.skew import MAX_BROADCAST_ROWS, salted_join, spread
@@ -35,6 +35,15 @@ def balanced_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inn
     return salted_join(facts, lookup, [key], how)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of steps whose results are stored.
+
+    Spark does so when the application's JVM collects their plans as garbage, which may otherwise be
+    half an hour later. Shuffles that any DataFrame still needs are not affected.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def bounded_sample(docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None) -> DataFrame:
     """The ``key`` and ``text`` of distinct documents, taken in hash order until either bound is reached.
 
