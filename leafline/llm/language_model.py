@@ -14,7 +14,7 @@ Tokens are words with A-Z in lower case, and one end token per text. Words are t
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm import parcels
-from leafline.llm.parcels import Columns
-from leafline.llm.rows import balanced_join, ids_and_texts, release_shuffles
+from leafline.llm.parcels import Columns, Sizes
+from leafline.llm.rows import ids_and_texts, release_shuffles
 from leafline.llm.texts import Words, offsets_of, scramble, text_slices
+from leafline.operators.skew import balanced_join
 from leafline.storage.scratch import materialize
 
 # The longest n-grams that a model counts, unless it is told otherwise.
@@ -89,7 +90,7 @@ class _Layout:
     frequent: Broadcast
     first_ranks: np.ndarray
     counts: np.ndarray
-    n_buckets: int
+    buckets: parcels.Buckets
     piece_records: int
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,17 +113,18 @@ class _Layout:
         if len(ngrams) > 1:
             pieces = self.frequent_counts(ngrams[-2]) // np.uint64(self.piece_records) + np.uint64(1)
             route = np.where(ngrams[-1] < RARE, scramble(ngrams[-2]) + route % pieces, route)
-        return route % np.uint64(self.n_buckets)
+        return route % np.uint64(self.buckets.count)
 
     def context_buckets(self, contexts: Columns) -> np.ndarray:
         """Buckets by the hash of the whole context."""
-        return reduce(lambda route, column: scramble(route + column), contexts, np.uint64(0)) % np.uint64(self.n_buckets)
+        hashes = reduce(lambda so_far, column: scramble(so_far + column), contexts, np.uint64(0))
+        return hashes % np.uint64(self.buckets.count)
 
 
-def _plan_layout(texts: DataFrame, max_frequent: int, shard_bytes: int, bucket_records: int) -> _Layout:
+def _plan_layout(texts: DataFrame, max_frequent: int, sizes: Sizes) -> _Layout:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_token_hashes(batch["text"][part])[0] for part in text_slices(batch["text"], shard_bytes)]
+            parts = [_token_hashes(batch["text"][part])[0] for part in text_slices(batch["text"], sizes.shard_bytes)]
             counted = pc.value_counts(pa.chunked_array([part.view(np.int64) for part in parts], pa.int64()))
             yield pa.record_batch(counted.flatten(), ["word", "n"])
 
@@ -130,8 +132,8 @@ def _plan_layout(texts: DataFrame, max_frequent: int, shard_bytes: int, bucket_r
     words = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
     # Whole classes of similar counts are taken, so that no task has to rank the vocabulary.
     classes = words.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n").alias("least"), F.count("*"), F.sum("n"))
-    least, sizes, n_tokens = (column.to_numpy() for column in classes.orderBy(F.desc("least")).toArrow().columns[1:])
-    threshold = least[np.cumsum(sizes) <= max_frequent].min(initial=np.iinfo(np.int64).max)
+    _, least, n_words, n_tokens = map(np.asarray, classes.orderBy(F.desc("least")).toArrow().columns)
+    threshold = least[np.cumsum(n_words) <= max_frequent].min(initial=np.iinfo(np.int64).max)
     frequent = words.where(F.col("n") >= int(threshold)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     counts = np.concatenate([[0], frequent["n"].to_numpy(), [0]])
     first_ranks = np.flatnonzero(np.diff(counts, prepend=-1))
@@ -139,8 +141,8 @@ def _plan_layout(texts: DataFrame, max_frequent: int, shard_bytes: int, bucket_r
         frequent=texts.sparkSession.sparkContext.broadcast(pd.Index(frequent["word"].to_numpy().astype(np.uint64))),
         first_ranks=first_ranks.astype(np.uint64),
         counts=counts[first_ranks].astype(np.uint64),
-        n_buckets=parcels.count_buckets(texts.sparkSession, int(n_tokens.sum()), bucket_records),
-        piece_records=math.ceil(bucket_records / 16),
+        buckets=parcels.Buckets.for_records(texts.sparkSession, int(n_tokens.sum()), sizes),
+        piece_records=math.ceil(sizes.bucket_records / 16),
     )
 
 
@@ -154,29 +156,36 @@ def _count_ngrams(texts: DataFrame, layout: _Layout, order: int, max_discounted:
         for batch in batches:
             for part in text_slices(batch["text"], shard_bytes):
                 columns = _ngrams(*layout.tokens(batch["text"][part]), order)
+                # Nothing is sent back, so any number that varies between shards will do as the sender.
+                sender = int(columns[-1].sum()) >> 1
                 for n in range(1, order + 1):
                     ngrams, places = parcels.distinct_records(columns[-n:])
-                    yield from parcels.send(0, layout.ngram_buckets(ngrams), ngrams, [np.bincount(places)], n).to_batches()
+                    sent = layout.buckets.send(sender, layout.ngram_buckets(ngrams), ngrams, [np.bincount(places)], n)
+                    yield from sent.to_batches()
 
     def add_up(received: pa.Table) -> pa.Table:
         rows, shorter = [], None
         for n in np.unique(received["topic"]).tolist():
-            keys, (partial_counts,) = parcels.unpack(received.filter(pc.equal(received["topic"], n)))
+            keys, (partial_counts,) = parcels.unpack(parcels.on_topic(received, n))
             ngrams, places = parcels.distinct_records(keys)
             counts = np.bincount(places, partial_counts).astype(np.uint64)
             suffix_counts = parcels.look_up(*shorter, ngrams[1:])[0] if shorter else np.zeros_like(counts)
             if n == 2:
                 suffix_counts[ngrams[1] < RARE] = 0
             small = np.bincount(counts[counts <= max_discounted + 1].view(np.int64), minlength=max_discounted + 2)
-            row = parcels.send(0, np.full(len(counts), received["receiver"][0].as_py()), ngrams, [counts], n)
-            row = row.append_column("suffix_counts", pa.array(parcels.compress_integers(suffix_counts, [0, len(counts)])))
-            row = row.append_column("counts_of_counts", pa.array([small[1:]]))
-            rows.append(row.append_column("n_tokens", pa.array([int(counts.sum())])))
+            row = parcels.send(0, np.full(len(counts), received["receiver"][0].as_py()), ngrams, [counts], topic=n)
+            summaries = {
+                "suffix_counts": parcels.compress_integers(suffix_counts, [0, len(counts)]),
+                "counts_of_counts": [small[1:]],
+                "n_tokens": [int(counts.sum())],
+            }
+            rows.append(pa.table(dict(zip(row.column_names, row.columns, strict=True)) | summaries))
             shorter = ngrams, [counts]
         return pa.concat_tables(rows)
 
     schema = f"{parcels.PARCEL}, suffix_counts BINARY, counts_of_counts ARRAY<BIGINT>, n_tokens BIGINT"
-    return materialize(parcels.per_bucket(texts.mapInArrow(count_shards, parcels.PARCEL), add_up, schema), ["topic"])
+    partial_counts = layout.buckets.deliver(texts.mapInArrow(count_shards, parcels.PARCEL))
+    return materialize(parcels.per_bucket(partial_counts, add_up, schema), ["topic"])
 
 
 def _context_sums(counts: DataFrame, layout: _Layout, n: int, discounts: dict[int, np.ndarray]) -> DataFrame:
@@ -217,7 +226,7 @@ def _backoff_weights(counts: DataFrame, layout: _Layout, discounts: dict[int, np
         if shorter is None:
             level = sums.withColumn("lower_total", F.lit(n_tokens))
         else:
-            level = balanced_join(sums.withColumn("suffix", F.slice("context", 2, n - 2)), shorter, "suffix")
+            level = balanced_join(sums.withColumn("suffix", F.slice("context", 2, n - 2)), shorter, ["suffix"])
         backoff = "freed / total * lower_total / (lower_total - lower_seen) AS backoff"
         levels.append(level.selectExpr(f"{n - 1} AS length", "bucket", "context", "total", backoff))
         shorter = sums.selectExpr("context AS suffix", "total AS lower_total")
@@ -248,20 +257,19 @@ def train(
     order: int = ORDER,
     max_discounted: int = 5,
     max_frequent: int = 1 << 21,
-    shard_bytes: int = parcels.SHARD_BYTES,
-    bucket_records: int = parcels.BUCKET_RECORDS,
+    sizes: Sizes = Sizes(),
 ) -> KatzModel:
     """Count every n-gram of up to ``order`` tokens, and discount the counts up to ``max_discounted``.
 
     Repeated rows count as often as they occur, and an empty or null text is a lone end token. Without
-    any rows, every token is the one unknown word and has probability 1. The last three parameters bound
-    what is broadcast and what a task holds, and do not affect the model.
+    any rows, every token is the one unknown word and has probability 1. ``max_frequent`` bounds how many
+    words are broadcast, and does not affect the model.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
     texts = ids_and_texts(docs).select("text")
-    layout = _plan_layout(texts, max_frequent, shard_bytes, bucket_records)
-    counts = _count_ngrams(texts, layout, order, max_discounted, shard_bytes)
+    layout = _plan_layout(texts, max_frequent, sizes)
+    counts = _count_ngrams(texts, layout, order, max_discounted, sizes.shard_bytes)
 
     small_counts = F.array(*(F.sum(F.col("counts_of_counts")[index]) for index in range(max_discounted + 1)))
     totals = counts.groupBy("topic").agg(small_counts, F.sum("size"), F.sum("n_tokens")).collect()
@@ -289,10 +297,11 @@ def _answer_contexts(stored: pa.Table, requests: pa.Table) -> pa.Table:
         return requests
     wanted, _ = parcels.unpack(requests)
     contexts = pc.list_flatten(stored["context"]).to_numpy().view(np.uint64).reshape(-1, len(wanted)).T
-    return parcels.reply(requests, parcels.look_up(contexts, [stored[name].to_numpy() for name in ("total", "backoff")], wanted))
+    weights = [stored[name].to_numpy() for name in ("total", "backoff")]
+    return parcels.reply(requests, parcels.look_up(contexts, weights, wanted))
 
 
-def score(docs: DataFrame, model: KatzModel, smoothing: float = 0.1, shard_bytes: int = parcels.SHARD_BYTES) -> DataFrame:
+def score(docs: DataFrame, model: KatzModel, smoothing: float = 0.1, sizes: Sizes = Sizes()) -> DataFrame:
     """For each document its ``n_tokens``, the ``n_known`` that training saw, and its log10 probability, ``score``.
 
     ``unigram_score`` is a yardstick: the log10 probability under plain token counts with ``smoothing``
@@ -319,10 +328,10 @@ def score(docs: DataFrame, model: KatzModel, smoothing: float = 0.1, shard_bytes
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
-                    columns = ngrams_of(batch.slice(row, 1))
+                    shard, columns = batch["shard"][row].as_py(), ngrams_of(batch.slice(row, 1))
                     for topic in topics:
                         keys, buckets, _ = needs(columns, topic)
-                        yield from parcels.send(batch["shard"][row].as_py(), buckets, keys, topic=topic).to_batches()
+                        yield from layout.buckets.send(shard, buckets, keys, topic=topic).to_batches()
 
         return shards.mapInArrow(ask, parcels.PARCEL)
 
@@ -350,11 +359,14 @@ def score(docs: DataFrame, model: KatzModel, smoothing: float = 0.1, shard_bytes
         sums = {name: np.add.reduceat(values, offsets_of(lengths)[:-1]) for name, values in per_token.items()}
         return pa.table({"doc_id": row["doc_ids"][0].values, "n_tokens": lengths, **sums})
 
-    def answers(table: DataFrame, topics: range, answer) -> DataFrame:
-        together = table.groupBy("topic", "receiver").cogroup(requests(topics).groupBy("topic", "receiver"))
-        return together.applyInArrow(answer, parcels.PARCEL)
+    def answers(table: DataFrame, topics: range, answer: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        def consult(delivered: DataFrame) -> DataFrame:
+            together = table.groupBy("topic", "receiver").cogroup(delivered.groupBy("topic", "receiver"))
+            return together.applyInArrow(answer, parcels.PARCEL)
 
-    shards = parcels.store_shards(docs, encode, shard_bytes)
+        return layout.buckets.ask(requests(topics), consult)
+
+    shards = parcels.store_shards(docs, encode, sizes.shard_bytes)
     counts = model.counts.select("topic", "receiver", "size", "keys", "values")
     contexts = model.backoffs.selectExpr("-length AS topic", "bucket AS receiver", "context", "total", "backoff")
     replies = answers(counts, range(1, order + 1), _answer_counts)

@@ -5,32 +5,45 @@ the text. So texts are grouped into *shards*, and keys into *buckets*, both of a
 A shard sends each bucket one *parcel*: a row with its distinct keys for that bucket, as compressed
 columns. The bucket replies with a parcel of values in the same order. However frequent a key is,
 its bucket sees it once per shard.
+
+With millions of buckets, a shard would have hardly a record for each. Parcels then travel in two hops,
+by way of *relays* that repack them, so that they stay full at any size of corpus.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.llm.rows import ids_and_texts
 from leafline.llm.texts import offsets_of, text_slices
 from leafline.storage.scratch import materialize
 
-# A task needs some 25 times a shard's text, or 100 bytes for each record of a bucket.
-SHARD_BYTES = 8 << 20
-BUCKET_RECORDS = 1 << 20
-
 PARCEL = "topic INT, sender BIGINT, receiver BIGINT, size BIGINT, keys ARRAY<BINARY>, values ARRAY<BINARY>"
 
 Columns = Sequence[np.ndarray]
 
 
+@dataclass(frozen=True)
+class Sizes:
+    """Bounds on the work of one task. They never affect a result.
+
+    A task needs some 25 times ``shard_bytes`` of memory, or 100 bytes for each of ``bucket_records``.
+    Beyond ``direct_buckets`` buckets, parcels go through relays.
+    """
+
+    shard_bytes: int = 8 << 20
+    bucket_records: int = 1 << 20
+    direct_buckets: int = 8192
+
+
 def store_shards(docs: DataFrame, encode: Callable[[pa.Array], tuple[np.ndarray, bytes]], size: int) -> DataFrame:
     """Store documents as rows of about ``size`` bytes of text: ``shard``, ``doc_ids``, ``lengths``, ``content``.
 
@@ -50,11 +63,6 @@ def store_shards(docs: DataFrame, encode: Callable[[pa.Array], tuple[np.ndarray,
     return materialize(shards.withColumn("shard", F.monotonically_increasing_id()))
 
 
-def count_buckets(spark: SparkSession, n_records: int, bucket_records: int) -> int:
-    """Enough buckets to keep each within ``bucket_records`` and every core at work."""
-    return max(math.ceil(n_records / bucket_records), 2 * spark.sparkContext.defaultParallelism)
-
-
 def distinct_records(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct records of some columns in sorted order, and the place of each record among them."""
     places, distinct = pd.factorize(columns[0], sort=True)
@@ -155,6 +163,11 @@ def _by_receiver(receivers: np.ndarray) -> np.ndarray:
     return np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
 
 
+def on_topic(parcels: pa.Table, topic: int) -> pa.Table:
+    """The parcels of one topic, which all have the same columns."""
+    return parcels.filter(pc.equal(parcels["topic"], topic))
+
+
 def unpack(parcels: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The key columns and value columns of one or more parcels, as unsigned integers in the table's order."""
 
@@ -175,8 +188,7 @@ def read_replies(replies: pa.Table, receivers: np.ndarray, n_columns: int, topic
     """The columns of values that came back, in the order in which records were sent to ``receivers``."""
     values = np.empty((n_columns, len(receivers)), np.uint64)
     if len(receivers):
-        on_topic = replies.filter(pc.equal(replies["topic"], topic))
-        _, values[:, _by_receiver(receivers)] = unpack(on_topic.sort_by("sender"))
+        _, values[:, _by_receiver(receivers)] = unpack(on_topic(replies, topic).sort_by("sender"))
     return values
 
 
@@ -191,3 +203,54 @@ def per_shard(
     """Apply ``handle`` to the row of each stored shard and the replies addressed to it, if any."""
     together = shards.groupBy("shard").cogroup(replies.groupBy("receiver"))
     return together.applyInArrow(lambda row, received: handle(row, received), schema)
+
+
+def _forward(received: pa.Table) -> pa.Table:
+    (buckets, *keys), values = unpack(received.sort_by("sender"))
+    return send(received["relay"][0].as_py(), buckets, keys, values, received["topic"][0].as_py())
+
+
+def _pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+    received = received.sort_by("sender")
+    (buckets, *_), _ = unpack(received)
+    return reply(received, read_replies(replies, buckets, len(replies["values"][0]), received["topic"][0].as_py()))
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The way to ``count`` buckets: direct if ``per_relay`` is 1, and else through relays that serve so many each.
+
+    A range of buckets has as many relays as buckets, which share the senders, so a relay is no larger than a bucket.
+    """
+
+    count: int
+    per_relay: int
+
+    @classmethod
+    def for_records(cls, spark: SparkSession, n_records: int, sizes: Sizes) -> "Buckets":
+        """Enough buckets to keep each within its size and every core at work."""
+        count = max(math.ceil(n_records / sizes.bucket_records), 2 * spark.sparkContext.defaultParallelism)
+        return cls(count, 1 if count <= sizes.direct_buckets else math.isqrt(count))
+
+    def send(self, sender: int, buckets: np.ndarray, keys: Columns, values: Columns = (), topic: int = 0) -> pa.Table:
+        """Parcels for the first hop of each record's way to its bucket."""
+        if self.per_relay == 1:
+            return send(sender, buckets, keys, values, topic)
+        order = _by_receiver(buckets)
+        keys, values = ([column[order] for column in columns] for columns in ((buckets, *keys), values))
+        return send(sender, keys[0] // np.uint64(self.per_relay), keys, values, topic)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """The records of ``sent`` in parcels whose receivers are their buckets."""
+        return sent if self.per_relay == 1 else self._by_relay(sent).applyInArrow(_forward, PARCEL)
+
+    def ask(self, sent: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Deliver ``sent`` to ``answer``, and bring its replies back to the senders."""
+        replies = answer(self.deliver(sent))
+        if self.per_relay == 1:
+            return replies
+        return self._by_relay(sent).cogroup(replies.groupBy("topic", "receiver")).applyInArrow(_pass_back, PARCEL)
+
+    def _by_relay(self, sent: DataFrame) -> GroupedData:
+        relay = F.expr(f"receiver * {self.per_relay} + pmod(xxhash64(sender), {self.per_relay})")
+        return sent.withColumn("relay", relay).groupBy("topic", "relay")

@@ -15,10 +15,10 @@ passage in a third of the corpus costs no more than its length in each document.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -98,18 +98,18 @@ class _Search:
 
     min_words: int
     anchor_bits: int
-    n_buckets: int
+    buckets: parcels.Buckets
 
-    # Topics of parcels. A shard keeps the places of its grown hits by sending them to itself.
+    # Topics of parcels. A shard keeps the places of its grown hits by having a bucket echo them.
     PASSAGES, PLACES = 0, 1
 
     @property
     def block_words(self) -> int:
         return (self.min_words + 1) // 2
 
-    def _buckets(self, hashes: np.ndarray, bits: int) -> np.ndarray:
+    def _bucket_of(self, hashes: np.ndarray, bits: int) -> np.ndarray:
         """Buckets are ranges of hashes, which keeps the differences within a parcel small."""
-        return hashes // np.uint64((1 << bits) // self.n_buckets + 1)
+        return hashes // np.uint64((1 << bits) // self.buckets.count + 1)
 
     def _probes(self, shard: _Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts = shard.window_starts(self.block_words)
@@ -131,8 +131,8 @@ class _Search:
                 flags = np.zeros(len(hashes), np.uint8)
                 flags[groups[(starts - shard.words.offsets[owners]) % self.block_words == 0]] = 1
                 flags[groups[owners != examples[groups]]] |= 2
-                buckets = self._buckets(hashes, self.anchor_bits)
-                yield from parcels.send(shard.number, buckets, [hashes], [flags]).to_batches()
+                buckets = self._bucket_of(hashes, self.anchor_bits)
+                yield from self.buckets.send(shard.number, buckets, [hashes], [flags]).to_batches()
 
     def find_hits(self, probes: pa.Table) -> pa.Table:
         """Tell the shards which of their windows are blocks that more than one text holds."""
@@ -147,32 +147,37 @@ class _Search:
         """Send each distinct passage of ``min_words`` words around a hit, with its first place in the shard."""
         shard = _Shard(row)
         probed, hashes, groups = self._probes(shard)
-        (is_hit,) = parcels.read_replies(replies, self._buckets(hashes, self.anchor_bits), 1)
+        (is_hit,) = parcels.read_replies(replies, self._bucket_of(hashes, self.anchor_bits), 1)
         flank = self.min_words - self.block_words
         reaches_hit = covered(probed[is_hit[groups] > 0], flank + 1, len(shard.words) + flank)[flank:]
         starts = shard.window_starts(self.min_words)
         starts = starts[reaches_hit[starts]]
         passages, groups = self._passages(shard, starts)
         first_places = _earliest(groups, *shard.locate(starts))
-        sent = parcels.send(shard.number, self._buckets(passages[0], 64), passages, first_places)
-        holder = np.full(len(starts), -1 - shard.number)
-        return pa.concat_tables([sent, parcels.send(shard.number, holder, [starts.view(np.uint64)], topic=self.PLACES)])
+        sent = self.buckets.send(shard.number, self._bucket_of(passages[0], 64), passages, first_places)
+        holder = np.repeat(self._bucket_of(scramble(np.array([shard.number])), 64), len(starts))
+        kept = self.buckets.send(shard.number, holder, (), [np.diff(starts, prepend=0)], self.PLACES)
+        return pa.concat_tables([sent, kept])
 
-    def match(self, passages: pa.Table) -> pa.Table:
+    def match(self, received: pa.Table) -> pa.Table:
         """Tell the shards where in the corpus each of their passages occurs first."""
-        keys, places = parcels.unpack(passages)
-        if passages["topic"][0].as_py() == self.PLACES:
-            return parcels.send(0, np.full(len(keys[0]), passages["sender"][0].as_py()), keys, topic=self.PLACES)
-        _, groups = parcels.distinct_records(keys)
-        return parcels.reply(passages, _earliest(groups, *(column.view(np.int64) for column in places))[:, groups])
+        replies = []
+        if len(passages := parcels.on_topic(received, self.PASSAGES)):
+            keys, places = parcels.unpack(passages)
+            _, groups = parcels.distinct_records(keys)
+            first_places = _earliest(groups, *(column.view(np.int64) for column in places))
+            replies.append(parcels.reply(passages, first_places[:, groups]))
+        if len(kept := parcels.on_topic(received, self.PLACES)):
+            replies.append(parcels.reply(kept, parcels.unpack(kept)[1]))
+        return pa.concat_tables(replies)
 
     def cut(self, row: pa.Table, replies: pa.Table) -> pa.Table:
         """Chain the passages that occur earlier into repeats, and take them out of the texts."""
         shard = _Shard(row)
-        words, places = shard.words, replies.filter(pc.equal(replies["topic"], self.PLACES))
-        starts = parcels.unpack(places)[0][0].view(np.int64) if len(places) else np.empty(0, np.int64)
+        words, kept = shard.words, parcels.on_topic(replies, self.PLACES)
+        starts = np.cumsum(parcels.unpack(kept)[1] if len(kept) else [], dtype=np.int64)
         passages, groups = self._passages(shard, starts)
-        sources = parcels.read_replies(replies, self._buckets(passages[0], 64), 2).view(np.int64)[:, groups]
+        sources = parcels.read_replies(replies, self._bucket_of(passages[0], 64), 2).view(np.int64)[:, groups]
         doc_ids, positions = shard.locate(starts)
         later = sources[0] < doc_ids
         starts, positions, (source_ids, source_starts) = starts[later], positions[later], sources[:, later]
@@ -193,12 +198,7 @@ class _Search:
         return pa.table(columns, ["doc_id", "text", "n_words", "n_removed", "repeats"])
 
 
-def remove_repeats(
-    docs: DataFrame,
-    min_words: int = 13,
-    shard_bytes: int = parcels.SHARD_BYTES,
-    bucket_records: int = parcels.BUCKET_RECORDS,
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 13, sizes: parcels.Sizes = parcels.Sizes()) -> DataFrame:
     """Cut from each text every run of ``min_words`` or more words that a document with a smaller id also has.
 
     Returns ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and ``repeats``. A repeat is a
@@ -207,17 +207,17 @@ def remove_repeats(
 
     Repeats are judged on the input, not on what is left. Rows with equal ids are not earlier than one
     another, and a row without an id neither loses words nor takes them from others. A null text comes
-    back empty. ``shard_bytes`` and ``bucket_records`` bound a task's memory and do not affect the result.
+    back empty.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    shards = parcels.store_shards(docs, _compress_texts, shard_bytes)
+    shards = parcels.store_shards(docs, _compress_texts, sizes.shard_bytes)
     n_bytes = shards.selectExpr("explode(lengths) AS length").selectExpr("coalesce(sum(length), 0)").first()[0]
-    n_buckets = parcels.count_buckets(docs.sparkSession, n_bytes // BYTES_PER_WORD, bucket_records)
-    search = _Search(min_words, n_bytes.bit_length() + SPARE_ANCHOR_BITS, n_buckets)
+    buckets = parcels.Buckets.for_records(docs.sparkSession, n_bytes // BYTES_PER_WORD, sizes)
+    search = _Search(min_words, n_bytes.bit_length() + SPARE_ANCHOR_BITS, buckets)
 
     probes = shards.mapInArrow(search.probe, parcels.PARCEL)
-    hits = parcels.per_bucket(probes, search.find_hits)
+    hits = buckets.ask(probes, partial(parcels.per_bucket, handle=search.find_hits))
     passages = parcels.per_shard(shards, hits, search.extend)
-    sources = parcels.per_bucket(passages, search.match)
+    sources = buckets.ask(passages, partial(parcels.per_bucket, handle=search.match))
     return parcels.per_shard(shards, sources, search.cut, RESULT)

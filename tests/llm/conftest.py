@@ -1,16 +1,18 @@
 """Fixtures for the tests of the corpus operators."""
 
+from collections.abc import Iterator
+
 import duckdb
 import pytest
 
 
 @pytest.fixture(scope="session")
-def corpus_db(sample_dir) -> duckdb.DuckDBPyConnection:
+def corpus_db(sample_dir) -> Iterator[duckdb.DuckDBPyConnection]:
     """DuckDB with the sample corpus as views."""
-    db = duckdb.connect()
-    for table in ("documents", "labels", "benchmark"):
-        db.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
-    return db
+    with duckdb.connect() as db:
+        for table in ("documents", "labels", "benchmark"):
+            db.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
+        yield db
 
 
 @pytest.fixture(scope="session")

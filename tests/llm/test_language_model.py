@@ -9,6 +9,7 @@ from functools import cache
 import pytest
 
 from leafline.llm import language_model, queries
+from leafline.llm.parcels import Sizes
 from tests.llm.corpus import Rows, ascii_lower, documents, odd_rows, words_of
 
 START, END = " start", " end"
@@ -74,14 +75,12 @@ def assert_same(found: list, expected: list) -> None:
     assert ordered(found) == [(counts, pytest.approx(scores, rel=1e-9)) for counts, scores in ordered(expected)]
 
 
-@pytest.mark.parametrize("order, max_frequent", [(2, 0), (3, 20), (4, 10_000)])
-def test_scores_do_not_depend_on_how_the_tables_are_laid_out(spark, order, max_frequent):
-    training, scored = zipf_rows(0, 150), zipf_rows(0, 200)
-    model = language_model.train(
-        documents(spark, training), order, max_frequent=max_frequent, shard_bytes=2000, bucket_records=150
-    )
+@pytest.mark.parametrize("order, max_frequent, direct_buckets", [(2, 0, 1), (3, 20, 100), (4, 10_000, 1)])
+def test_scores_do_not_depend_on_how_the_tables_are_laid_out(spark, order, max_frequent, direct_buckets):
+    training, scored, sizes = zipf_rows(0, 150), zipf_rows(0, 200), Sizes(2000, 150, direct_buckets)
+    model = language_model.train(documents(spark, training), order, max_frequent=max_frequent, sizes=sizes)
     plain = PlainKatz([text for _, text in training], order)
-    found = language_model.score(documents(spark, scored), model, shard_bytes=2000).collect()
+    found = language_model.score(documents(spark, scored), model, sizes=sizes).collect()
     assert_same(found, [plain.row(*row) for row in scored])
 
     vocabulary = list(plain.followers[()])

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from leafline.llm import plain_sql, queries
+from leafline.llm.parcels import Sizes
 from leafline.llm.substring_dedup import remove_repeats
 from tests.llm.corpus import Rows, bag, documents, odd_rows, some_words, words_of
 
@@ -30,11 +31,11 @@ def outcome(found: list) -> Counter:
     return Counter((row.doc_id, row.n_words, row.n_removed, tuple(words_of(row.text))) for row in found)
 
 
-@pytest.mark.parametrize("width", [1, 6, 13])
-def test_texts_of_two_words_repeat_at_every_alignment(spark, width):
+@pytest.mark.parametrize("width, direct_buckets", [(1, 100), (6, 1), (13, 100), (13, 1)])
+def test_texts_of_two_words_repeat_at_every_alignment(spark, width, direct_buckets):
     rng = random.Random(width)
     rows = [(doc_id, " ".join(rng.choices("ab", k=rng.randrange(90)))) for doc_id in rng.sample(range(-50, 50), 60)]
-    found = remove_repeats(documents(spark, rows), width, shard_bytes=600, bucket_records=40).collect()
+    found = remove_repeats(documents(spark, rows), width, Sizes(600, 40, direct_buckets)).collect()
     assert outcome(found) == brute_force(rows, width)
     words = {doc_id: words_of(text) for doc_id, text in rows}
     for row in found:
@@ -54,7 +55,8 @@ def test_a_hit_is_extended_to_the_whole_repeat_and_twelve_words_stay(spark):
 def test_a_passage_in_every_document_stays_in_the_first_only(spark):
     passage = some_words(0, 60)
     rows = [(doc_id, " ".join([f"x{doc_id}"] * (doc_id % 9) + passage)) for doc_id in range(1, 2001)]
-    assert bag(remove_repeats(documents(spark, rows), shard_bytes=50_000), "n_removed") == {(0,): 1, (60,): 1999}
+    found = remove_repeats(documents(spark, rows), sizes=Sizes(shard_bytes=50_000))
+    assert bag(found, "n_removed") == {(0,): 1, (60,): 1999}
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []], ids=["odd", "no words", "empty"])
