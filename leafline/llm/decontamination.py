@@ -10,15 +10,17 @@ half, and only the regions that reach the bound are aligned. The filter loses no
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.llm.rows import ids_and_texts
+from leafline.llm.rows import ids_and_texts, keyed, row_key
 from leafline.llm.texts import even_slices, lists_by_text, offsets_of, ranges, text_function, window_hashes
+from leafline.operators.skew import balanced_join
 from leafline.storage.scratch import materialize
 
 # So many characters of the benchmark are indexed, and sent to the executors, at once. They take 50 bytes each.
@@ -180,19 +182,24 @@ class _Index:
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
-    """Each row as a struct ``doc`` with its ``leaks``. The documents are read once per block and never shuffled."""
+    """Each row as a struct ``doc`` with its ``leaks``.
+
+    The documents are read once per block of the benchmark. Several blocks store their leaks to be joined back.
+    """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
-    n_blocks = math.ceil(items.selectExpr("coalesce(sum(length(text)), 0)").first()[0] / block_chars)
+    n_blocks = max(math.ceil(items.selectExpr("coalesce(sum(length(text)), 0)").first()[0] / block_chars), 1)
     leak = pa.struct(dict.fromkeys(("item_id", "edits", "start", "end"), pa.int64()))
-    none = F.array().cast("ARRAY<STRUCT<item_id: BIGINT, edits: BIGINT, start: BIGINT, end: BIGINT>>")
-    searched = docs.select(F.struct("*").alias("doc"), none.alias("leaks"))
-    for number in range(n_blocks):
+
+    def leaks_of_block(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        if len(block):
-            search = text_function(_Index(block, rule).search, pa.list_(leak))
-            searched = materialize(searched) if number else searched
-            searched = searched.withColumn("leaks", F.concat("leaks", search("doc.text")))
-    return searched
+        return text_function(_Index(block, rule).search, pa.list_(leak))("text").alias("leaks")
+
+    if n_blocks == 1:
+        return docs.select(F.struct("*").alias("doc"), leaks_of_block(0))
+    key = row_key().alias("key")
+    found = [materialize(docs.select(key, F.explode(leaks_of_block(number)))) for number in range(n_blocks)]
+    leaks = materialize(reduce(DataFrame.union, found).groupBy("key").agg(F.collect_set("col").alias("leaks")))
+    return balanced_join(keyed(docs), leaks, ["key"], "left").selectExpr("doc", "coalesce(leaks, array()) AS leaks")
 
 
 def find_leaks(

@@ -1,10 +1,11 @@
-"""Ways to identify, sample and join documents that rely on nothing about their ids."""
+"""Ways to identify and sample documents that rely on nothing about their ids."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.operators.skew import MAX_BROADCAST_ROWS, salted_join, spread
+from leafline.operators.skew import spread
+from leafline.storage.scratch import materialize
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -25,16 +26,6 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
 
 
-def balanced_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join that broadcasts a lookup counted to be small, and otherwise salts hot keys.
-
-    Both sides are read more than once, so they should come from storage.
-    """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        return facts.join(F.broadcast(lookup), key, how)
-    return salted_join(facts, lookup, [key], how)
-
-
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of steps whose results are stored.
 
@@ -52,7 +43,10 @@ def bounded_sample(docs: DataFrame, max_rows: int, max_bytes: int, labels: DataF
     """
     sizes = docs.select("doc_id", row_key().alias("key"), F.expr("coalesce(octet_length(text), 0) AS size")).distinct()
     candidates = (sizes if labels is None else sizes.join(labels, "doc_id")).where(F.col("size") <= max_bytes)
-    first = candidates.drop("doc_id").orderBy(F.xxhash64("key"), "key").limit(max_rows)
+    candidates, rank = materialize(candidates.drop("doc_id")), F.xxhash64("key")
+    # About twice as many rows as are wanted lie below this hash, so the task that ranks them sees no more.
+    ceiling = ((2 * max_rows + 100) / max(candidates.count(), 1) - 0.5) * 2**64
+    first = candidates.where(rank <= ceiling).orderBy(rank, "key").limit(max_rows)
     table = first.toArrow()
     n_fitting = np.searchsorted(np.cumsum(table["size"].to_numpy()), max_bytes, side="right")
     chosen = docs.sparkSession.createDataFrame(table.slice(0, n_fitting), first.schema).drop("size")

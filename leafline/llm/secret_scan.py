@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.llm.expressions import let, running_totals
-from leafline.llm.rows import ids_and_texts
 
 # A keyword with the value assigned to it. Matches whose value is too short are dropped after matching.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -132,7 +131,7 @@ def _judged(token: Column) -> Column:
 
 def _discovery_levels(docs: DataFrame, false_discovery_rate: float) -> Column:
     """A map from each stratum to the lowest level that is a discovery. There are a few hundred strata at most."""
-    tokens = ids_and_texts(docs).select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("token"))
+    tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("token"))
     counts = tokens.select(F.inline(F.array(_judged(F.col("token"))))).dropna().groupBy("stratum", "level").count()
     p_values = F.lit([math.erfc(level / LEVELS_PER_SIGMA / math.sqrt(2)) / 2 for level in range(MAX_LEVEL + 1)])
     stratum = Window.partitionBy("stratum")
@@ -176,7 +175,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     An ``assign`` span runs from the keyword to the end of the value. Spans of different kinds may overlap.
     Whether a token is ``random`` depends on the other candidates in ``docs``, repeated ones included.
     """
-    return ids_and_texts(docs).select("doc_id", _secrets(docs, false_discovery_rate).alias("secrets"))
+    return docs.select("doc_id", _secrets(docs, false_discovery_rate).alias("secrets"))
 
 
 def _redacted(text: Column, secrets: Column, placeholder: str) -> Column:
