@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from leafline.functions.file_names import ARCHIVE_SUFFIX, archive_date, archive_variable, observation_year
 from leafline.operators.catalog import common_names
-from leafline.operators.skew import broadcast_if_small, join_lookup
+from leafline.operators.skew import broadcast_if_small, salted_join
 from leafline.schemas import DEFAULT_RESOLUTION, VARIABLES
+from leafline.storage.scratch import materialize
 
 SPECIES_FOLDER = ("tile", "species_id")
 SLOT = ("tile", "resolution", "date", "var")
@@ -51,7 +52,8 @@ def missing_observation_years(checked_requests: DataFrame, stored: DataFrame) ->
 def request_progress(requests: DataFrame, catalog: DataFrame, stored: DataFrame) -> DataFrame:
     """Per request: whether its species is known, how many years it asks for and how many are ``stored``."""
     years = stored.groupBy(*SPECIES_FOLDER).agg(F.collect_set("year").alias("years"))
-    return join_lookup(check_species(requests.distinct(), catalog), years, SPECIES_FOLDER, "left").selectExpr(
+    checked = materialize(check_species(requests.distinct(), catalog))
+    return salted_join(checked, years, SPECIES_FOLDER, "left").selectExpr(
         "request_id",
         "species_id",
         "known",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.operators.phenology import PLANT_STAGE
-from leafline.operators.skew import broadcast_if_small
+from leafline.operators.skew import balanced_join
 from leafline.schemas import STAGE
 from leafline.storage.scratch import materialize
 
@@ -39,7 +39,7 @@ def onset_outliers(onsets: DataFrame, min_peers: int = 5, fence: float = 1.5) ->
     day, q1, q3 = F.col("onset_doy"), F.col("q1"), F.col("q3")
     side = F.when(day < q1 - fence * (q3 - q1), "early").when(day > q3 + fence * (q3 - q1), "late")
     return (
-        banded.join(broadcast_if_small(materialize(quartiles)), list(peers))
+        balanced_join(banded, materialize(quartiles), peers)
         .select(*PLANT_STAGE, "year", "onset_doy", "n_peers", "q1", "q3", side.alias("side"))
         .where("side IS NOT NULL")
     )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafline.operators.skew import join_lookup
+from leafline.operators.skew import balanced_join
+from leafline.storage.scratch import materialize
 
 # True for a run of _n values, with _before values below it, that holds one of the middle ranks.
 _HOLDS_MIDDLE = "_before <= _total DIV 2 AND _before + _n >= (_total + 1) DIV 2"
@@ -16,7 +17,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str,
 
     Each row counts ``weight`` times. A histogram finds the one or two buckets that hold the middle,
     and only their distinct values are sorted. ``bucket_width`` affects speed alone; it should cut the
-    values' range into some thousands of buckets. ``rows`` is read twice, and its keys must not be null.
+    values' range into some thousands of buckets. ``rows`` is read again, and its keys must not be null.
     """
     bucket = (*keys, "_bucket")
     values = rows.where(F.col(value).isNotNull()).select(
@@ -33,7 +34,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str,
     )
     values_in_order = Window.partitionBy(*bucket).orderBy(value)
     return (
-        join_lookup(values, middle_buckets, bucket)
+        balanced_join(values, materialize(middle_buckets), bucket)
         .groupBy(*bucket, value)
         .agg(F.sum(weight).alias("_n"), F.expr("min(_before) AS _before"), F.expr("min(_total) AS _total"))
         .withColumn("_before", F.col("_before") + F.sum("_n").over(values_in_order) - F.col("_n"))

@@ -118,21 +118,15 @@ def hot_rows(spark):
     )
 
 
-ADAPTIVE_JOINS = {
-    "lookup": lambda rows: join_lookup(rows, rows.groupBy("species_id").count(), ["species_id"]),
-    "outliers": onsets.onset_outliers,
-}
 SALTED_JOINS = {
     "weather": features.attach_weather,
     "identities": lambda rows, _: sites.plant_identity_conflicts(rows),
 }
 
 
-@pytest.mark.parametrize("name", ADAPTIVE_JOINS)
-def test_adaptive_execution_can_split_a_hot_join_key(spark, hot_rows, monkeypatch, name):
-    monkeypatch.setattr("leafline.operators.skew.MAX_BROADCAST_ROWS", 0)
+def test_adaptive_execution_can_split_a_hot_join_key(spark, hot_rows):
     with _settings(spark, AT_SCALE):
-        joined = ADAPTIVE_JOINS[name](hot_rows)
+        joined = join_lookup(hot_rows, hot_rows.groupBy("species_id").count(), ["species_id"])
         joined.toArrow()
     assert "skew=true" in _plan(joined)
 
@@ -150,6 +144,7 @@ SITE_JOBS = {
     "nearest": lambda rows, _: neighbours.nearest_sites(rows),
     "agreement": lambda rows, _: sites.site_agreement(rows),
     "clusters": lambda rows, _: clusters.site_clusters(rows),
+    "outliers": lambda rows, _: onsets.onset_outliers(rows.selectExpr("*", "2020 AS year", "61 AS onset_doy")),
 }
 
 
