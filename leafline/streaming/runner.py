@@ -27,8 +27,8 @@ def keep_current(aggregate: DataFrame, table: Table, keys: Sequence[str], every:
     """Upsert the changed rows of a streaming aggregate into ``table``. Replaying a batch is harmless."""
 
     def upsert(changed: DataFrame, stamps: Stamps) -> None:
-        # Changed rows leave the state store in all its partitions, however few they are.
-        with cached(changed.hint("rebalance")) as changed:
+        # The shuffle drops the sort order that an aggregate may leave, which Spark 4.1 cannot write from a cache.
+        with cached(changed.repartition(*keys)) as changed:
             table.merge(changed, keys, stamps=stamps)
 
     return start(aggregate, table.path, upsert, every)
