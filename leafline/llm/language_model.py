@@ -16,7 +16,7 @@ Tokens are words with A-Z in lower case, and one end token per text. Words are t
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -171,6 +171,7 @@ def _count_ngrams(texts: DataFrame, layout: _Layout, order: int, max_discounted:
             counts = np.bincount(places, partial_counts).astype(np.uint64)
             suffix_counts = parcels.look_up(*shorter, ngrams[1:])[0] if shorter else np.zeros_like(counts)
             if n == 2:
+                # A frequent word may lie in any bucket, so the layout supplies its count.
                 suffix_counts[ngrams[1] < RARE] = 0
             small = np.bincount(counts[counts <= max_discounted + 1].view(np.int64), minlength=max_discounted + 2)
             row = parcels.send(0, np.full(len(counts), received["receiver"][0].as_py()), ngrams, [counts], topic=n)
@@ -192,22 +193,21 @@ def _context_sums(counts: DataFrame, layout: _Layout, n: int, discounts: dict[in
     """For each context of the n-grams: its ``total``, the mass ``freed``, and its followers' mass one order lower."""
 
     def sum_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                ngrams, (seen,) = parcels.unpack(pa.table(batch.slice(row, 1)))
-                suffix_counts = parcels.decompress_integers([batch["suffix_counts"][row].as_py()])
-                if n == 2:
-                    suffix_counts += layout.frequent_counts(ngrams[1])
-                contexts, places = parcels.distinct_records(ngrams[:-1])
-                flat = np.column_stack(contexts).ravel().view(np.int64)
-                sums = {
-                    "bucket": layout.context_buckets(contexts).view(np.int64),
-                    "context": pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, n - 1, np.int32), flat),
-                    "seen": np.bincount(places, seen).astype(np.int64),
-                    "freed": np.bincount(places, seen - _discounted(seen, discounts[n])),
-                    "lower_seen": np.bincount(places, _discounted(suffix_counts, discounts[n - 1])),
-                }
-                yield pa.record_batch(sums)
+        for row in parcels.single_rows(batches):
+            ngrams, (seen,) = parcels.unpack(row)
+            suffix_counts = parcels.decompress_integers(row["suffix_counts"].to_pylist())
+            if n == 2:
+                suffix_counts += layout.frequent_counts(ngrams[1])
+            contexts, places = parcels.distinct_records(ngrams[:-1])
+            flat = np.column_stack(contexts).ravel().view(np.int64)
+            sums = {
+                "bucket": layout.context_buckets(contexts).view(np.int64),
+                "context": pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, n - 1, np.int32), flat),
+                "seen": np.bincount(places, seen).astype(np.int64),
+                "freed": np.bincount(places, seen - _discounted(seen, discounts[n])),
+                "lower_seen": np.bincount(places, _discounted(suffix_counts, discounts[n - 1])),
+            }
+            yield pa.record_batch(sums)
 
     partial_sums = counts.where(F.col("topic") == n).mapInArrow(sum_buckets, CONTEXT_SUMS)
     return partial_sums.groupBy("bucket", "context").agg(
@@ -217,14 +217,14 @@ def _context_sums(counts: DataFrame, layout: _Layout, n: int, discounts: dict[in
     )
 
 
-def _backoff_weights(counts: DataFrame, layout: _Layout, discounts: dict[int, np.ndarray], n_tokens: int) -> DataFrame:
+def _backoff_weights(counts: DataFrame, layout: _Layout, discounts: dict[int, np.ndarray], total: int) -> DataFrame:
     """The table of contexts, by ``length`` and ``bucket``, with the ``total`` and the ``backoff`` of each."""
     levels, shorter = [], None
     for n in range(2, len(discounts) + 1):
         sums = _context_sums(counts, layout, n, discounts)
         sums = materialize(sums) if len(discounts) > 2 else sums
         if shorter is None:
-            level = sums.withColumn("lower_total", F.lit(n_tokens))
+            level = sums.withColumn("lower_total", F.lit(total))
         else:
             level = balanced_join(sums.withColumn("suffix", F.slice("context", 2, n - 2)), shorter, ["suffix"])
         backoff = "freed / total * lower_total / (lower_total - lower_seen) AS backoff"
@@ -234,24 +234,31 @@ def _backoff_weights(counts: DataFrame, layout: _Layout, discounts: dict[int, np
 
 
 @dataclass(frozen=True)
-class KatzModel:
-    """Stored tables of n-gram counts and backoff weights, with the few numbers that go with them.
+class Unigrams:
+    """The model's lowest level: all ``n_tokens`` of training, their ``n_types``, and the ``total`` that divides counts.
 
-    ``n_tokens`` and ``n_types`` count all and distinct training tokens. The model assumes ``n_unseen``
-    equally likely unknown words: just so many that none is likelier than a word that was seen once.
+    There are taken to be ``n_unseen`` equally likely unknown words: just so many that none is likelier than
+    a word that was seen once.
     """
 
-    counts: DataFrame
-    backoffs: DataFrame
-    layout: _Layout
-    discounts: dict[int, np.ndarray]
     n_tokens: int
     n_types: int
+    total: int
     n_unseen: int
-    unigram_total: int
     unknown_probability: float
 
 
+@dataclass(frozen=True)
+class KatzModel:
+    """Stored tables of n-gram counts and backoff weights, with the few numbers that go with them."""
+
+    counts: DataFrame
+    backoffs: DataFrame
+    layout: _Layout
+    discounts: dict[int, np.ndarray]
+    unigrams: Unigrams
+
+
 def train(
     docs: DataFrame,
     order: int = ORDER,
@@ -279,9 +286,10 @@ def train(
     freed = float(np.arange(1, max_discounted + 2) * counts_of_counts @ (1 - discounts[1][1:]))
     freed, total = (freed, n_tokens) if freed else (1.0, n_tokens + 1)
     n_unseen = math.ceil(round(freed / discounts[1][1], 6))
+    unigrams = Unigrams(n_tokens, n_types, total, n_unseen, freed / total / n_unseen)
     backoffs = _backoff_weights(counts, layout, discounts, total)
     release_shuffles(docs.sparkSession)
-    return KatzModel(counts, backoffs, layout, discounts, n_tokens, n_types, n_unseen, total, freed / total / n_unseen)
+    return KatzModel(counts, backoffs, layout, discounts, unigrams)
 
 
 def _answer_counts(stored: pa.Table, requests: pa.Table) -> pa.Table:
@@ -301,74 +309,85 @@ def _answer_contexts(stored: pa.Table, requests: pa.Table) -> pa.Table:
     return parcels.reply(requests, parcels.look_up(contexts, weights, wanted))
 
 
-def score(docs: DataFrame, model: KatzModel, smoothing: float = 0.1, sizes: Sizes = Sizes()) -> DataFrame:
-    """For each document its ``n_tokens``, the ``n_known`` that training saw, and its log10 probability, ``score``.
+@dataclass(frozen=True)
+class _Scorer:
+    """The work on one shard. Its requests have the topic n for n-grams, and minus their length for contexts."""
 
-    ``unigram_score`` is a yardstick: the log10 probability under plain token counts with ``smoothing``
-    added to each. Every shard of documents fetches just the table rows that its own n-grams need.
-    """
-    layout, discounts, order = model.layout, model.discounts, len(model.discounts)
-    unigram_total, unknown_probability = model.unigram_total, model.unknown_probability
-    smoothed_total = model.n_tokens + smoothing * (model.n_types + 1)
+    layout: _Layout
+    discounts: dict[int, np.ndarray]
+    unigrams: Unigrams
+    smoothing: float
 
-    def encode(texts: pa.Array) -> tuple[np.ndarray, bytes]:
-        tokens, lengths = layout.tokens(texts)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, bytes]:
+        """A shard's lengths and content."""
+        tokens, lengths = self.layout.tokens(texts)
         return lengths, parcels.compress_integers(tokens, [0, len(tokens)])[0]
 
-    def ngrams_of(row: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    def _columns(self, row: pa.Table) -> list[np.ndarray]:
         tokens = parcels.decompress_integers([row["content"][0].as_py()])
-        return _ngrams(tokens, row["lengths"][0].values.to_numpy(), order)
+        return _ngrams(tokens, row["lengths"][0].values.to_numpy(), len(self.discounts))
 
-    def needs(columns: Columns, topic: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The keys, their buckets and each token's key, for n-grams (topic n) or contexts (minus their length)."""
+    def _needs(self, columns: Columns, topic: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The distinct keys of a topic, their buckets, and the place of each token's key among them."""
         keys, places = parcels.distinct_records(columns[-topic:] if topic > 0 else columns[topic - 1 : -1])
-        return keys, layout.ngram_buckets(keys) if topic > 0 else layout.context_buckets(keys), places
+        return keys, self.layout.ngram_buckets(keys) if topic > 0 else self.layout.context_buckets(keys), places
 
-    def requests(topics: range) -> DataFrame:
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(len(batch)):
-                    shard, columns = batch["shard"][row].as_py(), ngrams_of(batch.slice(row, 1))
-                    for topic in topics:
-                        keys, buckets, _ = needs(columns, topic)
-                        yield from layout.buckets.send(shard, buckets, keys, topic=topic).to_batches()
+    def request(self, batches: Iterator[pa.RecordBatch], topics: range) -> Iterator[pa.RecordBatch]:
+        """Send each shard's keys to their buckets."""
+        for row in parcels.single_rows(batches):
+            shard, columns = row["shard"][0].as_py(), self._columns(row)
+            for topic in topics:
+                keys, buckets, _ = self._needs(columns, topic)
+                yield from self.layout.buckets.send(shard, buckets, keys, topic=topic).to_batches()
 
-        return shards.mapInArrow(ask, parcels.PARCEL)
-
-    def evaluate(row: pa.Table, replies: pa.Table) -> pa.Table:
-        columns, lengths = ngrams_of(row), row["lengths"][0].values.to_numpy()
+    def evaluate(self, row: pa.Table, replies: pa.Table) -> pa.Table:
+        """Apply the recursion to every token, and sum over each document."""
+        columns, lengths, unigrams = self._columns(row), row["lengths"][0].values.to_numpy(), self.unigrams
 
         def fetched(topic: int, n_columns: int) -> np.ndarray:
-            _, buckets, places = needs(columns, topic)
+            _, buckets, places = self._needs(columns, topic)
             return parcels.read_replies(replies, buckets, n_columns, topic)[:, places]
 
         def probabilities(n: int) -> np.ndarray:
             if n == 1:
-                return np.where(unigrams > 0, _discounted(unigrams, discounts[1]) / unigram_total, unknown_probability)
+                known = _discounted(word_counts, self.discounts[1]) / unigrams.total
+                return np.where(word_counts > 0, known, unigrams.unknown_probability)
             lower = probabilities(n - 1)
             (counts,), (totals, backoffs) = fetched(n, 1), fetched(1 - n, 2)
             backed_off = np.where(totals > 0, backoffs.view(np.float64) * lower, lower)
-            return np.divide(_discounted(counts, discounts[n]), totals, out=backed_off, where=counts > 0)
+            return np.divide(_discounted(counts, self.discounts[n]), totals, out=backed_off, where=counts > 0)
 
-        (unigrams,) = fetched(1, 1)
+        (word_counts,) = fetched(1, 1)
+        smoothed = (word_counts + self.smoothing) / (unigrams.n_tokens + self.smoothing * (unigrams.n_types + 1))
         per_token = {
-            "n_known": (unigrams > 0).astype(np.int64),
-            "unigram_score": np.log10((unigrams + smoothing) / smoothed_total),
-            "score": np.log10(probabilities(order)),
+            "n_known": (word_counts > 0).astype(np.int64),
+            "unigram_score": np.log10(smoothed),
+            "score": np.log10(probabilities(len(columns))),
         }
         sums = {name: np.add.reduceat(values, offsets_of(lengths)[:-1]) for name, values in per_token.items()}
         return pa.table({"doc_id": row["doc_ids"][0].values, "n_tokens": lengths, **sums})
 
-    def answers(table: DataFrame, topics: range, answer: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+
+def score(docs: DataFrame, model: KatzModel, smoothing: float = 0.1, sizes: Sizes = Sizes()) -> DataFrame:
+    """For each document its ``n_tokens``, the ``n_known`` that training saw, and its log10 probability, ``score``.
+
+    ``unigram_score`` is a yardstick: the log10 probability under plain token counts with ``smoothing``
+    added to each. An empty or null text is scored as a lone end token. Every shard of documents fetches
+    just the table rows that its own n-grams need.
+    """
+    scorer, order = _Scorer(model.layout, model.discounts, model.unigrams, smoothing), len(model.discounts)
+    shards = parcels.store_shards(docs, scorer.encode, sizes.shard_bytes)
+
+    def replies(table: DataFrame, topics: range, answer: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
         def consult(delivered: DataFrame) -> DataFrame:
             together = table.groupBy("topic", "receiver").cogroup(delivered.groupBy("topic", "receiver"))
             return together.applyInArrow(answer, parcels.PARCEL)
 
-        return layout.buckets.ask(requests(topics), consult)
+        requests = shards.mapInArrow(partial(scorer.request, topics=topics), parcels.PARCEL)
+        return model.layout.buckets.ask(requests, consult)
 
-    shards = parcels.store_shards(docs, encode, sizes.shard_bytes)
-    counts = model.counts.select("topic", "receiver", "size", "keys", "values")
+    ngrams = model.counts.select("topic", "receiver", "size", "keys", "values")
     contexts = model.backoffs.selectExpr("-length AS topic", "bucket AS receiver", "context", "total", "backoff")
-    replies = answers(counts, range(1, order + 1), _answer_counts)
-    replies = replies.unionByName(answers(contexts, range(1 - order, 0), _answer_contexts))
-    return parcels.per_shard(shards, replies, evaluate, SCORES)
+    counts = replies(ngrams, range(1, order + 1), _answer_counts)
+    weights = replies(contexts, range(1 - order, 0), _answer_contexts)
+    return parcels.per_shard(shards, counts.unionByName(weights), scorer.evaluate, SCORES)

@@ -63,6 +63,11 @@ def store_shards(docs: DataFrame, encode: Callable[[pa.Array], tuple[np.ndarray,
     return materialize(shards.withColumn("shard", F.monotonically_increasing_id()))
 
 
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each row as a table of its own, so that only one shard or bucket is unpacked at a time."""
+    return (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+
 def distinct_records(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct records of some columns in sorted order, and the place of each record among them."""
     places, distinct = pd.factorize(columns[0], sort=True)

@@ -70,7 +70,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         unseen.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(model.unigrams.n_tokens).cast("long").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"),
         "score",
         F.expr("pow(10, -score / n_tokens) AS perplexity"),

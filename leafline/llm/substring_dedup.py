@@ -41,6 +41,9 @@ RESULT = """doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT,
 # Anchor hashes have this many bits more than it takes to number the corpus's bytes; few probes hit by chance.
 SPARE_ANCHOR_BITS = 4
 
+# The flags of a probe: that the window is a block of some text, and that several texts of its shard hold it.
+IS_BLOCK, IS_SHARED = 1, 2
+
 # The odd bases of the two polynomial hashes that identify a passage.
 PASSAGE_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -56,7 +59,7 @@ def _compress_texts(texts: pa.Array) -> tuple[np.ndarray, bytes]:
 class _Shard:
     """The words of one stored shard."""
 
-    def __init__(self, row: pa.Table | pa.RecordBatch):
+    def __init__(self, row: pa.Table):
         data = np.frombuffer(zstandard.decompress(row["content"][0].as_py()), np.uint8)
         self.number = row["shard"][0].as_py()
         self.doc_ids = row["doc_ids"][0].values
@@ -121,26 +124,24 @@ class _Search:
         return parcels.distinct_records(halves)
 
     def probe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each distinct window, with whether it is a block (1) and whether several texts hold it (2)."""
-        for batch in batches:
-            for row in range(len(batch)):
-                shard = _Shard(batch.slice(row, 1))
-                starts, hashes, groups = self._probes(shard)
-                owners, examples = shard.words.owners[starts], np.empty(len(hashes), np.int64)
-                examples[groups] = owners
-                flags = np.zeros(len(hashes), np.uint8)
-                flags[groups[(starts - shard.words.offsets[owners]) % self.block_words == 0]] = 1
-                flags[groups[owners != examples[groups]]] |= 2
-                buckets = self._bucket_of(hashes, self.anchor_bits)
-                yield from self.buckets.send(shard.number, buckets, [hashes], [flags]).to_batches()
+        """Send each distinct window, with its flags."""
+        for shard in map(_Shard, parcels.single_rows(batches)):
+            starts, hashes, groups = self._probes(shard)
+            owners, examples = shard.words.owners[starts], np.empty(len(hashes), np.int64)
+            examples[groups] = owners
+            flags = np.zeros(len(hashes), np.uint8)
+            flags[groups[(starts - shard.words.offsets[owners]) % self.block_words == 0]] = IS_BLOCK
+            flags[groups[owners != examples[groups]]] |= IS_SHARED
+            buckets = self._bucket_of(hashes, self.anchor_bits)
+            yield from self.buckets.send(shard.number, buckets, [hashes], [flags]).to_batches()
 
     def find_hits(self, probes: pa.Table) -> pa.Table:
         """Tell the shards which of their windows are blocks that more than one text holds."""
         (hashes,), (flags,) = parcels.unpack(probes)
         _, groups, n_shards = np.unique(hashes, return_inverse=True, return_counts=True)
         indexed, shared = np.zeros(len(n_shards), bool), n_shards > 1
-        indexed[groups[flags & 1 > 0]] = True
-        shared[groups[flags & 2 > 0]] = True
+        indexed[groups[flags & IS_BLOCK > 0]] = True
+        shared[groups[flags & IS_SHARED > 0]] = True
         return parcels.reply(probes, [(indexed & shared)[groups]])
 
     def extend(self, row: pa.Table, replies: pa.Table) -> pa.Table:

@@ -83,12 +83,12 @@ def test_scores_do_not_depend_on_how_the_tables_are_laid_out(spark, order, max_f
     found = language_model.score(documents(spark, scored), model, sizes=sizes).collect()
     assert_same(found, [plain.row(*row) for row in scored])
 
-    vocabulary = list(plain.followers[()])
-    assert (model.n_tokens, model.n_types) == (plain.followers[()].total(), len(vocabulary))
+    vocabulary, unigrams = list(plain.followers[()]), model.unigrams
+    assert (unigrams.n_tokens, unigrams.n_types) == (plain.followers[()].total(), len(vocabulary))
     assert all(0 < discounts[1] < 1 for discounts in model.discounts.values())
     for context, _ in plain.events(scored[-1][1]):
         known = sum(plain.probability(context, token) for token in vocabulary)
-        assert known + model.n_unseen * plain.probability(context, "unknown") == pytest.approx(1, abs=1e-12)
+        assert known + unigrams.n_unseen * plain.probability(context, "unknown") == pytest.approx(1, abs=1e-12)
 
 
 def test_good_turing_factors_by_hand():
