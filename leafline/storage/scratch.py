@@ -27,6 +27,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _shared_root(spark)).create_temporary(purpose)
 
 
+def write_large_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet table. A row may hold a whole file, so sizes are checked before a hundred are buffered."""
+    rows.write.option("parquet.page.size.row.check.min", 1).partitionBy(*partition_by).parquet(path)
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return a reader of it.
 
@@ -35,8 +40,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    # A row may hold a whole file, so Parquet must not buffer a hundred before it checks their size.
-    rows.write.option("parquet.page.size.row.check.min", 1).partitionBy(*partition_by).parquet(path)
+    write_large_rows(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
