@@ -8,6 +8,7 @@ that ends a pre-token gives its count. No text is shuffled.
 
 import math
 import os
+from collections import deque
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -27,6 +28,13 @@ SPACE_MARK, UNKNOWN_PENALTY = "▁", 10.0
 # A trie of this many nodes takes some 200 MB. A task that fills it starts a new one.
 MAX_TRIE_NODES = 1_000_000
 
+# Longer prefixes are hardly ever shared. They are scored like all others, but their nodes are not kept.
+MAX_TRIE_DEPTH = 256
+
+# A node's number, and the score and the number of tokens of the best cut of its prefix.
+_Node = tuple[int, float, int]
+_ROOT: _Node = (0, 0.0, 0)
+
 
 def read_pieces(path: str | None = None) -> dict[str, float]:
     """The log-probabilities of the ordinary pieces of a SentencePiece model, with spaces as spaces.
@@ -52,13 +60,13 @@ class PrefixTrie:
         # Every ending of a piece is a key, so the search for pieces that end at a node knows when to stop.
         self._endings = {piece[start:]: -math.inf for piece in pieces for start in range(len(piece))} | dict(pieces)
         self._unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
+        self._longest_piece = max(map(len, pieces), default=1)
         self._max_nodes = max_nodes
         self._clear()
 
     def _clear(self) -> None:
-        self._children: dict[int, int] = {}
+        self._children: dict[int, _Node] = {}
         self._terminals: dict[bytes, int] = {}
-        self._scores, self._counts = [0.0], [0]
 
     def __len__(self) -> int:
         return len(self._children)
@@ -70,30 +78,31 @@ class PrefixTrie:
     def _insert(self, pre_token: bytes) -> int:
         if len(self._children) >= self._max_nodes:
             self._clear()
-        chars, path, node = pre_token.decode(errors="replace"), [0], 0
-        for end, char in enumerate(chars, 1):
-            node = self._children.setdefault(node << 21 | ord(char), len(self._scores))
-            if node == len(self._scores):
-                self._add_node(chars, end, path)
-            path.append(node)
-        self._terminals[pre_token] = self._counts[node]
-        return self._counts[node]
-
-    def _add_node(self, chars: str, end: int, path: list[int]) -> None:
-        """Score ``chars[:end]`` from its ancestors. Of equal cuts, that with the longest last piece wins."""
-        scores, endings = self._scores, self._endings
-        best, origin = scores[path[-1]] + self._unknown, None
-        for start in range(end - 1, -1, -1):
-            piece_score = endings.get(chars[start:end])
-            if piece_score is None:
+        chars, children, node = pre_token.decode(errors="replace"), self._children, _ROOT
+        ancestors = deque([node], self._longest_piece)
+        for end, char in enumerate(chars[:MAX_TRIE_DEPTH], 1):
+            edge = node[0] << 21 | ord(char)
+            if (node := children.get(edge)) is None:
+                node = children[edge] = self._new_node(chars, end, ancestors)
+            ancestors.appendleft(node)
+        for end in range(MAX_TRIE_DEPTH + 1, len(chars) + 1):
+            ancestors.appendleft(self._new_node(chars, end, ancestors))
+        _, _, n_tokens = ancestors[0]
+        if len(chars) <= MAX_TRIE_DEPTH:
+            self._terminals[pre_token] = n_tokens
+        return n_tokens
+
+    def _new_node(self, chars: str, end: int, ancestors: deque[_Node]) -> _Node:
+        """Score ``chars[:end]`` from its ancestors, nearest first. Of equal cuts, the longest last piece wins."""
+        _, score, count = ancestors[0]
+        best, n_tokens, start = score + self._unknown, count + len(chars[end - 1].encode()), end
+        for _, score, count in ancestors:
+            start -= 1
+            if (piece_score := self._endings.get(chars[start:end])) is None:
                 break
-            if (score := scores[path[start]] + piece_score) >= best:
-                best, origin = score, path[start]
-        scores.append(best)
-        if origin is None:
-            self._counts.append(self._counts[path[-1]] + len(chars[end - 1].encode()))
-        else:
-            self._counts.append(self._counts[origin] + 1)
+            if score + piece_score >= best:
+                best, n_tokens = score + piece_score, count + 1
+        return len(self._children) + 1, best, n_tokens
 
 
 def _count_batch(texts: pa.Array, trie: PrefixTrie) -> list[np.ndarray]:
@@ -116,6 +125,9 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float], max_trie_nodes: i
     A text is read with a space before it. A pre-token is a word with the one space before it, a run of
     other spaces, or any other blank character. A character outside ``pieces`` takes a token for each of its
     bytes. No special tokens are added, and their names are ordinary text.
+
+    A null text is empty, repeated rows are counted again, other columns are ignored and no rows give no rows.
+    A word of any length is counted exactly, and adds at most ``MAX_TRIE_DEPTH`` nodes to the trie.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,3 +47,12 @@ def test_the_query_with_a_public_vocabulary(spark, sample_dir, sample_rows):
     pieces = token_counts.read_pieces()
     assert pieces[" the"] > pieces[" theory"] and "<s>" not in pieces
     assert bag(queries.document_tokens(spark, sample_dir)) == plain_counts(sample_rows, pieces)
+
+
+def test_a_very_long_word_is_counted_exactly_in_a_small_trie():
+    trie, depth = token_counts.PrefixTrie({"a": -2.0, "b": -2.0, "ab": -3.0, "aba": -3.5}), token_counts.MAX_TRIE_DEPTH
+    # No piece spans "aa" or the two-byte "é", so each "abaé" is cut into "aba" and two bytes.
+    for n in (1, depth // 4 - 1, depth // 4, depth // 4 + 1, 50_000):
+        assert trie.count(("abaé" * n).encode()) == 3 * n
+        assert trie.count(b"aba" * 2 * n) == 2 * n
+    assert len(trie) < 2 * depth
