@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafline.llm.bundles import Bundle
 from leafline.llm.rows import bounded_sample, ids_and_texts
 from leafline.llm.texts import Words, offsets_of, scramble, text_function, window_hashes
 
@@ -148,6 +149,22 @@ class Classifier:
         """The probability of label 1. A text without known n-grams, such as an empty one, gets that of the bias."""
         return text_function(self._scores, pa.float64())(text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in a folder that holds none yet. Features without a ratio never count, and are left out."""
+        used = np.flatnonzero(self.ratios)
+        features = pa.table({"feature": used, "ratio": self.ratios[used], "weight": self.weights[used]})
+        values = {"bias": self.bias, "slope": self.slope, "intercept": self.intercept}
+        Bundle(spark, path).save({"features": spark.createDataFrame(features)}, values)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        """A saved model, which gives the same scores as before."""
+        saved = Bundle(spark, path)
+        used, *columns = (column.to_numpy() for column in saved.table("features").toArrow().columns)
+        dense = np.zeros((2, 1 << FEATURE_BITS), np.float32)
+        dense[:, used] = columns
+        return cls(*dense, **saved.values)
+
 
 def fit(
     docs: DataFrame, labels: DataFrame, cost: float = 1.0, max_examples: int = 20_000, max_bytes: int = 64 << 20
@@ -169,10 +186,14 @@ def fit(
 
 
 def score(docs: DataFrame, model: Classifier) -> DataFrame:
-    """The ``score`` of each document, from 0 to 1."""
+    """The ``score`` of each document, from 0 to 1.
+
+    A null text scores like an empty one, and a long one is read whole. Each row gets a result, also if its
+    id is null or repeated, other columns are ignored, and no rows give no rows.
+    """
     return ids_and_texts(docs).select("doc_id", model.score("text").alias("score"))
 
 
 def drop_rejected(docs: DataFrame, model: Classifier, min_score: float) -> DataFrame:
-    """The rows that score ``min_score`` or more."""
+    """The rows whose ``score`` is ``min_score`` or more, repeated ones included, with all their columns."""
     return docs.where(model.score("text") >= min_score)

@@ -15,7 +15,7 @@ Tokens are words with A-Z in lower case, and one end token per text. Words are t
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -23,10 +23,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.llm import parcels
+from leafline.llm.bundles import Bundle
 from leafline.llm.parcels import Columns, Sizes
 from leafline.llm.rows import ids_and_texts, release_shuffles
 from leafline.llm.texts import Words, offsets_of, scramble, text_slices
@@ -93,6 +94,27 @@ class _Layout:
     buckets: parcels.Buckets
     piece_records: int
 
+    @classmethod
+    def of(cls, frequent_words: DataFrame, buckets: parcels.Buckets, piece_records: int) -> "_Layout":
+        """The layout that ranks these words, each a hash ``word`` with its count ``n``. There must be few enough."""
+        ranked = frequent_words.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+        hashes = pd.Index(ranked["word"].to_numpy().astype(np.uint64))
+        counts = np.concatenate([[0], ranked["n"].to_numpy(), [0]])
+        first_ranks = np.flatnonzero(np.diff(counts, prepend=-1))
+        return cls(
+            frequent=frequent_words.sparkSession.sparkContext.broadcast(hashes),
+            first_ranks=first_ranks.astype(np.uint64),
+            counts=counts[first_ranks].astype(np.uint64),
+            buckets=buckets,
+            piece_records=piece_records,
+        )
+
+    def frequent_words(self) -> pa.Table:
+        """The words and counts that the layout was made of."""
+        hashes = self.frequent.value.to_numpy()
+        counts = self.frequent_counts(np.arange(1, len(hashes) + 1, dtype=np.uint64))
+        return pa.table({"word": hashes.view(np.int64), "n": counts.view(np.int64)})
+
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of the texts, and how many each text has."""
         hashes, lengths = _token_hashes(texts)
@@ -134,16 +156,8 @@ def _plan_layout(texts: DataFrame, max_frequent: int, sizes: Sizes) -> _Layout:
     classes = words.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n").alias("least"), F.count("*"), F.sum("n"))
     _, least, n_words, n_tokens = map(np.asarray, classes.orderBy(F.desc("least")).toArrow().columns)
     threshold = least[np.cumsum(n_words) <= max_frequent].min(initial=np.iinfo(np.int64).max)
-    frequent = words.where(F.col("n") >= int(threshold)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    counts = np.concatenate([[0], frequent["n"].to_numpy(), [0]])
-    first_ranks = np.flatnonzero(np.diff(counts, prepend=-1))
-    return _Layout(
-        frequent=texts.sparkSession.sparkContext.broadcast(pd.Index(frequent["word"].to_numpy().astype(np.uint64))),
-        first_ranks=first_ranks.astype(np.uint64),
-        counts=counts[first_ranks].astype(np.uint64),
-        buckets=parcels.Buckets.for_records(texts.sparkSession, int(n_tokens.sum()), sizes),
-        piece_records=math.ceil(sizes.bucket_records / 16),
-    )
+    buckets = parcels.Buckets.for_records(texts.sparkSession, int(n_tokens.sum()), sizes)
+    return _Layout.of(words.where(F.col("n") >= int(threshold)), buckets, math.ceil(sizes.bucket_records / 16))
 
 
 def _count_ngrams(texts: DataFrame, layout: _Layout, order: int, max_discounted: int, shard_bytes: int) -> DataFrame:
@@ -258,6 +272,32 @@ class KatzModel:
     discounts: dict[int, np.ndarray]
     unigrams: Unigrams
 
+    def save(self, path: str) -> None:
+        """Keep the model beyond this application, in a folder that holds no model yet. The tables stay partitioned."""
+        spark = self.counts.sparkSession
+        words = spark.createDataFrame(self.layout.frequent_words())
+        tables = {"counts": self.counts, "backoffs": self.backoffs, "frequent_words": words}
+        values = {
+            "buckets": asdict(self.layout.buckets),
+            "piece_records": self.layout.piece_records,
+            "discounts": [self.discounts[n].tolist() for n in sorted(self.discounts)],
+            "unigrams": asdict(self.unigrams),
+        }
+        Bundle(spark, path).save(tables, values, partition_by=["topic", "length"])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        """A saved model, which gives the same scores on a cluster of any size."""
+        saved = Bundle(spark, path)
+        buckets = parcels.Buckets(**saved.values["buckets"])
+        return cls(
+            counts=saved.table("counts"),
+            backoffs=saved.table("backoffs"),
+            layout=_Layout.of(saved.table("frequent_words"), buckets, saved.values["piece_records"]),
+            discounts={n: np.array(factors) for n, factors in enumerate(saved.values["discounts"], 1)},
+            unigrams=Unigrams(**saved.values["unigrams"]),
+        )
+
 
 def train(
     docs: DataFrame,
@@ -374,6 +414,9 @@ def score(docs: DataFrame, model: KatzModel, smoothing: float = 0.1, sizes: Size
     ``unigram_score`` is a yardstick: the log10 probability under plain token counts with ``smoothing``
     added to each. An empty or null text is scored as a lone end token. Every shard of documents fetches
     just the table rows that its own n-grams need.
+
+    Texts of any length are scored whole. Each row gets a result, also if its id is null or repeated, other
+    columns are ignored, and no rows give no rows.
     """
     scorer, order = _Scorer(model.layout, model.discounts, model.unigrams, smoothing), len(model.discounts)
     shards = parcels.store_shards(docs, scorer.encode, sizes.shard_bytes)

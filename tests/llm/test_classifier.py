@@ -86,3 +86,12 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):
     docs, labels = (queries.read(spark, sample_dir, table) for table in ("documents", "labels"))
     flipped = labels.selectExpr("doc_id", "IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality")
     assert np.array_equal(queries.quality_model(docs, labels).weights, queries.quality_model(docs, flipped).weights)
+
+
+@pytest.mark.parametrize("n_labels", [0, 30])
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, n_labels):
+    docs = documents(spark, [(doc_id, prose(doc_id) if doc_id % 2 else "BUY!! " * doc_id) for doc_id in range(40)])
+    model = classifier.fit(docs, labels_of(spark, [(doc_id, doc_id % 2) for doc_id in range(n_labels)]))
+    model.save(spark, str(tmp_path))
+    loaded = classifier.Classifier.load(spark, str(tmp_path))
+    assert bag(classifier.score(docs, loaded)) == bag(classifier.score(docs, model))

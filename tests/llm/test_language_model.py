@@ -119,3 +119,14 @@ def test_the_query_learns_from_nine_tenths_and_beats_word_counts_on_the_rest(spa
     assert {row.train_tokens for row in found} == {plain.followers[()].total()}
     assert {row.doc_id for row in found if row.held_out} == held_out
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
+
+
+@pytest.mark.parametrize("order, n_training", [(3, 150), (2, 0)])
+def test_a_saved_model_needs_only_its_folder(spark, tmp_path, order, n_training):
+    training, scored = zipf_rows(0, n_training), zipf_rows(1, 60)
+    trained = language_model.train(documents(spark, training), order, max_frequent=20, sizes=Sizes(2000, 150))
+    trained.save(str(tmp_path))
+    model = language_model.KatzModel.load(spark, str(tmp_path))
+    assert all(str(tmp_path) in file for file in model.counts.inputFiles() + model.backoffs.inputFiles())
+    plain = PlainKatz([text for _, text in training], order)
+    assert_same(language_model.score(documents(spark, scored), model).collect(), [plain.row(*row) for row in scored])
