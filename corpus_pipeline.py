@@ -2,40 +2,67 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. Its
 result is stored before the next one starts, so a lost executor repeats the work of one stage at most.
+
+All stages read whole texts, pass extra columns through whatever their names, and give no rows for no rows.
+As a script, ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`` runs ``build_mixture``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.llm import classifier, decontamination, mixing, queries, secret_scan, simhash
+from leafline.llm.bundles import Bundle
+from leafline.session import get_session
 from leafline.storage.scratch import materialize
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on ``labels`` rejects."""
+    """Drop the documents that a classifier fitted on ``labels`` rejects.
+
+    A null text is judged like an empty one, and repeated rows share their verdict. A score exactly at the
+    threshold stays, and so does every row if no label is usable.
+    """
     model = queries.quality_model(docs, queries.read(spark, sf_dir, "labels"))
     return classifier.drop_rejected(docs, model, queries.MIN_QUALITY_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    That is the one with the smallest id; null ids come last, and the text's hash decides between equal ids.
+    Repeated rows are copies, and so are all null, empty and blank texts.
+    """
     return simhash.drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of ``benchmark``."""
+    """Drop the documents that hold a passage of ``benchmark``.
+
+    Null and empty texts stay, ids play no part, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and change ``n_chars`` by as much as the text."""
+    """Replace secrets by a placeholder, and change ``n_chars`` by as much as the text.
+
+    Every row stays, repeated or not. A null text or a null ``n_chars`` stays null.
+    """
     length = F.coalesce(F.length("text"), F.lit(0))
     redacted = secret_scan.redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources and shuffle the documents."""
+    """Even out the sources and shuffle the documents.
+
+    The null source is a source, null and empty texts count as one character, and each of repeated rows is
+    drawn. The added columns ``copy`` and ``shuffle_key`` replace any of those names.
+    """
     return mixing.mix_sources(docs, mixing.temperature_weights(docs, queries.MIXING_TEMPERATURE))
 
 
@@ -49,8 +76,46 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. The operators' docstrings say how odd rows fare."""
+    """Apply all stages to the folder's ``documents``. What they store lasts as long as the application."""
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def _files_digest(table: DataFrame) -> int | None:
+    """A hash of the names, sizes and times of the files that a table's rows come from. No column is read."""
+    files = table.selectExpr("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+    return files.distinct().selectExpr("bit_xor(xxhash64(*))").first()[0]
+
+
+def build_mixture(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, Bundle]:
+    """Do what ``run`` does, but keep each stage's table ``documents`` under ``output_dir``, and return them by stage.
+
+    Run again after a stop, it goes on behind the last finished stage. Stages that were made from other input
+    files are a ``ValueError``. The files of the last stage, taken by name, are in the order of the shuffle.
+    """
+    inputs = {table: _files_digest(queries.read(spark, data_dir, table)) for table in INPUT_TABLES}
+    docs, results = queries.read(spark, data_dir, "documents"), {}
+    for name, stage in STAGES:
+        result = results[name] = Bundle(spark, f"{output_dir}/{name}")
+        if not result.exists():
+            result.save({"documents": stage(spark, docs, data_dir)}, {"inputs": inputs})
+        if result.values["inputs"] != inputs:
+            raise ValueError(f"{output_dir} was built from other input files; choose a new folder")
+        docs = result.table("documents")
+    return results
+
+
+def main() -> None:
+    """Build a mixture, and print how many documents each stage passed on and where they are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a shuffled training mixture.")
+    parser.add_argument("data_dir", help=f"the folder with the Parquet tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("output_dir", help="where the stages are kept; name it again to go on after a stop")
+    args = parser.parse_args()
+    for name, result in build_mixture(get_session(), args.data_dir, args.output_dir).items():
+        print(f"{name}: {result.table('documents').count()} documents in {result.location('documents')}")
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +59,22 @@ def test_the_sample_comes_out_clean(spark, sample_dir, corpus_db):
     assert len(set(mixture.values())) == len(mixture) > 400
     assert not mixture.keys() & {doc_id for (doc_id,) in [*leaked, *junk]}
     assert not any('token = "' in text for text in mixture.values())
+
+
+def test_a_stopped_build_goes_on_behind_its_finished_stages(spark, sample_dir, side_tables, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    stages = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    expected = corpus_pipeline.run(spark, sample_dir).toArrow().to_pylist()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build_mixture(spark, sample_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    mixture = corpus_pipeline.build_mixture(spark, sample_dir, str(tmp_path))["source_mixing"]
+    assert pq.read_table(mixture.location("documents")).to_pylist() == expected
+
+    as_documents(spark, [(1, prose(1))]).write.parquet(f"{side_tables}/documents.parquet")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.build_mixture(spark, side_tables, str(tmp_path))
