@@ -210,6 +210,9 @@ def find_leaks(
     A leak has the ``item_id``, the fewest ``edits`` of any passage, and the code points from the ``start``
     of the first match to the ``end`` of the last, which are exact to within the edit budget. Null items
     are ignored, repeated ones count once, and an empty benchmark leaks nothing.
+
+    A null or empty text has no leaks, and a long one is searched whole. Each row gets a result, also if its
+    id is null or repeated, other columns are ignored, and no rows give no rows.
     """
     searched = _with_leaks(ids_and_texts(docs), benchmark, rule, block_chars)
     return searched.select("doc.doc_id", F.sort_array("leaks").alias("leaks"))

@@ -72,6 +72,9 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     A match has a ``license_id`` and the widest ``scope`` in which it was found: ``document``, ``paragraph`` or
     ``line``. Of licences with one digest, the smallest id is reported, and those without any letter or digit
     match nothing. Rows with the same id and text give one result row.
+
+    A null or empty text matches nothing, and a long one is looked up whole. A null id is returned as it came,
+    other columns are ignored, and no rows give no rows.
     """
     known = licenses.select(canonical_digest(F.col("text")).alias("digest"), "license_id")
     known = known.where(F.col("digest") != canonical_digest(F.lit(""))).groupBy("digest")

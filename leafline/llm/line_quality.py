@@ -171,6 +171,9 @@ def judge_documents(
     too few words or too many repeated ones. Otherwise it is kept if its ``content_share``, of the characters
     of words, reaches ``min_content_share``. ``boilerplate_lines`` numbers the other lines from 0. A text
     without words has a share of 0 and is not kept.
+
+    A null text has no words, and all lines of a long one are labelled. Each row gets a result, also if its id
+    is null or repeated, other columns are ignored, and no rows give no rows.
     """
     measures = text_function(partial(_measure, model=model), _MEASURES)("text")
     measured = ids_and_texts(docs).select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")

@@ -76,7 +76,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
 
     Weights are relative among the sources that occur, and those of a repeated source add up. The null
     source is one like any other. A source without a positive, finite weight is left out. Identical rows
-    make one draw with the sum of their means, which is the same as a draw for each.
+    make one draw with the sum of their means, which is the same as a draw for each. A null or empty text
+    has size 1, a long one is copied whole, a null id is drawn like any other, and no rows give no rows.
     """
     if not epochs >= 0:
         raise ValueError("epochs must not be negative")

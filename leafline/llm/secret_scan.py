@@ -174,6 +174,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
     An ``assign`` span runs from the keyword to the end of the value. Spans of different kinds may overlap.
     Whether a token is ``random`` depends on the other candidates in ``docs``, repeated ones included.
+
+    A null or empty text has no secrets, and a long one is searched whole. Each row gets a result, also if its
+    id is null or repeated, other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _secrets(docs, false_discovery_rate).alias("secrets"))
 

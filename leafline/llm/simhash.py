@@ -152,6 +152,9 @@ def near_copy_groups(
 
     Fingerprints link if they differ in ``max_distance`` bits at most. Texts without words share the
     fingerprint 0 and link like any others. A group in which no row has an id has a null ``component_id``.
+
+    A null text has no words, and all shingles of a long one count. Repeated rows get repeated results, other
+    columns are ignored, and no rows give no rows.
     """
     grouped = _with_keepers(docs, shingle_words, max_distance, tile_size)
     return grouped.selectExpr("key.doc_id", "fingerprint", "keeper.doc_id AS component_id")

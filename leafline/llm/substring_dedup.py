@@ -208,7 +208,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, sizes: parcels.Sizes =
 
     Repeats are judged on the input, not on what is left. Rows with equal ids are not earlier than one
     another, and a row without an id neither loses words nor takes them from others. A null text comes
-    back empty.
+    back empty, and a long one is searched whole. Other columns are ignored, and no rows give no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
