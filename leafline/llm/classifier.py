@@ -66,32 +66,38 @@ def log_count_ratios(examples: list[np.ndarray], signs: np.ndarray, smoothing: f
     counts = np.zeros((2, 1 << FEATURE_BITS), np.float32)
     for features, sign in zip(examples, signs, strict=True):
         counts[int(sign > 0)][features] += 1
-    seen, ratios = counts.any(axis=0), np.zeros(1 << FEATURE_BITS, np.float32)
-    smoothed = counts[:, seen] + smoothing
-    negative, positive = np.log(smoothed / smoothed.sum(axis=1, keepdims=True, dtype=float))
-    ratios[seen] = positive - negative
-    return ratios
+    seen = counts.any(axis=0)
+    if not seen.any():
+        return counts[0]
+    totals = counts.sum(axis=1, dtype=float) + smoothing * seen.sum()
+    counts += smoothing
+    return np.log(counts[1] / counts[0] * float(totals[0] / totals[1])) * seen
 
 
 def dual_coordinate_descent(
-    examples: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray, cost: float
+    examples: list[np.ndarray], scales: np.ndarray, signs: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise half their squared length plus ``cost`` times the hinge losses."""
-    weights, bias, duals = np.zeros(1 << FEATURE_BITS, np.float32), 0.0, [0.0] * len(examples)
-    curvatures, signs = [float(row @ row) + 1 for row in values], signs.tolist()
+    """The weights and bias that minimise half their squared length plus ``cost`` times the hinge losses.
+
+    An example stands for the vector with ``scales`` at its features, brought to unit length. These vectors are
+    never stored. The descent keeps each weight times its scale instead, which makes a margin a plain sum.
+    """
+    squares, products, bias, duals = scales * scales, np.zeros_like(scales), 0.0, [0.0] * len(examples)
+    lengths, signs = [float(squares.take(row).sum()) ** 0.5 for row in examples], signs.tolist()
     random = np.random.default_rng(0)
     for _ in range(MAX_PASSES):
         worst = 0.0
         for i in random.permutation(len(examples)).tolist():
-            gradient = signs[i] * (float(weights.take(examples[i]) @ values[i]) + bias) - 1
-            dual = min(max(duals[i] - gradient / curvatures[i], 0.0), cost)
+            row, length, curvature = examples[i], lengths[i] or 1, 2 if lengths[i] else 1
+            gradient = signs[i] * (float(products.take(row).sum()) / length + bias) - 1
+            dual = min(max(duals[i] - gradient / curvature, 0.0), cost)
             if dual != duals[i]:
                 change, duals[i], worst = (dual - duals[i]) * signs[i], dual, max(worst, abs(gradient))
-                weights[examples[i]] += change * values[i]
+                products[row] += change / length * squares.take(row)
                 bias += change
         if worst < TOLERANCE:
             break
-    return weights, bias
+    return np.divide(products, scales, out=products, where=scales != 0), bias
 
 
 def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -101,7 +107,7 @@ def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
 
 def _fit_margins(examples: list[np.ndarray], signs: np.ndarray, cost: float) -> tuple[np.ndarray, np.ndarray, float]:
     ratios = log_count_ratios(examples, signs)
-    return ratios, *dual_coordinate_descent(examples, [_scaled(row, ratios) for row in examples], signs, cost)
+    return ratios, *dual_coordinate_descent(examples, ratios, signs, cost)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

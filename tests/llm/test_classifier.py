@@ -26,15 +26,18 @@ def test_dual_coordinate_descent_reaches_the_minimum(monkeypatch):
     monkeypatch.setattr(classifier, "TOLERANCE", 1e-5)
     monkeypatch.setattr(classifier, "MAX_PASSES", 3000)
     rng = np.random.default_rng(1)
-    values = rng.normal(size=(60, 3))
-    signs = np.sign(values @ [1, -2, 0] + 0.5 + rng.normal(size=60))
-    weights, bias = classifier.dual_coordinate_descent([np.arange(3)] * 60, list(values), signs, 0.5)
+    present, scales = rng.random((60, 5)) < 0.4, np.array([1.5, -0.5, 2, 0, -1], np.float32)
+    lengths = np.linalg.norm(present * scales, axis=1, keepdims=True)
+    assert (lengths == 0).any()
+    values = present * scales / np.where(lengths > 0, lengths, 1)
+    signs = np.sign(values @ [1, -2, 0, 0, 3] + 0.5 + rng.normal(size=60))
+    weights, bias = classifier.dual_coordinate_descent(list(map(np.flatnonzero, present)), scales, signs, 0.5)
 
     def objective(point: np.ndarray) -> float:
-        return point @ point / 2 + 0.5 * np.maximum(1 - signs * (values @ point[:3] + point[3]), 0).sum()
+        return point @ point / 2 + 0.5 * np.maximum(1 - signs * (values @ point[:5] + point[5]), 0).sum()
 
-    found = np.append(weights[:3], bias)
-    assert all(objective(found) < objective(found + nudge) + 1e-4 for nudge in rng.normal(0, 0.02, (500, 4)))
+    found = np.append(weights, bias)
+    assert all(objective(found) < objective(found + nudge) + 1e-4 for nudge in rng.normal(0, 0.02, (500, 6)))
 
 
 def test_word_order_alone_can_be_learned(spark):
