@@ -9,6 +9,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small write into many folders is slow if it is coalesced into one task, which creates them in turn.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # By default each folder of a stored table is listed by a task of its own, which takes longer to start than to run.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # On a local disk Hadoop creates a checksum file beside each file. Parquet's own checksums are verified instead.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.parquet.page.verify-checksum.enabled": "true",
     # Jobs share their parsing and unpacking steps. These let them share the compiled code as well.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from leafline.storage.changes import apply_changes, changes_since
@@ -30,6 +31,18 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
         Table(spark, tmp_path).read()
 
 
+def test_a_damaged_file_is_an_error_rather_than_wrong_rows(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.overwrite(spark.range(0, 1000, 1, 1).selectExpr("xxhash64(id) AS value"))
+    (file,) = tmp_path.rglob("*.parquet*")
+    # One bit among the values is flipped on purpose for the test.
+    content = bytearray(file.read_bytes())
+    content[pq.read_metadata(file).row_group(0).column(0).total_compressed_size // 2] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="checksum"):
+        table.read().collect()
+
+
 def test_a_merge_rewrites_only_its_partitions_and_can_empty_one(table, rows):
     untouched = table.read({(-3,)}).inputFiles()
     table.merge(rows((2, 1, "B"), (5, 4, "e")), ["id"], replacing=rows((2, 1, ""), (5, 4, ""), (3, 2, "")))
