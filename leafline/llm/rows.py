@@ -1,5 +1,7 @@
 """Ways to identify and sample documents that rely on nothing about their ids."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 from leafline.operators.skew import spread
 from leafline.storage.scratch import materialize
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """The two columns that measuring operators read, in enough partitions to occupy every core."""
@@ -26,6 +30,20 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
 
 
+def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``materialize`` the rows, and have Spark free the shuffle files that went into them as soon as they are written.
+
+    Otherwise those files stay until their plan is collected as garbage, which may be half an hour later.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows, partition_by)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of steps whose results are stored.
 
