@@ -12,7 +12,8 @@ SALTS = 4096
 MAX_BROADCAST_ROWS = 200_000
 
 
-def _n_tasks(rows: DataFrame) -> int:
+def n_tasks(rows: DataFrame) -> int:
+    """How many tasks a shuffle of these rows should have: one per shuffle partition, and at least one per core."""
     spark = rows.sparkSession
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -58,7 +59,7 @@ def salted_join(
     keys = list(keys)
     n_facts = facts.count() if counts is None else counts.selectExpr("coalesce(sum(count), 0)").first()[0]
     counts = facts.groupBy(*keys).count() if counts is None else counts
-    sizes = counts.select(*keys, F.ceil(F.col("count") / (n_facts // (2 * _n_tasks(facts)) + 1)).alias("_pieces"))
+    sizes = counts.select(*keys, F.ceil(F.col("count") / (n_facts // (2 * n_tasks(facts)) + 1)).alias("_pieces"))
     hot = F.broadcast(sizes.where("_pieces > 1"))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
@@ -110,7 +111,7 @@ def deal(rows: DataFrame, *columns: str) -> DataFrame:
 
     Adaptive execution goes by bytes alone and would put small rows into very few tasks.
     """
-    return rows.repartition(_n_tasks(rows), *columns)
+    return rows.repartition(n_tasks(rows), *columns)
 
 
 def spread(scan: DataFrame, *columns: str) -> DataFrame:

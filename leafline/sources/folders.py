@@ -12,7 +12,7 @@ listing, so no one machine holds all names, and empty files are listed too, unli
 """
 
 from collections.abc import Iterator
-from datetime import UTC, datetime
+from datetime import UTC
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -27,30 +27,32 @@ METADATA_FOLDER = "phenology/metadata"
 OBSERVATIONS_FOLDER = "phenology/observations"
 WEATHER_FOLDER = "weather/grids"
 
+_FILE = "STRUCT<landed_at TIMESTAMP_NTZ, n_bytes BIGINT>"
 
-def _entries(folder: str, storage: TaskStorage, recursive: bool) -> Iterator[tuple[str, datetime | None]]:
-    """The names within a folder, with each file's time of last change in UTC; None for a subfolder."""
-    filesystem, path = storage.resolve(folder)
-    for entry in filesystem.get_file_info(fs.FileSelector(path, recursive=recursive, allow_not_found=True)):
-        yield entry.path[len(path) + 1 :], entry.mtime.astimezone(UTC).replace(tzinfo=None) if entry.is_file else None
+
+def _described(entry: fs.FileInfo) -> dict | None:
+    """A file's time of last change in UTC and its length; None for a folder."""
+    if not entry.is_file:
+        return None
+    return {"landed_at": entry.mtime.astimezone(UTC).replace(tzinfo=None), "n_bytes": entry.size}
 
 
 def _top_level(root: dict, storage: TaskStorage) -> Iterator[dict]:
-    for name, landed_at in _entries(root["folder"], storage, recursive=False):
-        yield {"top": name, "top_landed_at": landed_at}
+    for name, entry in storage.entries(root["folder"]):
+        yield {"top": name, "top_file": _described(entry)}
 
 
-def _files_of(entry: dict, storage: TaskStorage) -> Iterator[dict]:
-    if entry["top_landed_at"] is not None:
-        yield {"name": entry["top"], "landed_at": entry["top_landed_at"]}
+def _files_of(top: dict, storage: TaskStorage) -> Iterator[dict]:
+    if top["top_file"] is not None:
+        yield {"name": top["top"], "file": top["top_file"]}
         return
-    for name, landed_at in _entries(f"{entry['folder']}/{entry['top']}", storage, recursive=True):
-        if landed_at is not None:
-            yield {"name": f"{entry['top']}/{name}", "landed_at": landed_at}
+    for name, entry in storage.entries(f"{top['folder']}/{top['top']}", recursive=True):
+        if entry.is_file:
+            yield {"name": f"{top['top']}/{name}", "file": _described(entry)}
 
 
 def list_files(spark: SparkSession, roots: str, folder: str, only: str | None = None) -> DataFrame:
-    """The ``tile``, ``path``, ``landed_at`` and ``name`` within ``folder`` of all files below it in each root.
+    """The ``tile``, ``path``, ``name`` within ``folder``, ``landed_at`` and ``n_bytes`` of all files below it.
 
     ``only`` restricts the listing to one entry of ``folder``. Subfolders are listed in parallel, and
     files are dealt evenly over the tasks, whatever the sizes of the roots. The listing is taken once,
@@ -60,11 +62,11 @@ def list_files(spark: SparkSession, roots: str, folder: str, only: str | None =
     if not found:
         raise FileNotFoundError(f"No data root matches {roots}")
     tiles = spark.createDataFrame(found, "tile STRING, folder STRING")
-    entries = map_files(tiles, _top_level, "top STRING, top_landed_at TIMESTAMP_NTZ")
+    entries = map_files(tiles, _top_level, f"top STRING, top_file {_FILE}")
     if only is not None:
         entries = entries.where(F.col("top") == only)
-    files = map_files(deal(entries, "folder", "top"), _files_of, "name STRING, landed_at TIMESTAMP_NTZ")
-    return deal(materialize(files.selectExpr("tile", "concat(folder, '/', name) AS path", "name", "landed_at")), "path")
+    files = map_files(deal(entries, "folder", "top"), _files_of, f"name STRING, file {_FILE}")
+    return deal(materialize(files.selectExpr("tile", "concat(folder, '/', name) AS path", "name", "file.*")), "path")
 
 
 def _by_subfolder(listing: DataFrame, subfolder: str) -> DataFrame:
@@ -74,6 +76,7 @@ def _by_subfolder(listing: DataFrame, subfolder: str) -> DataFrame:
         subfolder.format("substring_index(name, '/', 1)"),
         "substr(name, instr(name, '/') + 1) AS file_name",
         "landed_at",
+        "n_bytes",
     )
 
 

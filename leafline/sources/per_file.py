@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 # A task hands its results to Spark as soon as they reach this size or number.
 BATCH_BYTES = 32 << 20
@@ -36,12 +37,23 @@ class TaskStorage:
         filesystem, root = self._stores[store]
         return filesystem, root.rstrip("/") + path
 
+    def entries(self, address: str, recursive: bool = False) -> list[tuple[str, fs.FileInfo]]:
+        """What lies in a folder, sorted by its name within the folder; nothing if there is no such folder."""
+        filesystem, path = self.resolve(f"{address}/")
+        found = filesystem.get_file_info(fs.FileSelector(path, recursive=recursive, allow_not_found=True))
+        return sorted({entry.path[len(path) :]: entry for entry in found}.items())
+
     def read(self, address: str) -> bytes:
         """The bytes of a file."""
         filesystem, path = self.resolve(address)
         with filesystem.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
+    def open(self, address: str) -> pa.NativeFile:
+        """A file that can be read at any position."""
+        filesystem, path = self.resolve(address)
+        return filesystem.open_input_file(path)
+
     def size(self, address: str) -> int | None:
         """The length of a file; None if there is none."""
         filesystem, path = self.resolve(address)
@@ -65,6 +77,8 @@ class TaskStorage:
 
 
 def _n_bytes(value: object) -> int:
+    if isinstance(value, dict):
+        return sum(map(_n_bytes, value.values()))
     return len(value) if isinstance(value, bytes) else getattr(value, "nbytes", 0)
 
 
@@ -83,7 +97,7 @@ def map_files(files: DataFrame, handle: Callable[[dict, TaskStorage], Iterable[d
         for file in (file for batch in batches for file in batch.to_pylist()):
             for result in handle(file, storage):
                 rows.append(file | result)
-                size += sum(map(_n_bytes, result.values()))
+                size += _n_bytes(result)
                 if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                     rows, size = [], 0
@@ -92,6 +106,28 @@ def map_files(files: DataFrame, handle: Callable[[dict, TaskStorage], Iterable[d
     return files.mapInArrow(run, schema)
 
 
+def file_function(handle: Callable[[dict, TaskStorage], object], returns: str) -> Callable[..., Column]:
+    """A column function that calls ``handle`` on each row's arguments, by their names.
+
+    Results leave in batches of bounded size, as from ``map_files``. But this is an expression, so Catalyst moves
+    later filters on other columns ahead of it, and the files that they drop are never opened.
+    """
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def open_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        storage = TaskStorage()
+        for batch in batches:
+            values, size = [], 0
+            for number, file in enumerate(batch.to_pylist(), 1):
+                values.append(handle(file, storage))
+                size += _n_bytes(values[-1])
+                if size >= BATCH_BYTES or number == len(batch):
+                    yield pa.array(values, arrow_type)
+                    values, size = [], 0
+
+    return lambda *columns: F.arrow_udf(open_files, returns)(F.struct(*columns))
+
+
 def content_of(file: dict, storage: TaskStorage) -> bytes:
     """A file's bytes: its ``content`` if the row carries them, and otherwise what lies at its ``path``."""
     return file["content"] if "content" in file else storage.read(file["path"])

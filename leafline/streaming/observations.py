@@ -36,7 +36,7 @@ class FileIngest:
             if not self.raw.has(stamps):
                 self.raw.accumulate(scan_observations(parsed), stamps)
             if not self.quarantine.has(stamps):
-                self.quarantine.accumulate(parsed.where("status != 'ok'").drop("records"), stamps)
+                self.quarantine.accumulate(parsed.where("status != 'ok'").drop("records", "first_pos"), stamps)
 
     def read(self) -> DataFrame:
         """Per file: whether it was accepted, and how many records and sound records it gave."""
