@@ -35,6 +35,12 @@ def check_species(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return requests.join(listed, "species_id", "left").fillna({"known": False})
 
 
+def refused_requests(checked: DataFrame) -> DataFrame:
+    """From ``check_species``: each distinct request for an unknown species, with a ``status`` that names it."""
+    reason = "concat('unknown species ', coalesce(string(species_id), 'null')) AS status"
+    return checked.where("NOT known").selectExpr("request_id", reason).distinct()
+
+
 def stored_observation_years(records: DataFrame, files: DataFrame) -> DataFrame:
     """The tile, species and year of each ``{year}.json`` among stored records and landed files."""
     names = records.selectExpr(*SPECIES_FOLDER, "src_file AS file_name").union(

@@ -16,8 +16,7 @@ def plan_observation_downloads(
     Requests for a species that is not in the catalog are refused and reported.
     """
     checked = backfill.check_species(requests, catalog)
-    reason = "concat('unknown species ', coalesce(string(species_id), 'null')) AS status"
-    reporter.problems("refused_requests", checked.where("NOT known").selectExpr("request_id", reason).distinct())
+    reporter.problems("refused_requests", backfill.refused_requests(checked))
     return backfill.missing_observation_years(checked, backfill.stored_observation_years(records, files))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from leafline.functions.seasons import SEASON_START_MONTH
 from leafline.schemas import STAGE
 from leafline.storage.table import Table
 
@@ -41,6 +42,16 @@ def season_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=["py"])
 
 
+def sequence_table(spark: SparkSession, path: str) -> Table:
+    """Training examples by the season of their day, which ``read({(2021,)})`` picks out."""
+    return Table(spark, path, partition_by=[f"year(add_months(observation_date, {13 - SEASON_START_MONTH})) AS py"])
+
+
+def request_table(spark: SparkSession, path: str) -> Table:
+    """Answers to requests: by species, and sorted so that a filter on the request skips most of that."""
+    return Table(spark, path, partition_by=["species_id"], sort_by=["request_id"], rebalance=True)
+
+
 def revisable_cube(spark: SparkSession, path: str) -> Table:
     """A weather cube that takes merges: by season, month and region, so a revised grid rewrites a bounded part."""
     return Table(spark, path, ["py", "month(time) AS month", region_of("lat", "lon")], rebalance=True)
