@@ -3,15 +3,19 @@
 Run again with the same ``output_dir``, a job takes in only the Parquet files that are new since.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.queries.landing import output_or_scratch
+from leafline.sources.grids import decode_npz
 from leafline.sources.tables import stream_table
-from leafline.streaming import observations, weather
+from leafline.streaming import archives, observations, weather
 
 
-def _catch_up(job_type: type, table: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    job = job_type(spark, output_or_scratch(spark, output_dir))
+def _catch_up(new_job: Callable, table: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    job = new_job(spark, output_or_scratch(spark, output_dir))
     job.start(stream_table(spark, data_dir, table)).awaitTermination()
     return job.read()
 
@@ -41,6 +45,12 @@ def stream_site_campaigns(spark: SparkSession, data_dir: str, output_dir: str |
     return _catch_up(observations.SiteCampaigns, "observation_records", spark, data_dir, output_dir)
 
 
+def stream_weather_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unpack, decode and store each weather archive exactly once as it lands, and set bad ones aside."""
+    ingest = partial(archives.ArchiveIngest, decoder=decode_npz)
+    return _catch_up(ingest, "weather_archives", spark, data_dir, output_dir)
+
+
 def stream_complete_weather_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell when a tile's weather for a day is complete, as its three variables land separately and late."""
     return _catch_up(weather.CompleteWeatherDays, "grid_files", spark, data_dir, output_dir)

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from leafline.storage.filesystem import Folder
 from leafline.storage.scratch import cached
 from leafline.storage.table import Stamps, Table
 
@@ -23,6 +24,13 @@ def start(
     return writer.foreachBatch(lambda batch, batch_id: absorb(batch, {"batch": batch_id})).start()
 
 
+def has_unfinished_batch(spark: SparkSession, folder: str) -> bool:
+    """Whether the stream of this folder was stopped within a batch, which it will replay when it starts again."""
+    checkpoint = Folder(spark, f"{folder}/checkpoint")
+    planned, finished = ({name for name in checkpoint.entries(log) if name.isdigit()} for log in ("offsets", "commits"))
+    return max(map(int, planned), default=-1) > max(map(int, finished), default=-1)
+
+
 def keep_current(aggregate: DataFrame, table: Table, keys: Sequence[str], every: str | None = None) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregate into ``table``. Replaying a batch is harmless."""
 
