@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.operators import backfill, catalog, profiling
+from leafline.operators import backfill, catalog, profiling, suggestions
 from leafline.plans import catalogs, downloads
 from leafline.queries.landing import Landing, output_or_scratch, reporter_in
 from leafline.storage.reports import Reporter
@@ -31,6 +31,12 @@ def search_species(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.search_species(landing.table("species_searches"), landing.table("species_catalog"))
 
 
+def suggest_species(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Suggest the species that each search means, closest spelling first, so that a misspelt name finds its id."""
+    table = Landing(spark, data_dir).table
+    return suggestions.suggest_species(table("species_searches"), table("species_catalog"), max_distance)
+
+
 def year_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each observation request into the yearly date windows in which it is fetched."""
     return backfill.year_windows(Landing(spark, data_dir).table("observation_requests"))
