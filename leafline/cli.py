@@ -5,19 +5,26 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.operators.catalog import lookup_species
-from leafline.plans import cubes, labels, layouts
+from leafline.operators.suggestions import suggest_species
+from leafline.operators.weather import clean_weather
+from leafline.plans import cubes, labels, layouts, studies
+from leafline.plans.cell_store import CellStore
 from leafline.plans.refresh import Warehouse
 from leafline.plans.weather_store import WeatherStore
-from leafline.schemas import DEFAULT_RESOLUTION
+from leafline.schemas import DEFAULT_RESOLUTION, LANDING_TABLES
 from leafline.session import get_session
 from leafline.sources import folders
 from leafline.sources.catalogs import read_catalog
 from leafline.sources.grids import DECODERS
+from leafline.sources.roots import DataRoots
 from leafline.storage.reports import Reporter
+from leafline.storage.table import Table
+from leafline.streaming.archives import ArchiveIngest
 
 QUERY_MODULES = ("downloads", "observations", "phenology", "sites", "grids", "weather", "features", "models", "streams")
 
@@ -51,6 +58,54 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return lookup_species(read_catalog(spark, args.root, "species"), args.text).select("species_id", "label")
 
 
+def _suggest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find a species' id by a name that may be misspelt."""
+    search = spark.createDataFrame([(0, args.text)], LANDING_TABLES["species_searches"])
+    found = suggest_species(search, read_catalog(spark, args.root, "species"))
+    return found.orderBy("match_rank").select("species_id", "matched_name", "distance")
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Query data roots in place, as the tables records, grids, observation_files and weather_files."""
+    DataRoots(spark, args.roots, DECODERS[args.grid_format]).create_views()
+    return spark.sql(args.statement)
+
+
+def _studies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer a Parquet table of requests from data roots, with clean observations and their day's weather."""
+    requests = spark.read.schema(LANDING_TABLES["observation_requests"]).parquet(args.requests)
+    roots = DataRoots(spark, args.roots, DECODERS[args.grid_format])
+    return studies.store_studies(roots, requests, args.output_dir, strict=args.strict)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Unpack, decode and store each weather archive that has landed in data roots since the last run."""
+    ingest = ArchiveIngest(spark, args.output_dir, DECODERS[args.grid_format])
+    if args.every:
+        ingest.watch(args.roots, args.every).awaitTermination()
+    else:
+        ingest.catch_up(args.roots)
+    return ingest.read()
+
+
+def _cells(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a table of clean observations and a 4km cube by cell, so that they join without a shuffle."""
+    store, observations, cube = CellStore(spark, args.store), Table(spark, args.observations), Table(spark, args.cube)
+    store.store_weather(clean_weather(cube.read()), stamps={cube.path: cube.version})
+    store.store_labels(observations.read(), {observations.path: observations.version})
+    return store.labels.read()
+
+
+def _sequences(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build a training set from a store of cells: each watched day with its labels and the weather before it."""
+    return CellStore(spark, args.store).store_sequences(args.days).read()
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read the clean observations as they stood at a moment, from the output of the query observation_history."""
+    return labels.observations_as_of(spark, args.output_dir, datetime.fromisoformat(args.moment))
+
+
 def _labels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the observation files of data roots into a stored table."""
     return labels.files_to_clean_labels(spark, args.roots, args.output_dir, args.strict)
@@ -101,12 +156,19 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(_search, "root", "text")
+    command(_suggest, "root", "text")
+    command(_history, "output_dir", "moment")
+    command(_cells, "observations", "cube", "store")
+    command(_sequences, "store").add_argument("--days", type=int, default=90, help="the length of each sequence")
+    sql, watch = command(_sql, "roots", "statement"), command(_watch, "roots", "output_dir")
+    watch.add_argument("--every", metavar="INTERVAL", help="keep watching, as in '10 minutes'")
     query = command(_query, "name", "data_dir")
     query.add_argument("--output-dir", help="where a query that stores tables keeps them")
     jobs = {run: command(run, "roots", "output_dir") for run in (_labels, _unpack, _cube, _sync, _refresh)}
+    jobs[_studies] = command(_studies, "roots", "requests", "output_dir")
     for sub in (query, *jobs.values()):
         sub.add_argument("--strict", action="store_true", help="fail on bad input instead of reporting it")
-    for sub in (jobs[_cube], jobs[_sync], jobs[_refresh]):
+    for sub in (sql, watch, jobs[_cube], jobs[_sync], jobs[_refresh], jobs[_studies]):
         sub.add_argument("--grid-format", choices=list(DECODERS), default="netcdf")
     jobs[_cube].add_argument("--resolution", default=DEFAULT_RESOLUTION)
     jobs[_sync].add_argument("--variables", nargs="+", metavar="NAME")
