@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.operators import cleaning, history, profiling
+from leafline.models import change_points, linkage
+from leafline.operators import cleaning, profiling
 from leafline.plans import labels, layouts
 from leafline.queries.landing import Landing, output_or_scratch, reporter_in
 from leafline.schemas import OBSERVATION_KEY, RECORD_FIELDS, RECORD_SOURCE
@@ -51,9 +52,7 @@ def clean_observations(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def observation_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of each clean observation with the time during which it was current."""
-    table = layouts.stage_table(spark, f"{output_or_scratch(spark, output_dir)}/history")
-    table.overwrite(history.observation_history(Landing(spark, data_dir).records()))
-    return table.read()
+    return labels.store_history(Landing(spark, data_dir).records(), output_or_scratch(spark, output_dir))
 
 
 def files_to_clean_labels(
@@ -97,6 +96,18 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.duplicate_conflicts(Landing(spark, data_dir).records())
 
 
+def link_repeat_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group the reports of one plant visit that were filed under different ids, and report each field's weight."""
+    linked = linkage.Linkage(Landing(spark, data_dir).records())
+    reporter_in(spark, output_dir).keep("field_weights", linked.weights())
+    return linked.visits()
+
+
+def feed_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell when a tile's feed broke or recovered, by dividing each rule's history into periods of steady failure."""
+    return change_points.feed_change_points(Landing(spark, data_dir).records())
+
+
 def observation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much clean data each species, phenophase and season has, to choose what to model."""
     landing = Landing(spark, data_dir)
