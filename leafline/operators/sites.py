@@ -10,6 +10,9 @@ from leafline.operators.skew import never_broadcast, salted_join
 from leafline.schemas import STAGE, VARIABLES
 from leafline.storage.scratch import materialize
 
+# What sites vote on: a phenophase of a species in one week and square degree.
+QUESTION = (*STAGE, "week_start", "lat_band", "lon_band")
+
 
 def _site_histories(observations: DataFrame) -> DataFrame:
     """Per site: its usual ``position``, its counts, and its sorted ``visits``, one per calendar day at most.
@@ -79,6 +82,17 @@ def plant_identity_conflicts(observations: DataFrame) -> DataFrame:
     )
 
 
+def weekly_votes(observations: DataFrame) -> DataFrame:
+    """Each site's ``vote`` on each ``QUESTION``: 1 if most of its reports say yes, -1 if no, and none if tied."""
+    return (
+        definite_reports(observations)
+        .selectExpr("*", WEEK_START, "floor(latitude) AS lat_band", "floor(longitude) AS lon_band")
+        .groupBy(*QUESTION, "site_id")
+        .agg(F.expr("int(sign(sum(2 * phenophase_status - 1))) AS vote"))
+        .where("vote != 0")
+    )
+
+
 def site_agreement(observations: DataFrame, min_peers: int = 3) -> DataFrame:
     """How often each site says what most other sites around it say.
 
@@ -86,17 +100,10 @@ def site_agreement(observations: DataFrame, min_peers: int = 3) -> DataFrame:
     vote is compared with those of the other sites in the same square degree, if there are at least
     ``min_peers`` and they are not tied. Peers' votes are the total less the site's own, so no pairs arise.
     """
-    question = (*STAGE, "week_start", "lat_band", "lon_band")
-    votes = materialize(
-        definite_reports(observations)
-        .selectExpr("*", WEEK_START, "floor(latitude) AS lat_band", "floor(longitude) AS lon_band")
-        .groupBy(*question, "site_id")
-        .agg(F.expr("int(sign(sum(2 * phenophase_status - 1))) AS vote"))
-        .where("vote != 0")
-    )
-    totals = votes.groupBy(*question).agg(F.expr("count(*) AS n_sites"), F.expr("sum(vote) AS balance"))
+    votes = materialize(weekly_votes(observations))
+    totals = votes.groupBy(*QUESTION).agg(F.expr("count(*) AS n_sites"), F.expr("sum(vote) AS balance"))
     return (
-        salted_join(votes, totals.where(F.col("n_sites") > min_peers), question)
+        salted_join(votes, totals.where(F.col("n_sites") > min_peers), QUESTION)
         .withColumn("peers", F.expr("sign(balance - vote)"))
         .where("peers != 0")
         .groupBy("site_id")

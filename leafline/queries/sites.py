@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafline.models import error_rates
 from leafline.operators import clusters, neighbours, sites
 from leafline.operators.weather import land_cells
 from leafline.queries.landing import Landing
@@ -22,6 +23,11 @@ def site_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.site_agreement(Landing(spark, data_dir).observations())
 
 
+def site_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each site's rates of false yeses and noes with the true weekly status, to catch mistaken labels."""
+    return error_rates.site_error_rates(Landing(spark, data_dir).observations())
+
+
 def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each site's three nearest neighbours within 25 km, against which its reports can be compared."""
     return neighbours.nearest_sites(Landing(spark, data_dir).sites())
