@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.models import censoring, climate, kriging, status, thermal_time
+from leafline.models import censoring, climate, kriging, patterns, status, thermal_time
 from leafline.operators.weather import land_cells, late_winter_weather
 from leafline.plans import training
 from leafline.queries.landing import Landing, output_or_scratch, reporter_in
 from leafline.queries.observations import FIRST_LEAVES
 from leafline.schemas import OBSERVATION_KEY
+from leafline.storage.table import Table
 
 # Models learn from the years before this one and are tested on the rest.
 HOLDOUT_YEAR = 2022
@@ -88,3 +89,12 @@ def kriged_onset_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the grid cells into six zones of similar climate."""
     return climate.climate_zones(Landing(spark, data_dir).weather(by_place=True))
+
+
+def weather_patterns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_patterns: int = 3
+) -> DataFrame:
+    """Reduce the weather to its leading map-wide patterns of warm and cold days, and store their daily strengths."""
+    found = patterns.weather_patterns(Landing(spark, data_dir).weather(), n_patterns)
+    Table(spark, f"{output_or_scratch(spark, output_dir)}/strengths").overwrite(found.strengths)
+    return found.loadings
