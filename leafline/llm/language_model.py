@@ -29,10 +29,9 @@ from pyspark.sql import functions as F
 from leafline.llm import parcels
 from leafline.llm.bundles import Bundle
 from leafline.llm.parcels import Columns, Sizes
-from leafline.llm.rows import ids_and_texts, release_shuffles
+from leafline.llm.rows import ids_and_texts, store
 from leafline.llm.texts import Words, offsets_of, scramble, text_slices
 from leafline.operators.skew import balanced_join
-from leafline.storage.scratch import materialize
 
 # The longest n-grams that a model counts, unless it is told otherwise.
 ORDER = 2
@@ -151,7 +150,7 @@ def _plan_layout(texts: DataFrame, max_frequent: int, sizes: Sizes) -> _Layout:
             yield pa.record_batch(counted.flatten(), ["word", "n"])
 
     partial_counts = texts.mapInArrow(count_words, "word BIGINT, n BIGINT")
-    words = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+    words = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
     # Whole classes of similar counts are taken, so that no task has to rank the vocabulary.
     classes = words.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n").alias("least"), F.count("*"), F.sum("n"))
     _, least, n_words, n_tokens = map(np.asarray, classes.orderBy(F.desc("least")).toArrow().columns)
@@ -160,6 +159,10 @@ def _plan_layout(texts: DataFrame, max_frequent: int, sizes: Sizes) -> _Layout:
     return _Layout.of(words.where(F.col("n") >= int(threshold)), buckets, math.ceil(sizes.bucket_records / 16))
 
 
+def _summed(places: np.ndarray, counts: Columns) -> Columns:
+    return [np.bincount(places, column).astype(np.uint64) for column in counts]
+
+
 def _count_ngrams(texts: DataFrame, layout: _Layout, order: int, max_discounted: int, shard_bytes: int) -> DataFrame:
     """The table of counts: a parcel for each order (``topic``) and bucket (``receiver``).
 
@@ -180,9 +183,9 @@ def _count_ngrams(texts: DataFrame, layout: _Layout, order: int, max_discounted:
     def add_up(received: pa.Table) -> pa.Table:
         rows, shorter = [], None
         for n in np.unique(received["topic"]).tolist():
-            keys, (partial_counts,) = parcels.unpack(parcels.on_topic(received, n))
+            keys, partial_counts = parcels.unpack(parcels.on_topic(received, n))
             ngrams, places = parcels.distinct_records(keys)
-            counts = np.bincount(places, partial_counts).astype(np.uint64)
+            (counts,) = _summed(places, partial_counts)
             suffix_counts = parcels.look_up(*shorter, ngrams[1:])[0] if shorter else np.zeros_like(counts)
             if n == 2:
                 # A frequent word may lie in any bucket, so the layout supplies its count.
@@ -199,8 +202,8 @@ def _count_ngrams(texts: DataFrame, layout: _Layout, order: int, max_discounted:
         return pa.concat_tables(rows)
 
     schema = f"{parcels.PARCEL}, suffix_counts BINARY, counts_of_counts ARRAY<BIGINT>, n_tokens BIGINT"
-    partial_counts = layout.buckets.deliver(texts.mapInArrow(count_shards, parcels.PARCEL))
-    return materialize(parcels.per_bucket(partial_counts, add_up, schema), ["topic"])
+    partial_counts = layout.buckets.deliver(texts.mapInArrow(count_shards, parcels.PARCEL), _summed)
+    return store(parcels.per_bucket(partial_counts, add_up, schema), ["topic"])
 
 
 def _context_sums(counts: DataFrame, layout: _Layout, n: int, discounts: dict[int, np.ndarray]) -> DataFrame:
@@ -236,7 +239,7 @@ def _backoff_weights(counts: DataFrame, layout: _Layout, discounts: dict[int, np
     levels, shorter = [], None
     for n in range(2, len(discounts) + 1):
         sums = _context_sums(counts, layout, n, discounts)
-        sums = materialize(sums) if len(discounts) > 2 else sums
+        sums = store(sums) if len(discounts) > 2 else sums
         if shorter is None:
             level = sums.withColumn("lower_total", F.lit(total))
         else:
@@ -244,7 +247,7 @@ def _backoff_weights(counts: DataFrame, layout: _Layout, discounts: dict[int, np
         backoff = "freed / total * lower_total / (lower_total - lower_seen) AS backoff"
         levels.append(level.selectExpr(f"{n - 1} AS length", "bucket", "context", "total", backoff))
         shorter = sums.selectExpr("context AS suffix", "total AS lower_total")
-    return materialize(reduce(DataFrame.unionByName, levels), ["length"])
+    return store(reduce(DataFrame.unionByName, levels), ["length"])
 
 
 @dataclass(frozen=True)
@@ -328,7 +331,6 @@ def train(
     n_unseen = math.ceil(round(freed / discounts[1][1], 6))
     unigrams = Unigrams(n_tokens, n_types, total, n_unseen, freed / total / n_unseen)
     backoffs = _backoff_weights(counts, layout, discounts, total)
-    release_shuffles(docs.sparkSession)
     return KatzModel(counts, backoffs, layout, discounts, unigrams)
 
 

@@ -7,7 +7,8 @@ columns. The bucket replies with a parcel of values in the same order. However f
 its bucket sees it once per shard.
 
 With millions of buckets, a shard would have hardly a record for each. Parcels then travel in two hops,
-by way of *relays* that repack them, so that they stay full at any size of corpus.
+by way of *relays* that repack them, so that they stay full at any size of corpus. A relay merges the
+records of a key and hands the one reply back to each, so a bucket then sees a key once per relay.
 """
 
 import math
@@ -30,6 +31,9 @@ PARCEL = "topic INT, sender BIGINT, receiver BIGINT, size BIGINT, keys ARRAY<BIN
 
 Columns = Sequence[np.ndarray]
 
+# Merges the values of records, given the number of each record's key, into those of one record per key.
+Merge = Callable[[np.ndarray, Columns], Columns]
+
 
 @dataclass(frozen=True)
 class Sizes:
@@ -210,15 +214,23 @@ def per_shard(
     return together.applyInArrow(lambda row, received: handle(row, received), schema)
 
 
-def _forward(received: pa.Table) -> pa.Table:
-    (buckets, *keys), values = unpack(received.sort_by("sender"))
+def _onward_records(addressed: Columns) -> tuple[Columns, np.ndarray]:
+    """The buckets and keys that leave a relay, and each record's place among them. Those without a key stay apart."""
+    return distinct_records(addressed) if len(addressed) > 1 else (addressed, np.arange(len(addressed[0])))
+
+
+def _forward(received: pa.Table, merge: Merge | None) -> pa.Table:
+    addressed, values = unpack(received.sort_by("sender"))
+    (buckets, *keys), places = _onward_records(addressed)
+    values = merge(places, values) if keys and values else values
     return send(received["relay"][0].as_py(), buckets, keys, values, received["topic"][0].as_py())
 
 
 def _pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
     received = received.sort_by("sender")
-    (buckets, *_), _ = unpack(received)
-    return reply(received, read_replies(replies, buckets, len(replies["values"][0]), received["topic"][0].as_py()))
+    (buckets, *_), places = _onward_records(unpack(received)[0])
+    answers = read_replies(replies, buckets, len(replies["values"][0]), received["topic"][0].as_py())
+    return reply(received, answers[:, places])
 
 
 @dataclass(frozen=True)
@@ -245,13 +257,15 @@ class Buckets:
         keys, values = ([column[order] for column in columns] for columns in ((buckets, *keys), values))
         return send(sender, keys[0] // np.uint64(self.per_relay), keys, values, topic)
 
-    def deliver(self, sent: DataFrame) -> DataFrame:
-        """The records of ``sent`` in parcels whose receivers are their buckets."""
-        return sent if self.per_relay == 1 else self._by_relay(sent).applyInArrow(_forward, PARCEL)
+    def deliver(self, sent: DataFrame, merge: Merge | None = None) -> DataFrame:
+        """The records of ``sent`` in parcels whose receivers are their buckets. Keys with values need a ``merge``."""
+        if self.per_relay == 1:
+            return sent
+        return self._by_relay(sent).applyInArrow(lambda received: _forward(received, merge), PARCEL)
 
-    def ask(self, sent: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def ask(self, sent: DataFrame, answer: Callable[[DataFrame], DataFrame], merge: Merge | None = None) -> DataFrame:
         """Deliver ``sent`` to ``answer``, and bring its replies back to the senders."""
-        replies = answer(self.deliver(sent))
+        replies = answer(self.deliver(sent, merge))
         if self.per_relay == 1:
             return replies
         return self._by_relay(sent).cogroup(replies.groupBy("topic", "receiver")).applyInArrow(_pass_back, PARCEL)

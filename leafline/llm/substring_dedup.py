@@ -1,13 +1,15 @@
 """Remove passages that an earlier document already contains, found from fixed-block anchors.
 
 Every document is cut into non-overlapping *blocks* of ``(min_words + 1) // 2`` words, so any of its
-passages of ``min_words`` words contains a whole block. The work takes two exchanges of parcels.
+passages of ``min_words`` words contains a whole block. The work takes two exchanges of parcels and a join.
 
 1. **Anchor.** The blocks are the index, and every rolling window of a block's length probes it. A
    hit is a block that a second document also holds. Short hashes suffice, as hits are checked next.
 2. **Extend.** Each hit is grown to ``min_words`` words in every way that its flanks allow, and the
    grown hits are matched on 128-bit hashes. Matches that follow one another in both documents are
-   chained into maximal repeats.
+   joined into *chains*.
+3. **Maximise.** A chain ends early where the next words also stand at a still earlier place.
+   From there it is extended along its own diagonal, both ways, until the two documents differ; see ``diagonals``.
 
 Each place is matched only to the earliest place with the same words, never to all the others, so a
 passage in a third of the corpus costs no more than its length in each document.
@@ -15,14 +17,16 @@ passage in a third of the corpus costs no more than its length in each document.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from leafline.llm import parcels
+from leafline.llm import diagonals, parcels
+from leafline.llm.parcels import Columns
+from leafline.llm.rows import store
 from leafline.llm.texts import (
     Words,
     binary_array,
@@ -64,7 +68,11 @@ class _Shard:
         self.number = row["shard"][0].as_py()
         self.doc_ids = row["doc_ids"][0].values
         self.words = Words(binary_array(data, offsets_of(row["lengths"][0].values.to_numpy())))
-        self.hashes = self.words.hashes()
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The hash of each word, computed when first needed."""
+        return self.words.hashes()
 
     def window_starts(self, width: int) -> np.ndarray:
         """Where windows begin in the documents that have an id."""
@@ -77,8 +85,17 @@ class _Shard:
         return self.doc_ids.fill_null(0).to_numpy()[owners], starts - self.words.offsets[owners]
 
 
-def _earliest(groups: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
+def _merged_flags(groups: np.ndarray, values: Columns) -> Columns:
+    """The flags of each window, from its probes by different shards."""
+    flags = (np.bincount(groups) > 1) * np.uint8(IS_SHARED)
+    for flag in (IS_BLOCK, IS_SHARED):
+        flags[groups[values[0] & flag > 0]] |= flag
+    return [flags]
+
+
+def _earliest(groups: np.ndarray, places: Columns) -> np.ndarray:
     """The smallest document id of each group, and the first position that the group has in that document."""
+    doc_ids, positions = (column.view(np.int64) for column in places)
     first_ids, first_positions = earliest = np.full((2, groups.max(initial=-1) + 1), np.iinfo(np.int64).max)
     np.minimum.at(first_ids, groups, doc_ids)
     leading = doc_ids == first_ids[groups]
@@ -137,12 +154,10 @@ class _Search:
 
     def find_hits(self, probes: pa.Table) -> pa.Table:
         """Tell the shards which of their windows are blocks that more than one text holds."""
-        (hashes,), (flags,) = parcels.unpack(probes)
-        _, groups, n_shards = np.unique(hashes, return_inverse=True, return_counts=True)
-        indexed, shared = np.zeros(len(n_shards), bool), n_shards > 1
-        indexed[groups[flags & IS_BLOCK > 0]] = True
-        shared[groups[flags & IS_SHARED > 0]] = True
-        return parcels.reply(probes, [(indexed & shared)[groups]])
+        (hashes,), values = parcels.unpack(probes)
+        groups = np.unique(hashes, return_inverse=True)[1]
+        (flags,) = _merged_flags(groups, values)
+        return parcels.reply(probes, [(flags == IS_BLOCK | IS_SHARED)[groups]])
 
     def extend(self, row: pa.Table, replies: pa.Table) -> pa.Table:
         """Send each distinct passage of ``min_words`` words around a hit, with its first place in the shard."""
@@ -154,7 +169,7 @@ class _Search:
         starts = shard.window_starts(self.min_words)
         starts = starts[reaches_hit[starts]]
         passages, groups = self._passages(shard, starts)
-        first_places = _earliest(groups, *shard.locate(starts))
+        first_places = _earliest(groups, shard.locate(starts))
         sent = self.buckets.send(shard.number, self._bucket_of(passages[0], 64), passages, first_places)
         holder = np.repeat(self._bucket_of(scramble(np.array([shard.number])), 64), len(starts))
         kept = self.buckets.send(shard.number, holder, (), [np.diff(starts, prepend=0)], self.PLACES)
@@ -166,35 +181,28 @@ class _Search:
         if len(passages := parcels.on_topic(received, self.PASSAGES)):
             keys, places = parcels.unpack(passages)
             _, groups = parcels.distinct_records(keys)
-            first_places = _earliest(groups, *(column.view(np.int64) for column in places))
-            replies.append(parcels.reply(passages, first_places[:, groups]))
+            replies.append(parcels.reply(passages, _earliest(groups, places)[:, groups]))
         if len(kept := parcels.on_topic(received, self.PLACES)):
             replies.append(parcels.reply(kept, parcels.unpack(kept)[1]))
         return pa.concat_tables(replies)
 
-    def cut(self, row: pa.Table, replies: pa.Table) -> pa.Table:
-        """Chain the passages that occur earlier into repeats, and take them out of the texts."""
-        shard = _Shard(row)
-        words, kept = shard.words, parcels.on_topic(replies, self.PLACES)
+    def chain(self, row: pa.Table, replies: pa.Table) -> pa.Table:
+        """Join the passages that occur earlier into chains, which the shard addresses to itself."""
+        shard, kept = _Shard(row), parcels.on_topic(replies, self.PLACES)
         starts = np.cumsum(parcels.unpack(kept)[1] if len(kept) else [], dtype=np.int64)
         passages, groups = self._passages(shard, starts)
         sources = parcels.read_replies(replies, self._bucket_of(passages[0], 64), 2).view(np.int64)[:, groups]
-        doc_ids, positions = shard.locate(starts)
-        later = sources[0] < doc_ids
-        starts, positions, (source_ids, source_starts) = starts[later], positions[later], sources[:, later]
-
-        opens = np.ones(len(starts), bool)
-        opens[1:] = (np.diff(starts) != 1) | (np.diff(positions) != 1)
-        opens[1:] |= (np.diff(source_ids) != 0) | (np.diff(source_starts) != 1)
-        repeats = lists_by_text(
-            words.owners[starts[opens]],
-            len(shard.doc_ids),
-            start=positions[opens],
-            end=positions[np.roll(opens, -1)] + self.min_words,
-            source_id=source_ids[opens],
-            source_start=source_starts[opens],
-        )
-        removed = covered(starts, self.min_words, len(words))
+        windows = np.stack([shard.words.owners[starts], *shard.locate(starts), *sources])
+        return diagonals.chains_of(shard.number, windows)
+
+    def cut(self, row: pa.Table, chains: pa.Table) -> pa.Table:
+        """Take the maximal repeats out of the texts."""
+        shard = _Shard(row)
+        words, (owners, starts, stops, source_ids, shifts) = shard.words, diagonals.maximal_repeats(chains)
+        ends, removed = stops + self.min_words - 1, np.zeros(len(words), bool)
+        removed[ranges(words.offsets[owners] + starts, ends - starts)] = True
+        spans = dict(start=starts, end=ends, source_id=source_ids, source_start=starts + shifts)
+        repeats = lists_by_text(owners, len(shard.doc_ids), **spans)
         columns = [shard.doc_ids, _without_words(words, removed), words.counts, words.count_by_text(removed), repeats]
         return pa.table(columns, ["doc_id", "text", "n_words", "n_removed", "repeats"])
 
@@ -203,8 +211,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, sizes: parcels.Sizes =
     """Cut from each text every run of ``min_words`` or more words that a document with a smaller id also has.
 
     Returns ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and ``repeats``. A repeat is a
-    range of words (from 0, end exclusive) with the document and position at which it occurs first. It
-    runs for as long as that source stays the earliest, so neighbouring repeats may overlap.
+    range of words (from 0, end exclusive) with the document and position at which it also stands. It cannot be
+    extended there by a word on either side, and lies within no other repeat, though neighbours may overlap.
+    Only where several rows share an id, so that it names no one text, may a repeat be left in pieces.
 
     Repeats are judged on the input, not on what is left. Rows with equal ids are not earlier than one
     another, and a row without an id neither loses words nor takes them from others. A null text comes
@@ -218,7 +227,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, sizes: parcels.Sizes =
     search = _Search(min_words, n_bytes.bit_length() + SPARE_ANCHOR_BITS, buckets)
 
     probes = shards.mapInArrow(search.probe, parcels.PARCEL)
-    hits = buckets.ask(probes, partial(parcels.per_bucket, handle=search.find_hits))
+    hits = buckets.ask(probes, partial(parcels.per_bucket, handle=search.find_hits), _merged_flags)
     passages = parcels.per_shard(shards, hits, search.extend)
-    sources = buckets.ask(passages, partial(parcels.per_bucket, handle=search.match))
-    return parcels.per_shard(shards, sources, search.cut, RESULT)
+    sources = buckets.ask(passages, partial(parcels.per_bucket, handle=search.match), _earliest)
+    chains = store(parcels.per_shard(shards, sources, search.chain, diagonals.CHAINS))
+    extended = diagonals.with_source_stretches(chains, shards.selectExpr("explode(doc_ids) AS doc_id"))
+    return parcels.per_shard(shards, extended, search.cut, RESULT)

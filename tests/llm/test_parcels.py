@@ -29,6 +29,23 @@ def test_replies_come_back_in_the_order_of_the_requests(records):
     assert np.array_equal(parcels.read_replies(replies, receivers, 3), fields)
 
 
+def test_a_key_that_every_shard_sends_reaches_its_bucket_once_per_relay(spark):
+    buckets, one = parcels.Buckets(count=100, per_relay=10), np.ones(1, np.uint64)
+    shards = [buckets.send(shard, 37 * one, [5 * one], [shard * one]) for shard in range(2000)]
+    sent = spark.createDataFrame(pa.concat_tables(shards).combine_chunks())
+
+    def summed(places: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
+        return [np.bincount(places, values[0]).astype(np.uint64)]
+
+    def answer(received: pa.Table) -> pa.Table:
+        _, (values,) = parcels.unpack(received)
+        return parcels.reply(received, [np.full_like(values, total) for total in (len(values), values.sum())])
+
+    replies = buckets.ask(sent, lambda delivered: parcels.per_bucket(delivered, answer), summed).toArrow()
+    assert sorted(replies["receiver"].to_pylist()) == list(range(2000))
+    assert set(zip(*parcels.unpack(replies)[1])) == {(10, sum(range(2000)))}
+
+
 @patient
 @given(st.dictionaries(st.tuples(unsigned, unsigned), st.integers(1, 99)), st.lists(st.tuples(unsigned, unsigned)))
 def test_records_are_deduplicated_and_looked_up(table, wanted):

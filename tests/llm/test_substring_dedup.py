@@ -1,5 +1,6 @@
 """Substring deduplication against a dictionary of all windows."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -37,11 +38,23 @@ def test_texts_of_two_words_repeat_at_every_alignment(spark, width, direct_bucke
     rows = [(doc_id, " ".join(rng.choices("ab", k=rng.randrange(90)))) for doc_id in rng.sample(range(-50, 50), 60)]
     found = remove_repeats(documents(spark, rows), width, Sizes(600, 40, direct_buckets)).collect()
     assert outcome(found) == brute_force(rows, width)
-    words = {doc_id: words_of(text) for doc_id, text in rows}
+    words = {doc_id: [(doc_id,), *words_of(text), (doc_id,)] for doc_id, text in rows}
     for row in found:
         assert len({at for start, end, *_ in row.repeats for at in range(start, end)}) == row.n_removed
+        assert all(a.start < b.start and a.end < b.end for a, b in itertools.pairwise(row.repeats))
         for start, end, source, source_start in row.repeats:
-            assert source < row.doc_id and words[row.doc_id][start:end] == words[source][source_start:][: end - start]
+            ours, theirs = words[row.doc_id][start : end + 2], words[source][source_start:][: end + 2 - start]
+            assert source < row.doc_id and ours[1:-1] == theirs[1:-1]
+            assert ours[0] != theirs[0] and ours[-1] != theirs[-1], "the repeat could be extended"
+
+
+def test_a_copy_is_one_repeat_even_where_older_documents_hold_parts_of_it(spark):
+    words = [f"w{number}" for number in range(100)]
+    parts = (words[40:60], words[45:70], words[:15], words[85:], words, words)
+    docs = documents(spark, list(enumerate(map(" ".join, parts))))
+    found = dict(remove_repeats(docs).select("doc_id", "repeats").collect())
+    assert found[4] == [(0, 15, 2, 0), (40, 60, 0, 0), (45, 70, 1, 0), (85, 100, 3, 0)]
+    assert found[5] == [(0, 100, 4, 0)]
 
 
 def test_a_hit_is_extended_to_the_whole_repeat_and_twelve_words_stay(spark):
