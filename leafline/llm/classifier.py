@@ -178,8 +178,9 @@ def fit(
     """Learn ``labels`` (``doc_id``, ``label``) from the texts alone.
 
     The model is fitted on a sample of at most ``max_examples`` labelled documents and ``max_bytes`` of text,
-    in which repeated rows count once. Labels other than 0 and 1, and ids with both, are ignored. Without
-    any example every score is 0.5, and with a single class every score leans to it.
+    in which repeated rows count once and a very long text is one example, made of an excerpt. Labels other
+    than 0 and 1, and ids with both, are ignored. Without any example every score is 0.5, and with a
+    single class every score leans to it.
     """
     votes = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     sample = bounded_sample(docs, max_examples, max_bytes, votes.where("label IN (0, 1)"))

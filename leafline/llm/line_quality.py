@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 
 from leafline.llm.crf import UNKNOWN, ChainModel, fit_chains
 from leafline.llm.rows import bounded_sample, ids_and_texts
-from leafline.llm.texts import LINE_FEED, Words, binary_array, covered, is_blank, records, text_function, window_hashes
+from leafline.llm.texts import (
+    LINE_FEED,
+    Words,
+    binary_array,
+    covered,
+    is_blank,
+    records,
+    scramble,
+    text_function,
+    window_hashes,
+)
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -26,8 +36,8 @@ PROSE_MARKS, CLOSING_MARKS = b".,'\"-", b".!?\"'"
 # A word is repeated if it lies in a run of this many words that its text has twice.
 REPEAT_WORDS = 8
 
-# The model is fitted on runs of at most this many lines.
-TRAINING_LINES = 16
+# The model is fitted on runs of at most this many lines, and on at most this many runs of any one text.
+TRAINING_LINES, RUNS_PER_TEXT = 16, 2
 
 FEATURES = ("bias", "length", "closed", "duplicate", "capitals", "digits", "marks", "bare", "stutter")
 
@@ -112,17 +122,21 @@ class _Lines:
 
 
 def _examples(texts: pa.Array) -> pa.Array:
-    """For each text, a flat list with each line's label, whether it opens a training run, and its features."""
+    """For each text, a flat list of the runs that a hash draws: each line's label, if it opens one, and features."""
     lines = _Lines(texts)
-    opens = (np.arange(len(lines.owners)) - lines.offsets()[lines.owners]) % TRAINING_LINES == 0
-    table = np.column_stack([lines.clear_cases(), opens, lines.features()])
-    return pa.LargeListArray.from_arrays(lines.offsets() * table.shape[1], table.ravel())
+    runs, places = np.divmod(np.arange(len(lines.owners)) - lines.offsets()[lines.owners], TRAINING_LINES)
+    n_runs = -(-np.diff(lines.offsets()) // TRAINING_LINES)
+    draws = scramble(np.diff(lines.words.bounds)).astype(np.uint32)
+    chosen = (runs + draws[lines.owners]) % n_runs[lines.owners] < RUNS_PER_TEXT
+    table = np.column_stack([lines.clear_cases(), places == 0, lines.features()])[chosen]
+    return pa.LargeListArray.from_arrays(lines.offsets(chosen) * table.shape[1], table.ravel())
 
 
 def fit_line_model(docs: DataFrame, max_documents: int = 2000, max_bytes: int = 4 << 20) -> ChainModel:
     """Learn to label lines from a sample of at most ``max_documents`` and ``max_bytes`` of text.
 
-    If the sample has no clear case, the model calls every line content.
+    A document gives ``RUNS_PER_TEXT`` runs of lines at most, so however long or odd it is, it cannot sway the
+    model. If the sample has no clear case, the model calls every line content.
     """
     examples = text_function(_examples, pa.list_(pa.float64()))("text")
     sample = bounded_sample(docs, max_documents, max_bytes)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from leafline.operators.skew import spread
 from leafline.storage.scratch import materialize
 
+# No document gives a training sample more characters than this.
+EXCERPT_CHARS = 16_384
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,23 +47,26 @@ def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of steps whose results are stored.
-
-    Spark does so when the application's JVM collects their plans as garbage, which may otherwise be
-    half an hour later. Shuffles that any DataFrame still needs are not affected.
-    """
-    spark.sparkContext._jvm.System.gc()
+def _excerpt(max_chars: int) -> Column:
+    """The text, or if it is longer than ``max_chars``, so many characters from a place that its hash draws."""
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - max_chars, F.lit(0)) + 1) + 1
+    may_be_long = F.octet_length("text") > max_chars
+    return F.when(may_be_long, F.substr("text", start.cast("int"), F.lit(max_chars))).otherwise(F.col("text"))
 
 
-def bounded_sample(docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None) -> DataFrame:
+def bounded_sample(
+    docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None, max_chars: int = EXCERPT_CHARS
+) -> DataFrame:
     """The ``key`` and ``text`` of distinct documents, taken in hash order until either bound is reached.
 
-    With ``labels``, which has one row per ``doc_id``, only labelled documents are taken and the other
-    label columns are returned too. The choice is made on keys alone, so only chosen texts are shuffled.
+    A text of more than ``max_chars`` enters as an excerpt of that length, so none is left out for its size and none
+    can crowd out the others. With ``labels``, which has one row per ``doc_id``, only labelled documents are taken
+    and the other label columns are returned too. The choice is made on keys alone, so only chosen texts are shuffled.
     """
-    sizes = docs.select("doc_id", row_key().alias("key"), F.expr("coalesce(octet_length(text), 0) AS size")).distinct()
-    candidates = (sizes if labels is None else sizes.join(labels, "doc_id")).where(F.col("size") <= max_bytes)
+    excerpt = _excerpt(max_chars)
+    size = F.coalesce(F.octet_length(excerpt), F.lit(0))
+    sizes = docs.select("doc_id", row_key().alias("key"), size.alias("size")).distinct()
+    candidates = sizes if labels is None else sizes.join(labels, "doc_id")
     candidates, rank = materialize(candidates.drop("doc_id")), F.xxhash64("key")
     # About twice as many rows as are wanted lie below this hash, so the task that ranks them sees no more.
     ceiling = ((2 * max_rows + 100) / max(candidates.count(), 1) - 0.5) * 2**64
@@ -68,4 +74,5 @@ def bounded_sample(docs: DataFrame, max_rows: int, max_bytes: int, labels: DataF
     table = first.toArrow()
     n_fitting = np.searchsorted(np.cumsum(table["size"].to_numpy()), max_bytes, side="right")
     chosen = docs.sparkSession.createDataFrame(table.slice(0, n_fitting), first.schema).drop("size")
-    return docs.select(row_key().alias("key"), "text").join(F.broadcast(chosen), "key").dropDuplicates(["key"])
+    sampled = docs.select(row_key().alias("key"), "text").join(F.broadcast(chosen), "key")
+    return sampled.withColumn("text", excerpt).dropDuplicates(["key"])

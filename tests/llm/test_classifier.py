@@ -56,6 +56,45 @@ def test_the_sample_keeps_both_bounds_whatever_the_partitioning(spark):
     assert bag(bounded_sample(docs, 30, 1000), "text") == bag(bounded_sample(docs.repartition(7), 30, 1000), "text")
 
 
+def test_margins_equal_those_of_a_plain_dense_model(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "TOLERANCE", 1e-5)
+    monkeypatch.setattr(classifier, "MAX_PASSES", 3000)
+    rng, words = random.Random(0), ["good", "Fine.", "bad", "BUY!", "42"]
+    labels = np.arange(40) % 2
+    texts = [rng.choices(words, [1 + label, 1 + label, 2 - label, 2 - label, 1], k=8) for label in labels]
+
+    def grams(text: list[str]) -> set:
+        ends = ["".join("a" if c.islower() else "A" if c.isupper() else c for c in (w[0], w[-1])) for w in text]
+        shapes = [(shape, word == before) for shape, word, before in zip(ends, text, ["", *text])]
+        orders = [(text, 1), (text, 2), (shapes, 1), (shapes, 2), (shapes, 3)]
+        return {tuple(symbols[at : at + n]) for symbols, n in orders for at in range(len(symbols) - n + 1)}
+
+    vocabulary = list(set().union(*map(grams, texts[:30])))
+    present = np.array([[gram in grams(text) for gram in vocabulary] for text in texts])
+    bad, good = (1 + present[:30][labels[:30] == label].sum(axis=0) for label in (0, 1))
+    scaled = present * np.log(good / good.sum() / (bad / bad.sum()))
+    vectors = np.column_stack([scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(40)])
+    signed, duals = (vectors * (2 * labels[:, None] - 1))[:30], np.zeros(30)
+    for _ in range(20_000):
+        duals = np.clip(duals + (1 - signed @ (duals @ signed)) / 60, 0, 1)
+
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    model = classifier.fit(docs, labels_of(spark, list(enumerate(labels[:30].tolist()))))
+    scores = np.array(sorted(classifier.score(docs, model).collect()))[:, 1]
+    margins = (np.log(scores / (1 - scores)) - model.intercept) / model.slope
+    assert margins == pytest.approx(vectors @ (duals @ signed), abs=1e-3)
+
+
+def test_a_text_as_large_as_the_whole_sample_is_one_example_among_all(spark, sample_dir):
+    docs = queries.read(spark, sample_dir, "documents").select("doc_id", "text")
+    labels = queries.read(spark, sample_dir, "labels").selectExpr("doc_id", "quality AS label")
+    tables = spark.range(-3, 0).selectExpr("id", "repeat('1234 5678\\n', 400000) AS text")
+    fits = ((docs, labels), (docs.union(tables), labels.union(tables.selectExpr("id", "0"))))
+    models = (classifier.fit(*given, max_bytes=4_100_000) for given in fits)
+    before, after = (set(bag(classifier.drop_rejected(docs, model, 0.3), "doc_id")) for model in models)
+    assert len(before ^ after) < 0.01 * docs.count()
+
+
 def test_odd_tables(spark):
     junk = [(doc_id, "BUY!! NOW!! " * doc_id) for doc_id in range(1, 21)]
     good = [(doc_id, prose(doc_id)) for doc_id in range(21, 61)]

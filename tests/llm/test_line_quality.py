@@ -7,9 +7,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from leafline.llm import crf, line_quality, plain_sql, queries
-from tests.llm.corpus import bag, documents, odd_rows, prose, some_words
+from leafline.llm.rows import bounded_sample
+from tests.llm.corpus import bag, documents, odd_rows, prose, some_words, words_of
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -54,6 +56,29 @@ def test_content_share_decides(spark, sample_dir):
     assert (found[0].boilerplate_lines, found[2].boilerplate_lines) == ([0, 1, 2], list(range(30)))
 
 
+def test_verdicts_equal_those_of_the_best_of_all_labellings(spark, sample_dir, sample_rows):
+    model = line_quality.fit_line_model(queries.read(spark, sample_dir, "documents"))
+    rows = [(doc_id, text) for doc_id, text in sample_rows if text.count("\n") < 9]
+    found = {row.doc_id: row for row in line_quality.judge_documents(documents(spark, rows), model).collect()}
+    for doc_id, text in rows:
+        sizes = [size for line in text.split("\n") if (size := len("".join(words_of(line))))]
+        labellings = np.array(list(itertools.product((1, 0), repeat=len(sizes))), int)
+        gains = line_quality._Lines(pa.array([text])).features() @ model.weights
+        scores = labellings @ gains + model.transitions[labellings[:, :-1], labellings[:, 1:]].sum(axis=1)
+        is_mostly_content = 2 * labellings[scores.argmax()] @ sizes >= sum(sizes)
+        assert found[doc_id].kept == (is_mostly_content and not found[doc_id].base_failed)
+
+
+@pytest.mark.parametrize("line", ["1234 5678 9012 3456 7890\n", "7\n"])
+def test_one_huge_table_does_not_sway_the_verdicts_on_other_documents(spark, sample_dir, line):
+    docs = queries.read(spark, sample_dir, "documents").select("doc_id", "text")
+    table = spark.range(-3, 0).select("id", F.repeat(F.lit(line), 4_000_000 // len(line)))
+    assert bounded_sample(docs.union(table), 2000, 4 << 20).count() == docs.count() + 3
+    models = map(line_quality.fit_line_model, (docs, docs.union(table)))
+    before, after = (bag(line_quality.judge_documents(docs, model), "doc_id", "kept") for model in models)
+    assert (before - after).total() < 0.01 * before.total()
+
+
 @pytest.mark.parametrize(
     "rows",
     [[*odd_rows(), (1, "a <b>\na <b>\r\n \n \na <b>"), (2, "a " * 8), (3, "a " * 9)], [(1, None)], []],
