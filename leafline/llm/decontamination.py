@@ -1,55 +1,73 @@
 """Find benchmark text in documents, even after edits, by q-gram lemma filtering and banded alignment.
 
 Both sides are compared in lower case, with each run of characters other than letters and digits as one
-space. Benchmark items are cut into overlapping *passages*. By the q-gram lemma, a passage of length
+space. A *passage* starts at every character of a benchmark item. By the q-gram lemma, a passage of length
 ``n`` that occurs with ``k`` edits shares at least ``n + 1 - q (k + 1)`` q-grams with the text, all on
 ``k + 1`` adjacent diagonals. So shared q-grams are counted in bands of ``2k`` diagonals that overlap by
 half, and only the regions that reach the bound are aligned. The filter loses no match.
+
+Each distinct passage is indexed once, however many items have it. Runs of such passages are *segments*.
 """
 
 import math
-from collections.abc import Iterator
+import mmap
+import pickle
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkFiles, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.llm.rows import ids_and_texts, keyed, row_key
-from leafline.llm.texts import even_slices, lists_by_text, offsets_of, ranges, text_function, window_hashes
-from leafline.operators.skew import balanced_join
-from leafline.storage.scratch import materialize
+from leafline.llm.rows import ids_and_texts
+from leafline.llm.texts import even_slices, lists_by_text, offsets_of, ranges, scramble, text_function, window_hashes
+from leafline.sources.per_file import TaskStorage
+from leafline.storage.filesystem import Folder
+from leafline.storage.scratch import scratch_folder
 
-# So many characters of the benchmark are indexed, and sent to the executors, at once. They take 50 bytes each.
+# So many characters of the benchmark are indexed at once. They take some 50 bytes each.
 BLOCK_CHARS = 1 << 21
 
 # So many shared q-grams, and then regions to align, are worked on at once. Those beyond wait their turn.
 HITS_AT_ONCE, REGIONS_AT_ONCE = 1 << 17, 1 << 14
 
+# One region in so many is aligned first. Where that finds exact matches, the regions between them can add nothing.
+SCOUT_STRIDE = 16
+
+# Pairs of bounds of the code points whose scripts put no spaces between words: Thai and Lao, Myanmar, Khmer,
+# kana and Han, and the further Han planes.
+UNSPACED_SCRIPTS = (0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0xA000, 0x20000, 0x40000)
+
 _GAP, _END_OF_TEXT = ord(" "), 0
 
+# A match is a column of these numbers. Its start and end are positions in the folded texts.
+_MATCH = ("owner", "item", "n_items", "edits", "start", "end")
+_LEAK = pa.struct(dict.fromkeys(("item_id", "edits", "start", "end", "n_items"), pa.int64()))
+
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as benchmark text.
 
-    A passage has ``passage_chars`` characters and may differ by ``max_edits``. One starts every ``stride``
-    characters of an item, and one ends with it. A shorter item is a single passage with proportionally
-    fewer edits, and an item under ``min_chars`` is no evidence of anything.
+    A passage has ``passage_chars`` characters and may differ by ``max_edits``. A shorter item is a single passage
+    with proportionally fewer edits. An item under ``min_fuzzy_chars`` must occur whole and unchanged, and not within
+    a longer word if its script has spaces.
     """
 
     passage_chars: int = 64
     max_edits: int = 5
-    stride: int = 8
-    min_chars: int = 24
+    min_fuzzy_chars: int = 24
     q: int = 9
 
     def __post_init__(self):
-        if not 0 < self.q <= self.min_chars <= self.passage_chars or self.stride < 1 or self.max_edits < 0:
-            raise ValueError("Expected 0 < q <= min_chars <= passage_chars, stride > 0 and max_edits >= 0")
+        if not 0 < self.q <= self.min_fuzzy_chars <= self.passage_chars or self.max_edits < 0:
+            raise ValueError("Expected 0 < q <= min_fuzzy_chars <= passage_chars and max_edits >= 0")
         if self.q * (self.max_edits + 1) > self.passage_chars:
             raise ValueError("With so many edits a passage need not share any q-gram; choose a smaller q")
 
@@ -58,6 +76,10 @@ class MatchRule:
         return np.minimum(lengths * self.max_edits // self.passage_chars, lengths // self.q - 1)
 
 
+def _as_string(chars: np.ndarray) -> str:
+    return chars.astype("<u4").tobytes().decode("utf-32-le")
+
+
 class _Folded:
     """Texts in the form that is compared: the code points ``chars`` at ``bounds``, each closed by a zero."""
 
@@ -80,126 +102,233 @@ class _Folded:
         """The text that each position lies in."""
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
+    def inside(self, positions: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The nearest positions that lie in these texts."""
+        return np.clip(positions, self.bounds[owners], self.bounds[owners + 1] - 1)
+
     def original(self, positions: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Positions as offsets in the texts as they were given."""
-        inside = np.clip(positions, self.bounds[owners], self.bounds[owners + 1] - 1)
-        return self._origins[inside] - self._raw_bounds[owners]
+        return self._origins[positions] - self._raw_bounds[owners]
+
+
+def _segments(chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Runs of passages that no earlier place has: their start, length, item, and how many items have each passage."""
+    slots = offsets_of(np.maximum(lengths, width))
+    padded = np.zeros(slots[-1], np.uint64)
+    padded[ranges(slots[:-1], lengths)] = scramble(chars[ranges(starts, lengths)])
+    n_passages = np.diff(slots) - width + 1
+    items, places = np.repeat(np.arange(len(starts)), n_passages), ranges(starts, n_passages)
+    hashes = window_hashes(padded, width)[ranges(slots[:-1], n_passages)]
+    _, firsts, passages = np.unique(hashes, return_index=True, return_inverse=True)
+    firsts.sort()
+    n_items = np.bincount(np.unique(passages * len(slots) + items) // len(slots))[passages[firsts]]
+    items, places = items[firsts], places[firsts]
+    opens = (np.diff(places, prepend=-2) != 1) | (np.diff(n_items, prepend=0) != 0)
+    ends = places[np.roll(opens, -1)] + np.minimum(lengths, width)[items[opens]]
+    return np.stack([places[opens], ends - places[opens], items[opens], n_items[opens]])
 
 
 class _Index:
-    """The q-grams and passages of one block of benchmark items."""
+    """The q-grams and passages of some segments of the benchmark's ``chars``."""
 
-    def __init__(self, items: pa.Table, rule: MatchRule):
-        folded = _Folded(items["text"].combine_chunks())
-        self.rule, self.item_ids, self.chars = rule, items["item_id"].combine_chunks(), folded.chars
-        self.item_starts = folded.bounds[:-1]
-        lengths = np.diff(folded.bounds) - 1
-        lengths -= (lengths > 0) & (self.chars[self.item_starts + lengths - 1] == _GAP)
+    def __init__(self, chars: np.ndarray, segments: np.ndarray, rule: MatchRule):
+        self.rule, self.chars, self.step = rule, chars, max(rule.max_edits, 1)
+        self.starts, lengths, self.items, self.n_items = np.ascontiguousarray(segments)
         self.widths = np.minimum(lengths, rule.passage_chars)
         self.last_offsets = lengths - self.widths
         self.budgets = rule.edit_budget(self.widths)
         self.thresholds = self.widths + 1 - rule.q * (self.budgets + 1)
-        self.step = max(rule.max_edits, 1)
 
-        places = ranges(self.item_starts, np.where(lengths < rule.min_chars, 0, lengths - rule.q + 1))
+        places = ranges(self.starts, lengths - rule.q + 1)
         self.slot_bits = min(len(places).bit_length() + 4, 24)
-        slots = self._slots(self.chars)[places]
-        self.places = places[np.argsort(slots)].astype(np.int32)
-        self.items = folded.owners(self.places).astype(np.int32)
+        slots = self._slots(window_hashes(chars, rule.q)[places])
+        segments = np.repeat(np.arange(len(lengths)), lengths - rule.q + 1)
+        # A slot's first entry has its lowest threshold.
+        order = np.lexsort((self.thresholds[segments], slots))
+        self.places, self.segments = places[order].astype(np.int32), segments[order].astype(np.int32)
         self.slot_offsets = offsets_of(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
 
-    def _slots(self, chars: np.ndarray) -> np.ndarray:
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
         """Q-grams that share a slot count as equal, which can only let more regions through the filter."""
-        return window_hashes(chars, self.rule.q) >> np.uint32(32 - self.slot_bits)
+        return grams >> np.uint32(32 - self.slot_bits)
 
-    def _hits(self, text: _Folded) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Shared q-grams as positions and index entries, in portions that overlap by more than a match is long."""
-        slots = self._slots(text.chars).astype(np.intp)
+    def _hits(self, chars: np.ndarray, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Shared q-grams as positions and index entries, in portions that overlap by more than a match is long.
+
+        A position with too few others within reach is dropped first, so a common word is never expanded.
+        """
+        slots, reach = self._slots(grams).astype(np.intp), self.rule.passage_chars + self.rule.max_edits
         firsts = self.slot_offsets[slots]
         sizes = self.slot_offsets[1:][slots] - firsts
         positions = np.flatnonzero(sizes > 0)
+        positions = positions[chars[positions] != _END_OF_TEXT]
+        n_near = np.searchsorted(positions, positions + reach) - np.searchsorted(positions, positions - reach)
+        positions = positions[n_near >= self.thresholds[self.segments[firsts[positions]]]]
         firsts, sizes = firsts[positions], sizes[positions]
         for part in even_slices(sizes, HITS_AT_ONCE):
-            reach = positions[part.stop - 1] + self.rule.passage_chars + self.rule.max_edits
-            part = slice(part.start, np.searchsorted(positions, reach))
+            part = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + reach))
             yield np.repeat(positions[part], sizes[part]), ranges(firsts[part], sizes[part])
 
     def _regions(self, text: _Folded, positions: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        """The text, item, passage offset and lowest diagonal of each band in which a passage reaches its bound."""
-        items = self.items[entries]
-        offsets = self.places[entries] - self.item_starts[items]
+        """The text, segment, passage offset and lowest diagonal of each band in which a passage reaches its bound."""
+        segments = self.segments[entries]
+        offsets = self.places[entries] - self.starts[segments]
         n_halves = (len(text.chars) + len(self.chars)) // self.step + 3
-        halves = items * np.int64(n_halves) + (positions - offsets + len(self.chars)) // self.step + 1
+        halves = segments * np.int64(n_halves) + (positions - offsets + len(self.chars)) // self.step + 1
 
-        # A band that falls short over the whole item does so for each of its passages, and nearly all do.
+        # A band that falls short over the whole segment does so for each of its passages, and nearly all do.
         ordered = np.sort(halves)
         needed = np.arange(len(ordered)) + self.thresholds[ordered // n_halves] - 1
         lower = np.unique(ordered[np.append(ordered, np.iinfo(np.int64).max).take(needed, mode="clip") <= ordered + 1])
         alive = pc.is_in(halves, pa.array(np.append(lower, lower + 1))).to_numpy(zero_copy_only=False)
-        owners, items, offsets, halves = text.owners(positions[alive]), items[alive], offsets[alive], halves[alive]
-
-        stride, n_texts = self.rule.stride, len(text.bounds) - 1
-        first = -(-np.maximum(offsets + self.rule.q - self.widths[items], 0) // stride)
-        last = -(-np.minimum(offsets, self.last_offsets[items]) // stride)
-        n_passages = last.max(initial=0) + 1
-        cells = ranges((halves * n_texts + owners) * n_passages + first, last - first + 1)
-        cells, counts = np.unique(np.append(cells, cells - n_texts * n_passages), return_counts=True)
-        items, bands, owners, passages = np.unravel_index(cells, (len(self.widths), n_halves, n_texts, n_passages))
-        offsets = np.minimum(passages * stride, self.last_offsets[items])
-        regions = np.stack([owners, items, offsets, (bands - 1) * self.step - len(self.chars)])
-        return regions[:, counts >= self.thresholds[items]]
-
-    def _align(self, text: _Folded, regions: np.ndarray) -> np.ndarray:
-        """The text, item, edits and end position of each region whose passage aligns within its budget."""
-        owners, items, offsets, diagonals = regions
+        hits = np.stack([offsets[alive], halves[alive], text.owners(positions[alive])])
+        hits = np.hstack([hits, hits - [[0], [1], [0]]])
+        offsets, bands, owners = hits[:, np.lexsort(hits)]
+
+        # Each hit is the first of a range of passages. Those that also hold the hit at the threshold qualify.
+        segments, is_first = bands // n_halves, (np.diff(bands, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+        groups, closing = np.cumsum(is_first), np.arange(len(bands)) + self.thresholds[segments] - 1
+        first = offsets.take(closing, mode="clip") + self.rule.q - self.widths[segments]
+        first = np.maximum(first, np.where(is_first, 0, np.roll(offsets, 1) + 1))
+        n_passages = np.maximum(np.minimum(offsets, self.last_offsets[segments]) - first + 1, 0)
+        n_passages *= np.append(groups, 0).take(closing, mode="clip") == groups
+        regions = np.stack([owners, segments, first, (bands % n_halves - 1) * self.step - len(self.chars)])
+        regions = np.repeat(regions, n_passages, axis=1)
+        regions[2] = ranges(first, n_passages)
+        return regions
+
+    def _align(self, text: _Folded, chars: np.ndarray, regions: np.ndarray) -> np.ndarray:
+        """The text, segment, edits and end position of each region whose passage aligns within its budget."""
+        owners, segments, offsets, diagonals = regions
         band, rows = 2 * self.step, np.arange(self.rule.passage_chars + 2 * self.step)[:, None]
         positions = np.clip(diagonals + offsets + rows, text.bounds[owners] - 1, text.bounds[owners + 1] - 1)
-        window, passage = text.chars[positions], self.chars.take(self.item_starts[items] + offsets + rows, mode="clip")
-        widths, skew = self.widths[items], rows[:band].astype(np.int16)
-        costs, final = np.zeros((2, band, len(items)), np.int16)
-        for row in range(widths.max()):
+        window, passage = chars[positions], self.chars.take(self.starts[segments] + offsets + rows, mode="clip")
+        widths, skew = self.widths[segments], rows[:band].astype(np.int16)
+        costs, final = np.zeros((2, band, len(segments)), np.int16)
+        for row in range(widths.max(initial=0)):
             advanced = costs + (window[row : row + band] != passage[row])
             np.minimum(advanced[:-1], costs[1:] + 1, out=advanced[:-1])
             costs = np.minimum.accumulate(advanced - skew) + skew
             np.copyto(final, costs, where=widths == row + 1)
-        matches = np.stack([owners, items, final.min(axis=0), diagonals + offsets + widths + final.argmin(axis=0)])
-        return matches[:, matches[2] <= self.budgets[items]]
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, a list with a record for every item of which it holds a passage."""
-        text, found = _Folded(texts), [np.empty((4, 0), np.int64)]
-        for hits in self._hits(text):
-            regions = self._regions(text, *hits)
-            for start in range(0, regions.shape[1], REGIONS_AT_ONCE):
-                found.append(self._align(text, regions[:, start : start + REGIONS_AT_ONCE]))
-        matches = pa.table(list(np.hstack(found)), ["owner", "item", "edits", "end"]).group_by(["owner", "item"])
-        leaks = matches.aggregate([("edits", "min"), ("end", "min"), ("end", "max")]).sort_by("owner")
-        owners, items, edits, first, last = (
-            leaks[name].to_numpy() for name in ("owner", "item", "edits_min", "end_min", "end_max")
-        )
-        start, end = text.original(first - self.widths[items], owners), text.original(last, owners)
-        return lists_by_text(owners, len(texts), item_id=self.item_ids.take(items), edits=edits, start=start, end=end)
-
-
-def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
-    """Each row as a struct ``doc`` with its ``leaks``.
-
-    The documents are read once per block of the benchmark. Several blocks store their leaks to be joined back.
-    """
+        matches = np.stack([owners, segments, final.min(axis=0), diagonals + offsets + widths + final.argmin(axis=0)])
+        return matches[:, matches[2] <= self.budgets[segments]]
+
+    def _verify(self, text: _Folded, chars: np.ndarray, regions: np.ndarray) -> np.ndarray:
+        """``_align`` all regions, but for those that lie between exact matches of their segment in their text."""
+
+        def aligned(chosen: np.ndarray) -> np.ndarray:
+            portions = np.array_split(regions[:, chosen], chosen.sum() // REGIONS_AT_ONCE + 1, axis=1)
+            return np.hstack([self._align(text, chars, portion) for portion in portions])
+
+        owners, segments, offsets, diagonals = regions
+        pairs, numbers = np.unique(owners * len(self.starts) + segments, return_inverse=True)
+        is_scout = np.arange(len(owners)) % SCOUT_STRIDE == 0
+        scouted = aligned(is_scout)
+        exact = scouted[:, scouted[2] == 0]
+        first, last = np.full(len(pairs), len(chars)), np.zeros(len(pairs), np.int64)
+        for extreme, bound in ((np.minimum, first), (np.maximum, last)):
+            extreme.at(bound, np.searchsorted(pairs, exact[0] * len(self.starts) + exact[1]), exact[3])
+        ends = diagonals + offsets + self.widths[segments]
+        is_outside = (ends < first[numbers]) | (ends + 2 * self.step > last[numbers])
+        return np.hstack([scouted, aligned(is_outside & ~is_scout)])
+
+    def search(self, text: _Folded, chars: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """The matches in ``chars``, which are those of ``text`` with some blanked out. ``grams`` hashes the text."""
+        found = [np.empty((4, 0), np.int64)]
+        for hits in self._hits(chars, grams):
+            found.append(self._verify(text, chars, self._regions(text, *hits)))
+        owners, segments, edits, ends = np.hstack(found)
+        span = text.inside(ends - self.widths[segments], owners), text.inside(ends, owners)
+        return np.stack([owners, self.items[segments], self.n_items[segments], edits, *span])
+
+
+def _is_spaced_letter(chars: np.ndarray) -> np.ndarray:
+    return (chars > _GAP) & (np.searchsorted(UNSPACED_SCRIPTS, chars, side="right") % 2 == 0)
+
+
+class _Block:
+    """Some benchmark items: indexes of their segments, the most widely shared first, and an automaton of short ones."""
+
+    def __init__(self, items: pa.Table, rule: MatchRule):
+        items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        folded, self.item_ids = _Folded(items["text"].combine_chunks()), items["item_id"].combine_chunks()
+        chars, starts, lengths = folded.chars, folded.bounds[:-1], np.diff(folded.bounds) - 1
+        lengths -= (lengths > 0) & (chars[starts + lengths - 1] == _GAP)
+
+        long = np.flatnonzero(lengths >= rule.min_fuzzy_chars)
+        segments = _segments(chars, starts[long], lengths[long], rule.passage_chars)
+        segments[2], tiers = long[segments[2]], np.ceil(np.log2(segments[3]))
+        self.indexes = [_Index(chars, segments[:, tiers == tier], rule) for tier in np.unique(tiers)[::-1]]
+
+        self.short = ahocorasick.Automaton()
+        for item in np.flatnonzero((lengths > 0) & (lengths < rule.min_fuzzy_chars)).tolist():
+            phrase = _as_string(chars[starts[item] :][: lengths[item]])
+            first, n_items, _ = self.short.get(phrase, (item, 0, 0))
+            self.short.add_word(phrase, (first, n_items + 1, len(phrase)))
+        self.short.make_automaton()
+
+    def _short_matches(self, text: _Folded) -> np.ndarray:
+        found = self.short.iter(_as_string(text.chars)) if len(self.short) else ()
+        lasts, items, n_items, lengths = np.fromiter(((last, *item) for last, item in found), (np.int64, 4)).T
+        starts, ends = lasts + 1 - lengths, lasts + 1
+        splits_word = [_is_spaced_letter(text.chars[[cuts - 1, cuts]]).all(axis=0) for cuts in (starts, ends)]
+        matches = np.stack([text.owners(starts), items, n_items, np.zeros_like(items), starts, ends])
+        return matches[:, ~np.any(splits_word, axis=0)]
+
+    def leaks(self, text: _Folded, grams: np.ndarray) -> pa.Table:
+        """A row for each text, as its ``owner``, and leak. What matches shared passages is not searched again."""
+        found, rest = [self._short_matches(text)], text.chars.copy()
+        for index in self.indexes:
+            *_, starts, ends = spans = _spans(index.search(text, rest, grams))
+            rest[ranges(starts, ends - starts)] = _END_OF_TEXT
+            found.append(spans)
+        owners, items, n_items, edits, *span = _spans(np.hstack(found))
+        columns = [self.item_ids.take(items), edits, *(text.original(bound, owners) for bound in span), n_items]
+        return pa.table([owners, *columns], ["owner", *_LEAK.names])
+
+
+def _spans(matches: np.ndarray) -> np.ndarray:
+    """Merge the matches of each text and item into one, with the fewest edits and the widest span."""
+    grouped = pa.table(list(matches), _MATCH).group_by(_MATCH[:3])
+    merged = grouped.aggregate([("edits", "min"), ("start", "min"), ("end", "max")])
+    return np.stack([merged[name].to_numpy() for name in (*_MATCH[:3], "edits_min", "start_min", "end_max")])
+
+
+def _mapped_block(name: str, bounds: list[tuple[int, int]]) -> _Block:
+    with open(SparkFiles.get(name), "rb") as file:
+        content = memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+    outline, *arrays = (content[start:end] for start, end in bounds)
+    return pickle.loads(outline, buffers=arrays)
+
+
+def _shared_by_workers(spark: SparkSession, block: _Block) -> Callable[[], _Block]:
+    """Send a block to the executors as a file, whose arrays all workers of a machine map from one copy."""
+    arrays, name = [], f"benchmark-{uuid.uuid4().hex}"
+    parts = [cloudpickle.dumps(block, protocol=5, buffer_callback=arrays.append), *map(bytes, arrays)]
+    aligned = [part + bytes(-len(part) % 8) for part in parts]
+    address = f"{Folder(spark, scratch_folder(spark, 'index')).address}/{name}"
+    TaskStorage().write(address, b"".join(aligned))
+    spark.sparkContext.addFile(address)
+    starts = offsets_of([len(part) for part in aligned]).tolist()
+    return partial(_mapped_block, name, [(start, start + len(part)) for start, part in zip(starts, parts)])
+
+
+def _leaks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Column:
+    """The leaks of the column ``text``. It is read and folded once, however many blocks the benchmark takes."""
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
     n_blocks = max(math.ceil(items.selectExpr("coalesce(sum(length(text)), 0)").first()[0] / block_chars), 1)
-    leak = pa.struct(dict.fromkeys(("item_id", "edits", "start", "end"), pa.int64()))
+    number = F.pmod(F.xxhash64("text"), F.lit(n_blocks))
+    blocks = (_Block(items.where(number == wanted).toArrow(), rule) for wanted in range(n_blocks))
+    openers = [_shared_by_workers(benchmark.sparkSession, block) for block in blocks]
 
-    def leaks_of_block(number: int) -> Column:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        return text_function(_Index(block, rule).search, pa.list_(leak))("text").alias("leaks")
+    def search(texts: pa.Array) -> pa.Array:
+        text = _Folded(texts)
+        grams = window_hashes(text.chars, rule.q)
+        found = pa.concat_tables([block().leaks(text, grams) for block in openers]).sort_by("owner")
+        fields = {name: found[name].combine_chunks() for name in _LEAK.names}
+        return lists_by_text(found["owner"].to_numpy(), len(texts), **fields)
 
-    if n_blocks == 1:
-        return docs.select(F.struct("*").alias("doc"), leaks_of_block(0))
-    key = row_key().alias("key")
-    found = [materialize(docs.select(key, F.explode(leaks_of_block(number)))) for number in range(n_blocks)]
-    leaks = materialize(reduce(DataFrame.union, found).groupBy("key").agg(F.collect_set("col").alias("leaks")))
-    return balanced_join(keyed(docs), leaks, ["key"], "left").selectExpr("doc", "coalesce(leaks, array()) AS leaks")
+    return text_function(search, pa.list_(_LEAK))("text")
 
 
 def find_leaks(
@@ -208,16 +337,17 @@ def find_leaks(
     """For each document its ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) with a passage in it.
 
     A leak has the ``item_id``, the fewest ``edits`` of any passage, and the code points from the ``start``
-    of the first match to the ``end`` of the last, which are exact to within the edit budget. Null items
-    are ignored, repeated ones count once, and an empty benchmark leaks nothing.
+    of the first match to the ``end`` of the last, which are exact to within the edit budget. Text that ``n_items``
+    items of a block share, such as a preamble, is one leak under the smallest of their ids, and the stretch that it
+    spans names no other item. Items without a letter or digit are ignored, repeated ones count once, and an empty
+    benchmark leaks nothing. Whether a document has a leak never depends on ``block_chars``.
 
     A null or empty text has no leaks, and a long one is searched whole. Each row gets a result, also if its
     id is null or repeated, other columns are ignored, and no rows give no rows.
     """
-    searched = _with_leaks(ids_and_texts(docs), benchmark, rule, block_chars)
-    return searched.select("doc.doc_id", F.sort_array("leaks").alias("leaks"))
+    return ids_and_texts(docs).select("doc_id", F.sort_array(_leaks(benchmark, rule, block_chars)).alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing."""
-    return _with_leaks(docs, benchmark, rule, BLOCK_CHARS).where("size(leaks) = 0").select("doc.*")
+    return docs.where(F.size(_leaks(benchmark, rule, BLOCK_CHARS)) == 0)

@@ -16,22 +16,24 @@ def folded(text: str | None) -> str:
     return re.sub(r"[\W_]+", " ", (text or "").lower()).lstrip()
 
 
-def fewest_edits(passage: str, text: str) -> int:
+def fewest_edits(passages: list[str], text: str) -> int:
     chars, skew = np.array([*text], "U1"), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for row, char in enumerate(passage, 1):
-        costs = np.append(row, np.minimum(costs[:-1] + (chars != char), costs[1:] + 1))
-        costs = np.minimum.accumulate(costs - skew) + skew
+    costs = np.zeros((len(passages), len(text) + 1), int)
+    for row, column in enumerate(zip(*passages), 1):
+        steps = np.minimum(costs[:, :-1] + (chars != np.array(column)[:, None]), costs[:, 1:] + 1)
+        costs = np.minimum.accumulate(np.insert(steps, 0, row, axis=1) - skew, axis=1) + skew
     return costs.min()
 
 
 def brute_force(rows: Rows, items: Rows, rule: MatchRule) -> set:
     expected = set()
     for item_id, item in ((item_id, folded(text).strip()) for item_id, text in items):
+        if len(item) < rule.min_fuzzy_chars:
+            expected |= {(doc_id, item_id, 0) for doc_id, text in rows if f" {item} " in f" {folded(text)} "}
+            continue
         width = min(len(item), rule.passage_chars)
-        passages = [item[at : at + width] for at in {*range(0, len(item) - width, rule.stride), len(item) - width}]
-        for doc_id, text in rows if len(item) >= rule.min_chars else ():
-            edits = min(fewest_edits(passage, folded(text)) for passage in passages)
+        for doc_id, text in rows:
+            edits = fewest_edits([item[at : at + width] for at in range(len(item) - width + 1)], folded(text))
             if edits <= min(width * rule.max_edits // rule.passage_chars, width // rule.q - 1):
                 expected.add((doc_id, item_id, edits))
     return expected
@@ -53,14 +55,16 @@ def corrupted(text: str, n_edits: int, rng: random.Random) -> str:
     return text
 
 
-@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(30, 3, 3, 12, 4), MatchRule(40, 0, 5, 20, 12)])
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(30, 3, 12, 4), MatchRule(40, 0, 20, 12)])
 def test_the_filter_loses_no_match_and_alignment_adds_none(spark, monkeypatch, rule):
     monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 100)
     rng = random.Random(rule.q)
     items = [(item_id, prose(item_id, n_words)) for item_id, n_words in enumerate((1, 4, 7, 10, 14))]
     rows = []
     for doc_id in range(150):
-        quote = corrupted(rng.choice(items[1:])[1][rng.choice([0, 0, 9]) :], rng.randrange(11), rng)
+        cut = rng.choice(items[1:])[1][rng.choice([0, rng.randrange(12)]) :]
+        cut = cut[: rng.choice([rule.passage_chars, 999])]
+        quote = corrupted(cut, rng.randrange(11), rng) + rng.choice(["", "", f" {items[0][1]}", f"x{items[0][1]}"])
         rows.append((doc_id, prose(1000 + doc_id, rng.randrange(3)) + quote + prose(2000 + doc_id, rng.randrange(3))))
     expected = brute_force(rows, items, rule)
     assert 10 < len(expected) < 140
@@ -72,7 +76,38 @@ def test_a_leak_is_located_despite_case_and_punctuation(spark):
     quote = item.upper().replace(" ", " -\n")
     rows = [(1, f"😀 Quiz: {quote}? Think."), (2, item[:41]), (3, item[41:])]
     found = dict(find_leaks(documents(spark, rows).coalesce(1), benchmark(spark, [(9, item)])).collect())
-    assert found == {1: [(9, 0, 8, 8 + len(quote))], 2: [], 3: []}
+    assert found == {1: [(9, 0, 8, 8 + len(quote), 1)], 2: [], 3: []}
+
+
+def test_short_items_count_whole_and_at_word_boundaries(spark):
+    items = benchmark(spark, [(1, "Who wrote Moby Dick?"), (2, "世界上最高的山是哪一座？")])
+    rows = [(1, "Q: who wrote MOBY-DICK"), (2, "Who wrote Moby Dickens?"), (5, "Who wrote Moby"), (6, "Dick")]
+    rows += [(3, "请问世界上最高的山是哪一座呢"), (4, "请问Who wrote Moby Dick呢")]
+    assert leaks_of(find_leaks(documents(spark, rows), items)) == {(1, 1, 0), (3, 2, 0), (4, 1, 0)}
+
+
+def test_a_preamble_that_all_items_share_is_indexed_and_reported_once(spark):
+    preamble = prose(5000, 30)
+    items = [(item_id, f"{preamble} {prose(item_id, 20)}") for item_id in range(1, 1001)]
+    block = decontamination._Block(benchmark(spark, items).toArrow(), MatchRule())
+    assert block.indexes[0].n_items.tolist() == [1000]
+    rows = [(1, preamble), (2, items[6][1]), (3, items[8][1][len(preamble) - 30 :][:70]), (4, prose(6000))]
+    found = dict(find_leaks(documents(spark, rows), benchmark(spark, items)).collect())
+    assert [(leak.item_id, leak.n_items) for leak in found[1]] == [(1, 1000)]
+    assert [(leak.item_id, leak.n_items) for leak in found[2]] == [(1, 1000), (7, 1)]
+    assert [leak.item_id for leak in found[3]] == [9] and found[4] == []
+
+
+def test_overlapping_and_periodic_items_miss_no_document_and_take_one_scan(spark):
+    rng, text = random.Random(0), prose(1, 50)
+    items = [*enumerate(text[start : start + 110] for start in range(0, 150, 30)), (9, f"Row: {'0,' * 90}")]
+    rows = [(at, corrupted(text[at : at + 68], rng.randrange(10), rng)) for at in range(0, 270, 3)]
+    rows += [(-1, "0," * 300), (-2, "0," * 25)]
+    expected = {doc_id for doc_id, *_ in brute_force(rows, items, MatchRule())}
+    for block_chars in (300, 1 << 20):
+        found = find_leaks(documents(spark, rows), benchmark(spark, items), block_chars=block_chars)
+        assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+        assert {doc_id for doc_id, *_ in leaks_of(found)} == expected
 
 
 def test_odd_tables(spark):
@@ -80,10 +115,10 @@ def test_odd_tables(spark):
     items = benchmark(spark, [(1, tail), (1, tail), (None, prose(106)), (2, None), (3, ""), (4, "One"), (5, "!?")])
     docs = documents(spark, rows, "doc leaks item_id")
     found = find_leaks(docs, items)
-    assert found.count() == len(rows) and leaks_of(found) == {(109, 1, 0), (105, None, 0)}
+    assert found.count() == len(rows) and leaks_of(found) == {(109, 1, 0), (105, None, 0), (103, 4, 0)}
     clean = drop_contaminated(docs, items)
     assert clean.dtypes == docs.dtypes
-    assert set(bag(docs, "doc_id", "text") - bag(clean, "doc_id", "text")) == {rows[-1], (105, prose(106))}
+    assert set(bag(docs, "doc_id", "text") - bag(clean, "doc_id", "text")) == {rows[3], rows[-1], (105, prose(106))}
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(rows)
     assert drop_contaminated(docs, benchmark(spark, [(1, "")])).count() == len(rows)
     assert find_leaks(documents(spark, []), items).collect() == []
