@@ -1,14 +1,17 @@
 """Find and redact secrets by fixed patterns and by a battery of randomness tests, in Spark SQL alone.
 
 Patterns catch the secrets of known forms. Any other long token is a *candidate* if it is written in one
-of the usual encodings. Four statistics, each about standard normal for a random token, measure how much
-order it has: chi-squared against a uniform alphabet, symbol by symbol and with the symbols pooled into
-common and other ones; the number of runs above and below the alphabet's middle; and serial correlation.
+of the usual encodings. Six statistics, each about standard normal for a random token, measure how much
+order it has. Three are chi-squared against a uniform alphabet: by symbol, pooled into common and other
+symbols, and pooled into classes such as digits and capitals. Two count runs: above and below the alphabet's
+middle, and within a class. The last is serial correlation.
 
 The null hypothesis is that a candidate is ordinary text, such as an identifier or a path, whose order
 grows with the root of its length. So a short token can give only weak evidence of being random.
-Candidates are classed by encoding and length, and within each class the Benjamini-Hochberg procedure
-runs over the whole corpus, which bounds the expected share of ordinary tokens among those reported.
+Candidates are stratified by encoding and length. Where the plainly ordinary tokens of a stratum are less
+orderly or more varied than is usual, their own distribution is its null. Within each stratum the
+Benjamini-Hochberg procedure runs over the whole corpus, which bounds the expected share of ordinary tokens
+among those reported.
 """
 
 import math
@@ -31,33 +34,45 @@ CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
 # The twelve letters that make up about four fifths of text in the Latin alphabet.
-COMMON_LETTERS = "etaoinsrhldc"
+COMMON_LOWER, COMMON_UPPER = "etaoinsrhldc", "ETAOINSRHLDC"
 
 # Alphabets, narrowest first, each with the symbols that are common when it is used for something other than
 # random bytes. A token's encoding is the first that has all of its characters.
 ENCODINGS = {
     "hex": (digits + "abcdef", digits),
     "upper hex": (digits + "ABCDEF", digits),
-    "base32": ("234567" + ascii_uppercase, COMMON_LETTERS.upper()),
-    "upper base36": (digits + ascii_uppercase, COMMON_LETTERS.upper()),
-    "base36": (digits + ascii_lowercase, COMMON_LETTERS),
-    "base62": (digits + ascii_uppercase + ascii_lowercase, COMMON_LETTERS),
-    "base64": ("+/" + digits + ascii_uppercase + ascii_lowercase, COMMON_LETTERS),
-    "base64url": ("-_" + digits + ascii_uppercase + ascii_lowercase, COMMON_LETTERS),
+    "base32": ("234567" + ascii_uppercase, COMMON_UPPER),
+    "upper base36": (digits + ascii_uppercase, COMMON_UPPER),
+    "base36": (digits + ascii_lowercase, COMMON_LOWER),
+    "base62": (digits + ascii_uppercase + ascii_lowercase, COMMON_UPPER + COMMON_LOWER),
+    "base64": ("+/" + digits + ascii_uppercase + ascii_lowercase, COMMON_UPPER + COMMON_LOWER),
+    "base64url": ("-_" + digits + ascii_uppercase + ascii_lowercase, COMMON_UPPER + COMMON_LOWER),
 }
 
+# Every symbol of every alphabet is in one of these classes.
+CLASSES = (digits, ascii_uppercase, ascii_lowercase, "+/-_")
+
 # Encoded bytes mix letters with digits, or the two cases within the token. Numbers and plain words do not.
 MIXED = "[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]"
 
-# The combined statistic of ordinary text is taken to be at least this, times the root of its length.
+# A token's order is this sum of its statistics. For random tokens of any encoding its variance is close to 1.
+WEIGHTS = {"uniformity": 0.25, "pooled": 0.5, "runs": 0.125, "serial": 0.125, "classes": 0.25, "class_runs": 0.5}
+
+# The order of ordinary text is taken to be no more than this on average, times the root of its length.
 TEXT_ORDER = 0.75
 
+# A token of more order than this is plainly ordinary, and shows what ordinary tokens are like in its stratum.
+PLAIN_ORDER = 3
+
 # A token with any one statistic further than this from zero is not random, whatever the others say.
 MAX_STATISTIC = 4.5
 
 # Evidence is rounded down to levels, which makes its distribution over the corpus a small table.
 LEVELS_PER_SIGMA, MAX_LEVEL = 20, 160
 
+# Texts are redacted in pieces of this many characters, as finding a position takes a scan from the start.
+PIECE_CHARS = 1024
+
 
 def _matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches, each with its ``value``, ``start`` and ``end`` in code points."""
@@ -81,28 +96,56 @@ def _encoding(token: Column) -> Column:
     return F.when(token.rlike(MIXED), F.coalesce(*fitting))
 
 
+def _total(items: Column, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(items, F.lit(0.0), lambda so_far, item: so_far + term(item))
+
+
+def _normalised(chi_squared: Column, degrees: Column) -> Column:
+    """The cube root of a chi-squared variable is close to normal (Wilson and Hilferty)."""
+    spread = 2 / (9 * degrees)
+    return (F.cbrt(F.greatest(F.round(chi_squared, 9), F.lit(0.0)) / degrees) - 1 + spread) / F.sqrt(spread)
+
+
+def class_battery(token: Column, alphabet: Column) -> Column:
+    """A token's statistics ``classes`` and ``class_runs``, for an alphabet with symbols of several ``CLASSES``."""
+    n, marks = F.length(token), digits[: len(CLASSES)]
+
+    def marked(symbols: Column) -> Column:
+        return F.translate(symbols, "".join(CLASSES), "".join(mark * len(kind) for mark, kind in zip(marks, CLASSES)))
+
+    def shares_in(kinds: Column) -> Column:
+        return F.transform(F.lit(list(marks)), lambda mark: 1 - F.length(F.replace(kinds, mark)) / F.length(kinds))
+
+    def statistics(kinds: Column, expected: Column) -> Column:
+        misfits = F.zip_with(shares_in(kinds), expected, lambda found, share: F.try_divide((found - share) ** 2, share))
+        chi_squared, degrees = n * _total(F.array_compact(misfits), F.positive), F.size(F.array_remove(expected, 0)) - 1
+        two_alike, three_alike = (_total(expected, lambda share: share**power) for power in (2, 3))
+        n_alike = F.regexp_count(kinds, F.lit(r"(.)(?=\1)"))
+        variance = (n - 1) * two_alike * (1 - two_alike) + 2 * (n - 2) * (three_alike - two_alike**2)
+        class_runs = (n_alike - (n - 1) * two_alike) / F.sqrt(variance)
+        return F.struct(_normalised(chi_squared, degrees).alias("classes"), class_runs.alias("class_runs"))
+
+    expected_shares = let(marked(alphabet), shares_in)
+    return let(marked(token), lambda kinds: let(expected_shares, lambda expected: statistics(kinds, expected)))
+
+
 def battery(token: Column, alphabet: Column, common: Column) -> Column:
     """A token's statistics ``uniformity``, ``pooled``, ``runs`` and ``serial``. Order makes each of them positive."""
     n, k = F.length(token).cast("double"), F.length(alphabet).cast("double")
 
-    def total(items: Column, term: Callable[[Column], Column]) -> Column:
-        return F.aggregate(items, F.lit(0.0), lambda so_far, item: so_far + term(item))
-
     def count(symbol: Column) -> Column:
         return n - F.length(F.replace(token, symbol))
 
     # A short token leaves most cells empty, so two large ones tell more. This is the signed root of their chi-squared.
     share = F.length(common) / k
-    pooled = (total(F.split(common, ""), count) - n * share) / F.sqrt(n * share * (1 - share))
-    squared_counts = total(F.split(alphabet, ""), lambda symbol: count(symbol) ** 2)
-    chi_squared, spread = squared_counts * k / n - n, 2 / (9 * (k - 1))
-    # The cube root of a chi-squared variable is close to normal (Wilson and Hilferty).
-    uniformity = (F.cbrt(chi_squared / (k - 1)) - 1 + spread) / F.sqrt(spread)
+    pooled = (_total(F.split(common, ""), count) - n * share) / F.sqrt(n * share * (1 - share))
+    squared_counts = _total(F.split(alphabet, ""), lambda symbol: count(symbol) ** 2)
+    uniformity = _normalised(squared_counts * k / n - n, k - 1)
 
     def statistics(symbols: Column) -> Column:
         def over_neighbours(term: Callable[[Column], Column]) -> Column:
             pairs = F.sequence(F.lit(1), F.length(token) - 1)
-            return total(pairs, lambda i: term(symbols[i - 1] * symbols[i])) / F.sqrt(n - 1)
+            return _total(pairs, lambda i: term(symbols[i - 1] * symbols[i])) / F.sqrt(n - 1)
 
         runs, serial = over_neighbours(F.signum), over_neighbours(lambda product: product * 12 / (k * k - 1))
         tests = {"uniformity": uniformity, "pooled": pooled, "runs": runs, "serial": serial}
@@ -112,31 +155,47 @@ def battery(token: Column, alphabet: Column, common: Column) -> Column:
 
 
 def _judged(token: Column) -> Column:
-    """A token's ``stratum`` of encoding and length, and the ``level`` of the evidence that it is random."""
+    """A token's ``stratum`` of encoding and length, and the ``level`` of the evidence that it is random.
 
-    def level(tests: Column) -> Column:
-        # Runs and serial correlation overlap, with a covariance of 3/4, so this sum has a variance of 47/8.
-        order = (tests.uniformity + 2 * tests.pooled + (tests.runs + tests.serial) / 2) / math.sqrt(47 / 8)
+    Level 0 is the usual mean of ordinary text. A token that fails any one test gets no more, so it can never be a
+    false discovery. One that passes each ``is_plain`` if its order still leaves no doubt that it is ordinary.
+    """
+
+    def verdict(stratum: Column, tests: Column) -> Column:
+        statistics = [tests["by_class" if name.startswith("class") else "by_symbol"][name] for name in WEIGHTS]
+        order = sum(weight * statistic for weight, statistic in zip(WEIGHTS.values(), statistics, strict=True))
         evidence = F.floor((TEXT_ORDER * F.sqrt(F.length(token)) - order) * LEVELS_PER_SIGMA)
-        plausible = F.greatest(*map(F.abs, (tests.uniformity, tests.pooled, tests.runs, tests.serial))) <= MAX_STATISTIC
-        return F.when(plausible & (evidence > 0), F.least(evidence, F.lit(MAX_LEVEL))).otherwise(0).cast("int")
+        passes = F.greatest(*map(F.abs, statistics)) <= MAX_STATISTIC
+        level = F.greatest(F.least(evidence, passes.cast("int") * MAX_LEVEL), F.lit(-MAX_LEVEL)).cast("int")
+        is_plain = passes & (order > PLAIN_ORDER)
+        return F.struct(stratum.alias("stratum"), level.alias("level"), is_plain.alias("is_plain"))
 
     def in_encoding(encoding: Column) -> Column:
-        stratum = F.floor(2 * F.log2(F.length(token))).cast("int") * len(ENCODINGS) + encoding
-        tests = battery(token, *(F.lit(list(symbols))[encoding] for symbols in zip(*ENCODINGS.values())))
-        return F.when(encoding.isNotNull(), F.struct(stratum.alias("stratum"), let(tests, level).alias("level")))
+        stratum = F.floor(2 * F.log2(F.length(token) + 0.5)).cast("int") * len(ENCODINGS) + encoding
+        alphabet, common = (F.lit(list(symbols))[encoding] for symbols in zip(*ENCODINGS.values()))
+        by_symbol, by_class = battery(token, alphabet, common), class_battery(token, alphabet)
+        tests = F.struct(by_symbol.alias("by_symbol"), by_class.alias("by_class"))
+        return F.when(encoding.isNotNull(), let(tests, lambda tests: verdict(stratum, tests)))
 
     return let(_encoding(token), in_encoding)
 
 
 def _discovery_levels(docs: DataFrame, false_discovery_rate: float) -> Column:
-    """A map from each stratum to the lowest level that is a discovery. There are a few hundred strata at most."""
+    """A map from each stratum to the lowest level that is a discovery. There are a few hundred strata at most.
+
+    A stratum's own null has the median of its plain tokens, and the spread of their more random half. A level counts
+    under whichever null makes less of it.
+    """
     tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("token"))
-    counts = tokens.select(F.inline(F.array(_judged(F.col("token"))))).dropna().groupBy("stratum", "level").count()
-    p_values = F.lit([math.erfc(level / LEVELS_PER_SIGMA / math.sqrt(2)) / 2 for level in range(MAX_LEVEL + 1)])
-    stratum = Window.partitionBy("stratum")
-    share = F.sum("count").over(stratum.orderBy(F.desc("level"))) / F.sum("count").over(stratum)
-    passing = counts.withColumn("passes", p_values[F.col("level")] <= false_discovery_rate * share)
+    judged = tokens.select(F.inline(F.array(_judged(F.col("token"))))).dropna()
+    counts = judged.groupBy("stratum", "level").agg(F.expr("count(*) AS n"), F.expr("count_if(is_plain) AS n_plain"))
+    stratum, level = Window.partitionBy("stratum"), F.col("level")
+    median, upper = (F.percentile(level, F.lit(share), F.col("n_plain")).over(stratum) for share in (0.5, 0.84))
+    under_own_null = F.floor((level - median) / F.greatest((upper - median) / LEVELS_PER_SIGMA, F.lit(1)))
+    p_values = F.lit([math.erfc(step / LEVELS_PER_SIGMA / math.sqrt(2)) / 2 for step in range(MAX_LEVEL + 1)])
+    p_value = p_values[F.greatest(F.least(level, under_own_null), F.lit(0))]
+    share = F.sum("n").over(stratum.orderBy(level.desc())) / F.sum("n").over(stratum)
+    passing = counts.withColumn("passes", p_value <= false_discovery_rate * share)
     cutoffs = passing.where("passes AND level > 0").groupBy("stratum").agg(F.min("level")).collect()
     return F.create_map(*(F.lit(value) for cutoff in cutoffs for value in cutoff)).cast("MAP<INT, INT>")
 
@@ -188,14 +247,16 @@ def _redacted(text: Column, secrets: Column, placeholder: str) -> Column:
     gaps = F.zip_with(froms, tos, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     open_gaps = F.filter(gaps, lambda gap, i: (gap.start < gap.end) | (i == 0) | (i == F.size(secrets)))
 
-    def pieces(chars: Column) -> Column:
-        def piece(gap: Column) -> Column:
-            inside = F.transform(F.sequence(gap.start, gap.end - 1), lambda i: chars[i])
-            return F.when(gap.start < gap.end, F.array_join(inside, "")).otherwise("")
+    def kept(pieces: Column) -> Column:
+        def text_of(gap: Column) -> Column:
+            first, last = ((bound / PIECE_CHARS).cast("int") for bound in (gap.start, gap.end))
+            around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+            return F.substr(around, gap.start % PIECE_CHARS + 1, gap.end - gap.start)
 
-        return F.transform(open_gaps, piece)
+        return F.transform(open_gaps, text_of)
 
-    return F.when(F.size(secrets) > 0, F.array_join(let(F.split(text, ""), pieces), placeholder)).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}+"), 0)
+    return F.when(F.size(secrets) > 0, F.array_join(let(pieces, kept), placeholder)).otherwise(text)
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", false_discovery_rate: float = 0.05) -> DataFrame:

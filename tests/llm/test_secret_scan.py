@@ -4,8 +4,12 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +42,53 @@ def identifier(rng: random.Random) -> str:
     return rng.choice((camel_case, "_".join(nouns) + "_v2", "/".join(nouns) + "/v1", "".join(nouns) + "9"))
 
 
+def plain_statistics(token: str, alphabet: str, common: str) -> list[float]:
+    n, k = len(token), len(alphabet)
+
+    def kind(symbol: str) -> tuple:
+        return symbol.isdigit(), symbol.isupper(), symbol.islower()
+
+    def chi_squared(cell) -> float:
+        found, sizes = Counter(map(cell, token)), Counter(map(cell, alphabet))
+        statistic, degrees = sum((found[c] - n * m / k) ** 2 / (n * m / k) for c, m in sizes.items()), len(sizes) - 1
+        return (math.cbrt(statistic / degrees) - 1 + 2 / (9 * degrees)) / math.sqrt(2 / (9 * degrees))
+
+    products = [a * b for a, b in pairwise(alphabet.index(symbol) - (k - 1) / 2 for symbol in token)]
+    share, alike = len(common) / k, sum(a == b for a, b in pairwise(map(kind, token)))
+    p2, p3 = (sum((m / k) ** power for m in Counter(map(kind, alphabet)).values()) for power in (2, 3))
+    return [
+        chi_squared(str),
+        (sum(symbol in common for symbol in token) - n * share) / math.sqrt(n * share * (1 - share)),
+        np.sign(products).sum() / math.sqrt(n - 1),
+        sum(products) * 12 / (k * k - 1) / math.sqrt(n - 1),
+        chi_squared(kind),
+        (alike - (n - 1) * p2) / math.sqrt((n - 1) * p2 * (1 - p2) + 2 * (n - 2) * (p3 - p2 * p2)),
+    ]
+
+
+def plain_discoveries(rows, rate: float = 0.05) -> set:
+    """Every candidate gets a p-value, and the Benjamini-Hochberg procedure runs over each stratum's sorted list."""
+    strata, found = defaultdict(list), set()
+    for doc_id, text in rows:
+        for match in re.finditer("[A-Za-z0-9+/_-]{20,}", text):
+            token, encodings = match[0], secret_scan.ENCODINGS.values()
+            encoding = next((encoding for encoding in encodings if set(token) <= set(encoding[0])), None)
+            if encoding and re.search(secret_scan.MIXED, token):
+                statistics = plain_statistics(token, *encoding)
+                order = np.dot(statistics, list(secret_scan.WEIGHTS.values()))
+                passes, size = max(map(abs, statistics)) <= 4.5, int(2 * math.log2(len(token) + 0.5))
+                level = np.clip(math.floor((0.75 * math.sqrt(len(token)) - order) * 20), -160, 160 * passes)
+                strata[encoding, size].append((level, passes and order > 3, (doc_id, *match.span())))
+    for candidates in strata.values():
+        median, upper = np.quantile([level for level, plain, _ in candidates if plain] or [0], [0.5, 0.84])
+        candidates.sort(reverse=True)
+        for rank, (level, *_) in enumerate(candidates, 1):
+            sigmas = min(level, math.floor((level - median) / max((upper - median) / 20, 1))) / 20
+            if math.erfc(sigmas / math.sqrt(2)) / 2 <= rate * rank / len(candidates):
+                found |= {span for *_, span in candidates[:rank]}
+    return found
+
+
 def random_ids(spark, tokens: list[str]) -> set[int]:
     found = secret_scan.find_secrets(documents(spark, [(at, f"é {token} x") for at, token in enumerate(tokens)]))
     return {row.doc_id for row in found.collect() if ("random", 2, 2 + len(tokens[row.doc_id])) in row.secrets}
@@ -75,6 +126,18 @@ def test_random_tokens_are_found_and_few_discoveries_are_false(spark):
     assert not found & set(range(600, 605)) and len(found - set(range(600))) <= 0.05 * len(found)
 
 
+def test_keys_planted_in_real_source_code_are_found_among_its_identifiers(spark):
+    rng, alphabets = random.Random(0), [alphabet for alphabet, _ in secret_scan.ENCODINGS.values()]
+    files = [*Path(random.__file__).parent.glob("*.py"), *Path(pyspark.__file__).parent.glob("[ms]*/*.py")]
+    keys = ["".join(rng.choices(rng.choice(alphabets), k=rng.choice([24, 32, 40, 64]))) for _ in files]
+    rows = [(at, f'"{keys[at]}"\n{file.read_text(errors="ignore")}') for at, file in enumerate(sorted(files))]
+    result = secret_scan.find_secrets(documents(spark, rows).repartition(8)).collect()
+    found = {(row.doc_id, start, end) for row in result for kind, start, end in row.secrets if kind == "random"}
+    planted = {(at, 1, 1 + len(key)) for at, key in enumerate(keys)}
+    assert len(found & planted) >= 0.9 * len(planted) and len(found - planted) <= 0.05 * len(found)
+    assert found == plain_discoveries(rows)
+
+
 def test_a_short_token_needs_more_evidence_among_many_ordinary_ones_of_its_length(spark):
     rng = random.Random(1)
     keys = ["".join(rng.choices(BASE62, k=length)) for length in [20] * 100 + [64] * 100]
@@ -85,6 +148,8 @@ def test_a_short_token_needs_more_evidence_among_many_ordinary_ones_of_its_lengt
 def test_redaction_covers_overlapping_spans_and_leaves_the_rest(spark):
     key = "".join(random.Random(2).choices(BASE62, k=48))
     edits = {f'😀 token = "{"ab" * 20}" and {key}': '😀 [X]" and [X]', f"{key} {key}\n": "[X] [X]\n", key: "[X]"}
+    for gap in ("😀é" * (secret_scan.PIECE_CHARS // 2 + extra) for extra in (-24, -10, 0, 1, 900)):
+        edits[gap.join(["", key, key, "\r\n"])] = gap.join(["", "[X]", "[X]", "\r\n"])
     docs = documents(spark, [*enumerate(edits), *odd_rows()], "secrets found")
     result = secret_scan.redact_secrets(docs, "[X]")
     assert result.dtypes == docs.dtypes
