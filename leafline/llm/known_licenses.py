@@ -84,6 +84,31 @@ TEXTS = {
     "MIT": _MIT,
 }
 
+# The canonical digests of the published full texts of long licences. Where a licence has a second, that is of its
+# text up to "END OF TERMS AND CONDITIONS", as the appendix is often left out.
+DIGESTS = (
+    ("Apache-2.0", "d51b3af89a457638d4ab9e206d3656562d2c6d3184859c0249be5dae672446ac"),
+    ("Apache-2.0", "04a7928d7ecab067816e6786aa6432baa64bfedc419d3f61ee32a52a83d0c93d"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("BSD-3-Clause", "6f3cace02a6df9041aef9c2a334279febd77e3401e7cdb9fb15084d084079567"),
+    ("CC0-1.0", "8ce56f4e920ad64762b08c170dab01f6c68e9f87667c8613848c2d380baada11"),
+    ("GFDL-1.2", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", "3cab9db02642ba382bf07429305fc7c912b965b23bb1a6d9db1c4d0614c134dd"),
+    ("GPL-1.0", "a049be41a372b9130e4a46e3fc990544aa991c635bce2e58f16792fedfc5610b"),
+    ("GPL-1.0", "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911"),
+    ("GPL-2.0", "261bfea4adf90f0a1ee61f88187cc66a98175c445262dc6a21cfc79932849d8d"),
+    ("GPL-2.0", "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370"),
+    ("GPL-3.0", "e702d2d9d2b6909f3a884d2895ecd8ea2c6f4dc1914ef84b5587e3dd7857a9ed"),
+    ("GPL-3.0", "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "a6051bd761233b32ee9157ff5c2b2f187723af71f4f28c6ceb118946b3d628a3"),
+    ("MPL-2.0", "9880cdf8bda53f6559c558020192d3a92a705b9e51c319aaa32616333faa972d"),
+)
+
 # The names by which notices call licences, beside their identifiers.
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
@@ -126,8 +151,9 @@ def _wordings() -> Iterator[tuple[str, str]]:
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
-    """``license_id`` and ``text`` of common short licences, file headers and one-line notices."""
-    return spark.createDataFrame(pa.table(list(zip(*_wordings())), ["license_id", "text"]))
+    """Each ``license_id`` with the ``text`` of a short licence, header or notice, or the ``digest`` of a long one."""
+    rows = [(name, text, None) for name, text in _wordings()] + [(name, None, digest) for name, digest in DIGESTS]
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["license_id", "text", "digest"]))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Recognise licences by looking up digests of texts in canonical form.
 
-The canonical form follows the spirit of the SPDX matching guidelines. It ignores case, copyright lines,
+The canonical form follows the spirit of the SPDX matching guidelines. It ignores case, copyright notices,
 list markers, punctuation and all spacing, and has one spelling for each set of equivalent ones. A text
 matches a licence only as a whole, so a changed or added clause is never mistaken for the original.
 
@@ -20,12 +20,16 @@ from leafline.storage.scratch import materialize
 # The kinds of text that are looked up, widest first.
 SCOPES = ("document", "paragraph", "line")
 
-# A lower-case copyright line, behind any comment marks, with the reservation of rights that may follow it.
-COPYRIGHT_LINE = (
-    r"[^\p{L}\p{N}\n(©]*+(?:copyright[ :]*+(?:\(c\)|©|[0-9]{4}|[<\[])|©|\(c\) *+[0-9]{4})[^\n]*+"
-    r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved)?"
+# A lower-case copyright notice. It names years and holders, up to the end of the line, a new sentence, or the words
+# with which rights are usually granted or reserved.
+COPYRIGHT_NOTICE = (
+    r"(?:copyright[ :]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\) *+[0-9]{4})[^\n]{0,200}?"
+    r"(?=\n|[.;] ++(?!and )[a-z]++ [a-z]++ [a-z]|all rights reserved|permission (?:is|to) |redistribution and )"
 )
 
+# The canonical form of the reservation that often follows a notice. It counts only where it stands alone.
+RESERVATION = "allrightsreserved"
+
 # The number or letter of a list item at the start of a line.
 LIST_MARKER = r"[^\p{L}\p{N}\n]*+(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)] "
 
@@ -50,15 +54,16 @@ EQUIVALENTS = {
 def _bare_lines(text: Column) -> Column:
     """The lower-case letters and digits of each line. Versions lose a final ".0"."""
     lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit("and"))
-    unmarked = F.regexp_replace(F.concat(F.lit("\n"), lowered), rf"\n(?:{COPYRIGHT_LINE}|{LIST_MARKER})", "\n")
-    return F.regexp_replace(unmarked, r"[^\p{L}\p{N}\n]++(?:(?<=[0-9]\.)0(?![0-9]))?", "")
+    unmarked = F.regexp_replace(F.concat(F.lit("\n"), lowered, F.lit("\n")), rf"\n{LIST_MARKER}", "\n")
+    unsigned = F.regexp_replace(unmarked, f"(?=[c©(]){COPYRIGHT_NOTICE}", "")
+    return F.btrim(F.regexp_replace(unsigned, r"[^\p{L}\p{N}\n]++(?:(?<=[0-9]\.)0(?![0-9]))?", ""), F.lit("\n"))
 
 
 def _digest(bare: Column) -> Column:
     """Spellings are unified after lines are joined, as a line may break within a phrase."""
-    joined = F.replace(bare, F.lit("\n"))
-    respelled = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), EQUIVALENTS.items(), joined)
-    return F.sha2(respelled, 256)
+    changes = {"\n": "", RESERVATION: ""} | EQUIVALENTS
+    respelled = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), changes.items(), bare)
+    return F.sha2(F.when(bare == RESERVATION, bare).otherwise(respelled), 256)
 
 
 def canonical_digest(text: Column) -> Column:
@@ -67,24 +72,26 @@ def canonical_digest(text: Column) -> Column:
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
-    """For each document its canonical ``digest`` and its ``matches`` in ``licenses`` (``license_id``, ``text``).
+    """For each document its canonical ``digest`` and its ``matches`` in ``licenses``.
 
-    A match has a ``license_id`` and the widest ``scope`` in which it was found: ``document``, ``paragraph`` or
-    ``line``. Of licences with one digest, the smallest id is reported, and those without any letter or digit
-    match nothing. Rows with the same id and text give one result row.
+    A licence has a ``license_id`` and either a ``text`` or that text's ``digest``. A match has the id and the widest
+    ``scope`` in which it was found: ``document``, ``paragraph`` or ``line``. A document that is a licence as a whole
+    matches nothing else, such as the sample notices that it quotes. Of licences with one digest, the smallest id is
+    reported, and those without any letter or digit match nothing. Rows with the same id and text give one result row.
 
     A null or empty text matches nothing, and a long one is looked up whole. A null id is returned as it came,
     other columns are ignored, and no rows give no rows.
     """
-    known = licenses.select(canonical_digest(F.col("text")).alias("digest"), "license_id")
+    given = {"digest": F.col("digest"), "text": canonical_digest(F.col("text"))}
+    digest = F.coalesce(*(value for name, value in given.items() if name in licenses.columns))
+    known = licenses.select(digest.alias("digest"), "license_id")
     known = known.where(F.col("digest") != canonical_digest(F.lit(""))).groupBy("digest")
     known = materialize(known.agg(F.min("license_id").alias("license_id")))
 
     def scoped(scope: str, texts: Column) -> Column:
         return F.transform(texts, lambda text: F.struct(F.lit(SCOPES.index(scope)).alias("scope"), text.alias("bare")))
 
-    trimmed = F.btrim(_bare_lines(F.col("text")), F.lit("\n"))
-    bare = ids_and_texts(docs).select(row_key().alias("key"), trimmed.alias("bare"))
+    bare = ids_and_texts(docs).select(row_key().alias("key"), _bare_lines(F.col("text")).alias("bare"))
     paragraphs = F.filter(F.split("bare", "\n\n+"), lambda part: part.contains("\n") & (part != F.col("bare")))
     lines = F.filter(F.split("bare", "\n"), lambda part: (part != "") & (part != F.col("bare")))
     parts = F.concat(scoped("document", F.array("bare")), scoped("paragraph", paragraphs), scoped("line", lines))
@@ -96,5 +103,6 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_set(struct(license_id, scope)) FILTER (WHERE license_id IS NOT NULL)) AS matches"),
     )
     widest = F.expr("filter(matches, (match, i) -> match.license_id IS DISTINCT FROM get(matches, i - 1).license_id)")
+    widest = F.filter(widest, lambda match: (match.scope == 0) | (F.array_min("matches.scope") > 0))
     named = F.transform(widest, lambda match: match.withField("scope", F.lit(list(SCOPES))[match.scope]))
     return found.select("key.doc_id", "digest", named.alias("matches"))

@@ -50,7 +50,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> classifier.Classifier:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is ``contaminated`` by the benchmark, and where."""
     found = decontamination.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
-    return found.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_items", "leaks")
+    return found.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_leaks", "leaks")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +106,16 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.temperature_weights(docs, MIXING_TEMPERATURE))
 
 
-def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known ``licenses`` that each document states, joined by commas."""
-    found = license_scan.scan_licenses(read(spark, data_dir, "documents"), known_licenses.built_in_licenses(spark))
-    return found.selectExpr(
+def document_licenses(spark: SparkSession, data_dir: str, license_dir: str | None = None) -> DataFrame:
+    """The ``licenses`` that each document states, and their ``scopes``: built-in ones, and those of ``license_dir``."""
+    licenses = known_licenses.built_in_licenses(spark)
+    if license_dir is not None:
+        licenses = licenses.unionByName(known_licenses.read_licenses(spark, license_dir), allowMissingColumns=True)
+    return license_scan.scan_licenses(read(spark, data_dir, "documents"), licenses).selectExpr(
         "doc_id",
         "size(matches) > 0 AS has_license",
         "array_join(array_distinct(matches.license_id), ',') AS licenses",
+        "array_join(matches.scope, ',') AS scopes",
         "digest",
     )
 

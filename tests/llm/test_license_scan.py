@@ -3,14 +3,35 @@
 import hashlib
 import re
 import textwrap
+from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from leafline.llm import known_licenses, queries
 from leafline.llm.known_licenses import TEXTS
-from leafline.llm.license_scan import scan_licenses
+from leafline.llm.license_scan import COPYRIGHT_NOTICE, EQUIVALENTS, scan_licenses
 from tests.llm.corpus import documents, frame, odd_rows, prose
 
+# Where Debian keeps the standard licence texts, and the identifiers of those files that have another name.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+SYSTEM_NAMES = {"GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-3": "LGPL-3.0"}
+SYSTEM_NAMES |= {"Artistic": "Artistic-1.0-Perl", "BSD": "BSD-3-Clause"}
+
+
+def plain_digest(text: str | None) -> str:
+    """The canonical form, made line by line."""
+    letters = []
+    for line in (text or "").lower().replace("&", "and").split("\n"):
+        line = re.sub(r"^[\W_]*([0-9]{1,2}|[a-z]|[ivx]{2,4})[.)] ", "", line)
+        line = re.sub(r"(?<=[0-9])\.0(?![0-9])", " ", re.sub(COPYRIGHT_NOTICE, "", f"{line}\n"))
+        letters += filter(str.isalnum, line)
+    joined = "".join(letters)
+    canonical = joined if joined == "allrightsreserved" else joined.replace("allrightsreserved", "")
+    for spelling, standard in EQUIVALENTS.items():
+        canonical = canonical.replace(spelling, standard)
+    return hashlib.sha256(canonical.encode()).hexdigest()
+
 
 def matches_of(spark, texts: list[str], licenses) -> list[list[tuple]]:
     found = scan_licenses(documents(spark, list(enumerate(texts))), licenses).orderBy("doc_id").collect()
@@ -33,6 +54,9 @@ def test_only_changes_of_form_are_forgiven(spark):
             ("Apache-2.0", "line"),
             ("LGPL-2.1", "line"),
         ],
+        f"Copyright (c) 2020 X. Commercial use is forbidden.{mit}": [],
+        f"MIT License Copyright (c) 2020 J. Doe, Foo Inc. and others {' '.join(mit.split())}": [("MIT", "document")],
+        "Copyright 2020 X. All rights reserved.": [("LicenseRef-All-Rights-Reserved", "document")],
         mit.replace("free of charge", "for a fee"): [],
         mit + "The Software shall not be used on Sundays.": [],
         f"{prose(4)}\nThis work is not licensed under the MIT License.": [],
@@ -41,6 +65,23 @@ def test_only_changes_of_form_are_forgiven(spark):
     assert matches_of(spark, list(cases), known_licenses.built_in_licenses(spark)) == list(cases.values())
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the standard licence texts of a Debian system")
+def test_the_full_texts_of_standard_licences_match_as_documents(spark):
+    files = [file for file in sorted(SYSTEM_LICENSES.iterdir()) if not file.is_symlink()]
+    texts, names = [file.read_text() for file in files], [SYSTEM_NAMES.get(file.name, file.name) for file in files]
+    apache = texts[names.index("Apache-2.0")]
+    # The copyright holder is made up for the test.
+    signed = apache.replace("[yyyy] [name of copyright owner]", "2031 Example Org").replace("\n", "\r\n")
+    found = matches_of(spark, [*texts, signed, apache.split("APPENDIX")[0]], known_licenses.built_in_licenses(spark))
+    assert found == [[(name, "document")] for name in (*names, "Apache-2.0", "Apache-2.0")]
+
+
+def test_digests_equal_those_of_a_plain_canonical_form(spark, sample_rows):
+    rows = [*sample_rows, *enumerate((f"(c) 2031 Nobody. All rights reserved.{text}" for text in TEXTS.values()), -99)]
+    found = scan_licenses(documents(spark, rows), known_licenses.built_in_licenses(spark).limit(0))
+    assert dict(found.select("doc_id", "digest").collect()) == {doc_id: plain_digest(text) for doc_id, text in rows}
+
+
 def test_a_folder_of_licences(spark, tmp_path):
     (tmp_path / "Made-Up-1.0.txt").write_text("Copyright <year> <holder>\n\nDo as you please.\nBlame nobody.\n")
     licenses = known_licenses.read_licenses(spark, str(tmp_path))
