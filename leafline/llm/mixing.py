@@ -75,9 +75,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     any columns of the same names.
 
     Weights are relative among the sources that occur, and those of a repeated source add up. The null
-    source is one like any other. A source without a positive, finite weight is left out. Identical rows
-    make one draw with the sum of their means, which is the same as a draw for each. A null or empty text
-    has size 1, a long one is copied whole, a null id is drawn like any other, and no rows give no rows.
+    source is one like any other. A source without a positive, finite weight is left out. Rows that differ in any
+    column draw apart. Identical rows make one draw with the sum of their means, which is the same as a draw for
+    each. A null or empty text has size 1, a long one is copied whole, a null id is drawn like any other, and
+    no rows give no rows.
     """
     if not epochs >= 0:
         raise ValueError("epochs must not be negative")
@@ -97,7 +98,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
         rows = alike.agg(F.count("*").alias("n_rows"), F.first("doc").alias("doc"))
     else:
         rows = rows.withColumn("n_rows", F.lit(1))
-    draw = F.xxhash64(F.lit(seed), "identity.doc_id", "identity.text", "origin")
+    draw = F.xxhash64(F.lit(seed), "identity", "origin")
     u = (F.shiftrightunsigned(draw, 12) + 0.5) / 2**52
     n_copies = poisson_quantile(F.expr("rate * n_rows"), u)
     drawn = balanced_join(rows, rates, ["origin"]).select("doc", draw.alias("draw"), n_copies.alias("n"))

@@ -42,6 +42,8 @@ def read_pieces(path: str | None = None) -> dict[str, float]:
     A unigram model states them. A BPE model only ranks its pieces, so they follow Zipf's law by rank.
     The default is ``DEFAULT_MODEL`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give the path of a tokenizer, or set TOKENIZER_DIR to a folder that has {DEFAULT_MODEL}")
     path = path or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)

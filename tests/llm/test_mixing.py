@@ -1,12 +1,15 @@
 """Poisson replication against the distribution's definition and the target shares."""
 
 import itertools
+import json
 import math
 from collections import Counter
+from functools import reduce
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from leafline.llm import mixing, queries
 from tests.llm.corpus import bag, documents, frame, odd_rows, runs_python
@@ -49,6 +52,21 @@ def test_shares_meet_the_targets_with_poisson_counts_in_a_random_order(spark):
     assert mixing.mix_sources(docs, weights, seed=1).collect() != mixture
 
 
+def test_copies_equal_the_plain_quantile_of_each_row_and_rows_that_differ_draw_apart(spark):
+    rows = [(7, "x" * (n % 3), "ab"[n % 5 == 0], n) for n in range(200)]
+    docs = frame(spark, rows, doc_id=pa.int64(), text=pa.string(), source=pa.string(), extra=pa.int64())
+    sizes, expected = {name: sum(len(row[1]) + 1 for row in rows if row[2] == name) for name in "ab"}, Counter()
+    for doc_id, text, source, extra in rows:
+        others = json.dumps({"doc_id": doc_id, "source": source, "extra": extra}, separators=(",", ":"))
+        numbers = doc_id, xxh64_intdigest(text.encode(), 42), xxh64_intdigest(others.encode(), 42)
+        parts = bytes(4), *(number.to_bytes(8, "little") for number in numbers), source.encode()
+        u = reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42) / 2**64
+        masses = itertools.accumulate(poisson(sum(sizes.values()) / 2 / sizes[source], n) for n in itertools.count())
+        expected[extra,] = next(count for count, mass in enumerate(masses) if mass >= u)
+    mixture = mixing.mix_sources(docs, weights_of(spark, [("a", 1), ("b", 1)]))
+    assert bag(mixture, "extra") == +expected and len(bag(mixture, "shuffle_key")) == expected.total()
+
+
 def test_a_repeated_row_and_a_tiny_source_are_spread_like_any_others(spark):
     docs = sourced(spark, [(None, "a", "hot")] * 10_000 + [(1, "b", "tiny")])
     mixture = mixing.mix_sources(docs, weights_of(spark, [("hot", 1), ("tiny", 1)])).collect()
