@@ -23,11 +23,11 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier fitted on ``labels`` rejects.
 
-    A null text is judged like an empty one, and repeated rows share their verdict. A score exactly at the
-    threshold stays, and so does every row if no label is usable.
+    Null, empty and blank texts go whatever their score, and repeated rows share their verdict. A score exactly at
+    the threshold stays, and so does every text with a word if no label is usable.
     """
     model = queries.quality_model(docs, queries.read(spark, sf_dir, "labels"))
-    return classifier.drop_rejected(docs, model, queries.MIN_QUALITY_SCORE)
+    return classifier.drop_rejected(docs.where(F.col("text").rlike(r"\S")), model, queries.MIN_QUALITY_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
