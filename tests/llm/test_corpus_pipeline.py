@@ -34,10 +34,10 @@ def test_every_decision_takes_effect(spark, side_tables):
     # The password is made up for the test.
     exposed, redacted = (72, f"{prose(72)} password=notreal123"), (72, f"{prose(72)} [REDACTED]")
     odd = odd_rows()
-    odd_copies = [odd[1], odd[2], odd[6], odd[8], odd[10], odd[12]]
+    wordless, odd_copies = [*odd[:3], odd[10]], [odd[6], odd[8], odd[12]]
 
     docs = as_documents(spark, [*junk, *clean, copy, leak, exposed, *odd])
-    changes = [(junk, []), ([copy, *odd_copies], []), ([leak], []), ([exposed], [redacted])]
+    changes = [([*junk, *wordless], []), ([copy, *odd_copies], []), ([leak], []), ([exposed], [redacted])]
     for (_, stage), (gone, new) in zip(corpus_pipeline.STAGES, changes):
         result = materialize(stage(spark, docs, side_tables))
         before, after = bag(docs, "doc_id", "text"), bag(result, "doc_id", "text")
@@ -47,6 +47,17 @@ def test_every_decision_takes_effect(spark, side_tables):
     assert set() < set(bag(corpus_pipeline.mix_sources(spark, docs, side_tables), "doc_id", "text")) <= set(after)
 
 
+def test_a_text_of_thirty_megabytes_passes_every_stage(spark, side_tables):
+    # The password is made up for the test.
+    page = f"{prose(72, 15_000)} password=notreal123\n"
+    n_pages = 30_000_000 // len(page)
+    docs = as_documents(spark, [(72, page)]).withColumn("text", F.repeat("text", n_pages))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, side_tables))
+    assert docs.first().text == page.replace("password=notreal123", "[REDACTED]") * n_pages
+    assert corpus_pipeline.mix_sources(spark, docs, side_tables).where("text LIKE '%password%'").isEmpty()
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_no_documents_give_no_documents(spark, side_tables, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, as_documents(spark, []), side_tables).collect() == []
