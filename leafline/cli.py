@@ -24,7 +24,7 @@ from leafline.sources.grids import DECODERS
 from leafline.sources.roots import DataRoots
 from leafline.storage.reports import Reporter
 from leafline.storage.table import Table
-from leafline.streaming.archives import ArchiveIngest
+from leafline.streaming.watching import JOBS, Watch
 
 QUERY_MODULES = ("downloads", "observations", "phenology", "sites", "grids", "weather", "features", "models", "streams")
 
@@ -79,13 +79,11 @@ def _studies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Unpack, decode and store each weather archive that has landed in data roots since the last run."""
-    ingest = ArchiveIngest(spark, args.output_dir, DECODERS[args.grid_format])
+    """Feed a streaming job with the files that have landed in data roots since its last run."""
+    watch = Watch(DataRoots(spark, args.roots, DECODERS[args.grid_format]), args.output_dir, args.job)
     if args.every:
-        ingest.watch(args.roots, args.every).awaitTermination()
-    else:
-        ingest.catch_up(args.roots)
-    return ingest.read()
+        watch.start(args.every).awaitTermination()
+    return watch.catch_up()
 
 
 def _cells(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -161,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_cells, "observations", "cube", "store")
     command(_sequences, "store").add_argument("--days", type=int, default=90, help="the length of each sequence")
     sql, watch = command(_sql, "roots", "statement"), command(_watch, "roots", "output_dir")
+    watch.add_argument("--job", choices=list(JOBS), default="archives")
     watch.add_argument("--every", metavar="INTERVAL", help="keep watching, as in '10 minutes'")
     query = command(_query, "name", "data_dir")
     query.add_argument("--output-dir", help="where a query that stores tables keeps them")

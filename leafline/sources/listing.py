@@ -55,11 +55,14 @@ def _landed(address: str, storage: TaskStorage) -> list[Landed]:
 
 
 def _matching(pattern: str, storage: TaskStorage) -> list[str]:
-    """The folders that an absolute pattern with ``*``, ``?`` or ``[...]`` names."""
+    """The folders that an absolute pattern with ``*``, ``?``, ``[...]`` or ``{a,b}`` names."""
+    if braces := re.search(r"\{([^{}]*)\}", pattern):
+        choices = (pattern[: braces.start()] + choice + pattern[braces.end() :] for choice in braces[1].split(","))
+        return sorted({folder for choice in choices for folder in _matching(choice, storage)})
     parent, _, name = pattern.rpartition("/")
     if not re.search(r"[*?[]", pattern):
         return [pattern]
-    folders = _matching(parent, storage)
+    folders, name = _matching(parent, storage), name.replace("[^", "[!")
     return [f"{folder}/{match}" for folder in folders for match in fnmatch.filter(_subfolders(folder, storage), name)]
 
 

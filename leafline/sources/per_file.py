@@ -128,6 +128,14 @@ def file_function(handle: Callable[[dict, TaskStorage], object], returns: str) -
     return lambda *columns: F.arrow_udf(open_files, returns)(F.struct(*columns))
 
 
+def content_if_there(file: dict, storage: TaskStorage) -> bytes:
+    """The bytes at a file's ``path``; none if it is gone since it was listed, as a stream could never get past it."""
+    try:
+        return storage.read(file["path"])
+    except FileNotFoundError:
+        return b""
+
+
 def content_of(file: dict, storage: TaskStorage) -> bytes:
     """A file's bytes: its ``content`` if the row carries them, and otherwise what lies at its ``path``."""
     return file["content"] if "content" in file else storage.read(file["path"])

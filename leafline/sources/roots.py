@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.functions.file_names import observation_year
+from leafline.functions.file_names import GRID_SUFFIX, is_listed, observation_year
 from leafline.operators import grid_index
 from leafline.operators.reuse import computed_once
 from leafline.operators.skew import deal
@@ -13,10 +13,17 @@ from leafline.sources import listing
 from leafline.sources.grids import GRID_ARRAYS, Decoder, decode_netcdf, grid_arrays
 from leafline.sources.json_ranges import RANGE_BYTES
 from leafline.sources.observations import parse_observation_files, scan_observations
-from leafline.sources.per_file import file_function
+from leafline.sources.per_file import content_if_there, file_function
 from leafline.storage.filesystem import Folder
 from leafline.storage.scratch import scratch_folder
 
+_KIND_OF_TABLE = {
+    "observation_files": "observations",
+    "observation_records": "observations",
+    "grid_files": "weather",
+    "weather_archives": "weather",
+}
+
 
 @dataclass(frozen=True)
 class DataRoots:
@@ -61,21 +68,34 @@ class DataRoots:
         parsed = parse_observation_files(self.observation_files(), STORED_FIELDS, self.range_bytes)
         return scan_observations(parsed, observation_year().alias("year"))
 
+    def _decoded(self, files: DataFrame) -> DataFrame:
+        decoder = self.decoder
+        decode = file_function(lambda file, storage: grid_arrays(content_if_there(file, storage), decoder), GRID_ARRAYS)
+        return computed_once(files.withColumn("grid", decode("path")), ["grid"]).selectExpr("* EXCEPT (grid)", "grid.*")
+
     def grids(self) -> DataFrame:
         """The index of the grid files with their ``lat``, ``lon`` and ``band1``, which are null if undecodable."""
-        decoder = self.decoder
-        decode = file_function(lambda file, storage: grid_arrays(storage.read(file["path"]), decoder), GRID_ARRAYS)
-        decoded = grid_index.index_weather(self.weather_files()).withColumn("grid", decode("path"))
-        return computed_once(decoded, ["grid"]).selectExpr("* EXCEPT (grid)", "grid.*")
+        return self._decoded(grid_index.index_weather(self.weather_files()))
 
     def create_views(self) -> None:
         """Offer the four tables to SQL under the names of their methods."""
         for table in (self.observation_files, self.weather_files, self.records, self.grids):
             table().createOrReplaceTempView(table.__name__)
 
-    def arrivals(self, kind: str, notes: str) -> DataFrame:
-        """A stream of the ``observations`` or ``weather`` files as they land, also in roots that appear later.
+    def stream(self, table: str, notes: str) -> DataFrame:
+        """What lands in the roots, also in ones that appear later, as a stream like that of a landing table.
 
         The folder ``notes`` remembers what was there at each batch, and must be kept with the stream's checkpoint.
+        A file that changes is delivered again. Rows of ``observation_files`` and ``weather_archives`` leave the
+        contents to the job. For ``observation_records`` a file must fit in a task, as a stream cannot rank ranges.
         """
-        return self.spark.readStream.load(format=listing.FORMAT, **self._options(kind, notes))
+        if table not in _KIND_OF_TABLE:
+            raise ValueError(f"Data roots hold {', '.join(_KIND_OF_TABLE)}, but no {table}")
+        options = self._options(_KIND_OF_TABLE[table], notes)
+        files = deal(self.spark.readStream.load(format=listing.FORMAT, **options), "path")
+        if table == "grid_files":
+            return self._decoded(files.where(is_listed(GRID_SUFFIX)))
+        if table == "observation_records":
+            opened = files.withColumn("content", file_function(content_if_there, "BINARY")("path"))
+            return scan_observations(parse_observation_files(opened, STORED_FIELDS))
+        return files

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions.seasons import phenophase_year
 from leafline.operators import cube, grid_index
-from leafline.operators.skew import broadcast_if_small, deal, dedup_keep_last, spread
+from leafline.operators.skew import broadcast_if_small, dedup_keep_last, spread
 from leafline.schemas import DEFAULT_RESOLUTION
 from leafline.sources.archives import as_folder_name, decode_archives
 from leafline.sources.grids import Decoder, decode_netcdf
-from leafline.sources.roots import DataRoots
 from leafline.storage.filesystem import Folder
 from leafline.storage.scratch import cached
 from leafline.storage.table import Stamps, Table
@@ -52,21 +51,10 @@ class ArchiveIngest:
         """Take in a stream of archives, which carry their ``content`` or are opened at their ``path``."""
         return runner.start(archives, self.folder, self._absorb, every)
 
-    def watch(self, roots: str, every: str | None = None) -> StreamingQuery:
-        """Take in the archives that land in data roots."""
-        return self.start(DataRoots(self.spark, roots).arrivals("weather", f"{self.folder}/listings"), every)
-
-    def catch_up(self, roots: str) -> None:
-        """Take in all that has landed in data roots, and return. After a stop, the unfinished batch comes first."""
-        if runner.has_unfinished_batch(self.spark, self.folder):
-            self.watch(roots).awaitTermination()
-        self.watch(roots).awaitTermination()
-
     def _absorb(self, archives: DataFrame, stamps: Stamps) -> None:
         if self.ledger.has(stamps):
             return
-        balanced = spread(archives, "path") if "content" in archives.columns else deal(archives, "path")
-        grids = grid_index.grid_file_keys(decode_archives(balanced, self.decoder)).withColumns(
+        grids = grid_index.grid_file_keys(decode_archives(spread(archives, "path"), self.decoder)).withColumns(
             {"status": F.expr(_VERDICT), "py": phenophase_year("date"), "batch": F.lit(stamps["batch"]).cast("long")}
         )
         with cached(grids.withColumnRenamed("path", "archive")) as grids:
@@ -88,10 +76,10 @@ class ArchiveIngest:
 
     def read(self) -> DataFrame:
         """One row for each accepted archive and cell of its grid. NaN is null, and other values are unchanged."""
+        void = self.ledger.read().join(self._last_landings().where("status = 'ok'"), _LANDING, "left_anti")
         names = Folder(self.spark, self.folder).entries("cells")
         tables = (Table(self.spark, f"{self.folder}/cells/{name}") for name in names)
         stored = reduce(DataFrame.unionByName, (table.read() for table in tables if table.exists()))
-        void = self.ledger.read().join(self._last_landings().where("status = 'ok'"), _LANDING, "left_anti")
         finished = stored.where(F.col("batch") <= self.ledger.stamps["batch"])
         current = finished.join(broadcast_if_small(void), _LANDING, "left_anti")
         return current.select("archive", "resolution", "time", "var", "py", "lat", "lon", "value")

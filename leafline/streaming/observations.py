@@ -32,7 +32,8 @@ class FileIngest:
 
     def _absorb(self, files: DataFrame, stamps: Stamps) -> None:
         parsed = parse_observation_files(spread(files, "path"), STORED_FIELDS)
-        with cached(parsed.withColumn("content", F.expr("IF(status = 'ok', NULL, content)"))) as parsed:
+        evidence = "IF(status = 'ok', NULL, content)" if "content" in files.columns else "binary(NULL)"
+        with cached(parsed.withColumn("content", F.expr(evidence))) as parsed:
             if not self.raw.has(stamps):
                 self.raw.accumulate(scan_observations(parsed), stamps)
             if not self.quarantine.has(stamps):

@@ -1,4 +1,4 @@
-"""Archives are taken in exactly once. All archives, damaged ones included, are made up."""
+"""What lands in data roots is taken in exactly once. All files, damaged ones included, are made up."""
 
 import io
 import os
@@ -12,7 +12,9 @@ import pytest
 from leafline import cli
 from leafline.queries.streams import stream_weather_archives
 from leafline.sources.grids import decode_npz
+from leafline.sources.roots import DataRoots
 from leafline.streaming.archives import ArchiveIngest
+from leafline.streaming.watching import Watch
 from tests import builders as build
 from tests.compare import rows_of
 from tests.spies import touched_under
@@ -40,6 +42,10 @@ def rain(day: int, value: float, **place) -> dict:
     return build.archive_of(build.grid_file(date(2020, 5, 20) + date.resolution * day, "ppt", value, **place))
 
 
+def watch_in(spark, folder, job: str = "archives") -> Watch:
+    return Watch(DataRoots(spark, f"{folder}/t*", decode_npz), f"{folder}/out", job)
+
+
 def test_the_stream_of_a_landing_table_gives_every_cell_of_every_sound_archive(spark, sql, tmp_path):
     archives = sql.result("weather_archives").to_pylist()
     cells = stream_weather_archives(spark, sql.data_dir, str(tmp_path))
@@ -57,11 +63,12 @@ def test_no_archives_give_no_cells(spark, tmp_path):
 @pytest.mark.parametrize("stopped_table", ["cells/800m", "ledger"])
 def test_what_lands_during_a_stop_is_taken_in_once(spark, tmp_path, stopped_table):
     gone, finished = rain(4, 99), rain(1, 1)
-    roots, ingest = build.write_roots(tmp_path, [finished]), ArchiveIngest(spark, f"{tmp_path}/out", decode_npz)
-    ingest.catch_up(roots)
+    roots, watch = build.write_roots(tmp_path, [finished]), watch_in(spark, tmp_path)
+    ingest = watch.job
+    watch.catch_up()
     build.write_roots(tmp_path, [rain(20, 2), rain(2, 3, resolution="800m"), gone])
     with stopped_before_publishing(stopped_table):
-        ingest.catch_up(roots)
+        watch.catch_up()
     assert rows_of(ingest.read(), "value") == [(1,)]
 
     late = rain(-1000, 4, tile="t2")
@@ -76,15 +83,15 @@ def test_what_lands_during_a_stop_is_taken_in_once(spark, tmp_path, stopped_tabl
     assert ingest.cells("4km").partitions() == {(2018,), (2020,), (2021,)}
 
     versions = ingest.ledger.version
-    ingest.catch_up(roots)
+    watch.catch_up()
     assert ingest.ledger.version == versions
 
 
 def test_an_archive_that_lands_again_replaces_itself_while_the_stream_runs(spark, tmp_path):
     whole = rain(1, 1)
-    roots = build.write_roots(tmp_path, [whole | {"content": whole["content"][:100]}, rain(2, 2)])
-    ingest = ArchiveIngest(spark, f"{tmp_path}/out", decode_npz)
-    stream = ingest.watch(roots, every="200 milliseconds")
+    build.write_roots(tmp_path, [whole | {"content": whole["content"][:100]}, rain(2, 2)])
+    watch = watch_in(spark, tmp_path)
+    ingest, stream = watch.job, watch.start(every="200 milliseconds")
     try:
         stream.processAllAvailable()
         assert [status for _, status in rows_of(ingest.quarantine())] == ["bad_zip"]
@@ -95,3 +102,23 @@ def test_an_archive_that_lands_again_replaces_itself_while_the_stream_runs(spark
         stream.stop()
     assert rows_of(ingest.read(), "value") == [(1,), (5,)]
     assert ingest.quarantine().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job, columns, expected",
+    [
+        ("complete-days", ["date"], [(date(2020, 3, 5),)]),
+        ("degree-days", ["gdd_total", "n_days"], [(10, 1)]),
+        ("files", ["accepted", "n_records", "n_valid"], [(False, 0, 0), (True, 1, 1), (True, 2, 1)]),
+        ("labels", ["observation_id", "site_id"], [(1, 11)]),
+        ("failures", ["issue", "n"], [("invalid latitude", 1)]),
+    ],
+)
+def test_the_other_streaming_jobs_can_watch_data_roots_too(spark, tmp_path, job, columns, expected):
+    tmax, *rest = (build.grid_file(date(2020, 3, 5), *grid) for grid in (("tmax", 20), ("tmin", 10), ("ppt", 0)))
+    revision = build.observation_file([build.report(site_id=11)], "2021.json")
+    original = build.observation_file([build.report(), build.report(observation_id=2, latitude=0)])
+    for wave in ([tmax, revision], [*rest, original, build.observation_file(b"[{", "2019.json")]):
+        build.write_roots(tmp_path, wave)
+        result = watch_in(spark, tmp_path, job).catch_up()
+    assert rows_of(result, *columns) == expected

@@ -83,6 +83,11 @@ def test_one_table_can_be_filtered_in_several_ways(roots):
     assert files.where("tile = 't7'").count() == 0 and files.count() == 6
 
 
+def test_patterns_mean_what_they_mean_to_spark(spark, folder):
+    files = DataRoots(spark, f"{folder}/{{t[^1],x?}}").weather_files()
+    assert rows_of(files.select("tile").distinct()) == [("t2",)]
+
+
 def test_a_pattern_without_roots_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No data root"):
         DataRoots(spark, f"{tmp_path}/t*").records()
