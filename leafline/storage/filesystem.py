@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Bytes cross into the JVM in portions of this size.
+_WRITE_BYTES = 4 << 20
+
 
 class Folder:
     """A folder on the session's Hadoop file system. Names are relative to it."""
@@ -46,11 +49,16 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a small file so that readers see all of it or nothing. It must not exist yet."""
+        """``publish`` a small UTF-8 file."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Create a file so that readers see all of it or nothing. It must not exist yet."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            for start in range(0, len(content), _WRITE_BYTES):
+                stream.write(content[start : start + _WRITE_BYTES])
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._child(name)):
