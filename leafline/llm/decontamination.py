@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from leafline.llm.rows import ids_and_texts
 from leafline.llm.texts import even_slices, lists_by_text, offsets_of, ranges, scramble, text_function, window_hashes
-from leafline.sources.per_file import TaskStorage
 from leafline.storage.filesystem import Folder
 from leafline.storage.scratch import scratch_folder
 
@@ -306,9 +305,9 @@ def _shared_by_workers(spark: SparkSession, block: _Block) -> Callable[[], _Bloc
     arrays, name = [], f"benchmark-{uuid.uuid4().hex}"
     parts = [cloudpickle.dumps(block, protocol=5, buffer_callback=arrays.append), *map(bytes, arrays)]
     aligned = [part + bytes(-len(part) % 8) for part in parts]
-    address = f"{Folder(spark, scratch_folder(spark, 'index')).address}/{name}"
-    TaskStorage().write(address, b"".join(aligned))
-    spark.sparkContext.addFile(address)
+    folder = Folder(spark, scratch_folder(spark, "index"))
+    folder.publish(name, b"".join(aligned))
+    spark.sparkContext.addFile(f"{folder.address}/{name}")
     starts = offsets_of([len(part) for part in aligned]).tolist()
     return partial(_mapped_block, name, [(start, start + len(part)) for start, part in zip(starts, parts)])
 
