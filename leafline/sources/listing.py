@@ -26,8 +26,8 @@ from leafline.sources.per_file import TaskStorage
 
 FORMAT = "leafline_files"
 
-# A stream lists this many folders at a time.
-LISTING_THREADS = 16
+# A stream lists this many folders at a time, and by default puts no more than this many files into one batch.
+LISTING_THREADS, FILES_PER_BATCH = 16, 100_000
 
 # The filters that can rule out a folder, by Spark's names for them.
 _COMPARISONS = {
@@ -119,6 +119,16 @@ class _Notes:
     def get(self, name: str, storage: TaskStorage) -> list:
         return json.loads(zlib.decompress(storage.read(f"{self.folder}/{name}"))) if name else []
 
+    def latest(self, storage: TaskStorage) -> list:
+        """The value that was last given to ``put_latest``, if any."""
+        pointer = f"{self.folder}/.latest"
+        return self.get(storage.read(pointer).decode() if storage.size(pointer) else "", storage)
+
+    def put_latest(self, value: object, storage: TaskStorage) -> str:
+        name = self.put(value, storage)
+        storage.write(f"{self.folder}/.latest", name.encode())
+        return name
+
     def all(self, storage: TaskStorage) -> list[list]:
         return [self.get(name, storage) for name, _ in storage.entries(self.folder) if not name.startswith(".")]
 
@@ -174,10 +184,25 @@ class _Arrivals(DataSourceStreamReader):
     An offset names a *snapshot* in ``notes``, which in turn names one listing per subfolder. A batch is the
     difference of two snapshots, so it is the same when it is replayed, whatever has landed since. Listings of
     unchanged subfolders are shared among snapshots and never read. No process holds more than a few at a time.
+
+    A snapshot admits at most ``max_files`` that the one before it lacks, so a backlog is worked off in batches.
     """
 
-    def __init__(self, roots: str, kind: _Kind, notes: _Notes, n_tasks: int):
-        self.roots, self.kind, self.notes, self.n_tasks = roots, kind, notes, n_tasks
+    def __init__(self, roots: str, kind: _Kind, notes: _Notes, n_tasks: int, max_files: int):
+        self.roots, self.kind, self.notes, self.n_tasks, self.max_files = roots, kind, notes, n_tasks, max_files
+
+    def _files(self, listing: str, storage: TaskStorage) -> set[Landed]:
+        return set(map(tuple, self.notes.get(listing, storage)))
+
+    def _admitted(self, found: Iterable[tuple[str, str]], storage: TaskStorage) -> Iterator[tuple[str, str]]:
+        snapshot, room = dict(self.notes.latest(storage)), self.max_files
+        for subfolder, listing in found:
+            admitted = snapshot.get(subfolder, "")
+            if listing != admitted and room > 0:
+                present = self._files(listing, storage)
+                new = sorted(present - self._files(admitted, storage))
+                admitted, room = self.notes.put(sorted(present - set(new[room:])), storage), room - len(new)
+            yield subfolder, admitted
 
     def initialOffset(self) -> dict:
         return {"snapshot": ""}
@@ -190,27 +215,26 @@ class _Arrivals(DataSourceStreamReader):
             return [(subfolder, self.notes.put(_landed(subfolder, storage), storage)) for subfolder in subfolders]
 
         with ThreadPoolExecutor(LISTING_THREADS) as pool:
-            snapshot = [entry for entries in pool.map(listings, _matching(self.roots, storage)) for entry in entries]
-        return {"snapshot": self.notes.put(snapshot, storage)}
+            found = [entry for entries in pool.map(listings, _matching(self.roots, storage)) for entry in entries]
+        return {"snapshot": self.notes.put_latest(list(self._admitted(found, storage)), storage)}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         before, after = (dict(self.notes.get(offset["snapshot"], TaskStorage())) for offset in (start, end))
-        changes = [(folder, before.get(folder, ""), now) for folder, now in after.items() if before.get(folder) != now]
+        changes = [(folder, then, now) for folder, now in after.items() if (then := before.get(folder, "")) != now]
         n_groups = max(min(len(changes), self.n_tasks), 1)
         return [InputPartition(changes[first::n_groups]) for first in range(n_groups)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         storage = TaskStorage()
-        for subfolder, *listings in partition.value:
-            before, after = (set(map(tuple, self.notes.get(name, storage))) for name in listings)
-            yield self.kind.rows(subfolder, sorted(after - before))
+        for subfolder, before, after in partition.value:
+            yield self.kind.rows(subfolder, sorted(self._files(after, storage) - self._files(before, storage)))
 
 
 class LandedFiles(DataSource):
     """The files of one ``kind``, ``observations`` or ``weather``, in the data roots that the absolute ``path`` matches.
 
     ``notes`` names a shared folder that belongs to this one table or stream; a stream needs it for as long as its
-    checkpoint. ``tasks`` bounds the number of tasks.
+    checkpoint. ``tasks`` bounds the number of tasks, and ``files_per_batch`` the batches of a stream.
     """
 
     @classmethod
@@ -230,7 +254,7 @@ class LandedFiles(DataSource):
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         if "notes" not in self.options:
             raise ValueError("A stream of arrivals needs a folder for its notes")
-        return _Arrivals(*self._settings())
+        return _Arrivals(*self._settings(), int(self.options.get("files_per_batch", FILES_PER_BATCH)))
 
 
 def register(spark: SparkSession) -> None:

@@ -82,7 +82,7 @@ class DataRoots:
         for table in (self.observation_files, self.weather_files, self.records, self.grids):
             table().createOrReplaceTempView(table.__name__)
 
-    def stream(self, table: str, notes: str) -> DataFrame:
+    def stream(self, table: str, notes: str, files_per_batch: int = listing.FILES_PER_BATCH) -> DataFrame:
         """What lands in the roots, also in ones that appear later, as a stream like that of a landing table.
 
         The folder ``notes`` remembers what was there at each batch, and must be kept with the stream's checkpoint.
@@ -91,7 +91,7 @@ class DataRoots:
         """
         if table not in _KIND_OF_TABLE:
             raise ValueError(f"Data roots hold {', '.join(_KIND_OF_TABLE)}, but no {table}")
-        options = self._options(_KIND_OF_TABLE[table], notes)
+        options = self._options(_KIND_OF_TABLE[table], notes) | {"files_per_batch": files_per_batch}
         files = deal(self.spark.readStream.load(format=listing.FORMAT, **options), "path")
         if table == "grid_files":
             return self._decoded(files.where(is_listed(GRID_SUFFIX)))

@@ -1,10 +1,13 @@
 """Running the streaming jobs on data roots instead of landing tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from leafline.sources.listing import FILES_PER_BATCH
 from leafline.sources.roots import DataRoots
-from leafline.streaming import observations, runner, weather
+from leafline.streaming import observations, weather
 from leafline.streaming.archives import ArchiveIngest
 
 # Each job by name, with the landing table whose rows it takes.
@@ -23,18 +26,21 @@ JOBS = {
 class Watch:
     """One of ``JOBS`` over an output folder, fed with the files that land in data roots."""
 
-    def __init__(self, roots: DataRoots, folder: str, job: str = "archives"):
-        job_type, self._table = JOBS[job]
+    def __init__(self, roots: DataRoots, folder: str, job: str = "archives", files_per_batch: int = FILES_PER_BATCH):
+        job_type, table = JOBS[job]
         options = {"decoder": roots.decoder} if job_type is ArchiveIngest else {}
-        self.roots, self.folder, self.job = roots, folder, job_type(roots.spark, folder, **options)
+        self.job = job_type(roots.spark, folder, **options)
+        self._stream = partial(roots.stream, table, f"{folder}/_listings", files_per_batch)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Run one batch; or with ``every``, such as ``"10 minutes"``, keep looking for new files."""
-        return self.job.start(self.roots.stream(self._table, f"{self.folder}/_listings"), every)
+    def start(self, every: str) -> StreamingQuery:
+        """Keep looking for new files at an interval such as ``"10 minutes"``."""
+        return self.job.start(self._stream(), every)
 
     def catch_up(self) -> DataFrame:
-        """Take in all that has landed and return the job's result. After a stop, the unfinished batch comes first."""
-        if runner.has_unfinished_batch(self.roots.spark, self.folder):
-            self.start().awaitTermination()
-        self.start().awaitTermination()
+        """Take in files until a look finds no new one, then stop and return the job's result."""
+        running = self.start(every="1 second")
+        try:
+            running.processAllAvailable()
+        finally:
+            running.stop()
         return self.job.read()

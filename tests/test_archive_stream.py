@@ -87,6 +87,13 @@ def test_what_lands_during_a_stop_is_taken_in_once(spark, tmp_path, stopped_tabl
     assert ingest.ledger.version == versions
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    pattern = build.write_roots(tmp_path, [rain(day, day, tile=f"t{day % 2}") for day in range(5)])
+    watch = Watch(DataRoots(spark, pattern, decode_npz), f"{tmp_path}/out", files_per_batch=2)
+    assert rows_of(watch.catch_up(), "value") == [(day,) for day in range(5)]
+    assert rows_of(watch.job.ledger.read().groupBy("batch").count()) == [(0, 2), (1, 2), (2, 1)]
+
+
 def test_an_archive_that_lands_again_replaces_itself_while_the_stream_runs(spark, tmp_path):
     whole = rain(1, 1)
     build.write_roots(tmp_path, [whole | {"content": whole["content"][:100]}, rain(2, 2)])
