@@ -60,7 +60,8 @@ def test_split_squares_change_nothing_and_planted_errors_are_seen_through(spark,
     assert_same_rows(result, plain_em(PlainSql(clean_observations=observations.toArrow())), tolerance=2e-5)
     rows = result.to_pandas()
     rates = rows[["site_id", "false_yes_rate", "false_no_rate"]].drop_duplicates().sort_values("site_id")
-    assert rates.to_numpy()[:, 1:].T == pytest.approx(np.array([false_yes, false_no]), abs=0.06)
+    as_drawn = np.array([said[~truth.ravel()].mean(axis=0), 1 - said[truth.ravel()].mean(axis=0)])
+    assert rates.to_numpy()[:, 1:].T == pytest.approx(as_drawn, abs=0.02)
     n_wrong = ((rows.groupby("week_start").p_yes.first() > 0.5) != truth.ravel()).sum()
     assert 5 * n_wrong < ((said.mean(axis=1) > 0.5) != truth.ravel()).sum()
 
