@@ -21,10 +21,10 @@ from leafline.operators.skew import balanced_join, deal, salted_join
 from leafline.schemas import STAGE
 from leafline.storage.scratch import materialize
 
-SHARD_VERDICTS = 1_000_000
+SHARD_VERDICTS = 250_000
 
-# Passes start with this many rounds, and double them until EM stops within that horizon.
-FIRST_HORIZON = 96
+# A shared site costs 32 bytes per round, so the first pass has few. Later ones have this many more than EM needs.
+SPARE_ROUNDS = 24
 
 # The prior is counted like a site that says yes once to every item. No real site has a negative id.
 _PRIOR = -1
@@ -156,14 +156,14 @@ def site_error_rates(
     updates ``p_yes``. Rounds end when none moves by more than ``tolerance``.
     """
     verdicts = materialize(_sharded_verdicts(observations, shard_verdicts))
-    shared, horizon = materialize(_shared_sites(verdicts)), FIRST_HORIZON
+    shared, horizon = materialize(_shared_sites(verdicts)), SPARE_ROUNDS
     while True:
         courses = materialize(_each_shard(verdicts, shared, _relax, horizon, _COURSES))
         shared, n_rounds = _with_totals(courses), _rounds_needed(courses, tolerance)
-        if n_rounds > horizon:
-            horizon *= 2
-        elif courses.groupBy("site_id").agg(F.sum("drift").alias("drift")).where(F.col("drift") > tolerance).isEmpty():
+        drifting = courses.groupBy("site_id").agg(F.sum("drift").alias("drift")).where(F.col("drift") > tolerance)
+        if n_rounds <= horizon and drifting.isEmpty():
             break
+        horizon = 4 * horizon if n_rounds > horizon else min(horizon, n_rounds + SPARE_ROUNDS)
     estimates = "p_yes DOUBLE, false_yes_rate DOUBLE, false_no_rate DOUBLE"
     returns = f"{verdicts.select(*_VERDICT).schema.toDDL()}, {estimates}"
     return _each_shard(verdicts, shared, _conclude, n_rounds, returns)

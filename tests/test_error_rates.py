@@ -46,7 +46,7 @@ def test_rates_equal_those_of_plain_em(spark, sql):
 
 
 def test_split_squares_change_nothing_and_planted_errors_are_seen_through(spark, monkeypatch):
-    monkeypatch.setattr(error_rates, "FIRST_HORIZON", 4)
+    monkeypatch.setattr(error_rates, "SPARE_ROUNDS", 4)
     rng = np.random.default_rng(0)
     false_yes, false_no = np.array([[0.02, 0.02, 0.02, 0.6, 0.6, 0.5, 0.4], [0.02, 0.02, 0.02, 0.1, 0.3, 0.4, 0.4]])
     truth = rng.random((1200, 1)) < 0.4
