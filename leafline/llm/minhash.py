@@ -76,7 +76,8 @@ class MinHash:
             for ordered in map(np.sort, np.split(shingles.view(np.int64), firsts[1:])):
                 yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
-    def _fingerprints(self, texts: pa.Array) -> pa.Array:
+    def fingerprints(self, texts: pa.Array) -> pa.Array:
+        """``fingerprint`` for a small batch of texts within a task."""
         shingles, firsts = self._shingles(texts)
         n_places = self.n_bands * self.band_size
         # With an odd factor, multiplying and adding modulo 2 ** 64 is a permutation from a universal family.
@@ -103,7 +104,7 @@ class MinHash:
 
     def fingerprint(self, text: Column | str) -> Column:
         """The fingerprint of a whole text, as two bytes for each place. Equal texts have equal fingerprints."""
-        return text_function(self._fingerprints, pa.binary())(text)
+        return text_function(self.fingerprints, pa.binary())(text)
 
     def buckets(self, fingerprint: Column | str) -> Column:
         """An array with a hash of each band of a fingerprint."""
@@ -122,7 +123,8 @@ def _jaccard(summed_sizes: np.ndarray, n_different: np.ndarray) -> np.ndarray:
     return (summed_sizes - n_different) / (summed_sizes + n_different)
 
 
-def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
+def likenesses(left: pa.Array, right: pa.Array) -> pa.Array:
+    """``likeness`` for a batch of pairs within a task."""
     known = pc.and_(left.is_valid(), right.is_valid())
     (ours, bounds), (theirs, other_bounds) = (concatenated(side.filter(known)) for side in (left, right))
     if not np.array_equal(bounds, other_bounds):
@@ -133,7 +135,7 @@ def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     """The share of places in which two fingerprints agree, which estimates Jaccard similarity. Null for a null."""
-    return F.arrow_udf(_agreement, "double")(fingerprint, other)
+    return F.arrow_udf(likenesses, "double")(fingerprint, other)
 
 
 def _bucket_members(texts: DataFrame, scheme: MinHash) -> DataFrame:
