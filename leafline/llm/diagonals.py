@@ -11,10 +11,12 @@ as it is met on one way: its source, the place at which it begins there, and its
 """
 
 import itertools
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,14 +62,14 @@ def chains_of(shard: int, windows: np.ndarray) -> pa.Table:
 def with_source_stretches(chains: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """Stored chains, and for each shard the ``runs`` of every stretch in which a source goes on like one of its texts.
 
-    An id that several rows have names no one text, so it offers no stretch, and its runs equal no others.
+    An id that several rows have names no one text, so it offers no stretch, and its runs have no length.
     """
     ambiguous = store(doc_ids.groupBy("doc_id").count().where("count > 1"))
     marked = balanced_join(chains, ambiguous.toDF("source_id", "n_sources"), ["source_id"], "left")
     walked = marked.withColumn("way", F.expr("explode(array(1, -1))")).selectExpr(
         "*",
         "IF(way = 1, start, 1 - stop) AS entry",
-        "struct(nvl2(n_sources, NULL, source_id) AS id, entry + way * shift AS at, stop - start AS length) AS run",
+        "struct(source_id AS id, entry + way * shift AS at, nvl2(n_sources, 0, stop - start) AS length) AS run",
     )
     stretch = ("receiver", "stretch", "way")
     followed = walked.withColumn("next", F.lead("run").over(Window.partitionBy(*stretch).orderBy("entry")))
@@ -84,32 +86,39 @@ def with_source_stretches(chains: DataFrame, doc_ids: DataFrame) -> DataFrame:
     return chains.unionByName(found.select("receiver", *_JOINT[:3], "runs"), allowMissingColumns=True)
 
 
-def _reach(stretch: list[_Chain], number: int, way: int, source_stretches: dict[tuple, list[tuple]]) -> int:
+def _reach(stretch: list[_Chain], number: int, way: int, source_stretches: dict[tuple, np.ndarray]) -> int:
     """For how many windows beyond a chain of a stretch its text and its source go on alike."""
     source, at, length = stretch[number].run(way)
     end = at = at + length
     expected = iter(())
     for met in range(number + way, len(stretch) if way == 1 else -1, way):
-        if (theirs := next(expected, None)) is None:
-            expected = iter(source_stretches.get((source, way, at), ()))
-            theirs = next(expected, (source, at, stretch[met].run(way)[2]))
         ours = stretch[met].run(way)
-        at += min(ours[2], theirs[2]) if ours[:2] == theirs[:2] else 0
+        if (theirs := next(expected, None)) is None:
+            expected = (tuple(run.tolist()) for run in source_stretches.get((source, way, at), ()))
+            theirs = next(expected, (source, at, ours[2]))
         if ours != theirs:
-            break
+            return at - end + (min(ours[2], theirs[2]) if ours[:2] == theirs[:2] else 0)
+        at += ours[2]
     return at - end
 
 
+def _numbers(rows: pa.Table, columns: Sequence[str]) -> list[list[int]]:
+    return [rows[column].to_numpy().tolist() for column in columns]
+
+
 def maximal_repeats(received: pa.Table) -> np.ndarray:
     """From a shard's rows of ``with_source_stretches``: the owner, start, stop, source and shift of each repeat.
 
     The repeats cover all chains with an older source. Each is maximal, and none lies within another.
     """
-    offered = received.filter(received["runs"].is_valid()).select([*_JOINT[:3], "runs"]).to_pydict().values()
-    source_stretches = {tuple(joint): [tuple(run.values()) for run in runs] for *joint, runs in zip(*offered)}
-    rows = received.filter(received["runs"].is_null()).select(_Chain._fields).to_pydict().values()
+    offered = received.filter(received["runs"].is_valid())
+    runs = np.column_stack([field.to_numpy() for field in pc.list_flatten(offered["runs"]).flatten()])
+    ends = np.cumsum(pc.list_value_length(offered["runs"]).to_numpy())
+    source_stretches = dict(zip(zip(*_numbers(offered, _JOINT[:3])), np.split(runs, ends)))
+    own = received.filter(received["runs"].is_null()).select(_Chain._fields)
+    rows = _numbers(own.sort_by([("stretch", "ascending"), ("start", "ascending")]), _Chain._fields)
     repeats = []
-    for _, chains in itertools.groupby(sorted(map(_Chain, *rows)), lambda chain: chain.stretch):
+    for _, chains in itertools.groupby(map(_Chain, *rows), lambda chain: chain.stretch):
         stretch, found = list(chains), []
         for number, chain in enumerate(stretch):
             if chain.source_id < chain.doc_id and not (found and chain.stop <= found[-1].stop):
