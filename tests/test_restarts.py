@@ -193,6 +193,33 @@ def test_a_refresh_recomputes_only_the_rows_that_new_weather_can_reach(spark, tm
     assert land(build.grid_file(days[2], "tmax", 30), blanked) == [2, 3, 9]
 
 
+def test_a_refresh_reads_only_the_months_and_regions_that_it_needs(spark, tmp_path, monkeypatch):
+    # In single precision, this latitude plus 90 rounds up into the next region, although its cell lies in this one.
+    border = {"lat": build.centres(911, 1)}
+    eastern = {"lon": build.centres(-1900, 1), "tile": "t2"}
+    records = [
+        build.record(latitude=37.999996, **build.on(date(2020, 6, 10))),
+        build.record(1, observation_id=2, longitude=-79.15),
+    ]
+    days = [date(2019, 12, 31), date(2020, 1, 1), date(2020, 5, 20), date(2020, 6, 5), date(2020, 7, 1)]
+    measured = (("tmax", 20), ("tmin", 10), ("ppt", 1))
+    grids = [build.grid_file(day, *value, **place) for day in days for value in measured for place in (border, eastern)]
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    warehouse.initialise(_observations(spark, *records), cube.weather_cube(_index(spark, *grids)))
+    revision = _archives(spark, build.grid_file(days[3], "ppt", 5, **border))
+    cubes.merge_weather_revisions(revision, warehouse.cube, decode_npz)
+
+    read, asked = warehouse.cube.read, []
+    monkeypatch.setattr(warehouse.cube, "read", lambda partitions=None: asked.append(partitions) or read(partitions))
+    assert warehouse.update_joined()
+    for_land, for_join = (partitions & warehouse.cube.partitions() for partitions in asked)
+    assert for_land == {(2021, 6, 704), (2021, 7, 704)}
+    assert for_join == {(2020, 1, 704), (2020, 5, 704), (2021, 6, 704)}
+    assert rows_of(warehouse.joined.read().where("observation_id = 1"), "gdd_sum", "ppt_30") == [(30, 6)]
+    assert rows_of(warehouse.land.read().selectExpr("size(seasons)")) == [(2,), (2,)]
+    assert_same_rows(warehouse.joined.read(), observation_weather(warehouse.observations.read(), clean_weather(read())))
+
+
 def test_a_refresh_opens_a_file_only_when_it_lands(spark, tmp_path):
     warehouse = Warehouse.at(spark, str(tmp_path), strict=True)
     first = build.observation_file([build.report()])
