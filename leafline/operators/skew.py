@@ -51,10 +51,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which no key brings one task more than half its fair share of ``facts``.
 
-    A hot key's facts are cut into as many pieces as that takes, by the hash of the whole row, and
-    only that key's lookup rows are repeated. There can be at most twice as many hot keys as tasks,
-    which bounds their broadcast. ``facts`` is read three times, so it should come from storage, unless
-    the caller has stored ``counts``: each key with the ``count`` of its facts.
+    A hot key's facts are cut into as many pieces as that takes, and only that key's lookup rows are repeated.
+    There can be at most twice as many hot keys as tasks, which bounds their broadcast. ``facts`` is read three
+    times, so it should come from storage, unless the caller has stored ``counts``: each key with the ``count``
+    of its facts.
+
+    A row's piece is the hash of its values and its input partition. Identical rows thus part as far as they came
+    apart, and as the order of rows plays no role, a retried task deals them as before.
     """
     keys = list(keys)
     n_facts = facts.count() if counts is None else counts.selectExpr("coalesce(sum(count), 0)").first()[0]
@@ -67,7 +70,7 @@ def salted_join(
 
     # Spark cannot hash maps, but it can their JSON.
     row = "to_json(struct(*))" if "map<" in facts.schema.simpleString() else "*"
-    facts = salted(facts, f"IF(_pieces IS NULL, 0, pmod(xxhash64({row}), _pieces))")
+    facts = salted(facts, f"IF(_pieces IS NULL, 0, pmod(xxhash64({row}, spark_partition_id()), _pieces))")
     lookup = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
     return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
