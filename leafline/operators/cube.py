@@ -9,12 +9,12 @@ the same cells or none in common. A grid's south-west cell therefore names its w
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.functions.geometry import cell_id
-from leafline.operators.grid_index import READABLE
-from leafline.operators.skew import dedup_keep_last
+from leafline.operators.grid_index import ARRAY_FAULT, READABLE
+from leafline.operators.skew import dedup_keep_last, never_broadcast
 from leafline.schemas import CUBE_KEY, EDITION_ORDER, VARIABLES
 
 FOOTPRINT = ("south", "west")
@@ -43,10 +43,13 @@ def standard_grids(index: DataFrame) -> DataFrame:
     A large grid becomes several rows, each a grid in its own right. No row then strains a task's
     memory, and a tile that covers a continent is shared by as many tasks as many small ones.
     """
-    grids = _with_rising_axes(index.where(f"{READABLE} AND size(band1) > 0"))
+    return _in_strips(_with_rising_axes(index.where(f"{READABLE} AND size(band1) > 0")))
+
+
+def _in_strips(grids: DataFrame) -> DataFrame:
     height = f"greatest(int({STRIP_CELLS} DIV size(lon)), 1)"
     strips = f"""
-        IF(size(band1) <= {STRIP_CELLS},
+        IF(band1 IS NULL OR size(band1) <= {STRIP_CELLS},
            array(struct(lat, band1)),
            transform(sequence(0, size(lat) - 1, {height}), first -> struct(
                slice(lat, first + 1, {height}) AS lat,
@@ -55,19 +58,53 @@ def standard_grids(index: DataFrame) -> DataFrame:
     return grids.withColumns({"south": F.get("lat", 0), "west": F.get("lon", 0)})
 
 
+def _latest(column: str, var: str) -> Column:
+    return F.max_by(column, F.when(F.col("var") == var, F.struct(*EDITION_ORDER)))
+
+
+def _side_by_side(variables: Sequence[str]) -> list[Column]:
+    axes = [F.first(axis).alias(axis) for axis in ("lat", "lon")]
+    return axes + [_latest("band1", var).alias(var) for var in variables]
+
+
 def align_variables(index: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """One row per day and footprint, with the axes and the latest edition of each variable side by side.
 
     ``index`` holds one resolution. A variable without a readable grid that day is a null array.
     """
-    edition = F.struct(*EDITION_ORDER)
-    bands = [F.max_by("band1", F.when(F.col("var") == var, edition)).alias(var) for var in variables]
     grids = standard_grids(index.where(F.col("var").isin(*variables)))
-    return grids.groupBy(F.col("date").alias("time"), *FOOTPRINT, "py").agg(
-        F.first("lat").alias("lat"), F.first("lon").alias("lon"), *bands
+    return grids.groupBy(F.col("date").alias("time"), *FOOTPRINT, "py").agg(*_side_by_side(variables))
+
+
+def align_and_audit(index: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
+    """``align_variables``, with what ``unused_files`` needs, from the same pass over the arrays.
+
+    Each row lists the ``_sources`` that it draws on. A file without usable cells is the only source of a row
+    without arrays, whose ``_fault`` is ``unreadable``, ``bad_shape`` or ``no_cells``.
+    """
+    fault = F.expr(f"coalesce({ARRAY_FAULT}, IF(size(band1) = 0, 'no_cells', NULL))")
+    judged = index.where(F.col("var").isin(*variables)).withColumn("_fault", fault)
+    usable = judged.withColumns({name: F.expr(f"IF(_fault IS NULL, {name}, NULL)") for name in ("lat", "lon", "band1")})
+    sources = F.array_compact(F.array(*(_latest("path", var) for var in variables))).alias("_sources")
+    apart = F.expr("IF(_fault IS NULL, NULL, path) AS _apart")
+    return (
+        _in_strips(_with_rising_axes(usable))
+        .groupBy(F.col("date").alias("time"), *FOOTPRINT, "py", "_fault", apart)
+        .agg(*_side_by_side(variables), sources)
+        .drop("_apart")
     )
 
 
+def unused_files(index: DataFrame, audited: DataFrame) -> DataFrame:
+    """The ``path``, ``status`` and season of the files that gave ``align_and_audit`` no cell. No array is read.
+
+    The status is the file's fault, or else ``superseded``.
+    """
+    seen = never_broadcast(audited.selectExpr("explode(_sources) AS path", "coalesce(_fault, 'ok') AS status"))
+    judged = index.select("path", "py").join(seen, "path", "left").where("status IS DISTINCT FROM 'ok'")
+    return judged.selectExpr("path", "coalesce(status, 'superseded') AS status", "py")
+
+
 def to_cells(grids: DataFrame, bands: Sequence[str] = VARIABLES) -> DataFrame:
     """Unpack rows of axes and ``bands`` into one row per cell. NaN becomes null."""
     others = [name for name in grids.columns if name not in (*CUBE_KEY, *FOOTPRINT, *bands)]

@@ -19,6 +19,9 @@ _WELL_NAMED = "date IS NOT NULL AND var IS NOT NULL"
 # True for a grid with both axes and one value for every pair of them.
 READABLE = f"{_HAS_ARRAYS} AND size(band1) = bigint(size(lat)) * size(lon)"
 
+# Why a grid is not readable; null if it is.
+ARRAY_FAULT = f"CASE WHEN NOT ({_HAS_ARRAYS}) THEN 'unreadable' WHEN NOT ({READABLE}) THEN 'bad_shape' END"
+
 
 def grid_file_keys(files: DataFrame) -> DataFrame:
     """Add the ``date`` and ``var`` that each file's name gives; null where the name is unexpected."""
@@ -53,8 +56,8 @@ def select_season(index: DataFrame, py: int) -> DataFrame:
     return index.where(F.col("py") == py)
 
 
-def audit_grid_files(files: DataFrame, *carried: str) -> DataFrame:
-    """Give each file a ``status`` and count the cells of those that are usable. ``carried`` columns pass through.
+def audit_grid_files(files: DataFrame) -> DataFrame:
+    """Give each file a ``status`` and count the cells of those that are usable.
 
     The status is the first that applies of ``overlooked``, ``bad_name``, ``unreadable``,
     ``bad_shape``, ``superseded`` (a later usable edition exists) and ``ok``.
@@ -62,20 +65,18 @@ def audit_grid_files(files: DataFrame, *carried: str) -> DataFrame:
     fault = f"""
         CASE WHEN NOT listed THEN 'overlooked'
              WHEN NOT ({_WELL_NAMED}) THEN 'bad_name'
-             WHEN NOT ({_HAS_ARRAYS}) THEN 'unreadable'
-             WHEN NOT ({READABLE}) THEN 'bad_shape'
+             ELSE {ARRAY_FAULT}
         END AS fault"""
     slot = ("date", "tile", "resolution", "var")
     judged = grid_file_keys(files.withColumn("listed", is_listed(GRID_SUFFIX))).selectExpr(
         *slot,
         *EDITION_ORDER,
-        *carried,
         fault,
         "IF(fault IS NULL, bigint(size(band1)), NULL) AS n_cells",
         "IF(fault IS NULL, bigint(size(filter(band1, value -> value IS NULL OR isnan(value)))), NULL) AS n_missing",
     )
     return flag_last(judged, (*slot, "fault"), EDITION_ORDER).selectExpr(
-        "path", "coalesce(fault, IF(is_last, 'ok', 'superseded')) AS status", "n_cells", "n_missing", *carried
+        "path", "coalesce(fault, IF(is_last, 'ok', 'superseded')) AS status", "n_cells", "n_missing"
     )
 
 

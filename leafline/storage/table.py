@@ -14,8 +14,10 @@ table's folder as plain Parquet fails rather than mixing in replaced rows. A tab
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
@@ -29,6 +31,9 @@ _WRITES = "_writes"
 # So many accumulated writes of one size are merged into one.
 FAN_IN = 8
 
+# So many partitions of ``overwrite_each`` are written at a time.
+PARALLEL_WRITES = 4
+
 
 class Table:
     """A stored table, laid out in folders by non-null integers.
@@ -132,8 +137,24 @@ class Table:
     ) -> None:
         """Replace the given partitions by ``rows``; one that gets no rows becomes empty."""
         state = self._current()
-        kept = [leaf for leaf in self._leaves(state, state["folders"]) if _partition_of(leaf) not in partitions]
-        self._publish(state, self._conform(state, rows), kept, stamps)
+        self._publish(state, self._conform(state, rows), self._leaves_outside(state, partitions), stamps)
+
+    def overwrite_each(self, parts: Mapping[Partition, tuple[DataFrame, Stamps]]) -> None:
+        """Replace partitions by their rows, all of one schema, and publish them one by one with their stamps.
+
+        The writes overlap, so the last tasks of one do not leave the cluster idle. A stop keeps what was published.
+        """
+        before, pool = self._current(), ThreadPoolExecutor(PARALLEL_WRITES)
+        try:
+            writes = []
+            for rows, _ in parts.values():
+                rows, write = self._conform(before, rows), inheritable_thread_target(self.spark)(self._write)
+                writes.append((rows.schema, pool.submit(write, before, rows)))
+            for (partition, (_, stamps)), (schema, written) in zip(parts.items(), writes, strict=True):
+                state = self._current()
+                self._commit(state, schema, [*self._leaves_outside(state, {partition}), written.result()], stamps)
+        finally:
+            pool.shutdown(cancel_futures=True)
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None, stamps: Stamps | None = None
@@ -194,6 +215,9 @@ class Table:
             folders = deeper
         return folders
 
+    def _leaves_outside(self, state: dict, partitions: Collection[Partition]) -> list[str]:
+        return [leaf for leaf in self._leaves(state, state["folders"]) if _partition_of(leaf) not in partitions]
+
     def _conform(self, state: dict, rows: DataFrame) -> DataFrame:
         """Put the columns in stored order, refusing rows that the stored files could not be read with."""
         if not state["version"]:
@@ -206,8 +230,12 @@ class Table:
     def _publish(
         self, state: dict, rows: DataFrame, kept: list[str], stamps: Stamps | None, accumulated: int = 0
     ) -> None:
-        partition_by, schema = _partition_names(state), rows.schema
-        rows = rows.selectExpr("*", *(level for level in state["partition_by"] if level not in schema.names))
+        self._commit(state, rows.schema, [*kept, self._write(state, rows)], stamps, accumulated)
+
+    def _write(self, state: dict, rows: DataFrame) -> str:
+        """Write rows to a new folder, which no reader sees until it is committed, and return its name."""
+        partition_by = _partition_names(state)
+        rows = rows.selectExpr("*", *(level for level in state["partition_by"] if level not in rows.columns))
         if not all(isinstance(rows.schema[column].dataType, IntegralType) for column in partition_by):
             raise TypeError(f"Partition columns must be integers: {partition_by}")
         if state["rebalance"]:
@@ -217,11 +245,16 @@ class Table:
         # Named like a partition, the folders of many writes can be read in one scan.
         written = f"{_WRITES}/write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{written}")
+        return written
+
+    def _commit(
+        self, state: dict, schema: StructType, folders: list[str], stamps: Stamps | None, accumulated: int = 0
+    ) -> None:
         state = state | {
             "version": state["version"] + 1,
             "stamps": state["stamps"] | (stamps or {}),
             "schema": schema.jsonValue(),
-            "folders": [*kept, written],
+            "folders": folders,
             "accumulated": accumulated,
         }
         self._folder.publish_text(_version_file(state["version"]), json.dumps(state))
