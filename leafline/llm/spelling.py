@@ -9,18 +9,19 @@ An edit lies in one half of any span that holds it, so halving spans loses no pa
 until they are small, which keeps the work in proportion to the vocabulary.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.llm.rows import ids_and_texts, store
+from leafline.llm.rows import ids_and_texts, keyed, row_key, store
 from leafline.llm.texts import even_slices, offsets_of, ranges
-from leafline.operators.skew import balanced_join
+from leafline.operators.skew import balanced_join, never_broadcast, salted_join
 
 # The characters that words are made of: the letters of ASCII and the upper quarter of Latin-1.
 LETTERS = r"A-Za-zÀ-ÿ"
@@ -37,17 +38,24 @@ STEP_SIZE = 1 << 21
 _NEIGHBOURS = "word STRING, n BIGINT, n_near BIGINT, form STRING, form_n BIGINT"
 
 
+def _runs(min_length: int) -> Column:
+    return F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{max(min_length, 1)},}}"), 0)
+
+
+def _word_of_run() -> Column:
+    alphabet = "".join(map(chr, range(ord("a"), ord("z") + 1)))
+    is_ascii = F.length("run") == F.octet_length("run")
+    return F.when(is_ascii, F.lower("run")).otherwise(F.translate("run", alphabet.upper(), alphabet)).alias("word")
+
+
 def letter_runs(docs: DataFrame, min_length: int = 1) -> DataFrame:
     """The ``doc_id`` and ``word`` of every maximal run of ``min_length`` or more ``LETTERS``, with A-Z in lower case.
 
     A null or empty text has none, and a long one is read whole. Repeated rows count each time, other columns
     are ignored, and no rows give no rows.
     """
-    runs = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{max(min_length, 1)},}}"), 0)
-    alphabet = "".join(map(chr, range(ord("a"), ord("z") + 1)))
-    is_ascii = F.length("run") == F.octet_length("run")
-    word = F.when(is_ascii, F.lower("run")).otherwise(F.translate("run", alphabet.upper(), alphabet))
-    return ids_and_texts(docs).select("doc_id", F.explode(runs).alias("run")).select("doc_id", word.alias("word"))
+    runs = ids_and_texts(docs).select("doc_id", F.explode(_runs(min_length)).alias("run"))
+    return runs.select("doc_id", _word_of_run())
 
 
 def _halved(entries: DataFrame) -> DataFrame:
@@ -189,3 +197,42 @@ def group_variants(
     return tied.unionByName(variants.where("form IS NULL"), allowMissingColumns=True).selectExpr(
         "word", "form", "coalesce(root, form, word) AS root", "n", "n_near", "form_n"
     )
+
+
+def _cased_like(run: str, root: str) -> str:
+    """``root`` with A-Z in capitals if ``run`` is all capitals, or with a first capital if ``run`` has one."""
+    n_capitals = len(root) if run.isupper() else int(run[0].isupper())
+    return root[:n_capitals].encode().upper().decode() + root[n_capitals:]
+
+
+def _respelt(text: str | None, fixes: list[dict] | None) -> str | None:
+    if not fixes:
+        return None
+    spellings = {fix["run"]: _cased_like(fix["run"], fix["root"]) for fix in fixes}
+    return re.sub(f"[{LETTERS}]+", lambda match: spellings.get(match[0], match[0]), text)
+
+
+def _respell(texts: pa.Array, fixes: pa.Array) -> pa.Array:
+    return pa.array([_respelt(text.as_py(), own.as_py()) for text, own in zip(texts, fixes, strict=True)], pa.string())
+
+
+def standardise(docs: DataFrame, variants: DataFrame) -> DataFrame:
+    """All rows, with each run of letters that is a ``word`` of ``variants`` replaced by that word's ``root``.
+
+    ``variants`` is a result of ``group_variants`` for this or another corpus. Filter it first to spare words that
+    are rare but right. A replacement keeps a first capital, or all capitals, and the rest of the text is unchanged.
+
+    A document meets only the corrections that it needs, so no task has to hold the vocabulary. Null texts stay null,
+    long ones are corrected whole, and ids may be null or repeated. Other columns are kept, and no rows give no rows.
+    """
+    corrections = store(variants.where("word != root").groupBy("word").agg(F.min("root").alias("root")))
+    shortest = corrections.select(F.min(F.length("word"))).first()[0]
+    if shortest is None:
+        return docs
+    runs = ids_and_texts(docs).select(row_key().alias("key"), F.explode(F.array_distinct(_runs(shortest))).alias("run"))
+    misspelt = balanced_join(runs.select("*", _word_of_run()), corrections, ["word"])
+    fixes = store(misspelt.groupBy("key").agg(F.expr("collect_set(struct(run, root)) AS fixes")))
+    # A list of fixes may be as long as its text, so counting the lists would not bound a broadcast.
+    paired = salted_join(keyed(docs), never_broadcast(fixes), ["key"], "left")
+    respelt = F.arrow_udf(_respell, "string")(F.expr("IF(fixes IS NULL, NULL, doc.text)"), "fixes")
+    return paired.select(F.col("doc").withField("text", F.coalesce(respelt, "doc.text")).alias("doc")).select("doc.*")

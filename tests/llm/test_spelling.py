@@ -81,6 +81,30 @@ def test_ties_chains_swaps_and_very_long_words(spark):
     )
 
 
+def test_standardising_rewrites_whole_runs_and_keeps_their_capitals(spark):
+    roots = [("seperat", "separate"), ("separate", "separate"), ("écolièr", "écolière"), (None, "x"), ("y", None)]
+    variants = frame(spark, roots, word=pa.string(), root=pa.string())
+    before = "Seperat, SEPERAT;\n9seperat😀 seperately unseperat écolièr Écolièr"
+    after = "Separate, SEPARATE;\n9separate😀 seperately unseperat écolière Écolièr"
+
+    def rows(text):
+        return [*odd_rows(), (1, text), (1, text), (1, "separate"), (None, text), (2, f"{text} " * 20_000)]
+
+    docs = documents(spark, rows(before), clashing="key doc fixes word root run")
+    result = spelling.standardise(docs, variants)
+    assert result.dtypes == docs.dtypes
+    assert bag(result, "doc_id", "text", "fixes.was") == Counter((*row, "fixes") for row in rows(after))
+    assert spelling.standardise(docs, variants.limit(0)) is docs
+    assert spelling.standardise(documents(spark, []), variants).collect() == []
+
+
+def test_a_standardised_corpus_is_the_one_before_its_typos(spark):
+    clean = [(number, "Definitely separate, and necessary.") for number in range(40)]
+    typos = [(number, "Definately seperate, and necesary.") for number in (0, 1)]
+    docs = documents(spark, typos + clean[2:])
+    assert bag(spelling.standardise(docs, spelling.group_variants(spelling.letter_runs(docs)))) == Counter(clean)
+
+
 def test_no_rows(spark):
     assert spelling.group_variants(spelling.letter_runs(documents(spark, []))).collect() == []
 
