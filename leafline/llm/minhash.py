@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm.components import connected_components, spanning_stars
-from leafline.llm.rows import ids_and_texts, row_key, store
+from leafline.llm.rows import ids_and_texts, keep_one_each, row_key, store
 from leafline.llm.texts import (
     Words,
     binary_array,
@@ -41,6 +41,8 @@ TILE_TEXTS, SHINGLES_PER_TEXT = 1024, 512
 # Tiles are multiplied in strips of this many shingles, which bounds the matrices and keeps their sums exact.
 STRIP_SHINGLES = 2048
 
+_IDENTITY = "struct(text_hash, xxhash64(fingerprint) AS print_hash) AS identity"
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -236,18 +238,10 @@ def _remaining_links(
     return store(stars.where("node != root").toDF("a", "b").distinct())
 
 
-def similar_groups(
-    docs: DataFrame, scheme: MinHash = MinHash(), min_jaccard: float = 0.8, tile_texts: int = TILE_TEXTS
-) -> DataFrame:
-    """Each document's ``fingerprint`` and ``class_id``: the smallest id that a chain of links reaches.
-
-    Two texts link if they share a band and their shingles have a Jaccard similarity of ``min_jaccard`` or more.
-    Every such link counts, however crowded its bucket, and ``tile_texts`` does not affect the result.
-
-    A null text is empty, all texts without words are alike, and all shingles of a long one count. Each row gets a
-    result, also if it is repeated or its id is null; a class without any id has a null ``class_id``. Other columns
-    are ignored, and no rows give no rows.
-    """
+def _linked(
+    docs: DataFrame, scheme: MinHash, min_jaccard: float, tile_texts: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's fingerprint; each distinct text's ``node`` and least id; and the ``component`` of each linked node."""
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
     docs, fingerprint = ids_and_texts(docs), scheme.fingerprint("text").alias("fingerprint")
@@ -262,11 +256,40 @@ def similar_groups(
     more_links = _remaining_links(members, spokes, groups, min_jaccard, tile_texts)
     if not more_links.isEmpty():
         groups = connected_components(more_links.union(groups))
+    return printed, texts, groups
+
+
+def similar_groups(
+    docs: DataFrame, scheme: MinHash = MinHash(), min_jaccard: float = 0.8, tile_texts: int = TILE_TEXTS
+) -> DataFrame:
+    """Each document's ``fingerprint`` and ``class_id``: the smallest id that a chain of links reaches.
 
+    Two texts link if they share a band and their shingles have a Jaccard similarity of ``min_jaccard`` or more.
+    Every such link counts, however crowded its bucket, and ``tile_texts`` does not affect the result.
+
+    A null text is empty, all texts without words are alike, and all shingles of a long one count. Each row gets a
+    result, also if it is repeated or its id is null; a class without any id has a null ``class_id``. Other columns
+    are ignored, and no rows give no rows.
+    """
+    printed, texts, groups = _linked(docs, scheme, min_jaccard, tile_texts)
     leaders = store(groups.join(texts, "node").groupBy("component").agg(F.min("doc_id").alias("leader")))
-    identity = "struct(text_hash, xxhash64(fingerprint) AS print_hash) AS identity"
     led = balanced_join(groups, leaders, ["component"])
-    classes = texts.selectExpr(identity, "node", "doc_id").join(led, "node", "left")
+    classes = texts.selectExpr(_IDENTITY, "node", "doc_id").join(led, "node", "left")
     classes = store(classes.selectExpr("identity", "coalesce(leader, doc_id) AS class_id"))
-    classified = balanced_join(printed.selectExpr(identity, "doc_id", "fingerprint"), classes, ["identity"])
+    classified = balanced_join(printed.selectExpr(_IDENTITY, "doc_id", "fingerprint"), classes, ["identity"])
     return classified.select("doc_id", "fingerprint", "class_id")
+
+
+def drop_similar(docs: DataFrame, scheme: MinHash = MinHash(), min_jaccard: float = 0.8) -> DataFrame:
+    """Keep exactly one row of each class of ``similar_groups``, with all its columns: the one with the smallest id.
+
+    A null id comes last, and classes without any id stay apart. Among equal ids the hash of the text decides, and
+    of rows with the same id and text any one stays. Texts without words are one class, and no rows give no rows.
+    """
+    printed, texts, groups = _linked(docs, scheme, min_jaccard, TILE_TEXTS)
+    key = "struct(doc_id, text_hash) AS key"
+    ranked = texts.selectExpr(_IDENTITY, "node", f"struct(doc_id IS NULL AS nameless, {key}) AS rank")
+    leaders = store(groups.join(ranked, "node").groupBy("component").agg(F.min("rank").alias("leader")))
+    led = ranked.join(balanced_join(groups, leaders, ["component"]), "node", "left")
+    keepers = store(led.selectExpr("identity", "coalesce(leader, rank).key AS keeper"))
+    return keep_one_each(docs, balanced_join(printed.selectExpr(_IDENTITY, key), keepers, ["identity"]))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.operators.skew import spread
+from leafline.operators.skew import balanced_join, spread
 from leafline.storage.scratch import materialize
 
 # No document gives a training sample more characters than this.
@@ -33,6 +33,20 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
 
 
+def keep_one_each(docs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group. ``grouped`` has every row's ``key``, and that of its group's ``keeper``.
+
+    Only the keys that go or that repeat are joined to the documents.
+    """
+    fates = grouped.groupBy("key", F.expr("key = keeper AS stays")).count()
+    exceptions = materialize(fates.where("NOT stays OR count > 1").drop("count"))
+    judged = balanced_join(keyed(docs), exceptions, ["key"], "left")
+    kept = judged.where("stays IS NULL")
+    if not exceptions.where("stays").isEmpty():
+        kept = kept.unionByName(judged.where("stays").dropDuplicates(["key"]))
+    return kept.select("doc.*")
+
+
 def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """``materialize`` the rows, and have Spark free the shuffle files that went into them as soon as they are written.
 

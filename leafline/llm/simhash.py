@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.llm.components import connected_components, spanning_stars
-from leafline.llm.rows import ids_and_texts, keyed, row_key
+from leafline.llm.rows import ids_and_texts, keep_one_each, row_key
 from leafline.llm.texts import Words, ranges, text_function
 from leafline.operators.skew import balanced_join, never_broadcast
 from leafline.storage.scratch import materialize
@@ -165,11 +165,4 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
     Among equal ids the hash of the text decides, and of rows with the same id and text any one stays.
     """
-    grouped = _with_keepers(docs, shingle_words, max_distance, TILE_SIZE)
-    fates = grouped.groupBy("key", F.expr("key = keeper AS stays")).count()
-    exceptions = materialize(fates.where("NOT stays OR count > 1").drop("count"))
-    judged = balanced_join(keyed(docs), exceptions, ["key"], "left")
-    kept = judged.where("stays IS NULL")
-    if not exceptions.where("stays").isEmpty():
-        kept = kept.unionByName(judged.where("stays").dropDuplicates(["key"]))
-    return kept.select("doc.*")
+    return keep_one_each(docs, _with_keepers(docs, shingle_words, max_distance, TILE_SIZE))

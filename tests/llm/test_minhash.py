@@ -74,6 +74,16 @@ def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
     assert classes.keys() >= {(2, 1), (3, 3), (102, 100), (103, 4), (109, 6), (None, None)}
 
 
+def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+    rows = [*odd_rows(), (None, prose(1)), (None, prose(2) + " more"), (8, prose(2)), (7, prose(2) + " other")]
+    docs = documents(spark, rows, clashing="fingerprint keeper identity key doc stays")
+    result = minhash.drop_similar(docs)
+    kept_ids = (100, 103, 104, 105, -(2**63), 109, 7)
+    expected = {row for row in rows if row[0] in kept_ids} | {(None, prose(107)), (None, prose(1))}
+    assert result.dtypes == docs.dtypes
+    assert bag(result, "doc_id", "text", "key.was") == Counter((*row, "key") for row in expected)
+
+
 def test_likeness_estimates_similarity_without_bias(spark):
     texts = [some_words(seed, 600) for seed in range(200)]
     pairs = [(" ".join(words[:300]), " ".join(words[shift : shift + 300])) for shift, words in enumerate(texts)]
@@ -102,3 +112,4 @@ def test_likeness_of_a_null_is_null(spark):
 
 def test_no_rows(spark):
     assert minhash.similar_groups(documents(spark, [])).collect() == []
+    assert minhash.drop_similar(documents(spark, [])).collect() == []
