@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,9 @@ from leafline.storage.scratch import materialize
 # No document gives a training sample more characters than this.
 EXCERPT_CHARS = 16_384
 
+# A sample gets a task for so many bytes, however many partitions the corpus's shuffles have.
+SAMPLE_TASK_BYTES = 1 << 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -68,6 +72,23 @@ def _excerpt(max_chars: int) -> Column:
     return F.when(may_be_long, F.substr("text", start.cast("int"), F.lit(max_chars))).otherwise(F.col("text"))
 
 
+def _first_by_hash(sizes: DataFrame, labels: DataFrame | None, n_rows: int) -> pa.Table:
+    """The ``n_rows`` distinct rows, or labelled ones, whose ``key`` has the lowest hash, in that order.
+
+    The scan lets through only the share of hashes in which twice as many rows are expected. Where repeats or
+    labels without a document leave too few, it is run again with a share widened by the shortfall.
+    """
+    n_wanted, rank = 2 * n_rows + 100, F.xxhash64("key")
+    share = n_wanted / max(sizes.count() if labels is None else min(sizes.count(), labels.count()), 1)
+    while True:
+        low = sizes.where(rank <= (share - 0.5) * 2**64).distinct()
+        candidates = low if labels is None else low.join(labels, "doc_id")
+        first = candidates.drop("doc_id").orderBy(rank, "key").limit(n_rows).toArrow()
+        if len(first) == n_rows or share >= 1:
+            return first
+        share *= n_wanted / max(len(first), 1)
+
+
 def bounded_sample(
     docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None, max_chars: int = EXCERPT_CHARS
 ) -> DataFrame:
@@ -79,14 +100,10 @@ def bounded_sample(
     """
     excerpt = _excerpt(max_chars)
     size = F.coalesce(F.octet_length(excerpt), F.lit(0))
-    sizes = docs.select("doc_id", row_key().alias("key"), size.alias("size")).distinct()
-    candidates = sizes if labels is None else sizes.join(labels, "doc_id")
-    candidates, rank = materialize(candidates.drop("doc_id")), F.xxhash64("key")
-    # About twice as many rows as are wanted lie below this hash, so the task that ranks them sees no more.
-    ceiling = ((2 * max_rows + 100) / max(candidates.count(), 1) - 0.5) * 2**64
-    first = candidates.where(rank <= ceiling).orderBy(rank, "key").limit(max_rows)
-    table = first.toArrow()
-    n_fitting = np.searchsorted(np.cumsum(table["size"].to_numpy()), max_bytes, side="right")
-    chosen = docs.sparkSession.createDataFrame(table.slice(0, n_fitting), first.schema).drop("size")
+    table = _first_by_hash(docs.select("doc_id", row_key().alias("key"), size.alias("size")), labels, max_rows)
+    sizes = table["size"].to_numpy()
+    n_fitting = np.searchsorted(np.cumsum(sizes), max_bytes, side="right")
+    n_bytes = int(sizes[:n_fitting].sum())
+    chosen = docs.sparkSession.createDataFrame(table.slice(0, n_fitting)).drop("size")
     sampled = docs.select(row_key().alias("key"), "text").join(F.broadcast(chosen), "key")
-    return sampled.withColumn("text", excerpt).dropDuplicates(["key"])
+    return sampled.withColumn("text", excerpt).dropDuplicates(["key"]).coalesce(n_bytes // SAMPLE_TASK_BYTES + 1)
