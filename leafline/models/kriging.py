@@ -71,7 +71,7 @@ def fit_covariance(cells: DataFrame) -> DataFrame:
     )
     km = distance_km(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon"))
     fits = (
-        cells.join(shifted, [*_MAP, "cell"])
+        cells.join(never_broadcast(shifted), [*_MAP, "cell"])
         .withColumn("range_km", F.explode(F.lit(list(RANGES_KM))))
         .withColumn("shape", F.exp(-km / F.col("range_km")))
         .groupBy("phenophase_id", "range_km")
@@ -211,7 +211,7 @@ def _estimated_warmth(places: DataFrame, winters: DataFrame) -> DataFrame:
         F.expr("avg(departure) AS of_cell"), F.expr("var_samp(departure) AS scatter")
     )
     between, within = habits.selectExpr("coalesce(var_pop(of_cell), 0)", "coalesce(avg(scatter), 1)").first()
-    known = places.join(winters.select("cell", "year", "warmth"), ["cell", "year"], "left")
+    known = places.join(never_broadcast(winters.select("cell", "year", "warmth")), ["cell", "year"], "left")
     known = known.join(years, "year", "left").join(habits, "cell", "left").withColumns(cell_centre("cell"))
     doubt = F.nvl2("warmth", F.lit(0.0), F.nvl2("of_cell", F.lit(within), F.lit(within + between)))
     warmth = F.coalesce("warmth", line + F.expr("coalesce(of_year, 0) + coalesce(of_cell, 0)"))
@@ -231,7 +231,8 @@ def kriged_onset_surface(onsets: DataFrame, winters: DataFrame, land: DataFrame)
     years = [year for (year,) in counts.select("year").distinct().collect()]
     mapped = land.withColumn("year", F.explode(F.lit(years).cast("ARRAY<INT>")))
     warmths = materialize(_estimated_warmth(mapped.union(counts.select("cell", "year")).distinct(), winters))
-    samples = materialize(counts.join(warmths, ["cell", "year"]))
+    # Tables by cell and year are so small in Parquet that Spark would broadcast millions of their rows.
+    samples = materialize(counts.join(never_broadcast(warmths), ["cell", "year"]))
     cells = materialize(
         balanced_join(samples, materialize(_trends(samples)), STAGE)
         .withColumn("unexplained", F.expr("onset_doy - intercept - slope * warmth - offset"))
@@ -245,7 +246,7 @@ def kriged_onset_surface(onsets: DataFrame, winters: DataFrame, land: DataFrame)
     maps = cells.select(*_MAP, "slope", "intercept").distinct().join(fit_covariance(cells), "phenophase_id")
     maps = broadcast_if_small(materialize(maps))
     cells = cells.join(maps.drop("slope", "intercept"), _MAP)
-    targets = warmths.join(land, "cell").join(maps, "year").selectExpr(
+    targets = never_broadcast(warmths).join(land, "cell").join(maps, "year").selectExpr(
         *_MAP,
         *("cell", "lat", "lon", "sill", "range_km", "nugget"),
         "intercept + slope * warmth AS trend",
