@@ -22,7 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from leafline.sources.folders import OBSERVATIONS_FOLDER, WEATHER_FOLDER
-from leafline.sources.per_file import TaskStorage
+from leafline.sources.packs import packed_files
+from leafline.sources.per_file import PACK_NAME, TaskStorage, split_packed
 
 FORMAT = "leafline_files"
 
@@ -50,8 +51,13 @@ def _subfolders(address: str, storage: TaskStorage) -> list[str]:
 
 
 def _landed(address: str, storage: TaskStorage) -> list[Landed]:
-    entries = storage.entries(address, recursive=True)
-    return [(name, entry.size, entry.mtime_ns // 1000) for name, entry in entries if entry.is_file]
+    files = []
+    for name, entry in storage.entries(address, recursive=True):
+        if entry.is_file and PACK_NAME.fullmatch(entry.base_name):
+            files += packed_files(address, name, storage)
+        elif entry.is_file:
+            files.append((name, entry.size, entry.mtime_ns // 1000))
+    return files
 
 
 def _matching(pattern: str, storage: TaskStorage) -> list[str]:
@@ -91,7 +97,7 @@ class _Kind:
     def rows(self, subfolder: str, files: Iterable[Landed]) -> pa.RecordBatch:
         keys = self.keys_of(subfolder)
         rows = [
-            keys | {"path": f"{subfolder}/{name}", "file_name": name, "landed_at": changed, "n_bytes": n_bytes}
+            dict(keys, path=f"{subfolder}/{name}", file_name=split_packed(name)[0], landed_at=changed, n_bytes=n_bytes)
             for name, n_bytes, changed in files
         ]
         return pa.RecordBatch.from_pylist(rows, self.schema)

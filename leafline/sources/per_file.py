@@ -4,8 +4,10 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +21,22 @@ BATCH_ROWS = 10_000
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3"}
 
+# A file in a pack has the address that it would have by itself, then ``#`` and the name of the pack in its folder.
+PACK_NAME = re.compile(r"[0-9a-f]{32}\.pack")
+
+
+def split_packed(address: str) -> tuple[str, str | None]:
+    """A file's own address, and the name of the pack that holds it, if any. See ``packs``."""
+    own, mark, pack = address.rpartition("#")
+    return (own, pack) if mark and PACK_NAME.fullmatch(pack) else (address, None)
+
 
 class TaskStorage:
     """Opens addresses such as ``/data/x`` or ``s3a://bucket/x`` from a task, connecting once per store."""
 
     def __init__(self):
         self._stores = {}
+        self._pack, self._contents = None, {}
 
     def resolve(self, address: str) -> tuple[fs.FileSystem, str]:
         """The Arrow file system for an address, and the path within it."""
@@ -43,19 +55,40 @@ class TaskStorage:
         found = filesystem.get_file_info(fs.FileSelector(path, recursive=recursive, allow_not_found=True))
         return sorted({entry.path[len(path) :]: entry for entry in found}.items())
 
+    def _packed(self, address: str) -> bytes | None:
+        """The bytes of a file in a pack; None for any other file. The last pack is kept for the files that follow."""
+        own, pack = split_packed(address)
+        if pack is None:
+            return None
+        folder, _, name = own.rpartition("/")
+        if self._pack != (folder, pack):
+            with self.open(f"{folder}/{pack}") as opened:
+                files = pq.ParquetFile(opened).read(["name", "content"], use_threads=False).to_pydict()
+            self._pack, self._contents = (folder, pack), dict(zip(files["name"], files["content"], strict=True))
+        if name not in self._contents:
+            raise FileNotFoundError(address)
+        return self._contents[name]
+
     def read(self, address: str) -> bytes:
         """The bytes of a file."""
+        if (content := self._packed(address)) is not None:
+            return content
         filesystem, path = self.resolve(address)
         with filesystem.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
     def open(self, address: str) -> pa.NativeFile:
         """A file that can be read at any position."""
+        if (content := self._packed(address)) is not None:
+            return pa.BufferReader(content)
         filesystem, path = self.resolve(address)
         return filesystem.open_input_file(path)
 
     def size(self, address: str) -> int | None:
         """The length of a file; None if there is none."""
+        with suppress(FileNotFoundError):
+            if (content := self._packed(address)) is not None:
+                return len(content)
         filesystem, path = self.resolve(address)
         return filesystem.get_file_info(path).size
 

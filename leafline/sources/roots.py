@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from leafline.functions.file_names import GRID_SUFFIX, is_listed, observation_year
 from leafline.operators import grid_index
 from leafline.operators.reuse import computed_once
-from leafline.operators.skew import deal
 from leafline.schemas import STORED_FIELDS
 from leafline.sources import listing
 from leafline.sources.grids import GRID_ARRAYS, Decoder, decode_netcdf, grid_arrays
 from leafline.sources.json_ranges import RANGE_BYTES
 from leafline.sources.observations import parse_observation_files, scan_observations
+from leafline.sources.packs import deal_files
 from leafline.sources.per_file import content_if_there, file_function
 from leafline.storage.filesystem import Folder
 from leafline.storage.scratch import scratch_folder
@@ -32,6 +32,8 @@ class DataRoots:
     The tables are lazy, and show the files that are there when a query runs. A plain filter on ``tile``,
     ``species_id`` or ``resolution`` keeps other folders from being listed, and one on anything that a file's name
     tells keeps other files from being opened. Each thread should ask for tables of its own.
+
+    Small files may lie in ``packs``. They are listed one by one, and only their ``path`` shows the pack.
     """
 
     spark: SparkSession
@@ -53,7 +55,7 @@ class DataRoots:
             raise FileNotFoundError(f"No data root matches {self.pattern}")
         options = self._options(kind, scratch_folder(self.spark, "scans"))
         # A scan without any filter would not be planned afresh, but reuse the plan of the scan before it.
-        return deal(self.spark.read.load(format=listing.FORMAT, **options).where("path IS NOT NULL"), "path")
+        return deal_files(self.spark.read.load(format=listing.FORMAT, **options).where("path IS NOT NULL"))
 
     def observation_files(self) -> DataFrame:
         """The files in the species folders, like the landing table but with ``n_bytes`` in place of contents."""
@@ -92,7 +94,7 @@ class DataRoots:
         if table not in _KIND_OF_TABLE:
             raise ValueError(f"Data roots hold {', '.join(_KIND_OF_TABLE)}, but no {table}")
         options = self._options(_KIND_OF_TABLE[table], notes) | {"files_per_batch": files_per_batch}
-        files = deal(self.spark.readStream.load(format=listing.FORMAT, **options), "path")
+        files = deal_files(self.spark.readStream.load(format=listing.FORMAT, **options))
         if table == "grid_files":
             return self._decoded(files.where(is_listed(GRID_SUFFIX)))
         if table == "observation_records":
