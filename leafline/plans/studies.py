@@ -25,6 +25,7 @@ from leafline.sources.folders import OBSERVATIONS_FOLDER
 from leafline.sources.grids import Decoder, decode_netcdf, grid_arrays, is_decoded, read_grids
 from leafline.sources.json_ranges import RANGE_BYTES
 from leafline.sources.observations import bad_files, parse_observation_files, scan_observations
+from leafline.sources.packs import deal_files
 from leafline.sources.per_file import TaskStorage, map_files
 from leafline.sources.roots import DataRoots
 from leafline.storage.reports import LENIENT, Reporter
@@ -46,7 +47,7 @@ def _requested_records(years: DataFrame, files: DataFrame, range_bytes: int, rep
     wanted = materialize(years.select(*_FILE).distinct())
     chosen = files.withColumn("year", observation_year()).join(broadcast_if_small(wanted), _FILE, "left_semi")
     if "content" not in files.columns:
-        chosen = deal(materialize(chosen), "path")
+        chosen = deal_files(materialize(chosen))
     parsed = materialize(parse_observation_files(chosen, range_bytes=range_bytes).drop("content"))
     name = f"concat(tile, '/{OBSERVATIONS_FOLDER}/', species_id, '/', year, '.json') AS path"
     missing = wanted.join(parsed, _FILE, "left_anti").selectExpr(name, "'missing' AS status")
@@ -86,7 +87,7 @@ def _files_covering(index: DataFrame, visits: DataFrame, decoder: Decoder) -> Da
     axes = map_files(tiles, partial(_axes_of_tile, decoder), "lat ARRAY<DOUBLE>, lon ARRAY<DOUBLE>")
     cells = axes.withColumn("lat", F.explode("lat")).withColumn("lon", F.explode("lon"))
     needed = never_broadcast(cells.select("tile", cell_id("lat", "lon").alias("cell"))).join(visits, "cell")
-    return deal(index.join(needed.selectExpr("tile", "time AS date").distinct(), ["tile", "date"]), "path")
+    return deal_files(index.join(needed.selectExpr("tile", "time AS date").distinct(), ["tile", "date"], "left_semi"))
 
 
 def _with_day_weather(observations: DataFrame, grid_files: DataFrame, decoder: Decoder) -> DataFrame:
