@@ -12,16 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafline.functions.geometry import cell_id
+from leafline.functions.geometry import CELLS_PER_DEGREE, ROW_STRIDE, cell_id
 from leafline.operators.grid_index import ARRAY_FAULT, READABLE
-from leafline.operators.skew import dedup_keep_last, never_broadcast
+from leafline.operators.skew import broadcast_if_small, dedup_keep_last, never_broadcast
 from leafline.schemas import CUBE_KEY, EDITION_ORDER, VARIABLES
+from leafline.storage.scratch import materialize
 
 FOOTPRINT = ("south", "west")
 
 # Larger grids are cut into strips of whole rows with about this many cells.
 STRIP_CELLS = 32_768
 
+# Grids of two resolutions find each other in squares with this many 4km cells to a side.
+SQUARE_CELLS = 8
+
+_SLOT = ("date", *FOOTPRINT, "resolution", "var")
+
 
 def _with_rising_axes(grids: DataFrame) -> DataFrame:
     lat_falls, lon_falls = (f"(get({axis}, 0) > get({axis}, size({axis}) - 1))" for axis in ("lat", "lon"))
@@ -162,21 +168,45 @@ def chunk_by_time(rows: DataFrame, days: int = 30) -> DataFrame:
     return rows.join(F.broadcast(dates.select("time", F.floor(position / days).cast("int").alias("chunk"))), "time")
 
 
+def _labelled(grids: DataFrame) -> DataFrame:
+    latest = dedup_keep_last(grids.select(*_SLOT, *EDITION_ORDER, "lat", "lon", "band1"), _SLOT, EDITION_ORDER)
+    cells = to_cells(latest.withColumnsRenamed({"date": "time", "band1": "value"}), ["value"])
+    return cells.select("resolution", *CUBE_KEY, "var", "value")
+
+
 def label_grids(index: DataFrame) -> DataFrame:
     """The cells of the latest readable editions as long rows, for any resolution and variable."""
-    slot = ("time", *FOOTPRINT, "resolution", "var")
-    grids = standard_grids(index).withColumnsRenamed({"date": "time", "band1": "value"})
-    latest = dedup_keep_last(grids.select(*slot, *EDITION_ORDER, "lat", "lon", "value"), slot, EDITION_ORDER)
-    return to_cells(latest, ["value"]).select("resolution", *CUBE_KEY, "var", "value")
+    return _labelled(standard_grids(index))
+
+
+def _by_square(grids: DataFrame) -> DataFrame:
+    """Each grid once for every square that it touches, as a hash of that ``square`` with its day and variable."""
+    for axis in ("lat", "lon"):
+        bands = f"transform({axis}, degrees -> floor(degrees * {CELLS_PER_DEGREE}) DIV {SQUARE_CELLS})"
+        grids = grids.withColumn(axis, F.expr(f"explode(array_distinct({bands}))"))
+    return grids.selectExpr(*_SLOT, f"xxhash64(date, var, lat * {ROW_STRIDE} + lon) AS square")
+
+
+def _near(grids: DataFrame, others: DataFrame) -> DataFrame:
+    """All editions of the grids that share a day, a variable and a square with one of the ``others``, still packed."""
+    squares = broadcast_if_small(materialize(_by_square(others).select("square").distinct()))
+    slots = materialize(_by_square(grids).join(squares, "square", "left_semi").select(*_SLOT).distinct())
+    wanted = broadcast_if_small(slots.select(F.xxhash64(*_SLOT).alias("slot")))
+    return grids.join(wanted, F.xxhash64(*_SLOT) == F.col("slot"), "left_semi")
 
 
 def compare_resolutions(index: DataFrame, fine: str = "800m") -> DataFrame:
-    """Each 4km value beside a summary of the ``fine`` values inside its cell."""
+    """Each 4km value beside a summary of the ``fine`` values inside its cell.
+
+    Only the 4km grids near a fine one of their day are unpacked, so the cells follow the number of fine grids.
+    """
     fine_files = index.where(F.col("resolution") == fine)
-    # Fine grids are rare. Their dates, one row per calendar day at most, spare unpacking the rest.
+    # Fine grids are rare. Their dates, one row per calendar day at most, spare looking into the rest.
     fine_dates = F.broadcast(fine_files.select("date").distinct())
-    both = index.where(F.col("resolution").isin("4km", fine)).join(fine_dates, "date", "left_semi")
-    values = label_grids(both).where("value IS NOT NULL").withColumn("coarse", F.expr("resolution = '4km'"))
+    coarse_grids = standard_grids(index.where("resolution = '4km'").join(fine_dates, "date", "left_semi"))
+    fine_grids = standard_grids(fine_files)
+    both = _near(coarse_grids, fine_grids).unionByName(fine_grids)
+    values = _labelled(both).where("value IS NOT NULL").withColumn("coarse", F.expr("resolution = '4km'"))
     cells = values.groupBy("time", "var", cell_id("lat", "lon")).agg(
         F.expr("max(lat) FILTER (WHERE coarse) AS lat"),
         F.expr("max(lon) FILTER (WHERE coarse) AS lon"),
