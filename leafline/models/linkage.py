@@ -3,10 +3,12 @@
 Reports are compared within blocks. Each field of a pair agrees, disagrees or is unknown, and the model learns how
 much likelier each outcome is for two reports of one visit than for two of different visits.
 
-No pair is ever formed, so a site with millions of reports on one day costs no more than as many elsewhere. Instead,
-a block's reports are grouped by every subset of their known fields. The sizes of those groups say how many pairs
-agree *at least* in that subset, which inclusion and exclusion turns into the count of each pattern. And a report's
-best partner is in the group with the highest weight among those that it shares with any other.
+Nearly all blocks are small. Such a block is stored as one row, and its pairs are compared where that row is read.
+
+In a large block no pair is ever formed, so the cost of a site with millions of reports on one day stays in proportion
+to their number. Instead, its reports are grouped by every subset of their known fields. The sizes of those groups say
+how many pairs agree *at least* in that subset, which inclusion and exclusion turns into the count of each pattern. And
+a report's best partner is in the group with the highest weight among those that it shares with any other.
 """
 
 from collections import Counter
@@ -15,11 +17,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.operators import cleaning
-from leafline.operators.skew import never_broadcast, salted_join
+from leafline.operators.skew import broadcast_if_small, never_broadcast, salted_join
 from leafline.schemas import OBSERVATION_KEY, STAGE
 from leafline.storage.scratch import materialize
 
@@ -28,6 +30,12 @@ ID_RUN = 64
 
 TOLERANCE, MAX_ITERATIONS = 1e-10, 10_000
 
+# In a block of up to this many, a report's pairs cost less than its subsets of fields.
+MAX_PAIRED = 128
+
+# Blocks are counted in hash buckets of about this many reports, which finds the crowded ones with next to no shuffle.
+BUCKET_REPORTS = 4096
+
 _BLOCK = [*STAGE, "blocking", "owner", "day"]
 _GROUP = [*_BLOCK, "subset", "values"]
 _VISIT = [*STAGE, "visit"]
@@ -60,6 +68,7 @@ BLOCKINGS = (
         ("individual_id", "position", "id_run", "phenophase_status"),
     ),
 )
+_N_FIELDS = max(len(blocking.fields) for blocking in BLOCKINGS)
 
 
 @dataclass(frozen=True)
@@ -107,60 +116,84 @@ def fit_match_model(n_pairs: Mapping[tuple[int, int], int], n_fields: int) -> Ma
 
 
 def _reports(records: DataFrame) -> DataFrame:
-    """The last copy of each observation with a valid id. Invalid values are null, as is a partial ``visit``."""
+    """The last copy of each observation with a valid id. Invalid values are null."""
     rules = {"site_id": 2, "individual_id": 3, "day_of_year": 6, "observation_date": 7, "phenophase_status": 9}
     copies = cleaning.enforce_schema(cleaning.latest_copies(records).where(cleaning.HAS_VALID_KEY))
-    reports = copies.selectExpr(
+    return copies.selectExpr(
         *OBSERVATION_KEY,
         *(f"IF(getbit(faults, {rule - 1}) = 0, {field}, NULL) AS {field}" for field, rule in rules.items()),
         "IF(getbit(faults, 3) + getbit(faults, 4) = 0, struct(latitude, longitude), NULL) AS position",
-        f"observation_id DIV {ID_RUN} AS id_run",
         "src_file",
     )
+
+
+def _with_visit(reports: DataFrame) -> DataFrame:
+    """Add ``id_run`` and the ``visit``, null if partial. They repeat other columns, so they follow any shuffle."""
     is_intact = F.expr("individual_id IS NOT NULL AND observation_date IS NOT NULL")
-    return reports.withColumn("visit", F.when(is_intact, F.struct("individual_id", "observation_date")))
+    visit = F.when(is_intact, F.struct("individual_id", "observation_date"))
+    return reports.withColumns({"id_run": F.expr(f"observation_id DIV {ID_RUN}"), "visit": visit})
 
 
-def _in_shared_blocks(reports: DataFrame) -> DataFrame:
-    """Each report once for every block that it shares, with its fields' ``hashes`` and a mask of those ``known``."""
-    placed = (
-        reports.selectExpr(
-            *OBSERVATION_KEY,
-            "visit",
-            f"{number} AS blocking",
-            f"{blocking.owner} AS owner",
-            f"{blocking.day} AS day",
-            f"array({', '.join(f'xxhash64({field})' for field in blocking.fields)}) AS hashes",
-            " + ".join(f"nvl2({field}, {1 << bit}, 0)" for bit, field in enumerate(blocking.fields)) + " AS known",
-        ).dropna(subset=["owner", "day"])
-        for number, blocking in enumerate(BLOCKINGS)
+def _shared_blocks(reports: DataFrame, number: int, n_buckets: int) -> DataFrame:
+    """One blocking's ``entries``: a row with all those of a small block, and a row for each of any other block.
+
+    An entry is a report with its fields' ``hashes`` and a mask of those ``known``. The reports of a crowded bucket
+    are never brought together. Of the rest, those that are alone in their block are dropped.
+    """
+    blocking, block = BLOCKINGS[number], [*STAGE, "owner", "day"]
+    placed = reports.selectExpr("*", f"{blocking.owner} AS owner", f"{blocking.day} AS day")
+    placed = placed.dropna(subset=["owner", "day"]).withColumn("bucket", F.pmod(F.xxhash64(*block), n_buckets))
+    crowded = materialize(placed.groupBy("bucket").count().where(F.col("count") > 4 * BUCKET_REPORTS))
+    shared = (
+        placed.join(broadcast_if_small(crowded), "bucket", "left")
+        .withColumn("piece", F.expr("nvl2(count, observation_id, NULL)"))
+        .withColumn("size", F.count("*").over(Window.partitionBy("owner", "day", *STAGE, "piece")))
+        .where("size > 1 OR piece IS NOT NULL")
+    )
+    hashes = F.array(*map(F.xxhash64, blocking.fields)).alias("hashes")
+    known = F.expr(" + ".join(f"nvl2({field}, {1 << bit}, 0)" for bit, field in enumerate(blocking.fields)))
+    return (
+        _with_visit(shared)
+        .groupBy("owner", "day", *STAGE, "piece", F.expr(f"IF(size > {MAX_PAIRED}, observation_id, NULL)"))
+        .agg(F.collect_list(F.struct("observation_id", "visit", hashes, known.alias("known"))).alias("entries"))
+        .select(*block, F.lit(number).alias("blocking"), "entries")
+    )
+
+
+def _pairs(blocks: DataFrame) -> DataFrame:
+    """Each ``own`` entry with each ``other`` of its block, the fields ``known`` to both, and the equal ``subset``."""
+    equal = (f"IF(get(own.hashes, {bit}) = get(other.hashes, {bit}), {1 << bit}, 0)" for bit in range(_N_FIELDS))
+    return (
+        blocks.withColumn("own", F.explode("entries"))
+        .withColumn("other", F.explode("entries"))
+        .where("own.observation_id != other.observation_id")
+        .withColumn("known", F.expr("own.known & other.known"))
+        .withColumn("subset", F.expr(f"known & ({' + '.join(equal)})"))
     )
-    entries = reduce(DataFrame.union, placed)
-    shared = materialize(entries.groupBy(*_BLOCK).count().where("count > 1"))
-    return salted_join(entries, shared.drop("count"), _BLOCK, counts=shared)
 
 
 def _by_subset(entries: DataFrame) -> DataFrame:
     """Each entry once for every ``subset`` of its known fields, with a hash of its ``values`` there."""
-    n_fields = max(len(blocking.fields) for blocking in BLOCKINGS)
-    values = F.xxhash64(*(F.expr(f"IF(getbit(subset, {bit}) = 1, hashes[{bit}], 0)") for bit in range(n_fields)))
+    values = F.xxhash64(*(F.expr(f"IF(getbit(subset, {bit}) = 1, hashes[{bit}], 0)") for bit in range(_N_FIELDS)))
     subsets = entries.withColumn("subset", F.expr("explode(sequence(0, known))")).where("subset & known = subset")
     return subsets.withColumn("values", values).drop("hashes")
 
 
 def _groups(entries: DataFrame) -> DataFrame:
     """The groups of several reports. Each has ``kinds``: per mask of known fields, a count and the first report."""
+    visit = (F.min_by(f"visit.{part}", "observation_id").alias(part) for part in ("individual_id", "observation_date"))
+    first = F.struct(F.min("observation_id").alias("observation_id"), F.struct(*visit).alias("visit"))
     return (
         _by_subset(entries)
         .groupBy(*_GROUP, "known")
-        .agg(F.count("*").alias("n"), F.min("observation_id").alias("partner"))
+        .agg(F.count("*").alias("n"), first.alias("partner"))
         .groupBy(*_GROUP)
         .agg(F.collect_list(F.struct("known", "n", "partner")).alias("kinds"), F.sum("n").alias("count"))
         .where("count > 1")
     )
 
 
-def _count_patterns(groups: DataFrame) -> list[Counter]:
+def _count_patterns(pairs: DataFrame, groups: DataFrame) -> list[Counter]:
     """For each blocking, the number of pairs of each pattern. Five fields have 243 patterns, which bounds the tally."""
     n_ordered = "CAST(a.n AS DECIMAL(18)) * CAST(b.n - int(a.known = b.known) AS DECIMAL(18))"
     at_least = (
@@ -170,6 +203,8 @@ def _count_patterns(groups: DataFrame) -> list[Counter]:
         .agg(F.expr(f"sum({n_ordered})"))
     )
     exactly = [Counter() for _ in BLOCKINGS]
+    for blocking, known, agree, twice in pairs.groupBy("blocking", "known", "subset").count().collect():
+        exactly[blocking][known, agree] += twice // 2
     for blocking, known, subset, twice in at_least.collect():
         for agree in (mask for mask in range(subset + 1) if mask & subset == mask):
             exactly[blocking][known, agree] += (-1) ** (subset ^ agree).bit_count() * (int(twice) // 2)
@@ -181,10 +216,14 @@ class Linkage:
 
     def __init__(self, records: DataFrame):
         self.spark = records.sparkSession
-        self.reports = materialize(_reports(records))
-        self._entries = materialize(_in_shared_blocks(self.reports))
+        reports = materialize(_reports(records))
+        self.reports, n_buckets = _with_visit(reports), reports.count() // BUCKET_REPORTS + 1
+        blocks = (_shared_blocks(reports, number, n_buckets) for number in range(len(BLOCKINGS)))
+        blocks = materialize(reduce(DataFrame.union, blocks).withColumn("n_entries", F.size("entries")))
+        self._pairs = _pairs(blocks.where("n_entries > 1"))
+        self._entries = blocks.where("n_entries = 1").select(*_BLOCK, F.inline("entries"))
         self._groups = materialize(_groups(self._entries))
-        self.n_pairs = _count_patterns(self._groups)
+        self.n_pairs = _count_patterns(self._pairs, self._groups)
         self.models = [fit_match_model(n, len(by.fields)) for n, by in zip(self.n_pairs, BLOCKINGS, strict=True)]
 
     def weights(self) -> DataFrame:
@@ -199,25 +238,33 @@ class Linkage:
 
     def _p_match(self, known: Column) -> Column:
         """The probability of a pair that agrees in just ``subset``. Agreeing in more could only raise it."""
-        n_masks = 1 << max(len(blocking.fields) for blocking in BLOCKINGS)
+        n_masks = 1 << _N_FIELDS
         known_masks, subsets = np.indices((n_masks, n_masks))
         table = np.ravel([model.p_match(known_masks, subsets & known_masks) for model in self.models])
         probabilities = F.expr(f"array({', '.join(f'{p!r}D' for p in table.tolist())})")
         return probabilities[(F.col("blocking") * n_masks + known) * n_masks + F.col("subset")]
 
-    def _best_partners(self) -> DataFrame:
-        """Each report's highest probability ``p`` with an intact report whose visit it could share.
+    def _best_partners(self, min_probability: float) -> DataFrame:
+        """Each report's highest probability ``p``, if high enough, with an intact report whose visit it could share.
 
         For a report that lacks its plant or date, ``partner`` is the first intact one with that probability.
         """
-        allowed = _by_subset(self._entries).where("visit IS NULL OR getbit(subset, 0) = 1")
-        offers = (
+        could_share = "visit IS NULL OR getbit(subset, 0) = 1"
+        allowed = _by_subset(self._entries).where(could_share)
+        in_groups = (
             salted_join(never_broadcast(allowed), self._groups.drop("count"), _GROUP, counts=self._groups)
             .withColumn("kind", F.explode("kinds"))
             .where("getbit(kind.known, 0) = 1 AND kind.n > int(kind.known = known)")
-            .withColumn("p", self._p_match(F.expr("known & kind.known")))
+            .select(*OBSERVATION_KEY, "visit", "kind.partner", self._p_match(F.expr("known & kind.known")).alias("p"))
+        )
+        partner = F.struct("other.observation_id", "other.visit")
+        in_pairs = (
+            self._pairs.select("*", "own.observation_id", "own.visit")
+            .where(f"other.visit IS NOT NULL AND ({could_share})")
+            .select(*OBSERVATION_KEY, "visit", partner, self._p_match(F.col("known")))
         )
-        best = offers.groupBy(*OBSERVATION_KEY, "visit").agg(F.expr("min(struct(-p AS doubt, kind.partner)) AS best"))
+        offers = in_groups.union(in_pairs).where(F.col("p") >= min_probability)
+        best = offers.groupBy(*OBSERVATION_KEY, "visit").agg(F.expr("min(struct(-p AS doubt, partner)) AS best"))
         return best.selectExpr(*OBSERVATION_KEY, "visit", "-best.doubt AS p", "best.partner")
 
     def visits(self, min_probability: float = 0.5) -> DataFrame:
@@ -226,12 +273,11 @@ class Linkage:
         Intact reports of one plant and date are a group. A report that lacks either joins the visit of its best
         partner, so a group never has two plants or two dates. All links need ``min_probability``.
         """
-        best = materialize(self._best_partners().where(F.col("p") >= min_probability))
-        partners = self.reports.selectExpr(*STAGE, "observation_id AS partner", "visit")
-        adopted = salted_join(best.where("visit IS NULL").drop("visit"), partners, [*STAGE, "partner"])
-        both_sides = adopted.withColumn("observation_id", F.expr("explode(array(observation_id, partner))"))
+        both_sides = "IF(visit IS NULL, array(observation_id, partner.observation_id), array(observation_id))"
         members = materialize(
-            both_sides.unionByName(best.where("visit IS NOT NULL"))
+            self._best_partners(min_probability)
+            .withColumn("observation_id", F.explode(F.expr(both_sides)))
+            .withColumn("visit", F.coalesce("visit", "partner.visit"))
             .groupBy(*OBSERVATION_KEY, "visit")
             .agg(F.max("p").alias("p_match"))
         )

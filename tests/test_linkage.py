@@ -12,7 +12,8 @@ from leafline.queries.observations import link_repeat_reports
 from leafline.sources.tables import read_table
 from leafline.storage.table import Table
 from tests import builders as build
-from tests.compare import PlainSql, rows_of
+from tests.compare import PlainSql, assert_same_rows, rows_of
+from tests.effort import stored_steps
 
 
 def test_counts_and_links_equal_those_from_every_pair(spark, odd_dir):
@@ -109,5 +110,23 @@ def test_a_crowded_site_is_never_expanded_into_pairs(spark):
     assert linkage.visits().where("n_reports = 2 AND visit_id = observation_id DIV 2 * 2").count() == n
 
 
+def test_small_blocks_are_never_expanded_into_subsets(spark):
+    records = [build.record(k, observation_id=k, site_id=k // 2, individual_id=k // 2) for k in range(200)]
+    with stored_steps() as steps:
+        visits = Linkage(build.frame(spark, "observation_records", records)).visits()
+    assert visits.where("n_reports = 2").count() == 200
+    assert max(rows.count() for _, rows in steps) == 200
+
+
+def test_links_do_not_depend_on_which_blocks_are_paired(spark, odd_dir, monkeypatch):
+    records = read_table(spark, odd_dir, "observation_records")
+    paired = Linkage(records)
+    monkeypatch.setattr("leafline.models.linkage.MAX_PAIRED", 1)
+    monkeypatch.setattr("leafline.models.linkage.BUCKET_REPORTS", 1)
+    grouped = Linkage(records)
+    assert grouped.n_pairs == paired.n_pairs
+    assert_same_rows(grouped.visits(), paired.visits())
+
+
 def test_no_records(spark):
     assert Linkage(build.frame(spark, "observation_records", [])).visits().isEmpty()
