@@ -1,12 +1,13 @@
 """One ridge logistic regression per group, for very many groups of very different sizes.
 
 MLlib fits one model per job, which would mean thousands of jobs. Here all groups, and all folds of a
-cross-validation, are fitted in one pass. A group of bounded size is solved within a task. A larger
-one is cut into random shards, each of which sends back a quadratic summary of its likelihood. Their
-sum is solved, and further passes over the large groups alone refine that to the exact optimum.
+cross-validation, are fitted together. A group of bounded size is solved within a task. A larger one
+gets its starting point that way from one random shard, and Newton's method then takes it to the exact
+optimum of all its rows. Each step needs only a quadratic summary of the likelihood, which adds up over
+any division of the rows, so they are summarised where they lie and never shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from leafline.storage.scratch import materialize
 TOLERANCE = 1e-5
 MAX_NEWTON_STEPS = 100
 
-_FIT = "n_rows BIGINT, n_yes BIGINT, coefficients ARRAY<DOUBLE>"
+_FIT = "n_shards BIGINT, prior ARRAY<DOUBLE>, n_rows BIGINT, n_yes BIGINT, coefficients ARRAY<DOUBLE>"
 
 
 def linear_score(features: Sequence[str], start: int = 0) -> Column:
@@ -39,7 +40,7 @@ def probability(score: Column) -> Column:
 def _summarise(x: np.ndarray, y: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The number of rows and of yeses, the loss at ``at``, and ``pull`` and ``H``, flattened.
 
-    Near ``at`` the loss is ``b'Hb / 2 - pull'b`` plus a constant. All parts add up over shards.
+    Near ``at`` the loss is ``b'Hb / 2 - pull'b`` plus a constant. All parts add up over rows.
     """
     score = at @ x
     odds = np.exp(-np.abs(score))
@@ -65,16 +66,37 @@ def _newton_step(model: dict, summary: np.ndarray, ridge: float) -> dict:
 
 
 def _fit_shard(model: dict, x: np.ndarray, y: np.ndarray, ridge: float) -> dict:
-    """A shard's own optimum under its share of the penalty, with the summary there if others must join it."""
+    """A shard's own optimum under its share of the penalty."""
     model = model | {"coefficients": model["prior"], "lowest": np.inf}
     for _ in range(MAX_NEWTON_STEPS):
         summary = _summarise(x, y, np.asarray(model["coefficients"]))
         model = _newton_step(model, summary, ridge / model["n_shards"])
         if model["moved"] <= TOLERANCE:
-            return model | {"summary": summary if model["n_shards"] > 1 else None}
+            return model
     raise ArithmeticError("A logistic fit did not converge")
 
 
+def _training_sets(design: pa.Table, models: list[dict]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    """Each model of a group with its training rows among these: features by rows, and labels."""
+    x = np.array([column.to_numpy() for column in design.columns[design.column_names.index("x0") :]])
+    y, folds = design["y"].to_numpy(), design["fold"].to_numpy()
+    for model in models:
+        training = folds != model["fold"]
+        yield model, x.compress(training, axis=1), y[training]
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The batches, joined until they have ``n_rows`` rows."""
+    portion = []
+    for batch in batches:
+        portion.append(batch)
+        if sum(map(len, portion)) >= n_rows:
+            yield pa.Table.from_batches(portion).combine_chunks()
+            portion = []
+    if portion:
+        yield pa.Table.from_batches(portion).combine_chunks()
+
+
 def _extended(keys: DataFrame, columns: str) -> tuple[StructType, pa.Schema]:
     schema = StructType(keys.schema.fields + StructType.fromDDL(columns).fields)
     return schema, to_arrow_schema(schema)
@@ -86,7 +108,7 @@ class GroupedLogistic:
 
     ``features``, ``label`` (0 or 1), ``row_id`` (tells a group's rows apart) and ``fold`` are SQL
     expressions without nulls. Each group gets one model per value in ``held_out``, from its rows of
-    all other folds. No task sees much more than ``shard_rows`` rows of a group. The fit does not depend
+    all other folds. No task holds much more than ``shard_rows`` rows at a time. The fit does not depend
     on that bound beyond ``TOLERANCE``.
     """
 
@@ -105,7 +127,7 @@ class GroupedLogistic:
         ``priors`` is such a result for coarser groups; without it the prior is 0. ``rows`` is read
         several times.
         """
-        keys, ridge = list(self.keys), self.ridge
+        keys = list(self.keys)
         sizes = materialize(rows.groupBy(*keys).agg(F.ceil(F.count("*") / self.shard_rows).alias("n_shards")))
         models = sizes.withColumn("fold", F.explode(F.lit(list(self.held_out))))
         if priors is None:
@@ -116,40 +138,74 @@ class GroupedLogistic:
 
         large = sizes.where("n_shards > 1")
         shard = F.expr(f"coalesce(pmod(xxhash64({self.row_id}), n_shards), 0)")
-        rows = rows.join(broadcast_if_small(large), keys, "left").withColumn("shard", shard)
-        columns = f"n_shards BIGINT, {_FIT}, summary ARRAY<DOUBLE>"
-        shards = self._per_shard(rows, models, lambda model, x, y: _fit_shard(model, x, y, ridge), columns)
+        first_shards = rows.join(broadcast_if_small(large), keys, "left").where(shard == 0)
+        fits = self._fit_each(first_shards, models)
         result = (*keys, "fold", "n_rows", "n_yes", "coefficients")
         if large.isEmpty():
-            return shards.select(*result)
-        shards = materialize(shards)
-        combined = self._combine(rows.where("n_shards > 1"), models, shards.where("n_shards > 1"))
-        return shards.where("n_shards = 1").select(*result).union(combined.select(*result))
+            return fits.select(*result)
+        fits = materialize(fits)
+        refined = self._refine(rows, fits.where("n_shards > 1"))
+        return fits.where("n_shards = 1").select(*result).union(refined.select(*result))
 
-    def _combine(self, rows: DataFrame, models: DataFrame, shards: DataFrame) -> DataFrame:
-        """The fits of the large groups, from their shards' first summaries."""
-        fits = self._advance(models.selectExpr("*", "prior AS coefficients", "double('inf') AS lowest"), shards)
+    def _design(self, rows: DataFrame) -> DataFrame:
+        features = (f"double({feature}) AS x{i}" for i, feature in enumerate(self.features))
+        return rows.selectExpr(*self.keys, f"{self.fold} AS fold", f"double({self.label}) AS y", *features)
 
-        def summarise(model: dict, x: np.ndarray, y: np.ndarray) -> dict:
-            return model | {"summary": _summarise(x, y, np.asarray(model["coefficients"]))}
+    def _fit_each(self, rows: DataFrame, models: DataFrame) -> DataFrame:
+        """Fit each model to the rows of its group, which must be few enough for one task."""
+        keys, ridge = list(self.keys), self.ridge
+        schema, arrow_schema = _extended(models.select(*keys, "fold"), _FIT)
+
+        def run(shard: pa.Table, its_models: pa.Table) -> pa.Table:
+            fits = [_fit_shard(model, x, y, ridge) for model, x, y in _training_sets(shard, its_models.to_pylist())]
+            return pa.Table.from_pylist(fits, arrow_schema)
 
-        # Each shard's first summary was taken at its own optimum, so their summed loss is no yardstick.
-        fits = materialize(fits.withColumns({"lowest": F.lit(np.inf), "moved": F.lit(np.inf)}))
+        # Features are wider than the columns they come from, so they are computed after the shuffle.
+        # Sorting by row id fixes the order of sums, which makes fits repeatable.
+        design = self._design(rows.repartition(*keys).sortWithinPartitions(*keys, F.expr(f"xxhash64({self.row_id})")))
+        return design.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(run, schema)
+
+    def _refine(self, rows: DataFrame, starts: DataFrame) -> DataFrame:
+        """The fits of the large groups to all their rows, from those to their first shards."""
+        fits = starts.withColumns({"best": F.col("coefficients"), "lowest": F.lit(np.inf), "moved": F.lit(np.inf)})
         converged = F.col("moved") <= TOLERANCE
         for _ in range(MAX_NEWTON_STEPS):
             moving = fits.where(~converged)
-            if moving.isEmpty():
+            # For each fold there is at most one of these per ``shard_rows`` rows.
+            trials = [row.asDict() for row in moving.select(*self.keys, "fold", "coefficients").collect()]
+            if not trials:
                 return fits
-            summaries = self._per_shard(rows, moving, summarise, "summary ARRAY<DOUBLE>")
-            fits = materialize(self._advance(moving, summaries).union(fits.where(converged)))
+            their_rows = rows.join(F.broadcast(moving.select(*self.keys)), list(self.keys), "left_semi")
+            fits = materialize(self._advance(moving, self._summaries(their_rows, trials)).union(fits.where(converged)))
         raise ArithmeticError("A logistic fit did not converge")
 
-    def _advance(self, models: DataFrame, shards: DataFrame) -> DataFrame:
-        """Sum the shards' summaries element by element, and take one Newton step per model."""
+    def _summaries(self, rows: DataFrame, trials: list[dict]) -> DataFrame:
+        """Each model's ``summary`` at its trial ``coefficients``, in as many parts as there are cores."""
+        keys, shard_rows, by_group = list(self.keys), self.shard_rows, {}
+        for model in trials:
+            by_group.setdefault(tuple(model[key] for key in keys), []).append(model)
+        schema, arrow_schema = _extended(rows.select(*keys), "fold INT, summary ARRAY<DOUBLE>")
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {}
+            for portion in _in_portions(batches, shard_rows):
+                numbered = portion.select(keys).append_column("_row", pa.array(np.arange(len(portion))))
+                groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+                for group, numbers in zip(groups.select(keys).to_pylist(), groups["_row_list"], strict=True):
+                    for model, x, y in _training_sets(portion.take(numbers.values), by_group[tuple(group.values())]):
+                        name = (*group.values(), model["fold"])
+                        sums[name] = sums.get(name, 0) + _summarise(x, y, np.asarray(model["coefficients"]))
+            parts = [dict(zip(schema.names, (*name, summary), strict=True)) for name, summary in sums.items()]
+            yield pa.RecordBatch.from_pylist(parts, arrow_schema)
+
+        return self._design(rows).coalesce(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, schema)
+
+    def _advance(self, models: DataFrame, parts: DataFrame) -> DataFrame:
+        """Sum the parts of the summaries element by element, and take one Newton step per model."""
         model, ridge = [*self.keys, "fold"], self.ridge
-        terms = shards.select(*model, F.posexplode("summary")).groupBy(*model, "pos").agg(F.expr("sum(col) AS sum"))
+        terms = parts.select(*model, F.posexplode("summary")).groupBy(*model, "pos").agg(F.expr("sum(col) AS sum"))
         summed = terms.groupBy(*model).agg(F.expr("sort_array(collect_list(struct(pos, sum))).sum AS summary"))
-        state = f"n_shards BIGINT, prior ARRAY<DOUBLE>, {_FIT}, best ARRAY<DOUBLE>, lowest DOUBLE, moved DOUBLE"
+        state = f"{_FIT}, best ARRAY<DOUBLE>, lowest DOUBLE, moved DOUBLE"
         schema, arrow_schema = _extended(models.select(*model), state)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -157,34 +213,3 @@ class GroupedLogistic:
             return pa.RecordBatch.from_pylist(stepped, arrow_schema)
 
         return summed.join(models, model).mapInArrow(lambda batches: map(step, batches), schema)
-
-    def _per_shard(
-        self, rows: DataFrame, models: DataFrame, handle: Callable[[dict, np.ndarray, np.ndarray], dict], columns: str
-    ) -> DataFrame:
-        """Call ``handle`` with each model and its training rows in each shard: features by rows, and labels."""
-        group, n_features = [*self.keys, "shard"], len(self.features)
-        schema, arrow_schema = _extended(models.select(*self.keys, "fold"), columns)
-
-        def run(shard: pa.Table, its_models: pa.Table) -> pa.Table:
-            x = np.array([shard[f"x{i}"].to_numpy() for i in range(n_features)])
-            y, folds = shard["y"].to_numpy(), shard["fold"].to_numpy()
-            results = []
-            for model in its_models.to_pylist():
-                training = folds != model["fold"]
-                results.append(handle(model, x.compress(training, axis=1), y[training]))
-            return pa.Table.from_pylist(results, arrow_schema)
-
-        # Features are wider than the columns they come from, so they are computed after the shuffle.
-        # Sorting by row id fixes the order of sums, which makes fits repeatable.
-        design = (
-            rows.repartition(*group)
-            .sortWithinPartitions(*group, F.expr(f"xxhash64({self.row_id})"))
-            .selectExpr(
-                *group,
-                f"{self.fold} AS fold",
-                f"double({self.label}) AS y",
-                *(f"double({feature}) AS x{i}" for i, feature in enumerate(self.features)),
-            )
-        )
-        dealt = models.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
-        return design.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInArrow(run, schema)
