@@ -69,3 +69,16 @@ def test_split_squares_change_nothing_and_planted_errors_are_seen_through(spark,
 def test_a_lone_site_gets_no_rows(spark, tmp_path):
     landing = Landing(spark, build.write_landing(tmp_path, observation_records=[build.record()]))
     assert site_error_rates(landing.observations()).collect() == []
+
+
+def test_a_settled_shard_rests_until_the_others_move_its_rates():
+    rng = np.random.default_rng(0)
+    said = (rng.random((300, 1)) < 0.4) ^ (rng.random((300, 5)) < 0.1)
+    items, sites = np.indices(said.shape).reshape(2, -1)
+    verdicts = pa.table({"item": items, "site_id": sites, "verdict": said.ravel().astype(np.int8)})
+    # What other shards count for the prior changes after 500 rounds.
+    others = [0.0, 600.0, 0.0, 400.0] * 500 + [0.0, 100.0, 0.0, 900.0]
+    shard = error_rates._Shard(verdicts, pa.table({"site_id": [-1], "own": [[0.0] * 4], "total": [others]}), 1000)
+    rested, restless = ([p_yes for _, _, p_yes, _ in shard.rounds(False, rest)] for rest in (1e-11, -1))
+    assert len(set(map(id, rested))) < 100 and len(set(map(id, restless))) == 1000
+    assert np.abs(np.array(rested) - restless).max() < 1e-10 and np.abs(rested[499] - rested[-1]).max() > 0.01
