@@ -4,7 +4,7 @@ Each operator first reduces a plant's reports with map-side aggregation. What is
 collected for one plant is bounded by the days of a year, however often it was reported.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.schemas import STAGE
@@ -76,18 +76,24 @@ def phenophase_episodes(observations: DataFrame) -> DataFrame:
 
     A day with any yes is a yes-day. Days without a report do not break a run.
     """
-    days = definite_reports(observations).groupBy(*PLANT_STAGE, "observation_date").agg(F.expr(f"any({_YES}) AS yes"))
-    plant_year = ("individual_id", *STAGE, "year")
-    earlier = Window.partitionBy(*plant_year).orderBy("observation_date").rowsBetween(Window.unboundedPreceding, -1)
-    # A run and the no-day that ends it have the same number of no-days before them.
-    runs = days.selectExpr("*", _YEAR).withColumn("run", F.count(F.expr("IF(yes, NULL, 1)")).over(earlier))
-    episodes = runs.groupBy(*plant_year, "run").agg(
-        F.expr("min(observation_date) FILTER (WHERE yes) AS start_date"),
-        F.expr("max(observation_date) FILTER (WHERE yes) AS end_date"),
-        F.expr("count_if(yes) AS n_yes_days"),
-        F.expr("min(observation_date) FILTER (WHERE NOT yes) AS next_no_date"),
+    years = definite_reports(observations).groupBy("individual_id", *STAGE, F.expr(_YEAR)).agg(
+        F.expr("sort_array(collect_set(observation_date)) AS days"),
+        F.expr(f"collect_set(observation_date) FILTER (WHERE {_YES}) AS yes_days"),
+    )
+
+    def edges(step: int) -> str:
+        """The positions of the yes-days whose neighbour on one side is no yes-day."""
+        is_edge = f"array_contains(yes_days, day) AND array_contains(yes_days, get(days, i + {step})) IS NOT TRUE"
+        return f"array_compact(transform(days, (day, i) -> IF({is_edge}, i, NULL)))"
+
+    runs = f"inline(arrays_zip({edges(-1)}, {edges(1)})) AS (opening, closing)"
+    return years.selectExpr(*PLANT_STAGE, "days", runs).selectExpr(
+        *PLANT_STAGE,
+        "days[opening] AS start_date",
+        "days[closing] AS end_date",
+        "bigint(closing - opening + 1) AS n_yes_days",
+        "get(days, closing + 1) AS next_no_date",
     )
-    return episodes.where("n_yes_days > 0").select(*PLANT_STAGE, "start_date", "end_date", "n_yes_days", "next_no_date")
 
 
 def weekly_activity_curve(observations: DataFrame) -> DataFrame:
