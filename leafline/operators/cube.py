@@ -26,6 +26,9 @@ STRIP_CELLS = 32_768
 # Grids of two resolutions find each other in squares with this many 4km cells to a side.
 SQUARE_CELLS = 8
 
+# A task unpacks about this many values when their cells have to be sorted into seasons.
+TASK_VALUES = 3_000_000
+
 _SLOT = ("date", *FOOTPRINT, "resolution", "var")
 
 
@@ -133,11 +136,16 @@ def weather_cube(index: DataFrame, variables: Sequence[str] = VARIABLES, by_plac
 
 
 def cube_of_all_variables(index: DataFrame) -> DataFrame:
-    """Per day and cell of one resolution: the sorted ``vars`` that have a grid, and their ``cell_values``."""
+    """Per day and cell of one resolution: the sorted ``vars`` that have a grid, and their ``cell_values``.
+
+    Cells take many times the room of their packed grids, so the number of tasks follows a count of the values.
+    """
     slot = ("date", *FOOTPRINT, "var")
+    (n_values,) = index.selectExpr("coalesce(sum(bigint(size(lat)) * size(lon)), 0)").first()
+    n_parts = max(index.sparkSession.sparkContext.defaultParallelism, n_values // TASK_VALUES + 1)
     grids = standard_grids(index).select(*slot, *EDITION_ORDER, "py", "lat", "lon", "band1")
     aligned = (
-        dedup_keep_last(grids.repartition("date", *FOOTPRINT), slot, EDITION_ORDER)
+        dedup_keep_last(grids.repartition(n_parts, "date", *FOOTPRINT), slot, EDITION_ORDER)
         .groupBy("date", *FOOTPRINT, "py")
         .agg(
             F.expr("first(lat) AS lat"),
