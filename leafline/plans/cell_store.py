@@ -5,6 +5,8 @@ A row of labels sums up one cell's day. So a cell has no more rows than the cale
 weighs on its bucket no more than one that reports once a day.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +23,26 @@ from leafline.storage.table import Stamps, Table
 BLOCK_DAYS = 128
 
 
-def _weather_blocks(weather: DataFrame, n_buckets: int) -> DataFrame:
-    days = weather.withColumns({"cell": cell_id("lat", "lon"), "day": F.unix_date("time")})
-    measured = F.map_from_entries(F.collect_list(F.struct(F.pmod("day", BLOCK_DAYS), F.struct(*VARIABLES))))
-    return (
-        days.repartition(n_buckets, "cell")
-        .groupBy("cell", "lat", "lon", F.floor(F.col("day") / BLOCK_DAYS).alias("block"))
-        .agg(measured.alias("measured"))
-        .withColumn("days", F.expr(f"transform(sequence(0, {BLOCK_DAYS - 1}), day -> measured[day])"))
-        .select("cell", "lat", "lon", "block", *(f"days.{var}" for var in VARIABLES))
-    )
+def _blocks_of_cell(days: pa.Table) -> pa.Table:
+    """Put each of a cell's days straight into its place in its block."""
+    numbers, offsets = np.divmod(days["day"].to_numpy(), BLOCK_DAYS)
+    blocks, ranks = np.unique(numbers, return_inverse=True)
+    sources = np.full(len(blocks) * BLOCK_DAYS, -1)
+    sources[ranks * BLOCK_DAYS + offsets] = np.arange(len(days))
+    if np.count_nonzero(sources >= 0) < len(days):
+        raise ValueError(f"The cell at {days['lat'][0]}, {days['lon'][0]} has two rows of weather for one day")
+    order, starts = pa.array(sources, mask=sources < 0), np.arange(0, len(sources) + 1, BLOCK_DAYS, np.int32)
+    arrays = {var: pa.ListArray.from_arrays(starts, days[var].combine_chunks().take(order)) for var in VARIABLES}
+    place = {axis: days[axis].slice(0, len(blocks)) for axis in ("lat", "lon")}
+    return pa.table(place | {"block": blocks.astype(np.int64)} | arrays)
+
+
+def _weather_blocks(weather: DataFrame) -> DataFrame:
+    days = weather.select("lat", "lon", F.unix_date("time").alias("day"), *VARIABLES)
+    arrays = (F.array(var).alias(var) for var in VARIABLES)
+    schema = days.select("lat", "lon", F.expr("bigint(day) AS block"), *arrays).schema.toNullable()
+    blocks = days.groupBy("lon", "lat").applyInArrow(_blocks_of_cell, schema)
+    return blocks.select(cell_id("lat", "lon").alias("cell"), "*")
 
 
 def _label_days(observations: DataFrame) -> DataFrame:
@@ -73,7 +85,7 @@ class CellStore:
         """
         if not (stamps and self.weather.has(stamps)):
             n_buckets = n_buckets or (self.weather.n_buckets if self.weather.exists() else n_tasks(weather))
-            self.weather.overwrite(_weather_blocks(weather, n_buckets), "cell", n_buckets, stamps)
+            self.weather.overwrite(_weather_blocks(weather), "cell", n_buckets, stamps)
 
     def store_labels(self, observations: DataFrame, stamps: Stamps | None = None) -> None:
         """Replace the labels by the yeses and noes of these observations, in the buckets of the stored weather."""
