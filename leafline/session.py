@@ -1,7 +1,14 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# Spark sizes tasks by compressed bytes. In a task's sort or hash table, records and grids take some twenty times the
+# room that they have in Parquet, and eight times what they have in a shuffle.
+TASK_BYTES = 32 << 20
+TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
 SETTINGS = {
     # Hot join keys and hot output partitions are split by adaptive execution, so it must stay on.
     "spark.sql.adaptive.enabled": "true",
@@ -28,3 +35,11 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     """The running session, or a new one. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("leafline").config(map=SETTINGS | (settings or {}))
     return (builder if master is None else builder.master(master)).getOrCreate()
+
+
+def bound_task_sizes(spark: SparkSession) -> None:
+    """Lower the session's file splits and coalesced shuffle partitions to ``TASK_BYTES``. Smaller sizes stay."""
+    for setting in TASK_SIZE_SETTINGS:
+        number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
+        if int(number) << 10 * " kmgtp".index(unit) > TASK_BYTES:
+            spark.conf.set(setting, str(TASK_BYTES))

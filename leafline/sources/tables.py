@@ -4,11 +4,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.schemas import LANDING_TABLES
+from leafline.session import bound_task_sizes
 from leafline.storage.filesystem import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a landing table with its declared schema. A missing table is a ``FileNotFoundError``."""
+    """Read a landing table with its declared schema. A missing table is a ``FileNotFoundError``.
+
+    These tables are highly compressed, so this applies ``bound_task_sizes`` to the session.
+    """
+    bound_task_sizes(spark)
     try:
         return spark.read.schema(LANDING_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     except AnalysisException as error:
