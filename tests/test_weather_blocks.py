@@ -36,3 +36,11 @@ def test_blocks_keep_gaps_nulls_and_days_before_1970(spark, tmp_path, plans):
     assert "collect_list" not in plans[0]
     with pytest.raises(Exception, match="two rows of weather for one day"):
         store.store_weather(spark.createDataFrame(2 * days, CUBE))
+
+
+def test_the_sequence_of_an_onset_reaches_across_blocks(spark, tmp_path, plans):
+    grids = [build.grid_file(date(2020, 3, 5) - timedelta(k), "ppt", k) for k in (0, BLOCK_DAYS)]
+    landing = build.write_landing(tmp_path, grid_files=grids, observation_records=[build.record()])
+    expected = [BLOCK_DAYS, *[None] * (BLOCK_DAYS - 1), 0]
+    assert rows_of(onset_sequences(spark, landing, days=BLOCK_DAYS + 1), "ppt") == [(expected,)]
+    assert "collect_list" not in plans[0]
