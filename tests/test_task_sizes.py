@@ -13,6 +13,7 @@ N_FILES, N_SPLITS = 120, 15
 
 QUERIES = [
     "duplicate_conflicts",
+    "approx_distinct_plants",
 ]
 
 
