@@ -17,6 +17,7 @@ QUERIES = [
     "clean_observations",
     "fit_activity_curves",
     "observation_weather",
+    "onset_distribution",
 ]
 
 
