@@ -19,6 +19,7 @@ QUERIES = [
     "observation_weather",
     "onset_distribution",
     "validation_report",
+    "plant_onsets",
 ]
 
 
