@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.models.logistic import GroupedLogistic, linear_score, probability
-from leafline.operators.features import attach_weather
+from leafline.operators.features import attach_weather, with_cell
 from leafline.operators.phenology import definite_reports
 from leafline.operators.skew import broadcast_if_small
 from leafline.schemas import OBSERVATION_KEY, STAGE
@@ -63,10 +63,11 @@ _ROW_ID = ", ".join(OBSERVATION_KEY)
 
 def labelled_days(observations: DataFrame, weather: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """The yes and no reports that have weather, with the models' inputs, stored for repeated reading."""
-    days = attach_weather(definite_reports(observations), weather, mean_days=windows, rain_days=windows)
-    days = days.where("gdd_sum IS NOT NULL")
+    label = (*OBSERVATION_KEY, "site_id", "observation_date", "phenophase_status")
+    labels = with_cell(definite_reports(observations)).select(*label, "cell")
+    days = attach_weather(labels, weather, mean_days=windows, rain_days=windows).where("gdd_sum IS NOT NULL")
     inputs = ("gdd_sum", "chill_days", *(f"{name}_{window}" for name in ("tmean", "ppt") for window in windows))
-    return materialize(days.select(*OBSERVATION_KEY, "site_id", "observation_date", "phenophase_status", *inputs))
+    return materialize(days.select(*label, *inputs))
 
 
 def fit_activity_curves(days: DataFrame, shard_rows: int = GroupedLogistic.shard_rows) -> DataFrame:

@@ -127,8 +127,11 @@ def attach_weather(
     The distinct days asked about are slotted into each cell's timeline as empty rows and read off
     running totals. A busy site thus adds at most one row per day to the windows, and its
     observations meet the answers in a salted equi-join on cell and day.
+
+    The rows are stored on the way with all their columns. They may bring a ``cell`` id instead of a position.
     """
-    placed = materialize(with_cell(observations).withColumn("day", F.unix_date(date)))
+    placed = with_cell(observations) if "latitude" in observations.columns else observations
+    placed = materialize(placed.withColumn("day", F.unix_date(date)))
     counts = materialize(placed.groupBy("cell", "day").count())
     asked = counts.selectExpr("cell", "day", "true AS asked")
     measured = weather_at(weather, counts).select(
