@@ -58,6 +58,9 @@ TERMS = ("1", *(term for measure in _INPUTS for term in measure.terms))
 # Scores are ranked in this many bins for the area under the ROC curve.
 ROC_BINS = 10_000
 
+# What ``labelled_days`` reads of an observation besides its key.
+LABEL_FIELDS = ("site_id", "latitude", "longitude", "observation_date", "phenophase_status")
+
 _ROW_ID = ", ".join(OBSERVATION_KEY)
 
 

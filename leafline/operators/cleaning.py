@@ -14,7 +14,6 @@ from leafline.functions.rules import RULE_LABELS, broken_rule_numbers, fault_mas
 from leafline.operators.reuse import computed_once
 from leafline.operators.skew import dedup_keep_last, flag_last
 from leafline.schemas import (
-    CLEAN_COLUMNS,
     OBSERVATION_FIELDS,
     OBSERVATION_KEY,
     OBSERVATION_TYPES,
@@ -62,13 +61,21 @@ def check_records(records: DataFrame) -> DataFrame:
     )
 
 
-def latest_copies(records: DataFrame) -> DataFrame:
+def _types_of(fields: Sequence[str]) -> dict[str, str]:
+    return {name: kind for name, kind in OBSERVATION_TYPES.items() if name in (*OBSERVATION_KEY, *fields)}
+
+
+def latest_copies(records: DataFrame, fields: Sequence[str] = OBSERVATION_FIELDS) -> DataFrame:
     """The checked last copy of every observation that has a valid phenophase, with ``n_copies``.
 
     Copies compete before any is judged: a broken revision withdraws the sound report it replaces.
+
+    Every field is checked, but only the key and ``fields`` are returned. A copy is sorted and shuffled
+    as one struct, from which Spark cannot prune what later steps leave unused.
     """
     checked = check_records(records.select(*RECORD_SOURCE, *RECORD_FIELDS)).where("phenophase_id IS NOT NULL")
-    return dedup_keep_last(checked, COPY_KEY, RECORD_ORDER, F.expr("count(*) AS n_copies"))
+    carried = checked.drop(*(OBSERVATION_TYPES.keys() - _types_of(fields).keys()))
+    return dedup_keep_last(carried, COPY_KEY, RECORD_ORDER, F.expr("count(*) AS n_copies"))
 
 
 def drop_invalid(checked: DataFrame) -> DataFrame:
@@ -81,14 +88,15 @@ def enforce_schema(checked: DataFrame, types: Mapping[str, str] = OBSERVATION_TY
     return checked.withColumns({name: F.expr(f"try_cast(`{name}` AS {kind})") for name, kind in types.items()})
 
 
-def to_observations(checked: DataFrame) -> DataFrame:
-    """The sound ones of some checked records, typed, in the columns of the clean table."""
-    return enforce_schema(drop_invalid(checked)).select(*CLEAN_COLUMNS)
+def to_observations(checked: DataFrame, fields: Sequence[str] = OBSERVATION_FIELDS) -> DataFrame:
+    """The sound ones of some checked records, typed: the key and ``fields``, in the order of the clean table."""
+    types = _types_of(fields)
+    return enforce_schema(drop_invalid(checked), types).select(*STAGE, *types)
 
 
-def clean_observations(records: DataFrame) -> DataFrame:
-    """Deduplicate, validate and type raw records, with a single shuffle."""
-    return to_observations(latest_copies(records))
+def clean_observations(records: DataFrame, fields: Sequence[str] = OBSERVATION_FIELDS) -> DataFrame:
+    """Deduplicate, validate and type raw records, with a single shuffle. The rows do not depend on ``fields``."""
+    return to_observations(latest_copies(records, fields), fields)
 
 
 def count_rule_failures(checked: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:

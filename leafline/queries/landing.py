@@ -1,12 +1,13 @@
 """The landing tables of a folder, and the derived tables that most queries start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.operators import cleaning, cube, grid_index, phenology, sites, weather
 from leafline.operators.skew import spread
-from leafline.schemas import RECORD_SOURCE
+from leafline.schemas import OBSERVATION_FIELDS, RECORD_SOURCE
 from leafline.sources.tables import read_table
 from leafline.storage.reports import Reporter
 from leafline.storage.scratch import scratch_folder
@@ -31,9 +32,9 @@ class Landing:
         """The stored raw records, ready for parsing."""
         return spread(self.table("observation_records"), *RECORD_SOURCE)
 
-    def observations(self) -> DataFrame:
-        """The clean observations."""
-        return cleaning.clean_observations(self.records())
+    def observations(self, fields: Sequence[str] = OBSERVATION_FIELDS) -> DataFrame:
+        """The clean observations, with their key and ``fields``."""
+        return cleaning.clean_observations(self.records(), fields)
 
     def onsets(self) -> DataFrame:
         """Each plant's first yes per phenophase and year."""

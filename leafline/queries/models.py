@@ -17,7 +17,7 @@ HOLDOUT_YEAR = 2022
 
 def _labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
-    return status.labelled_days(landing.observations(), landing.weather())
+    return status.labelled_days(landing.observations(status.LABEL_FIELDS), landing.weather())
 
 
 def predict_status(

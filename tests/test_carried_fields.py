@@ -1,15 +1,19 @@
 """Jobs sort, shuffle and store only the fields of an observation that they use. The reports are made up."""
 
+import re
 from datetime import date
 
 import pytest
 
 from leafline.cli import named_queries
+from leafline.queries.landing import Landing
+from leafline.schemas import OBSERVATION_FIELDS, OBSERVATION_KEY
 from tests import builders as build
 from tests.compare import rows_of
-from tests.effort import stored_steps
+from tests.effort import plan_of, stored_steps
 
 DAYS = (date(2021, 3, 5), date(2022, 3, 5))
+LABEL, POSITION = {"observation_date", "phenophase_status"}, {"latitude", "longitude"}
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +32,25 @@ def test_labels_wait_for_their_weather_without_unused_fields(spark, landing):
         assert rows_of(named_queries()["predict_status"](spark, landing), "observation_id") == [(1,)]
     stored = {column for _, rows in steps for column in rows.columns}
     assert "gdd_sum" in stored and not stored & {"latitude", "longitude", "individual_id", "day_of_year"}
+
+
+def carried_by(name: str, spark, landing: str) -> set[str]:
+    """The fields that a query takes through the choice of last copies."""
+    with stored_steps() as steps:
+        result = named_queries()[name](spark, landing)
+    plans = "".join([plan_of(result), *(plan for plan, _ in steps)])
+    copies = re.findall(r"partial_max\(struct\(src_file, .*?\)\)", plans)
+    assert copies and result.collect()
+    return {field for field in OBSERVATION_FIELDS if any(field in copy for copy in copies)}
+
+
+@pytest.mark.parametrize("fields", [(), ("site_id", "observation_date")])
+def test_fields_that_are_left_behind_are_still_checked(spark, landing, odd_dir, fields):
+    assert rows_of(Landing(spark, landing).observations(fields), "observation_id") == [(0,), (1,)]
+    odd = Landing(spark, odd_dir)
+    some, whole = odd.observations(fields), odd.observations().select(*OBSERVATION_KEY, *fields)
+    assert some.schema == whole.schema and rows_of(some) == rows_of(whole)
+
+
+def test_ranking_measures_carries_only_labels_and_places(spark, landing):
+    assert carried_by("weather_driver_importance", spark, landing) == LABEL | POSITION | {"site_id"}
