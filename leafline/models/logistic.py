@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leafline.functions.batches import in_portions
 from leafline.operators.skew import broadcast_if_small
 from leafline.storage.scratch import materialize
 
@@ -85,18 +86,6 @@ def _training_sets(design: pa.Table, models: list[dict]) -> Iterator[tuple[dict,
         yield model, x.compress(training, axis=1), y[training]
 
 
-def _in_portions(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    """The batches, joined until they have ``n_rows`` rows."""
-    portion = []
-    for batch in batches:
-        portion.append(batch)
-        if sum(map(len, portion)) >= n_rows:
-            yield pa.Table.from_batches(portion).combine_chunks()
-            portion = []
-    if portion:
-        yield pa.Table.from_batches(portion).combine_chunks()
-
-
 def _extended(keys: DataFrame, columns: str) -> tuple[StructType, pa.Schema]:
     schema = StructType(keys.schema.fields + StructType.fromDDL(columns).fields)
     return schema, to_arrow_schema(schema)
@@ -188,7 +177,7 @@ class GroupedLogistic:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = {}
-            for portion in _in_portions(batches, shard_rows):
+            for portion in in_portions(batches, shard_rows):
                 numbered = portion.select(keys).append_column("_row", pa.array(np.arange(len(portion))))
                 groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
                 for group, numbers in zip(groups.select(keys).to_pylist(), groups["_row_list"], strict=True):

@@ -5,15 +5,19 @@ A row of labels sums up one cell's day. So a cell has no more rows than the cale
 weighs on its bucket no more than one that reports once a day.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.functions.geometry import cell_id
+from leafline.functions.batches import in_portions
+from leafline.functions.geometry import block_id, cell_id
 from leafline.operators.features import with_cell
 from leafline.operators.phenology import definite_reports
 from leafline.operators.skew import n_tasks, never_broadcast, salted_join
+from leafline.operators.weather import CELL
 from leafline.plans.layouts import sequence_table
 from leafline.schemas import STAGE, VARIABLES
 from leafline.storage.buckets import BucketedTable
@@ -22,27 +26,53 @@ from leafline.storage.table import Stamps, Table
 
 BLOCK_DAYS = 128
 
-
-def _blocks_of_cell(days: pa.Table) -> pa.Table:
-    """Put each of a cell's days straight into its place in its block."""
-    numbers, offsets = np.divmod(days["day"].to_numpy(), BLOCK_DAYS)
-    blocks, ranks = np.unique(numbers, return_inverse=True)
-    sources = np.full(len(blocks) * BLOCK_DAYS, -1)
-    sources[ranks * BLOCK_DAYS + offsets] = np.arange(len(days))
-    if np.count_nonzero(sources >= 0) < len(days):
-        raise ValueError(f"The cell at {days['lat'][0]}, {days['lon'][0]} has two rows of weather for one day")
+# A task packs about this many rows of weather at a time.
+PORTION_ROWS = 500_000
+
+# The blocks of a square with this many cells to a side are filled together.
+SQUARE_CELLS = 16
+
+_DAILY = ("day", *VARIABLES)
+
+
+def _runs_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack each portion of days into a *run* per cell: one row with parallel arrays of its days and their values."""
+    for days in in_portions(batches, PORTION_ROWS):
+        numbered = days.select(CELL).append_column("row", pa.array(np.arange(len(days))))
+        cells = numbered.group_by(list(CELL), use_threads=False).aggregate([("row", "list")])
+        rows = cells["row_list"].combine_chunks()
+        ordered = days.select(_DAILY).take(rows.values)
+        arrays = {name: pa.ListArray.from_arrays(rows.offsets, ordered[name].combine_chunks()) for name in _DAILY}
+        yield from pa.table({axis: cells[axis] for axis in CELL} | arrays).to_batches()
+
+
+def _blocks_of_runs(runs: pa.Table) -> pa.Table:
+    """Put each day of some cells straight into its place in its block."""
+    centres = np.column_stack([runs[axis].to_numpy() for axis in CELL]).astype(np.float64)
+    cells = np.unique(centres.view(np.int64), axis=0, return_inverse=True)[1].ravel()
+    run = runs["day"].combine_chunks().value_parent_indices().to_numpy()
+    days = {name: runs[name].combine_chunks().flatten() for name in _DAILY}
+    numbers, offsets = np.divmod(days["day"].to_numpy().astype(np.int64), BLOCK_DAYS)
+    _, firsts, ranks = np.unique((cells[run] << 32) + numbers, return_index=True, return_inverse=True)
+    slots, sources = ranks * BLOCK_DAYS + offsets, np.full(len(firsts) * BLOCK_DAYS, -1)
+    sources[slots] = np.arange(len(run))
+    if len(doubled := run[sources[slots] != np.arange(len(run))]):
+        lat, lon = centres[doubled[0]]
+        raise ValueError(f"The cell at {lat}, {lon} has two rows of weather for one day")
     order, starts = pa.array(sources, mask=sources < 0), np.arange(0, len(sources) + 1, BLOCK_DAYS, np.int32)
-    arrays = {var: pa.ListArray.from_arrays(starts, days[var].combine_chunks().take(order)) for var in VARIABLES}
-    place = {axis: days[axis].slice(0, len(blocks)) for axis in ("lat", "lon")}
-    return pa.table(place | {"block": blocks.astype(np.int64)} | arrays)
+    arrays = {var: pa.ListArray.from_arrays(starts, days[var].take(order)) for var in VARIABLES}
+    return pa.table({axis: runs[axis].take(run[firsts]) for axis in CELL} | {"block": numbers[firsts]} | arrays)
 
 
 def _weather_blocks(weather: DataFrame) -> DataFrame:
-    days = weather.select("lat", "lon", F.unix_date("time").alias("day"), *VARIABLES)
-    arrays = (F.array(var).alias(var) for var in VARIABLES)
-    schema = days.select("lat", "lon", F.expr("bigint(day) AS block"), *arrays).schema.toNullable()
-    blocks = days.groupBy("lon", "lat").applyInArrow(_blocks_of_cell, schema)
-    return blocks.select(cell_id("lat", "lon").alias("cell"), "*")
+    """Days are packed before they are shuffled. The more of a cell's days lie together, the fewer rows travel."""
+    days = weather.select(*CELL, F.unix_date("time").alias("day"), *VARIABLES)
+    arrays = [F.array(var).alias(var) for var in VARIABLES]
+    run_schema = days.select(*CELL, F.array("day").alias("day"), *arrays).schema.toNullable()
+    schema = days.select(*CELL, F.expr("bigint(day) AS block"), *arrays).schema.toNullable()
+    runs = days.mapInArrow(_runs_by_cell, run_schema).withColumn("cell", cell_id(*CELL))
+    squares = runs.withColumn("square", block_id("cell", SQUARE_CELLS)).groupBy("square")
+    return squares.applyInArrow(_blocks_of_runs, schema).select(cell_id(*CELL).alias("cell"), "*")
 
 
 def _label_days(observations: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from leafline.storage.buckets import BucketedTable
 from tests import builders as build
 from tests.compare import rows_of
 from tests.effort import plan_of
+from tests.test_cell_store import steps_above
 
 CUBE = "time DATE, lat DOUBLE, lon DOUBLE, ppt FLOAT, tmax FLOAT, tmin FLOAT"
 
@@ -44,3 +45,24 @@ def test_the_sequence_of_an_onset_reaches_across_blocks(spark, tmp_path, plans):
     expected = [BLOCK_DAYS, *[None] * (BLOCK_DAYS - 1), 0]
     assert rows_of(onset_sequences(spark, landing, days=BLOCK_DAYS + 1), "ppt") == [(expected,)]
     assert "collect_list" not in plans[0]
+
+
+def test_no_single_day_of_a_cell_is_shuffled(spark, tmp_path, plans):
+    grids = [build.grid_file(date(2020, 3, 5) - timedelta(k), "ppt", [[k, 7], [8, 9]]) for k in range(3)]
+    landing = build.write_landing(tmp_path, grid_files=grids, observation_records=[build.record()])
+    assert rows_of(onset_sequences(spark, landing, days=3), "ppt") == [([2, 1, 0],)]
+    way_up = list(steps_above(plans[0], "posexplode(lon"))
+    assert way_up.index("MapInArrow") < way_up.index("Exchange")
+    way_up = list(steps_above(plans[0], "partial_max_by"))
+    assert "Exchange" not in way_up[: way_up.index("MapInArrow")]
+
+
+def test_blocks_are_whole_when_the_days_of_many_cells_are_scattered(spark, tmp_path):
+    lons, numbers = build.centres(-2526, 20), range(-BLOCK_DAYS, BLOCK_DAYS)
+    rain = {(lon, k): 1000.0 * i + k for i, lon in enumerate(lons) for k in numbers if (i + k) % 5}
+    days = [(date(1970, 1, 1) + timedelta(k), 40.52, lon, ppt, None, 0.0) for (lon, k), ppt in rain.items()]
+    store = CellStore(spark, str(tmp_path))
+    store.store_weather(spark.createDataFrame(days, CUBE).repartition(7))
+    blocks = [(lon, block) for lon in lons for block in (-1, 0)]
+    expected = [(lon, b, [rain.get((lon, b * BLOCK_DAYS + k)) for k in range(BLOCK_DAYS)]) for lon, b in blocks]
+    assert rows_of(store.weather.read(), "lon", "block", "ppt") == expected
