@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 TASK_BYTES = 32 << 20
 TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
+# Shuffled, a landing table takes up to four times its size in Parquet. This much of it thus fills one task.
+TABLE_BYTES_PER_PARTITION = TASK_BYTES // 4
+TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 SETTINGS = {
     # Hot join keys and hot output partitions are split by adaptive execution, so it must stay on.
     "spark.sql.adaptive.enabled": "true",
@@ -43,3 +47,14 @@ def bound_task_sizes(spark: SparkSession) -> None:
         number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
         if int(number) << 10 * " kmgtp".index(unit) > TASK_BYTES:
             spark.conf.set(setting, str(TASK_BYTES))
+
+
+def provide_partitions(spark: SparkSession, table_bytes: int) -> None:
+    """Raise the session's shuffle partitions to what a landing table of this size needs. Larger numbers stay.
+
+    Adaptive execution merges the small partitions of an aggregate or a window, but never splits large ones.
+    """
+    needed = table_bytes // TABLE_BYTES_PER_PARTITION + 1
+    for setting in TASK_COUNT_SETTINGS:
+        if int(spark.conf.get(setting) or needed) < needed:
+            spark.conf.set(setting, str(needed))

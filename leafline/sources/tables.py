@@ -4,18 +4,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.schemas import LANDING_TABLES
-from leafline.session import bound_task_sizes
+from leafline.session import bound_task_sizes, provide_partitions
 from leafline.storage.filesystem import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landing table with its declared schema. A missing table is a ``FileNotFoundError``.
 
-    These tables are highly compressed, so this applies ``bound_task_sizes`` to the session.
+    These tables are highly compressed, so this applies ``bound_task_sizes`` and ``provide_partitions`` to the session.
     """
+    path = f"{data_dir}/{name}.parquet"
     bound_task_sizes(spark)
+    provide_partitions(spark, Folder(spark, path).n_bytes())
     try:
-        return spark.read.schema(LANDING_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+        return spark.read.schema(LANDING_TABLES[name]).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"The table {name} is missing from {data_dir}") from error

@@ -40,6 +40,11 @@ class Folder:
         statuses = self._fs.globStatus(self._root) or []
         return sorted(status.getPath().toString() for status in statuses if status.isDirectory())
 
+    def n_bytes(self) -> int:
+        """The size of all files at or below the folder's path, which may be a glob pattern."""
+        statuses = self._fs.globStatus(self._root) or []
+        return sum(self._fs.getContentSummary(status.getPath()).getLength() for status in statuses)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -1,12 +1,15 @@
 """A task takes a bounded share of the landing tables, also in a session with Spark's own defaults."""
 
+import random
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from leafline.cli import named_queries
 from leafline.session import TASK_BYTES, TASK_SIZE_SETTINGS, bound_task_sizes
 from tests import builders as build
-from tests.effort import task_counts
+from tests.effort import stored_steps, task_counts
 
 # Spark counts 4 MB for opening a file. These make 15 splits of 32 MB, where its default gives 4.
 N_FILES, N_SPLITS = 120, 15
@@ -50,3 +53,15 @@ def test_sizes_are_only_ever_lowered(spark, size, lowered):
         session.conf.set(setting, size)
     bound_task_sizes(session)
     assert {session.conf.get(setting) for setting in TASK_SIZE_SETTINGS} == {str(TASK_BYTES) if lowered else size}
+
+
+@pytest.mark.parametrize("n_records, configured, expected", [(500, 1, 2), (1500, 1, 4), (500, 7, 7)])
+def test_the_shuffle_of_cleaning_gets_more_tasks_as_the_table_grows(spark, tmp_path, n_records, configured, expected):
+    # Made-up remarks of 20 KB each, which do not compress.
+    remarks = [random.Random(k).randbytes(10_000).hex() for k in range(n_records)]
+    records = [build.record(k, observation_id=k // 2, remarks=text) for k, text in enumerate(remarks)]
+    session, landing = spark.newSession(), build.write_landing(tmp_path, observation_records=records)
+    session.conf.set("spark.sql.shuffle.partitions", configured)
+    with stored_steps() as steps:
+        assert named_queries()["clean_observations"](session, landing).count() == n_records // 2
+    assert re.findall(r"hashpartitioning\(observation_id#.*, (\d+)\)", steps[0][0]) == [str(expected)]
