@@ -117,7 +117,8 @@ def observation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the numbers of distinct plants and sites per species and season, with totals."""
-    return profiling.approx_distinct_plants(Landing(spark, data_dir).observations())
+    observations = Landing(spark, data_dir).observations(("site_id", "individual_id", "observation_date"))
+    return profiling.approx_distinct_plants(observations)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

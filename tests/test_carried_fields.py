@@ -54,3 +54,7 @@ def test_fields_that_are_left_behind_are_still_checked(spark, landing, odd_dir,
 
 def test_ranking_measures_carries_only_labels_and_places(spark, landing):
     assert carried_by("weather_driver_importance", spark, landing) == LABEL | POSITION | {"site_id"}
+
+
+def test_counting_plants_carries_only_ids_and_dates(spark, landing):
+    assert carried_by("approx_distinct_plants", spark, landing) == {"site_id", "individual_id", "observation_date"}
