@@ -47,7 +47,8 @@ def weather_driver_importance(
 def fit_activity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, for each species and phenophase, a curve of the chance of a yes against gathered warmth."""
     landing = Landing(spark, data_dir)
-    return status.fit_activity_curves(status.labelled_days(landing.observations(), landing.weather(), windows=()))
+    days = status.labelled_days(landing.observations(status.LABEL_FIELDS), landing.weather(), windows=())
+    return status.fit_activity_curves(days)
 
 
 def fit_thermal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

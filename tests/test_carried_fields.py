@@ -58,3 +58,7 @@ def test_ranking_measures_carries_only_labels_and_places(spark, landing):
 
 def test_counting_plants_carries_only_ids_and_dates(spark, landing):
     assert carried_by("approx_distinct_plants", spark, landing) == {"site_id", "individual_id", "observation_date"}
+
+
+def test_activity_curves_carry_only_labels_and_places(spark, landing):
+    assert carried_by("fit_activity_curves", spark, landing) == LABEL | POSITION | {"site_id"}
