@@ -62,3 +62,7 @@ def test_counting_plants_carries_only_ids_and_dates(spark, landing):
 
 def test_activity_curves_carry_only_labels_and_places(spark, landing):
     assert carried_by("fit_activity_curves", spark, landing) == LABEL | POSITION | {"site_id"}
+
+
+def test_the_join_to_weather_carries_only_labels_and_positions(spark, landing):
+    assert carried_by("observation_weather", spark, landing) == LABEL | POSITION
