@@ -12,6 +12,9 @@ from leafline.schemas import STAGE
 PLANT_STAGE = (*STAGE, "individual_id")
 WEEK_START = "date_sub(observation_date, weekday(observation_date)) AS week_start"
 
+# What ``onset_intervals`` reads of an observation besides its key.
+ONSET_FIELDS = ("site_id", "latitude", "longitude", "individual_id", "observation_date", "phenophase_status")
+
 _YEAR = "year(observation_date) AS year"
 _YES, _NO = "phenophase_status = 1", "phenophase_status = 0"
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.models import censoring, climate, kriging, patterns, status, thermal_time
+from leafline.operators.phenology import ONSET_FIELDS
 from leafline.operators.weather import land_cells, late_winter_weather
 from leafline.plans import training
 from leafline.queries.landing import Landing, output_or_scratch, reporter_in
@@ -59,7 +60,7 @@ def fit_thermal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onset_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate when each species' plants really began a phenophase, correcting for the gaps between visits."""
-    return censoring.onset_distribution(Landing(spark, data_dir).observations())
+    return censoring.onset_distribution(Landing(spark, data_dir).observations(ONSET_FIELDS))
 
 
 def predict_onset_map(

@@ -66,3 +66,7 @@ def test_activity_curves_carry_only_labels_and_places(spark, landing):
 
 def test_the_join_to_weather_carries_only_labels_and_positions(spark, landing):
     assert carried_by("observation_weather", spark, landing) == LABEL | POSITION
+
+
+def test_onset_distributions_leave_the_day_of_year_behind(spark, landing):
+    assert carried_by("onset_distribution", spark, landing) == LABEL | POSITION | {"site_id", "individual_id"}
