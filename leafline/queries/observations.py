@@ -75,7 +75,7 @@ def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per species and phenophase, how many unique observations break each validation rule."""
-    return cleaning.validation_report(cleaning.latest_copies(Landing(spark, data_dir).records()))
+    return cleaning.validation_report(cleaning.latest_copies(Landing(spark, data_dir).records(), fields=()))
 
 
 def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:

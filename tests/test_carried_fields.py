@@ -70,3 +70,8 @@ def test_the_join_to_weather_carries_only_labels_and_positions(spark, landing):
 
 def test_onset_distributions_leave_the_day_of_year_behind(spark, landing):
     assert carried_by("onset_distribution", spark, landing) == LABEL | POSITION | {"site_id", "individual_id"}
+
+
+def test_the_validation_report_carries_only_the_verdicts(spark, landing):
+    assert carried_by("validation_report", spark, landing) == set()
+    assert rows_of(named_queries()["validation_report"](spark, landing), "n") == [(1,)] * 5
