@@ -38,7 +38,7 @@ class Landing:
 
     def onsets(self) -> DataFrame:
         """Each plant's first yes per phenophase and year."""
-        return phenology.plant_onsets(self.observations())
+        return phenology.plant_onsets(self.observations(phenology.ONSET_FIELDS))
 
     def sites(self) -> DataFrame:
         """Each site at its usual position."""

@@ -75,3 +75,8 @@ def test_onset_distributions_leave_the_day_of_year_behind(spark, landing):
 def test_the_validation_report_carries_only_the_verdicts(spark, landing):
     assert carried_by("validation_report", spark, landing) == set()
     assert rows_of(named_queries()["validation_report"](spark, landing), "n") == [(1,)] * 5
+
+
+def test_onsets_take_their_day_of_year_from_the_date(spark, landing):
+    assert carried_by("plant_onsets", spark, landing) == LABEL | POSITION | {"site_id", "individual_id"}
+    assert rows_of(named_queries()["plant_onsets"](spark, landing), "year", "onset_doy") == [(2021, 64), (2022, 64)]
